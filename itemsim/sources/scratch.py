@@ -1,0 +1,39 @@
+"""Intermediate results in the shared checkpoint folder, where they survive the loss of executors."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The folder that `spark.checkpoint.dir` names; only a local session may do without that setting."""
+    context = spark.sparkContext
+    in_use = context.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or in_use
+    if root is None:
+        if not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        root = tempfile.mkdtemp(prefix="itemsim-")
+    if in_use is None:
+        context.setCheckpointDir(root)
+    return root
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared checkpoint folder."""
+    return f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
+def materialise(rows: DataFrame) -> DataFrame:
+    """Compute a frame once and cut its lineage with a reliable checkpoint."""
+    checkpoint_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def materialise_counting(rows: DataFrame, condition: Column | str = "true") -> tuple[DataFrame, int]:
+    """Materialise a frame and count, in the same pass, its rows that meet the condition."""
+    tally = Observation()
+    counted = F.count_if(F.expr(condition) if isinstance(condition, str) else condition)
+    return materialise(rows.observe(tally, counted.alias("n"))), tally.get["n"]
