@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +22,7 @@ def segment_vectors(vectors: DataFrame, n_segments: int = 8, iterations: int = 1
         centres = [points.first().features]
     else:
         k_means = KMeans(k=n_segments, maxIter=iterations, seed=seed, weightCol="weight")
-        centres = [centre.tolist() for centre in k_means.fit(points).clusterCenters()]
+        centres = [centre.tolist() for centre in k_means.fit(points.withColumn("features", array_to_vector("features"))).clusterCenters()]
     if not centres:
         return vectors.selectExpr("id", "0 AS segment", "0L AS segment_size", "0D AS distance")
 

@@ -61,11 +61,11 @@ def top_ten(vectors: str, rank: int, cosine: bool = False) -> str:
         similarity += f" / nullif(sqrt{dot_of('a.v', 'a.v', rank)} * sqrt{dot_of('b.v', 'b.v', rank)}, 0)"
         merit = "round(similarity, 9)"
     return f"""(
-        SELECT product_hash, row_number() OVER (PARTITION BY product_hash ORDER BY {merit} DESC, neighbour_hash)::INTEGER AS rank,
-               neighbour_hash, similarity
+        SELECT product_hash, row_number() OVER list::INTEGER AS rank, neighbour_hash, similarity
         FROM (SELECT a.id AS product_hash, b.id AS neighbour_hash, {similarity} AS similarity
               FROM {vectors} a JOIN {vectors} b ON a.id <> b.id)
-        WHERE similarity > 0 QUALIFY rank <= 10)"""
+        WHERE similarity > 0 WINDOW list AS (PARTITION BY product_hash ORDER BY {merit} DESC, neighbour_hash)
+        QUALIFY row_number() OVER list <= 10)"""
 
 
 def ridge_of(rows: str, key: str) -> str:

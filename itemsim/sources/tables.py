@@ -20,7 +20,7 @@ SCHEMAS = {
     "wide_factors": "product_hash BIGINT, features ARRAY<FLOAT>",
 }
 
-MAX_BYTES_PER_BATCH = "16g"
+MAX_BYTES_PER_BATCH = 16 << 30
 
 
 def table_path(folder: str, name: str) -> str:
