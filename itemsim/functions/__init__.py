@@ -1 +1 @@
-"""Column expressions. Each takes column names and is evaluated in the JVM."""
+"""Column expressions, all evaluated in the JVM."""

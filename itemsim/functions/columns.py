@@ -1,9 +1,14 @@
-"""Helpers for projecting costly expressions."""
+"""Helpers for building and projecting expressions."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def as_column(column: Column | str) -> Column:
+    """The column itself, or the column of that name."""
+    return F.col(column) if isinstance(column, str) else column
+
+
 def evaluated_once(**columns: Column) -> Column:
     """Select the named columns so that later filters read their values instead of computing them again.
 

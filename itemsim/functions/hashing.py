@@ -4,18 +4,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def id_hash(column: str) -> Column:
+def id_hash(text: Column | str) -> Column:
     """The signed 32-bit hash that stands for a text id in ratings and models; null for null.
 
     It is Java's string hash, h = 31 * h + unit over UTF-16 units, and not Spark's `hash`.
     """
-    return F.expr(f"IF({column} IS NULL, NULL, INT(reflect('java.util.Objects', 'hashCode', {column})))")
+    return F.when(F.isnotnull(text), F.reflect(F.lit("java.util.Objects"), F.lit("hashCode"), text).cast("int"))
 
 
-def set_fingerprint(*columns: str) -> Column:
-    """Aggregate a group of distinct rows to its size and a 128-bit digest that ignores their order.
+def set_fingerprint(*columns: Column | str) -> Column:
+    """Aggregate a group of distinct rows to its size `n` and a 128-bit digest that ignores their order.
 
     The digest is combined before the shuffle, so sets of any size compare without being gathered.
     """
-    row = ", ".join(columns)
-    return F.expr(f"struct(count(*) AS n, bit_xor(xxhash64(1, {row})) AS high, bit_xor(xxhash64(2, {row})) AS low)")
+    high, low = (F.bit_xor(F.xxhash64(F.lit(seed), *columns)) for seed in (1, 2))
+    return F.struct(F.count("*").alias("n"), high.alias("high"), low.alias("low"))

@@ -16,26 +16,28 @@ ANONYMOUS_MARK = "review/userId: unknown"
 _BODY_START = f"{TEXT_TAG}: "
 
 
-def review_head(record: str) -> Column:
+def review_head(record: Column | str) -> Column:
     """The lines before the first one that opens the review text, so that tags quoted in the text never count."""
-    return F.expr(
-        f"IF(startswith({record}, '{_BODY_START}'), '',"
-        f" substring_index(substring_index({record}, '\\n{_BODY_START}', 1), '\\r{_BODY_START}', 1))"
-    )
+    head = F.substring_index(F.substring_index(record, f"\n{_BODY_START}", 1), f"\r{_BODY_START}", 1)
+    return F.when(_is_all_body(record), "").otherwise(head)
 
 
-def review_body(record: str, head: str) -> Column:
+def review_body(record: Column | str, head: Column | str) -> Column:
     """The review text with its line breaks; null if it is missing or empty."""
-    skipped = f"IF(startswith({record}, '{_BODY_START}'), 0, length({head}) + 1) + {len(_BODY_START)}"
-    return F.expr(f"nullif(substring({record}, {skipped} + 1), '')")
+    tag_position = F.when(_is_all_body(record), 1).otherwise(F.length(head) + 2)
+    return F.nullif(F.substr(record, tag_position + len(_BODY_START)), F.lit(""))
 
 
-def tagged_value(head: str, tag: str) -> Column:
+def tagged_value(head: Column | str, tag: str) -> Column:
     """The untrimmed rest of the line after the tag's first occurrence; null if missing or empty."""
     literal_tag = "".join(char if char.isalnum() else f"\\{char}" for char in tag)
-    return F.nullif(F.regexp_extract(head, f"{literal_tag}: ([^\\r\\n]*)", 1), F.lit(""))
+    return F.nullif(F.regexp_extract(head, rf"{literal_tag}: ([^\r\n]*)", 1), F.lit(""))
 
 
-def is_anonymous(head: str) -> Column:
-    """Whether the head carries the anonymous mark, which also covers users such as `unknown7`."""
-    return F.expr(f"coalesce(contains({head}, '{ANONYMOUS_MARK}'), false)")
+def is_anonymous(head: Column | str) -> Column:
+    """Whether the head carries the anonymous mark, which also covers users such as `unknown7`; never null."""
+    return F.coalesce(F.contains(head, F.lit(ANONYMOUS_MARK)), F.lit(False))
+
+
+def _is_all_body(record: Column | str) -> Column:
+    return F.startswith(record, F.lit(_BODY_START))

@@ -3,34 +3,51 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from itemsim.functions.columns import as_column
+
 _MAX_UTF8_BYTES = 4
+_UTF8_CONTINUATION_BYTES = b"\x80", b"\xbf"
 
 
-def with_lf_endings(column: str) -> Column:
+def with_lf_endings(text: Column | str) -> Column:
     """The text with every CRLF and lone CR turned into LF."""
-    return F.expr(rf"replace(replace({column}, '\r\n', '\n'), '\r', '\n')")
+    return F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
+
+
+def line_runs(text: Column | str) -> Column:
+    """An array of the text's runs of non-empty lines, each joined by LF."""
+    text = as_column(text)
+    runs = F.split(F.btrim(with_lf_endings(text), F.lit("\n")), "\n\n+")
+    # Most texts are one run already, and these checks cost a tenth of splitting.
+    needs_split = text.contains("\r") | text.contains("\n\n") | text.startswith("\n") | text.endswith("\n")
+    return F.array_remove(F.when(needs_split, runs).when(text.isNotNull(), F.array(text)), "")
 
 
-def occurrences(column: str, ascii_text: str) -> Column:
-    """How often a fixed ASCII string occurs in the column."""
-    literal = f"STRING(X'{ascii_text.encode('ascii').hex()}')"
-    return F.expr(f"(octet_length({column}) - octet_length(replace({column}, {literal}))) div {len(ascii_text)}")
+def occurrences(text: Column | str, part: str) -> Column:
+    """How often a fixed string occurs in the text."""
+    removed_bytes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(part)))
+    return (removed_bytes / len(part.encode())).cast("bigint")
 
 
-def within_bytes(column: str, max_bytes: int) -> Column:
+def within_bytes(text: Column | str, max_bytes: int) -> Column:
     """The longest run of leading code points that fits `max_bytes` bytes of UTF-8."""
-    encoded = f"BINARY({column})"
-    lengths = range(max_bytes, max(max_bytes - _MAX_UTF8_BYTES, 0), -1)
-    boundary = " ".join(f"WHEN substring({encoded}, {n + 1}, 1) NOT BETWEEN X'80' AND X'BF' THEN {n}" for n in lengths)
-    shortened = f"STRING(substring({encoded}, 1, CASE {boundary} ELSE 0 END))"
-    return F.expr(f"IF(octet_length({column}) <= {max_bytes}, {column}, {shortened})")
+    text = as_column(text)
+    encoded = text.cast("binary")
+    boundaries = [
+        F.when(~F.substring(encoded, n_bytes + 1, 1).between(*_UTF8_CONTINUATION_BYTES), n_bytes)
+        for n_bytes in range(max_bytes, max(max_bytes - _MAX_UTF8_BYTES, -1), -1)
+    ]
+    shortened = F.substring(encoded, 1, F.coalesce(*boundaries)).cast("string")
+    return F.when(F.octet_length(text) <= max_bytes, text).otherwise(shortened)
 
 
-def strict_integer(column: str) -> Column:
+def strict_integer(text: Column | str) -> Column:
     """Signed digits between optional spaces as a 32-bit integer; null for anything else."""
-    return F.expr(rf"IF({column} RLIKE r'\A *[+-]?[0-9]+ *\z', try_cast({column} AS INT), NULL)")
+    text = as_column(text)
+    return F.when(text.rlike(r"\A *[+-]?[0-9]+ *\z"), text.try_cast("int"))
 
 
-def strict_decimal(column: str) -> Column:
+def strict_decimal(text: Column | str) -> Column:
     """Signed digits with an optional fraction as a double; null for exponents, NaN and anything else."""
-    return F.expr(rf"IF({column} RLIKE r'\A *[+-]?[0-9]+(\.[0-9]+)? *\z', try_cast({column} AS DOUBLE), NULL)")
+    text = as_column(text)
+    return F.when(text.rlike(r"\A *[+-]?[0-9]+(\.[0-9]+)? *\z"), text.try_cast("double"))

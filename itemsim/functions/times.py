@@ -3,12 +3,15 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SECONDS_PER_HOUR = 3600
+SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
 
-def utc_date(column: str) -> Column:
+
+def utc_date(instant: Column | str) -> Column:
     """The UTC date of an instant."""
-    return F.expr(f"date_from_unix_date(INT(floor(unix_seconds({column}) / 86400)))")
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
-def utc_hour(column: str) -> Column:
+def utc_hour(instant: Column | str) -> Column:
     """The instant at which the UTC hour of an instant begins."""
-    return F.expr(f"timestamp_seconds(floor(unix_seconds({column}) / 3600) * 3600)")
+    return F.timestamp_seconds(F.floor(F.unix_seconds(instant) / SECONDS_PER_HOUR) * SECONDS_PER_HOUR)

@@ -1,12 +1,15 @@
-"""Arithmetic on factor vectors, unrolled by rank so that it stays in generated code."""
+"""Arithmetic on factor vectors, given by column name.
+
+It is unrolled by rank, because Spark interprets higher-order array functions instead of compiling them.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def is_finite(column: str) -> Column:
+def is_finite(number: str) -> Column:
     """False for NaN and infinities, null for null."""
-    return F.expr(_finite(column))
+    return F.expr(_finite(number))
 
 
 def is_sound(vector: str, rank: int) -> Column:
@@ -15,6 +18,11 @@ def is_sound(vector: str, rank: int) -> Column:
     return F.expr(f"coalesce(size({vector}) = {rank} AND {elements}, false)")
 
 
+def has_direction(vector: str) -> Column:
+    """Whether a sound vector has an element other than zero."""
+    return (F.array_min(vector) < 0) | (F.array_max(vector) > 0)
+
+
 def dot(left: str, right: str, rank: int) -> Column:
     """The dot product of two sound vectors, summed from the first element in double precision."""
     return F.expr(" + ".join(f"DOUBLE(get({left}, {i})) * DOUBLE(get({right}, {i}))" for i in range(rank)))
@@ -25,6 +33,6 @@ def length(vector: str, rank: int) -> Column:
     return F.sqrt(dot(vector, vector, rank))
 
 
-def _finite(value: str) -> str:
+def _finite(number: str) -> str:
     """Spark orders NaN above infinity, so one comparison rules out both."""
-    return f"abs({value}) < DOUBLE('Infinity')"
+    return f"abs({number}) < DOUBLE('Infinity')"

@@ -5,7 +5,6 @@ takes only 32-bit ids and can't start from given vectors. Where one of these mat
 iteration, the same equations are solved from grouped sums instead.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -13,17 +12,25 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from itemsim.operators import least_squares
-from itemsim.operators.alternation import PRODUCT, USER, RatingMatrix
+from itemsim.operators.alternation import RatingMatrix
+from itemsim.operators.events import PAIR, PRODUCT, USER
 from itemsim.operators.factors import RANK, sound_vectors
 from itemsim.operators.groups import lookup
-from itemsim.operators.least_squares import elements, gather_features, spread_features
+from itemsim.operators.least_squares import (
+    elements,
+    gather_features,
+    normal_equations,
+    solve,
+    spread_features,
+    term_sums,
+)
 from itemsim.sources.scratch import materialise
 
 REG = 0.01
-MAX_RATINGS_PER_BLOCK = 2_000_000
+MAX_RATINGS_PER_BLOCK = 10_000_000
 
-_MIN_BLOCKS, _MAX_BLOCKS = 4, 8192
+_RATINGS_PER_BLOCK = 2_000_000
+_MAX_BLOCKS = 4096
 _CHECKPOINT_EVERY = 2
 
 
@@ -31,8 +38,8 @@ _CHECKPOINT_EVERY = 2
 class AlsSettings:
     """How to factorise. An id's penalty is `reg` times its number of ratings.
 
-    With `implicit`, a rating r > 0 means target 1 with weight 1 + r, and every other combination of a user and
-    a product has target 0 with weight 1.
+    With `implicit`, ratings must be positive: a rating r means target 1 with weight 1 + r, and every other
+    combination of a user and a product has target 0 with weight 1.
     """
 
     rank: int = RANK
@@ -48,15 +55,23 @@ class AlsSettings:
 
 
 class FactorModel(NamedTuple):
-    """A table of product vectors and one of user vectors, each with the id's `n_ratings`."""
+    """A table of product vectors and one of user vectors; fitted ones also give each id's `n_ratings`."""
 
     products: DataFrame
     users: DataFrame
 
 
-def fit(ratings: DataFrame | RatingMatrix, settings: AlsSettings = AlsSettings()) -> FactorModel:
-    """Fit `features` from a seeded random start; each iteration solves the products and then the users."""
-    matrix = ratings if isinstance(ratings, RatingMatrix) else RatingMatrix(ratings)
+def fit(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorModel:
+    """Fit `features` to (product_hash, user_hash, rating); each iteration solves the products and then the users.
+
+    The start is random, but depends on the seed and the ratings alone.
+    """
+    with RatingMatrix(ratings) as matrix:
+        return fit_matrix(matrix, settings)
+
+
+def fit_matrix(matrix: RatingMatrix, settings: AlsSettings) -> FactorModel:
+    """Like `fit`, for ratings that are prepared once and fitted several times."""
     if settings.iterations > 1 and _suits_mllib(matrix):
         return _fit_with_mllib(matrix, settings)
     products, users = _alternate(matrix, _with_random_users(matrix.ratings, settings), PRODUCT, USER, settings)
@@ -68,33 +83,34 @@ def fit_from(ratings: DataFrame, product_factors: DataFrame, settings: AlsSettin
 
     The new factors keep the meaning of the stored ones, so lists and segments don't jump.
     """
-    matrix = RatingMatrix(ratings)
     stored = spread_features(sound_vectors(product_factors, settings.rank), PRODUCT, settings.rank)
-    start = matrix.ratings.select(PRODUCT).distinct().join(stored, PRODUCT, "left").fillna(1.0, elements(settings.rank))
-    users, products = _alternate(matrix, matrix.joined(start, PRODUCT), USER, PRODUCT, settings)
-    return FactorModel(products, users)
+    with RatingMatrix(ratings) as matrix:
+        rated = matrix.ratings.select(PRODUCT).distinct()
+        start = rated.join(stored, PRODUCT, "left").fillna(1.0, elements(settings.rank))
+        users, products = _alternate(matrix, matrix.joined(start, PRODUCT), USER, PRODUCT, settings)
+        return FactorModel(materialise(products), users)
 
 
 def fold_in_products(
     ratings: DataFrame, model: FactorModel, settings: AlsSettings = AlsSettings(), min_ratings: int = 2
 ) -> DataFrame:
     """(product_hash, n_ratings, f1, f2, ...) for the products without a vector, from the vectors of their users."""
-    unknown = lookup(ratings, sound_vectors(model.products, settings.rank).toDF(PRODUCT, "known"), PRODUCT, "left_anti")
+    known = sound_vectors(model.products, settings.rank).select(F.col("id").alias(PRODUCT))
     users = spread_features(sound_vectors(model.users, settings.rank, USER), USER, settings.rank)
-    equations = least_squares.normal_equations(lookup(unknown, users, USER), PRODUCT, settings.rank)
-    return _solved(equations.where(f"n_ratings >= {min_ratings}"), PRODUCT, settings)
+    evidence = lookup(lookup(ratings, known, PRODUCT, "left_anti"), users, USER)
+    return _solve_side(evidence, users, PRODUCT, settings).where(F.col("n_ratings") >= min_ratings)
 
 
 def _suits_mllib(matrix: RatingMatrix) -> bool:
     heaviest = max((n for counts in matrix.hot.values() for n in counts.values()), default=0)
-    if not 0 < matrix.size <= MAX_RATINGS_PER_BLOCK * _MAX_BLOCKS or heaviest > MAX_RATINGS_PER_BLOCK:
-        return False
-    return matrix.ratings.where(f"try_cast({PRODUCT} AS INT) IS NULL OR try_cast({USER} AS INT) IS NULL").isEmpty()
+    largest_block = max(heaviest, matrix.size // _MAX_BLOCKS)
+    return matrix.size > 0 and matrix.has_32_bit_ids and largest_block <= MAX_RATINGS_PER_BLOCK
 
 
 def _fit_with_mllib(matrix: RatingMatrix, settings: AlsSettings) -> FactorModel:
     # The random start depends on the number of blocks, so that number follows the data and not the cluster.
-    blocks = max(matrix.size // MAX_RATINGS_PER_BLOCK + 1, _MIN_BLOCKS)
+    fewest = 4 if matrix.size < _RATINGS_PER_BLOCK // 4 else 8
+    blocks = min(max(1 << (matrix.size // _RATINGS_PER_BLOCK).bit_length(), fewest), _MAX_BLOCKS)
     model = ALS(
         itemCol=PRODUCT,
         userCol=USER,
@@ -109,8 +125,9 @@ def _fit_with_mllib(matrix: RatingMatrix, settings: AlsSettings) -> FactorModel:
     ).fit(matrix.ratings)
 
     def counted(factors: DataFrame, key: str) -> DataFrame:
-        counts = matrix.ratings.groupBy(key).agg(F.expr("count(*) AS n_ratings"))
-        return counts.join(factors.toDF(key, "features"), key)
+        counts = matrix.ratings.groupBy(key).agg(F.count("*").alias("n_ratings"))
+        id_column = F.col("id").cast(counts.schema[key].dataType).alias(key)
+        return factors.select(id_column, "features").join(counts, key, "left").select(key, "n_ratings", "features")
 
     return FactorModel(counted(model.itemFactors, PRODUCT), counted(model.userFactors, USER))
 
@@ -118,40 +135,36 @@ def _fit_with_mllib(matrix: RatingMatrix, settings: AlsSettings) -> FactorModel:
 def _with_random_users(ratings: DataFrame, settings: AlsSettings) -> DataFrame:
     """Give each rating its user's starting vector, a unit vector that depends on the user and the seed alone."""
     names = elements(settings.rank)
-    sign = "abs" if settings.nonnegative else ""
-    draws = [f"{sign}(xxhash64(BIGINT({USER}), {settings.seed}L, '{name}') + 0.5D) AS {name}" for name in names]
+    draws = [F.xxhash64(F.col(USER).cast("bigint"), F.lit(f"{settings.seed}-{name}")) + 0.5 for name in names]
+    drawn = ratings.withColumns(dict(zip(names, map(F.abs, draws) if settings.nonnegative else draws)))
     length = f"sqrt({' + '.join(f'{name} * {name}' for name in names)})"
-    return ratings.selectExpr("*", *draws).selectExpr(*ratings.columns, *[f"{name} / {length} AS {name}" for name in names])
+    return drawn.selectExpr(*PAIR, "rating", *[f"{name} / {length} AS {name}" for name in names])
 
 
 def _alternate(
     matrix: RatingMatrix, start: DataFrame, first: str, second: str, settings: AlsSettings
 ) -> tuple[DataFrame, DataFrame]:
     """Solve the `first` side and then the `second` in each iteration; `start` is the ratings with initial vectors."""
-    solve_side: Callable = _implicit_side if settings.implicit else _explicit_side
     given, seconds = start, start.select(second, *elements(settings.rank)).distinct()
     for remaining in reversed(range(settings.iterations)):
-        firsts = solve_side(given, seconds, first, settings)
+        firsts = _solve_side(given, seconds, first, settings)
         if remaining % _CHECKPOINT_EVERY == 0 and not settings.implicit:
             firsts = materialise(firsts)
-        seconds = solve_side(matrix.joined(firsts, first), firsts, second, settings)
-        given = matrix.joined(seconds, second)
+        seconds = _solve_side(matrix.joined(firsts.drop("n_ratings"), first), firsts, second, settings)
+        given = matrix.joined(seconds.drop("n_ratings"), second)
     return firsts, seconds
 
 
-def _explicit_side(ratings: DataFrame, _others: DataFrame, key: str, settings: AlsSettings) -> DataFrame:
-    return _solved(least_squares.normal_equations(ratings, key, settings.rank), key, settings)
-
-
-def _implicit_side(ratings: DataFrame, others: DataFrame, key: str, settings: AlsSettings) -> DataFrame:
-    """All unrated combinations enter through one rank-by-rank sum over the other side's vectors."""
-    terms = {name: total for name, total in least_squares.term_sums(settings.rank).items() if name.startswith("a_")}
-    shared = others.selectExpr(*[f"coalesce({total}, 0D)" for total in terms.values()]).first()
-    equations = least_squares.normal_equations(ratings, key, settings.rank, "abs(rating)", "IF(rating > 0, 1 + rating, 0)")
-    equations = equations.withColumns({name: F.expr(f"{name} + {total!r}D") for name, total in zip(terms, shared)})
-    return materialise(_solved(equations, key, settings))
-
-
-def _solved(equations: DataFrame, key: str, settings: AlsSettings) -> DataFrame:
-    solver = least_squares.solve_nonnegative if settings.nonnegative else least_squares.solve
-    return solver(equations, settings.rank, settings.reg).select(key, "n_ratings", *elements(settings.rank))
+def _solve_side(ratings: DataFrame, others: DataFrame, key: str, settings: AlsSettings) -> DataFrame:
+    """Each key's best vector, given the other side's vectors, both as a table and attached to the ratings."""
+    rank = settings.rank
+    if settings.implicit:
+        # All unrated combinations enter through one rank-by-rank sum over the other side's vectors.
+        gram = {name: total for name, total in term_sums(rank).items() if name.startswith("a_")}
+        shared = others.selectExpr(*[f"coalesce({total}, 0D)" for total in gram.values()]).first()
+        own = normal_equations(ratings, key, rank, weight="rating", target="(1 + rating)")
+        equations = own.withColumns({name: F.col(name) + total for name, total in zip(gram, shared)})
+    else:
+        equations = normal_equations(ratings, key, rank)
+    solved = solve(equations, rank, settings.reg, settings.nonnegative).select(key, "n_ratings", *elements(rank))
+    return materialise(solved) if settings.implicit else solved

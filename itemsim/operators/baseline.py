@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from itemsim.operators.alternation import PRODUCT, USER, RatingMatrix, by_side
+from itemsim.operators.alternation import RatingMatrix, by_side
+from itemsim.operators.events import PRODUCT, USER
 from itemsim.sources.scratch import materialise
 
 _CHECKPOINT_EVERY = 3
@@ -16,18 +17,14 @@ def fit_biases(ratings: DataFrame, iterations: int = 10, damping: float = 10.0)
     """
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
-    matrix = RatingMatrix(ratings)
-    mean = matrix.mean()
-
-    def offsets(rows: DataFrame, key: str) -> DataFrame:
-        bias = F.expr(f"sum(rating - {mean!r}D - bias) / (count(*) + {damping!r}D) AS bias")
-        return rows.groupBy(key).agg(F.expr("count(*) AS n_ratings"), bias)
-
-    with_user_bias = matrix.ratings.selectExpr("*", "0D AS bias")
-    for remaining in reversed(range(iterations)):
-        products = offsets(with_user_bias, PRODUCT)
-        if remaining % _CHECKPOINT_EVERY == 0:
-            products = materialise(products)
-        users = offsets(matrix.joined(products, PRODUCT), USER)
-        with_user_bias = matrix.joined(users, USER)
-    return by_side(products, users).withColumn("global_mean", F.lit(mean))
+    with RatingMatrix(ratings) as matrix:
+        unexplained = F.sum(F.col("rating") - matrix.mean - F.col("bias"))
+        offset = [F.count("*").alias("n_ratings"), (unexplained / (F.count("*") + damping)).alias("bias")]
+        with_user_bias = matrix.ratings.withColumn("bias", F.lit(0.0))
+        for remaining in reversed(range(iterations)):
+            products = with_user_bias.groupBy(PRODUCT).agg(*offset)
+            if remaining % _CHECKPOINT_EVERY == 0:
+                products = materialise(products)
+            users = matrix.joined(products.select(PRODUCT, "bias"), PRODUCT).groupBy(USER).agg(*offset)
+            with_user_bias = matrix.joined(users.select(USER, "bias"), USER)
+        return by_side(products, materialise(users)).withColumn("global_mean", F.lit(matrix.mean))

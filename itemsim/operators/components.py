@@ -7,10 +7,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from itemsim.operators.batches import in_lots
 from itemsim.operators.groups import lookup
-from itemsim.sources.scratch import materialise, materialise_counting
+from itemsim.sources.scratch import materialise, materialise_counting, spill
 
-MAX_EDGES_PER_TASK = 250_000
+MAX_EDGES_PER_TASK = 500_000
 
 _EDGE_SCHEMA = "node BIGINT, root BIGINT"
 
@@ -26,11 +27,10 @@ def component_roots(edges: DataFrame) -> DataFrame:
     merges = []
     edges, n_edges = materialise_counting(_as_stars(edges.toDF("node", "root")))
     while n_edges > MAX_EDGES_PER_TASK:
-        reach = edges.selectExpr("stack(2, node, root, root, node) AS (node, other)")
-        options = reach.selectExpr("node", "explode(array(node, other)) AS root")
-        merge = materialise(options.groupBy("node").agg(F.expr(f"min_by(root, xxhash64(root, {len(merges)})) AS root")))
-        merges.append(merge)
-        contracted = _follow(_follow(edges, merge, "node"), merge, "root").where("node <> root")
+        options = edges.selectExpr("stack(4, node, node, node, root, root, node, root, root) AS (node, root)")
+        first_option = F.min_by("root", F.xxhash64("root", F.lit(len(merges))))
+        merges.append(spill(options.groupBy("node").agg(first_option.alias("root"))))
+        contracted = _follow(_follow(edges, merges[-1], "node"), merges[-1], "root").where("node <> root")
         edges, n_edges = materialise_counting(_as_stars(contracted.distinct()))
     roots = materialise(_as_stars(edges.coalesce(1), with_centres=True))
     for merge in reversed(merges):
@@ -49,23 +49,19 @@ def _as_stars(edges: DataFrame, with_centres: bool = False) -> DataFrame:
     lot_size = MAX_EDGES_PER_TASK
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lot = []
-        for batch in batches:
-            lot.append(np.array(batch.columns, dtype=np.int64))
-            if sum(part.shape[1] for part in lot) > lot_size:
-                yield _stars(np.hstack(lot), with_centres)
-                lot = []
-        if lot:
-            yield _stars(np.hstack(lot), with_centres)
+        for lot in in_lots(batches, lot_size):
+            yield _stars(np.vstack([column.to_numpy() for column in lot.columns]), with_centres)
 
-    return edges.mapInArrow(contract, _EDGE_SCHEMA)
+    return edges.selectExpr("BIGINT(node)", "BIGINT(root)").mapInArrow(contract, _EDGE_SCHEMA)
 
 
 def _stars(edges: np.ndarray, with_centres: bool) -> pa.RecordBatch:
-    """Hook roots onto smaller ones and shorten the paths until no edge joins two trees."""
+    """Hook roots onto smaller ones and shorten the paths until no edge joins two trees.
+
+    A centre's link to itself is left out, unless it is asked for or is the only trace of that node.
+    """
     nodes, ends = np.unique(edges, return_inverse=True)
-    ends = ends.reshape(2, -1)
-    root = np.arange(len(nodes))
+    ends, root = ends.reshape(2, -1), np.arange(len(nodes))
     while (ends := ends[:, ends[0] != ends[1]]).size:
         np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
         while not np.array_equal(shortened := root[root], root):

@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from itemsim.functions.columns import evaluated_once
 from itemsim.functions.hashing import id_hash
 from itemsim.functions.text import strict_integer
 from itemsim.operators.ratings import MIN_REVIEWS
@@ -19,62 +20,53 @@ class Dictionary(NamedTuple):
 
 
 def dictionary_entries(reviews: DataFrame, min_reviews: int = MIN_REVIEWS) -> DataFrame:
-    """(product_hash, product_id) of the ids with at least `min_reviews` signed reviews.
+    """(product_hash, product_id) of the ids with at least `min_reviews` reviews that aren't anonymous.
 
     Unlike the minimum for ratings, this one counts repeated reviews and keeps colliding ids apart.
     """
-    counts = reviews.where(NAMES_PRODUCT).groupBy("product_id").count()
-    return counts.where(f"count >= {min_reviews}").select(id_hash("product_id").alias("product_hash"), "product_id")
+    frequent = reviews.where(NAMES_PRODUCT).groupBy("product_id").count().where(F.col("count") >= min_reviews)
+    return frequent.select(id_hash("product_id").alias("product_hash"), "product_id")
 
 
 def parse_dictionary_lines(lines: DataFrame) -> DataFrame:
     """Add product_hash, product_id and `problem` to `hash,id` lines. An id ends at its first comma."""
-    problem = "CASE WHEN product_hash IS NULL THEN 'bad_hash' WHEN product_id IS NULL THEN 'no_id' END"
-    return (
-        lines.withColumn("product_hash", strict_integer("substring_index(line_text, ',', 1)"))
-        .withColumn("product_id", F.expr("nullif(split_part(line_text, ',', 2), '')"))
-        .withColumn("problem", F.expr(problem))
+    fields = evaluated_once(
+        product_hash=strict_integer(F.substring_index("line_text", ",", 1)),
+        product_id=F.expr("nullif(split_part(line_text, ',', 2), '')"),
     )
+    problem = F.when(F.isnull("product_hash"), "bad_hash").when(F.isnull("product_id"), "no_id")
+    return lines.select("*", fields).withColumn("problem", problem)
 
 
 def from_lines(parsed_lines: DataFrame) -> Dictionary:
     """Settle a dictionary file: for an id or a hash that is listed again, the last valid line wins."""
+    valid = parsed_lines.where("problem IS NULL")
     return Dictionary(
-        _last_lines(parsed_lines, "product_id", "product_hash").drop("line_no"),
-        _last_lines(parsed_lines, "product_hash", "product_id").drop("line_no"),
+        valid.groupBy("product_id").agg(F.max_by("product_hash", "line_no").alias("product_hash")),
+        valid.groupBy("product_hash").agg(F.max_by("product_id", "line_no").alias("product_id")),
     )
 
 
 def from_entries(entries: DataFrame) -> Dictionary:
     """Settle entries with distinct ids as if they were listed in id order: a shared hash names the greatest id."""
-    return Dictionary(entries, entries.groupBy("product_hash").agg(F.expr("max(product_id) AS product_id")))
+    return Dictionary(entries, entries.groupBy("product_hash").agg(F.max("product_id").alias("product_id")))
 
 
 def flag_winning_lines(parsed_lines: DataFrame) -> DataFrame:
     """The valid lines, each marked by whether it is the one that counts for its id and for its hash."""
-    id_winners = _last_lines(parsed_lines, "product_id", "product_hash").selectExpr("line_no", "true AS for_id")
-    hash_winners = _last_lines(parsed_lines, "product_hash", "product_id").selectExpr("line_no", "true AS for_hash")
-    return (
-        parsed_lines.where("problem IS NULL")
-        .join(id_winners, "line_no", "left")
-        .join(hash_winners, "line_no", "left")
-        .selectExpr(
-            "line_no",
-            "product_hash",
-            "product_id",
-            "for_id IS NOT NULL AS wins_for_id",
-            "for_hash IS NOT NULL AS wins_for_hash",
-        )
-    )
+    valid = flagged = parsed_lines.where("problem IS NULL").select("line_no", "product_hash", "product_id")
+    for key, flag in (("product_id", "wins_for_id"), ("product_hash", "wins_for_hash")):
+        winners = valid.groupBy(key).agg(F.max("line_no").alias("line_no")).select("line_no", F.lit(True).alias(flag))
+        flagged = flagged.join(winners, "line_no", "left").fillna({flag: False})
+    return flagged
 
 
 def merged_entries(stored: DataFrame, new: DataFrame) -> DataFrame:
     """One entry per id of either side, new hashes prevailing, with the `action`: inserted, updated or kept."""
     both = stored.selectExpr("product_id", "product_hash AS stored_hash").join(new, "product_id", "full")
-    action = "CASE WHEN stored_hash IS NULL THEN 'inserted' WHEN stored_hash <> product_hash THEN 'updated' ELSE 'kept' END"
-    return both.selectExpr("product_id", "coalesce(product_hash, stored_hash) AS product_hash", f"{action} AS action")
-
-
-def _last_lines(parsed_lines: DataFrame, key: str, value: str) -> DataFrame:
-    latest = [F.expr(f"max_by({value}, line_no) AS {value}"), F.expr("max(line_no) AS line_no")]
-    return parsed_lines.where("problem IS NULL").groupBy(key).agg(*latest)
+    action = """
+        CASE WHEN stored_hash IS NULL THEN 'inserted'
+             WHEN stored_hash <> product_hash THEN 'updated'
+             ELSE 'kept'
+        END AS action"""
+    return both.selectExpr("product_id", "coalesce(product_hash, stored_hash) AS product_hash", action)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from itemsim.functions.hashing import id_hash
@@ -20,66 +20,73 @@ def intake_report(reviews: DataFrame, min_reviews: int = MIN_REVIEWS) -> DataFra
 
     A triple belongs to the dump of its earliest record; repeats and sparseness are judged across dumps.
     """
-    records = materialise(
-        with_hashes(reviews).selectExpr("record_id", "dump_name", "is_anonymous", f"{USABLE} AS is_usable", *TRIPLE)
-    )
-    firsts = records.where("is_usable").groupBy(*TRIPLE).agg(F.expr("min_by(dump_name, record_id) AS dump_name"))
-    verdict = "CASE WHEN is_anonymous THEN 'anonymous' WHEN is_usable THEN 'usable' ELSE 'malformed' END AS mark"
+    verdict = F.when(F.col("is_anonymous"), "anonymous").when(F.expr(USABLE), "usable").otherwise("malformed")
+    records = materialise(with_hashes(reviews).select("record_id", "dump_name", verdict.alias("mark"), *TRIPLE))
+    triples = records.where("mark = 'usable'").groupBy("user_hash", "product_hash", "score_text")
+    firsts = triples.agg(F.min_by("dump_name", "record_id").alias("dump_name"))
     marks = (
-        records.selectExpr("dump_name", verdict)
+        records.select("dump_name", "mark")
         .unionByName(firsts.selectExpr("dump_name", "'first' AS mark"))
         .unionByName(small_groups(firsts, ["product_hash"], min_reviews).selectExpr("dump_name", "'sparse' AS mark"))
     )
+    anonymous, malformed, usable, first, sparse = (
+        F.count_if(F.col("mark") == mark) for mark in ("anonymous", "malformed", "usable", "first", "sparse")
+    )
     return marks.groupBy("dump_name").agg(
-        F.expr("count_if(mark IN ('anonymous', 'malformed', 'usable')) AS n_records"),
-        F.expr("count_if(mark = 'anonymous') AS n_anonymous"),
-        F.expr("count_if(mark = 'malformed') AS n_malformed"),
-        F.expr("count_if(mark = 'usable') - count_if(mark = 'first') AS n_repeated"),
-        F.expr("count_if(mark = 'sparse') AS n_sparse"),
-        F.expr("count_if(mark = 'first') - count_if(mark = 'sparse') AS n_kept"),
+        (anonymous + malformed + usable).alias("n_records"),
+        anonymous.alias("n_anonymous"),
+        malformed.alias("n_malformed"),
+        (usable - first).alias("n_repeated"),
+        sparse.alias("n_sparse"),
+        (first - sparse).alias("n_kept"),
     )
 
 
 def reconcile(reviews: DataFrame, min_reviews: int = MIN_REVIEWS) -> DataFrame:
     """Per product hash, whether the ratings, the dictionary or both would hold it; their minimums differ."""
     named = materialise(reviews.where(NAMES_PRODUCT).select(*RATING_FIELDS, "is_anonymous"))
-    rated = _triple_counts(distinct_triples(named)).where(f"n >= {min_reviews}")
+    rated = distinct_triples(named).groupBy("product_hash").count().where(F.col("count") >= min_reviews)
     listed = (
         dictionary_entries(named, min_reviews)
         .groupBy("product_hash")
-        .agg(F.expr("max(product_id) AS product_id"), F.expr("count(*) AS ids"))
+        .agg(F.max("product_id").alias("product_id"), F.count("*").alias("ids"))
     )
-    return listed.join(rated, "product_hash", "full").selectExpr(
+    return listed.join(rated, "product_hash", "full").select(
         "product_hash",
         "product_id",
-        "coalesce(ids, 0) AS n_ids",
-        "coalesce(n, 0) AS n_ratings",
-        "CASE WHEN ids IS NULL THEN 'ratings_only' WHEN n IS NULL THEN 'dictionary_only' ELSE 'both' END AS status",
+        F.zeroifnull("ids").alias("n_ids"),
+        F.zeroifnull("count").alias("n_ratings"),
+        F.when(F.isnull("ids"), "ratings_only")
+        .when(F.isnull("count"), "dictionary_only")
+        .otherwise("both")
+        .alias("status"),
     )
 
 
 def hashed_ids(reviews: DataFrame) -> DataFrame:
     """Every product id and user id of the usable reviews with its hash and its number of reviews."""
     ids = reviews.where(USABLE).selectExpr("stack(2, 'product', product_id, 'user', user_id) AS (kind, id_text)")
-    counts = ids.groupBy("kind", "id_text").agg(F.expr("count(*) AS n_reviews"))
+    counts = ids.groupBy("kind", "id_text").agg(F.count("*").alias("n_reviews"))
     return counts.select("kind", "id_text", id_hash("id_text").alias("id_hash"), "n_reviews")
 
 
 def collisions(ids: DataFrame) -> DataFrame:
     """The hashes that several `hashed_ids` of one kind share, with these ids in byte order."""
-    groups = ids.groupBy("kind", "id_hash").agg(
-        F.expr("count(*) AS n_ids"),
-        F.expr("sort_array(collect_list(id_text)) AS ids"),
-        F.expr("sum(n_reviews) AS n_reviews"),
+    groups = ids.groupBy("id_hash", "kind").agg(
+        F.count("*").alias("n_ids"),
+        F.sort_array(F.collect_list("id_text")).alias("ids"),
+        F.sum("n_reviews").alias("n_reviews"),
     )
-    return groups.where("n_ids > 1")
+    return groups.where("n_ids > 1").select("kind", "id_hash", "n_ids", "ids", "n_reviews")
 
 
 def review_counts(reviews: DataFrame) -> DataFrame:
     """Per product id, its usable reviews counted with repeats, as distinct (user, score) pairs, and by user."""
     triples = reviews.where(USABLE).groupBy(*RATING_FIELDS).count()
     return triples.groupBy("product_id").agg(
-        F.expr("sum(count) AS n_reviews"), F.expr("count(*) AS n_distinct"), F.expr("count(DISTINCT user_id) AS n_users")
+        F.sum("count").alias("n_reviews"),
+        F.count("*").alias("n_distinct"),
+        F.count_distinct("user_id").alias("n_users"),
     )
 
 
@@ -89,24 +96,21 @@ def estimated_user_counts(reviews: DataFrame, sketch_bits: int = 14) -> DataFram
     Sketches are sparse while small, so the long tail of products costs a few bytes each. The default
     size has a standard error of 0.8%.
     """
-    estimate = F.expr(f"hll_sketch_estimate(hll_sketch_agg(user_id, {sketch_bits})) AS approx_users")
-    return reviews.where(USABLE).groupBy("product_id").agg(F.expr("count(*) AS n_reviews"), estimate)
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", sketch_bits)).alias("approx_users")
+    return reviews.where(USABLE).groupBy("product_id").agg(F.count("*").alias("n_reviews"), estimate)
 
 
 def repeats(reviews: DataFrame) -> DataFrame:
     """The (product, user) pairs with several usable reviews, and whether their scores conflict."""
-    pairs = (
-        reviews.where(USABLE)
-        .groupBy("product_id", "user_id")
-        .agg(
-            F.expr("count(*) AS n_reviews"),
-            F.expr("sort_array(collect_set(score_text)) AS scores"),
-            F.expr("size(collect_set(score_text)) > 1 AS is_conflict"),
-            F.expr("min(record_id) AS first_record_id"),
-            F.expr("max(record_id) AS last_record_id"),
-        )
-    )
-    return pairs.where("n_reviews > 1")
+    scores = F.sort_array(F.collect_set("score_text"))
+    pairs = reviews.where(USABLE).groupBy("product_id", "user_id")
+    return pairs.agg(
+        F.count("*").alias("n_reviews"),
+        scores.alias("scores"),
+        (F.size(scores) > 1).alias("is_conflict"),
+        F.min("record_id").alias("first_record_id"),
+        F.max("record_id").alias("last_record_id"),
+    ).where("n_reviews > 1")
 
 
 def minimum_sweep(reviews: DataFrame, minimums: Sequence[int] = CANDIDATE_MINIMUMS) -> DataFrame:
@@ -115,18 +119,16 @@ def minimum_sweep(reviews: DataFrame, minimums: Sequence[int] = CANDIDATE_MINIMU
     A user survives as long as their most reviewed product does, so one pass serves all candidates.
     """
     triples = materialise(distinct_triples(reviews).drop("score_text"))
-    products = _triple_counts(triples)
-    users = lookup(triples, products, "product_hash").groupBy("user_hash").agg(F.expr("max(n) AS n"))
+    products = triples.groupBy("product_hash").agg(F.count("*").alias("n"))
+    users = lookup(triples, products, "product_hash", "left").groupBy("user_hash").agg(F.max("n").alias("n"))
     ids = products.selectExpr("n", "true AS is_product").unionByName(users.selectExpr("n", "false AS is_product"))
-    survivors = ", ".join(
-        f"""struct({minimum} AS min_reviews,
-                   count_if(is_product AND n >= {minimum}) AS n_products,
-                   count_if(NOT is_product AND n >= {minimum}) AS n_users,
-                   coalesce(sum(IF(is_product AND n >= {minimum}, n, 0)), 0) AS n_ratings)"""
-        for minimum in minimums
-    )
-    return ids.agg(F.expr(f"array({survivors}) AS sweep")).selectExpr("inline(sweep)")
 
+    def survivors(minimum: int) -> Column:
+        return F.expr(
+            f"""struct({minimum} AS min_reviews,
+                       count_if(is_product AND n >= {minimum}) AS n_products,
+                       count_if(NOT is_product AND n >= {minimum}) AS n_users,
+                       coalesce(sum(n) FILTER (WHERE is_product AND n >= {minimum}), 0) AS n_ratings)"""
+        )
 
-def _triple_counts(triples: DataFrame) -> DataFrame:
-    return triples.groupBy("product_hash").agg(F.expr("count(*) AS n"))
+    return ids.agg(F.array(*map(survivors, minimums)).alias("sweep")).select(F.inline("sweep"))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from itemsim.functions.vectors import is_finite
 from itemsim.sources.scratch import materialise
 
-PAIR = ["product_hash", "user_hash"]
+PRODUCT, USER = "product_hash", "user_hash"
+PAIR = [PRODUCT, USER]
 BOTH_SIDES = "stack(2, 'product', product_hash, 'user', user_hash) AS (side, id_hash)"
 
 _NAMES_PAIR = "product_hash IS NOT NULL AND user_hash IS NOT NULL"
@@ -28,8 +29,8 @@ def reviewed_pairs(events: DataFrame) -> DataFrame:
 
 def first_reviewed(events: DataFrame) -> DataFrame:
     """Who reviewed what, with the earliest `rated_at`; undated rows are left out."""
-    dated = events.where(f"{_NAMES_PAIR} AND rated_at IS NOT NULL")
-    return dated.groupBy(*PAIR).agg(F.expr("min(rated_at) AS rated_at"))
+    dated = events.where(_NAMES_PAIR).where("rated_at IS NOT NULL")
+    return dated.groupBy(*PAIR).agg(F.min("rated_at").alias("rated_at"))
 
 
 def rated(events: DataFrame) -> DataFrame:
@@ -47,16 +48,15 @@ def latest_ratings(events: DataFrame) -> DataFrame:
 
     `n_versions` counts the pair's rows, so it includes resent ones unless they were removed before.
     """
-    pairs = rated(events).groupBy(*PAIR)
-    latest = pairs.agg(F.expr("max(struct(rated_at, rating_id, rating)) AS latest"), F.expr("count(*) AS n_versions"))
-    return latest.select(*PAIR, "latest.rating_id", "latest.rating", "latest.rated_at", "n_versions")
+    latest = F.max(F.struct("rated_at", "rating_id", "rating")).alias("latest")
+    pairs = rated(events).groupBy(USER, PRODUCT).agg(latest, F.count("*").alias("n_versions"))
+    return pairs.select(*PAIR, "latest.rating_id", "latest.rating", "latest.rated_at", "n_versions")
 
 
 def hold_out_latest(events: DataFrame, min_ratings: int = 5) -> Split:
     """Hold out the newest current rating of every user who has at least `min_ratings`."""
     current = materialise(latest_ratings(events).drop("n_versions"))
-    users = current.groupBy("user_hash").agg(
-        F.expr("max(struct(rated_at, rating_id, product_hash, rating)) AS newest"), F.expr("count(*) AS n")
-    )
-    held_out = materialise(users.where(f"n >= {min_ratings}").select("newest.product_hash", "user_hash", "newest.rating"))
+    newest = F.max(F.struct("rated_at", "rating_id", PRODUCT, "rating")).alias("newest")
+    active = current.groupBy(USER).agg(newest, F.count("*").alias("n")).where(F.col("n") >= min_ratings)
+    held_out = materialise(active.select("newest.product_hash", USER, "newest.rating"))
     return Split(current.join(held_out, PAIR, "left_anti").select(*PAIR, "rating"), held_out)

@@ -3,28 +3,29 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from itemsim.functions.vectors import dot, is_sound, length
+from itemsim.functions.vectors import dot, has_direction, is_sound, length
+from itemsim.operators.events import PRODUCT, USER
 from itemsim.operators.groups import lookup
 
 RANK = 3
 WIDE_RANK = 16
 
 
-def sound_vectors(factors: DataFrame, rank: int = RANK, key: str = "product_hash") -> DataFrame:
+def sound_vectors(factors: DataFrame, rank: int = RANK, key: str = PRODUCT) -> DataFrame:
     """(id, features) of the vectors with exactly `rank` finite elements; the others count as absent."""
-    return factors.where(is_sound("features", rank)).selectExpr(f"{key} AS id", "features")
+    return factors.where(is_sound("features", rank)).select(F.col(key).alias("id"), "features")
 
 
 def directed_vectors(factors: DataFrame, rank: int) -> DataFrame:
     """The sound product vectors that aren't all zero, and so have a direction."""
-    return sound_vectors(factors, rank).where("array_min(features) < 0 OR array_max(features) > 0")
+    return sound_vectors(factors, rank).where(has_direction("features"))
 
 
 def with_predictions(ratings: DataFrame, products: DataFrame, users: DataFrame, rank: int = RANK) -> DataFrame:
     """Add each rating's `prediction`, its `residual`, and a `status` that tells which vectors were missing."""
-    product_vectors = sound_vectors(products, rank).toDF("product_hash", "product_vector")
-    user_vectors = sound_vectors(users, rank, "user_hash").toDF("user_hash", "user_vector")
-    joined = lookup(lookup(ratings, product_vectors, "product_hash", "left"), user_vectors, "user_hash", "left")
+    product_vectors = sound_vectors(products, rank).toDF(PRODUCT, "product_vector")
+    user_vectors = sound_vectors(users, rank, USER).toDF(USER, "user_vector")
+    joined = lookup(lookup(ratings, product_vectors, PRODUCT, "left"), user_vectors, USER, "left")
     status = """
         CASE WHEN prediction IS NOT NULL THEN 'scored'
              WHEN user_vector IS NOT NULL THEN 'new_product'
@@ -38,7 +39,7 @@ def with_predictions(ratings: DataFrame, products: DataFrame, users: DataFrame,
 def audit(factors: DataFrame, rank: int, key: str, events: DataFrame) -> DataFrame:
     """One row on a factor table: broken and zero vectors, lengths, and how it covers the rated ids."""
     lengths = factors.select(key, F.when(is_sound("features", rank), length("features", rank)).alias("length"))
-    rated_ids = events.where(f"{key} IS NOT NULL").select(key).distinct()
+    rated_ids = events.select(key).dropna().distinct()
     ids = lengths.selectExpr("*", "true AS stored").join(rated_ids.selectExpr("*", "true AS rated"), key, "full")
     return ids.selectExpr(
         "count(stored) AS n_rows",

@@ -4,55 +4,47 @@ Lines come as (file_name, byte_offset, line_text) in any row order. A file is ha
 offsets: windows run within a chunk, and one summary row per chunk carries the counts along the file.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from itemsim.functions.text import occurrences, with_lf_endings, within_bytes
 
 LINES_PER_REVIEW = 11
-CHUNK_BYTES = 1 << 20
-
-_IN_CHUNK = "OVER (PARTITION BY file_name, chunk ORDER BY byte_offset)"
-_ALONG_FILE = "OVER (PARTITION BY file_name ORDER BY chunk)"
-_JOINED_LINES = r"array_join(sort_array(collect_list(struct(byte_offset, line_text))).line_text, '\n')"
+CHUNK_BYTES = 4 << 20
 
 
 def locate_lines(lines: DataFrame) -> DataFrame:
     """Add each line's `line_index` in its file, from 0, and `run_no`, its run of non-empty lines, from 1."""
-    marked = lines.selectExpr("*", f"byte_offset div {CHUNK_BYTES} AS chunk", "line_text <> '' AS filled").selectExpr(
-        "*", f"filled AND NOT lag(filled, 1, false) {_IN_CHUNK} AS opens"
-    )
+    in_chunk = Window.partitionBy("file_name", "chunk").orderBy("byte_offset")
+    along_file = Window.partitionBy("file_name").orderBy("chunk")
+    chunked = lines.selectExpr("*", f"byte_offset div {CHUNK_BYTES} AS chunk", "line_text <> '' AS filled")
+    marked = chunked.withColumn("opens", F.col("filled") & ~F.lag("filled", 1, False).over(in_chunk))
     chunks = marked.groupBy("file_name", "chunk").agg(
-        F.expr("count(*) AS n_lines"),
-        F.expr("count_if(opens) AS n_runs"),
-        F.expr("min_by(filled, byte_offset) AS starts_filled"),
-        F.expr("max_by(filled, byte_offset) AS ends_filled"),
+        F.count("*").alias("n_lines"),
+        F.count_if("opens").alias("n_runs"),
+        F.min_by("filled", "byte_offset").alias("starts_filled"),
+        F.max_by("filled", "byte_offset").alias("ends_filled"),
     )
-    carried = chunks.selectExpr(
-        "*", f"INT(starts_filled AND lag(ends_filled, 1, false) {_ALONG_FILE}) AS continues"
-    ).selectExpr(
+    continues_run = F.col("starts_filled") & F.lag("ends_filled", 1, False).over(along_file)
+    carried = chunks.withColumn("n_new_runs", F.col("n_runs") - continues_run.cast("int")).select(
         "file_name",
         "chunk",
-        f"sum(n_lines) {_ALONG_FILE} - n_lines AS lines_before",
-        f"sum(n_runs - continues) {_ALONG_FILE} - n_runs AS runs_before",
+        (F.sum("n_lines").over(along_file) - F.col("n_lines")).alias("lines_before"),
+        (F.sum("n_new_runs").over(along_file) - F.col("n_runs")).alias("runs_before"),
     )
-    counted = marked.selectExpr("*", f"row_number() {_IN_CHUNK} AS nth_line", f"count_if(opens) {_IN_CHUNK} AS nth_run")
-    return counted.join(carried, ["file_name", "chunk"]).selectExpr(
-        *lines.columns, "lines_before + nth_line - 1 AS line_index", "runs_before + nth_run AS run_no"
+    counted = marked.withColumns(
+        {"nth_line": F.row_number().over(in_chunk), "nth_run": F.count_if("opens").over(in_chunk)}
+    )
+    return counted.join(carried, ["file_name", "chunk"], "left").selectExpr(
+        *lines.columns, "filled", "lines_before + nth_line - 1 AS line_index", "runs_before + nth_run AS run_no"
     )
 
 
 def blank_separated_records(lines: DataFrame) -> DataFrame:
     """One record per run of non-empty lines, joined by LF. A line of white space isn't empty."""
-    return (
-        locate_lines(lines)
-        .where("line_text <> ''")
-        .groupBy("file_name", F.expr("run_no AS record_no"))
-        .agg(
-            F.expr("min(byte_offset) AS byte_offset"),
-            F.expr("count(*) AS n_lines"),
-            F.expr(f"{_JOINED_LINES} AS record_text"),
-        )
+    runs = locate_lines(lines).where("filled").groupBy("file_name", F.col("run_no").alias("record_no"))
+    return runs.agg(
+        F.min("byte_offset").alias("byte_offset"), F.count("*").alias("n_lines"), _joined_lines().alias("record_text")
     )
 
 
@@ -66,31 +58,36 @@ def fixed_records(
     """
     if lines_per_record < 1 or (max_line_bytes is not None and max_line_bytes < 1):
         raise ValueError("lines_per_record and max_line_bytes must be at least 1")
-    totals = ["min(byte_offset) AS byte_offset", "INT(count(*)) AS n_lines", rf"{_JOINED_LINES} || '\n' AS record_text"]
+    totals = [
+        F.min("byte_offset").alias("byte_offset"),
+        F.count("*").cast("int").alias("n_lines"),
+        F.concat(_joined_lines(), F.lit("\n")).alias("record_text"),
+    ]
     if max_line_bytes is not None:
         lines = lines.withColumn("kept", within_bytes("line_text", max_line_bytes)).selectExpr(
             "file_name", "byte_offset", "octet_length(line_text) - octet_length(kept) AS lost", "kept AS line_text"
         )
-        totals += ["INT(count_if(lost > 0)) AS n_cut", "sum(lost) AS bytes_dropped"]
-    record_no = F.expr(f"line_index div {lines_per_record} + 1 AS record_no")
-    return locate_lines(lines).groupBy("file_name", record_no).agg(*map(F.expr, totals))
+        totals += [F.count_if(F.col("lost") > 0).cast("int").alias("n_cut"), F.sum("lost").alias("bytes_dropped")]
+    record_no = F.expr(f"line_index div {lines_per_record} + 1").alias("record_no")
+    return locate_lines(lines).groupBy("file_name", record_no).agg(*totals)
 
 
 def framing_audit(lines: DataFrame, lines_per_record: int = LINES_PER_REVIEW) -> DataFrame:
     """Per file, how many records have an unusual length, start off the fixed rhythm, or would be torn by it."""
     runs = (
-        locate_lines(lines.withColumn("line_text", F.expr("IF(line_text = '', '', '-')")))
-        .groupBy("file_name", "run_no", F.expr("line_text <> '' AS is_record"))
-        .agg(F.expr("count(*) AS n"), F.expr("min(line_index) AS start"), F.expr("min(byte_offset) AS byte_offset"))
-        .withColumn("phase", F.expr(f"start % {lines_per_record}"))
+        locate_lines(lines)
+        .groupBy("file_name", "run_no", "filled")
+        .agg(F.count("*").alias("n"), F.min("line_index").alias("start"), F.min("byte_offset").alias("byte_offset"))
     )
+    is_record, n_lines, phase = F.col("filled"), F.col("n"), F.col("start") % lines_per_record
+    is_misaligned = is_record & (phase > 0)
     return runs.groupBy("file_name").agg(
-        F.expr("sum(n) AS n_lines"),
-        F.expr("count_if(is_record) AS n_records"),
-        F.expr(f"count_if(is_record AND n <> {lines_per_record - 1}) AS n_irregular"),
-        F.expr("count_if(is_record AND phase > 0) AS n_misaligned"),
-        F.expr(f"count_if(is_record AND phase + n > {lines_per_record}) AS n_torn"),
-        F.expr("min(byte_offset) FILTER (WHERE is_record AND phase > 0) AS first_misaligned_offset"),
+        F.sum(n_lines).alias("n_lines"),
+        F.count_if(is_record).alias("n_records"),
+        F.count_if(is_record & (n_lines != lines_per_record - 1)).alias("n_irregular"),
+        F.count_if(is_misaligned).alias("n_misaligned"),
+        F.count_if(is_record & (phase + n_lines > lines_per_record)).alias("n_torn"),
+        F.min(F.when(is_misaligned, F.col("byte_offset"))).alias("first_misaligned_offset"),
     )
 
 
@@ -112,3 +109,7 @@ def normalise_files(files: DataFrame) -> DataFrame:
         r"BIGINT(regexp_count(concat('\n\n', unified), '\n\n[^\n]')) AS n_records",
         "concat(unified, closing) AS clean_text",
     )
+
+
+def _joined_lines() -> Column:
+    return F.array_join(F.sort_array(F.collect_list(F.struct("byte_offset", "line_text")))["line_text"], "\n")

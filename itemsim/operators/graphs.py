@@ -1,12 +1,12 @@
 """Structure in the graph of users and products, and in the graph of neighbour lists."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from itemsim.operators.components import component_roots
-from itemsim.operators.events import BOTH_SIDES, PAIR
+from itemsim.operators.events import BOTH_SIDES, PAIR, PRODUCT, USER
 from itemsim.operators.groups import lookup, small_groups
-from itemsim.sources.scratch import materialise, materialise_counting
+from itemsim.sources.scratch import materialise, materialise_measuring
 
 
 def rating_components(pairs: DataFrame) -> DataFrame:
@@ -15,32 +15,33 @@ def rating_components(pairs: DataFrame) -> DataFrame:
     Each user is first merged into their smallest product, which leaves a graph of products alone.
     """
     pairs = materialise(pairs)
-    anchors = pairs.groupBy("user_hash").agg(F.expr("min(product_hash) AS node"))
-    roots = component_roots(lookup(pairs, anchors, "user_hash").select("product_hash", "node"))
-    users = lookup(anchors, roots, "node").selectExpr("'user' AS side", "user_hash AS id_hash", "root")
+    anchors = pairs.groupBy(USER).agg(F.min(PRODUCT).alias("node"))
+    roots = component_roots(lookup(pairs, anchors, USER, "left").select(PRODUCT, "node"))
+    users = lookup(anchors, roots, "node", "left").selectExpr("'user' AS side", "user_hash AS id_hash", "root")
     members = materialise(roots.selectExpr("'product' AS side", "node AS id_hash", "root").unionByName(users))
+    is_product = F.col("side") == "product"
     components = members.groupBy("root").agg(
-        F.expr("min(id_hash) FILTER (WHERE side = 'product') AS component"),
-        F.expr("count_if(side = 'product') AS n_products"),
-        F.expr("count_if(side = 'user') AS n_users"),
+        F.min(F.when(is_product, F.col("id_hash"))).alias("component"),
+        F.count_if(is_product).alias("n_products"),
+        F.count_if(~is_product).alias("n_users"),
     )
-    return lookup(members, components, "root").drop("root")
+    return lookup(members, components, "root", "left").drop("root")
 
 
 def rating_core(ratings: DataFrame, minimum: int = 2) -> DataFrame:
     """The largest subset of ratings in which every product has `minimum` users and every user as many products.
 
-    A node with exactly the minimum loses all its pairs once it loses one. So pairs that are chained through
-    such nodes fall together, and one pass removes a whole chain, however long, instead of its two ends.
+    An id with exactly the minimum loses all its pairs once it loses one. So pairs that are chained through
+    such ids fall together, and one pass removes a whole chain, however long, instead of its two ends.
     """
     pairs = materialise(ratings.select(*PAIR).distinct().withColumn("node", F.monotonically_increasing_id()))
+    of_id = ["id_hash", "side"]
     while True:
-        at_risk = small_groups(pairs.selectExpr("node", BOTH_SIDES), ["side", "id_hash"], minimum + 1)
-        links = at_risk.selectExpr(
-            "node", "min(node) OVER (PARTITION BY side, id_hash) AS other", f"group_size < {minimum} AS falls"
-        )
-        links, n_falling = materialise_counting(links, "falls")
-        if not n_falling:
+        at_risk = small_groups(pairs.selectExpr("node", BOTH_SIDES), of_id, minimum + 1)
+        first_pair, falls = F.min("node").over(Window.partitionBy(*of_id)), F.col("group_size") < minimum
+        links = at_risk.select("node", first_pair.alias("other"), falls.alias("falls"))
+        links, measures = materialise_measuring(links, n_falling=F.count_if("falls"))
+        if not measures["n_falling"]:
             return lookup(ratings, pairs, PAIR, "left_semi")
         chains = component_roots(links.drop("falls"))
         broken = chains.join(links.where("falls"), "node", "left_semi").select("root").distinct()
@@ -49,14 +50,14 @@ def rating_core(ratings: DataFrame, minimum: int = 2) -> DataFrame:
 
 def mutual_families(matches: DataFrame, products: DataFrame) -> DataFrame:
     """For each of the products (id), the family that chains of mutual neighbours join it to, and its own links."""
-    pairs = matches.groupBy(F.expr("least(query, item) AS low"), F.expr("greatest(query, item) AS high")).count()
+    pairs = matches.groupBy(F.least("query", "item").alias("low"), F.greatest("query", "item").alias("high")).count()
     links = materialise(pairs.where("count = 2").drop("count"))
-    degrees = links.selectExpr("explode(array(low, high)) AS node").groupBy("node").count()
+    degrees = links.select(F.explode(F.array("low", "high")).alias("node")).groupBy("node").count()
     members = materialise(
         products.selectExpr("id AS node")
         .join(degrees, "node", "left")
         .join(component_roots(links), "node", "left")
         .selectExpr("node AS product_hash", "coalesce(root, node) AS root", "INT(coalesce(count, 0)) AS n_links")
     )
-    families = members.groupBy("root").agg(F.expr("min(product_hash) AS family_hash"), F.expr("count(*) AS family_size"))
-    return lookup(members, families, "root").select("product_hash", "family_hash", "family_size", "n_links")
+    families = members.groupBy("root").agg(F.min(PRODUCT).alias("family_hash"), F.count("*").alias("family_size"))
+    return lookup(members, families, "root", "left").select(PRODUCT, "family_hash", "family_size", "n_links")

@@ -2,17 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Spark applies a limit on ranks before the shuffle only up to this value.
+MAX_EARLY_LIMIT = 1000
 
-def first_rows(rows: DataFrame, key: Sequence[str], order: str, n: int) -> DataFrame:
+
+def first_rows(rows: DataFrame, key: Sequence[Column | str], order: Sequence[Column | str], n: int) -> DataFrame:
     """The first `n` rows of each group, with their `rank` from 1.
 
     Spark applies the limit in every task before the shuffle, so a hot group sends `n` rows per task.
     """
-    rank = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {order}) AS rank"
-    return rows.selectExpr("*", rank).where(f"rank <= {n}")
+    rank = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= n)
 
 
 def small_groups(rows: DataFrame, key: Sequence[str], size: int) -> DataFrame:
@@ -20,9 +23,11 @@ def small_groups(rows: DataFrame, key: Sequence[str], size: int) -> DataFrame:
 
     Its first `size` rows prove that a group isn't small, so the rest of it is never shuffled.
     """
-    columns = ", ".join(key)
-    heads = first_rows(rows, key, columns, size).drop("rank")
-    return heads.selectExpr("*", f"count(*) OVER (PARTITION BY {columns}) AS group_size").where(f"group_size < {size}")
+    if size > MAX_EARLY_LIMIT:
+        sizes = rows.groupBy(*key).agg(F.count("*").alias("group_size"))
+        return lookup(rows, sizes.where(F.col("group_size") < size), key)
+    heads = first_rows(rows, key, key, size).drop("rank")
+    return heads.withColumn("group_size", F.count("*").over(Window.partitionBy(*key))).where(F.col("group_size") < size)
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:

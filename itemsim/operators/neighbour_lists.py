@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from itemsim.operators.events import PRODUCT
 from itemsim.operators.groups import lookup
-from itemsim.operators.search import Ranking, VectorSearch, best_matches
+from itemsim.operators.search import Ranking, VectorSearch, best_matches, neighbours
+from itemsim.session import together
 from itemsim.sources.scratch import materialise
 
 PACKED_SCHEMA = "product_hash BIGINT, neighbours ARRAY<BIGINT>, similarities ARRAY<DOUBLE>"
@@ -12,25 +14,30 @@ PACKED_SCHEMA = "product_hash BIGINT, neighbours ARRAY<BIGINT>, similarities ARR
 
 def as_neighbour_table(matches: DataFrame) -> DataFrame:
     """Matches between products under the column names of a neighbour table."""
-    return matches.toDF("product_hash", "rank", "neighbour_hash", "similarity")
+    return matches.toDF(PRODUCT, "rank", "neighbour_hash", "similarity")
 
 
 def pack(matches: DataFrame, products: DataFrame) -> DataFrame:
     """One row for each of the products (id), with its at most k `neighbours` and `similarities`, best first."""
     entries = matches.selectExpr("query AS product_hash", "struct(rank, item, similarity) AS entry")
     everyone = products.selectExpr("BIGINT(id) AS product_hash", "NULL AS entry")
-    lists = entries.unionByName(everyone).groupBy("product_hash").agg(F.expr("sort_array(collect_list(entry)) AS list"))
-    return lists.selectExpr("product_hash", "list.item AS neighbours", "list.similarity AS similarities")
+    lists = entries.unionByName(everyone).groupBy(PRODUCT).agg(F.sort_array(F.collect_list("entry")).alias("list"))
+    return lists.selectExpr(PRODUCT, "list.item AS neighbours", "list.similarity AS similarities")
 
 
 def unpack(lists: DataFrame) -> DataFrame:
     """Packed lists as (product_hash, rank, neighbour_hash, similarity), followed by any further columns."""
-    further = lists.drop("product_hash", "neighbours", "similarities").columns
+    further = lists.drop(PRODUCT, "neighbours", "similarities").columns
     return lists.selectExpr("*", "posexplode(neighbours) AS (place, neighbour_hash)").selectExpr(
-        "product_hash", "place + 1 AS rank", "neighbour_hash", "similarities[place] AS similarity", *further
+        PRODUCT, "place + 1 AS rank", "neighbour_hash", "similarities[place] AS similarity", *further
     )
 
 
+def packed_neighbours(vectors: DataFrame, ranking: Ranking = Ranking()) -> DataFrame:
+    """Every vector's packed list among all the others; it is empty if the vector has no neighbour."""
+    return pack(neighbours(vectors, ranking), vectors)
+
+
 def lists_changed_by_newcomers(published: DataFrame, vectors: DataFrame, ranking: Ranking = Ranking()) -> DataFrame:
     """The packed lists that differ once the vectors without a published list join, with the `previous` neighbours.
 
@@ -38,33 +45,34 @@ def lists_changed_by_newcomers(published: DataFrame, vectors: DataFrame, ranking
     """
     known = published.selectExpr("product_hash AS id")
     newcomers = materialise(vectors.join(known, "id", "left_anti"))
-    challengers = VectorSearch(newcomers, ranking).matches(vectors.join(known, "id", "left_semi"))
-    own_lists = VectorSearch(vectors, ranking).matches(newcomers)
+    challengers, own_lists = together(
+        vectors.sparkSession,
+        lambda: VectorSearch(newcomers, ranking).neighbours(vectors.join(known, "id", "left_semi")),
+        lambda: VectorSearch(vectors, ranking).neighbours(newcomers),
+    )
     standing = unpack(published).toDF(*challengers.columns)
     refreshed = pack(best_matches(standing.unionByName(challengers).unionByName(own_lists), ranking), newcomers)
-    before = published.selectExpr("product_hash", "neighbours AS previous")
-    return refreshed.join(before, "product_hash", "left").where("NOT neighbours <=> previous")
+    before = published.selectExpr(PRODUCT, "neighbours AS previous")
+    return refreshed.join(before, PRODUCT, "left").where("NOT neighbours <=> previous")
 
 
 def exposure(matches: DataFrame, products: DataFrame) -> DataFrame:
     """For each of the products (id), in how many lists it stands and how high; zero for those never offered."""
     n_products = max(products.count(), 1)
     mentions = matches.select("item", "rank").unionByName(products.selectExpr("id AS item", "NULL AS rank"))
-    return mentions.groupBy(F.expr("item AS product_hash")).agg(
-        F.expr("count(rank) AS n_lists"),
-        F.expr("count_if(rank = 1) AS n_first"),
-        F.expr("min(rank) AS best_rank"),
-        F.expr(f"count(rank) / {n_products} AS list_share"),
+    return mentions.groupBy(F.col("item").alias(PRODUCT)).agg(
+        F.count("rank").alias("n_lists"),
+        F.count_if(F.col("rank") == 1).alias("n_first"),
+        F.min("rank").alias("best_rank"),
+        (F.count("rank") / n_products).alias("list_share"),
     )
 
 
 def compare_lists(old: DataFrame, new: DataFrame) -> DataFrame:
     """Per product, how much two packed lists agree: shared entries, their Jaccard overlap, and the best entry."""
-    both = old.selectExpr("product_hash", "neighbours AS old").join(
-        new.selectExpr("product_hash", "neighbours AS new"), "product_hash"
-    )
+    both = old.selectExpr(PRODUCT, "neighbours AS old").join(new.selectExpr(PRODUCT, "neighbours AS new"), PRODUCT)
     return both.selectExpr(
-        "product_hash",
+        PRODUCT,
         "size(old) AS n_old",
         "size(new) AS n_new",
         "size(array_intersect(old, new)) AS n_shared",
@@ -73,6 +81,16 @@ def compare_lists(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def compare_models(old: DataFrame, new: DataFrame, ranking: Ranking = Ranking()) -> DataFrame:
+    """`compare_lists` for two sets of vectors, with only the products that both have as queries and candidates."""
+    lists = together(
+        old.sparkSession,
+        lambda: packed_neighbours(materialise(old.join(new, "id", "left_semi")), ranking),
+        lambda: packed_neighbours(materialise(new.join(old, "id", "left_semi")), ranking),
+    )
+    return compare_lists(*lists)
+
+
 def hit_rates(trials: DataFrame, lists: DataFrame, k: int = 10) -> DataFrame:
     """For each length up to `k`, how often a trial's `target` is that high in the packed list of its `source`."""
     tried = lookup(trials, lists.selectExpr("product_hash AS source", "neighbours"), "source", "left")

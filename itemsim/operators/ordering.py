@@ -2,45 +2,49 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from itemsim.sources.scratch import materialise
 
 
+def sorted_pieces(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Sort into ranges, adding each row's `piece` and its `serial`, which is consecutive within the piece.
+
+    Spark draws the bounds of the ranges at random, so the result is checkpointed to stay the same.
+    """
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return materialise(ranges.withColumns({"piece": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}))
+
+
 def number_rows(rows: DataFrame, piece: Sequence[str]) -> DataFrame:
-    """Turn `serial`, which is consecutive within each piece, into a `position` from 0 across ordered pieces.
+    """Turn `serial`, which is consecutive within each piece, into a `position` from 0 across the ordered pieces.
 
     The running total sees one row per piece, that is, per task of the stage that made the serials.
     """
-    sizes = rows.groupBy(*piece).agg(F.expr("count(*) AS n"), F.expr("min(serial) AS first_serial"))
-    shifts = sizes.selectExpr(*piece, f"sum(n) OVER (ORDER BY {', '.join(piece)}) - n - first_serial AS shift")
-    return rows.join(shifts, list(piece)).withColumn("position", F.expr("serial + shift")).drop("serial", "shift")
+    sizes = rows.groupBy(*piece).agg(F.count("*").alias("n"), F.min("serial").alias("first_serial"))
+    rows_before = F.sum("n").over(Window.orderBy(*piece)) - F.col("n")
+    shifts = sizes.select(*piece, (rows_before - F.col("first_serial")).alias("shift"))
+    shifted = rows.join(shifts, list(piece), "left")
+    return shifted.withColumn("position", F.col("serial") + F.col("shift")).drop("serial", "shift")
 
 
 def dense_numbers(rows: DataFrame, column: str, number: str) -> DataFrame:
     """The distinct values of a column, numbered from 0 without gaps in ascending order."""
-    pieces = _sorted_pieces(rows.select(column).distinct(), [column])
-    return number_rows(pieces, ["piece"]).selectExpr(f"position AS {number}", column)
+    pieces = sorted_pieces(rows.select(column).distinct(), [column])
+    return number_rows(pieces, ["piece"]).select(F.col("position").alias(number), column)
 
 
 def consecutive_pairs(rows: DataFrame, key: str, order: str, value: str) -> DataFrame:
     """(source, target) for every two values that follow each other within a key, by `order` and then by value.
 
-    A hot key is spread over several range partitions, whose ends are paired up afterwards.
+    A hot key is spread over several pieces, whose ends are paired up afterwards.
     """
-    pieces = _sorted_pieces(rows, [key, order, value])
-    within = pieces.selectExpr(
-        f"{value} AS source", f"lead({value}) OVER (PARTITION BY {key}, piece ORDER BY serial) AS target"
-    )
+    pieces = sorted_pieces(rows, [key, order, value])
+    successor = F.lead(value).over(Window.partitionBy(key, "piece").orderBy("serial"))
+    within = pieces.select(F.col(value).alias("source"), successor.alias("target"))
     ends = pieces.groupBy(key, "piece").agg(
-        F.expr(f"min_by({value}, serial) AS opening"), F.expr(f"max_by({value}, serial) AS source")
+        F.min_by(value, "serial").alias("opening"), F.max_by(value, "serial").alias("source")
     )
-    across = ends.selectExpr("source", f"lead(opening) OVER (PARTITION BY {key} ORDER BY piece) AS target")
+    across = ends.select("source", F.lead("opening").over(Window.partitionBy(key).orderBy("piece")).alias("target"))
     return within.unionByName(across).where("target IS NOT NULL")
-
-
-def _sorted_pieces(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Sort by ranges. Range bounds are drawn at random, so the result is checkpointed to stay the same."""
-    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return materialise(ranges.selectExpr("*", "spark_partition_id() AS piece", "monotonically_increasing_id() AS serial"))

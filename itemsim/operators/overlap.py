@@ -5,25 +5,33 @@ much of the catalogue, are left out while pairs are found and are looked up only
 (prefix filtering; Bayardo, Ma and Srikant, 2007).
 """
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from itemsim.functions.hashing import set_fingerprint
+from itemsim.operators.events import PAIR, PRODUCT, USER
 from itemsim.operators.groups import first_rows, lookup
+from itemsim.operators.search.ranking import COSINE_STEPS
 from itemsim.session import shuffle_width
-from itemsim.sources.scratch import materialise
+from itemsim.sources.scratch import materialise, materialise_counting
 
 TILE_PRODUCTS = 512
 MIN_LENGTH = 1e-6
 
+_OTHER = "other_product_hash"
 # Leaving out somewhat fewer users than is allowed lets the count of the others rule out most candidates.
 _SHARE_LEFT_OUT = 0.8
 
 
 def co_review_neighbours(pairs: DataFrame, k: int = 10) -> DataFrame:
     """Each product's `k` nearest by the Jaccard similarity of their users, among those that share at least two."""
-    entries = materialise(pairs).selectExpr("*", "1D AS weight")
-    return _neighbours(entries, "n_shared / (mass + other_mass - n_shared)", "similarity", k)
+    pairs, n_pairs = materialise_counting(pairs)
+    active_users = materialise(_activity(pairs).where(F.col("activity") > TILE_PRODUCTS))
+    entries = lookup(pairs, active_users, USER, "left").withColumn("weight", F.lit(1.0))
+    jaccard = F.expr("n_shared / (mass + other_mass - n_shared)")
+    return _neighbours(entries, n_pairs, jaccard, jaccard, k)
 
 
 def rating_cosine_neighbours(ratings: DataFrame, k: int = 10) -> DataFrame:
@@ -31,10 +39,11 @@ def rating_cosine_neighbours(ratings: DataFrame, k: int = 10) -> DataFrame:
 
     Takes one rating per pair. Neighbours share at least two users and have a positive cosine at nine decimals.
     """
-    ratings = materialise(ratings.select("product_hash", "user_hash", "rating"))
-    means = ratings.groupBy("user_hash").agg(F.expr("avg(rating) AS mean"))
-    entries = lookup(ratings, means, "user_hash").selectExpr("product_hash", "user_hash", "rating - mean AS weight")
-    return _neighbours(materialise(entries), "dot / (sqrt(mass) * sqrt(other_mass))", "round(similarity, 9)", k)
+    ratings, n_ratings = materialise_counting(ratings.select(*PAIR, "rating"))
+    users = ratings.groupBy(USER).agg(F.avg("rating").alias("mean"), F.count("*").alias("activity"))
+    entries = materialise(lookup(ratings, users, USER, "left").selectExpr(*PAIR, "activity", "rating - mean AS weight"))
+    cosine = F.expr("dot / (sqrt(mass) * sqrt(other_mass))")
+    return _neighbours(entries, n_ratings, cosine, F.rint(cosine * COSINE_STEPS), k)
 
 
 def strong_pairs(pairs: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -45,111 +54,113 @@ def strong_pairs(pairs: DataFrame, threshold: float = 0.5) -> DataFrame:
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    pairs = materialise(pairs)
-    entries = materialise(lookup(pairs, _activity(pairs), "user_hash"))
-    members = materialise(lookup(entries, _cutoffs(entries, threshold), "product_hash"))
-    probes = members.where("activity > 1 AND activity < cutoff").selectExpr("* EXCEPT (activity)", "1D AS weight")
 
-    def reaches(n_shared: str) -> str:
-        return f"({n_shared}) / (size + other_size - ({n_shared})) >= {threshold!r}D"
+    def jaccard(n_shared: Column) -> Column:
+        return n_shared / (F.col("size") + F.col("other_size") - n_shared)
 
-    # Every shared user that went uncounted was left out by the product with the lower cutoff.
-    candidates = _shared_totals(probes, reaches("least(size, other_size)")).selectExpr(
-        "IF(cutoff <= other_cutoff, product_hash, other_product_hash) AS product_hash",
-        "IF(cutoff <= other_cutoff, other_product_hash, product_hash) AS partner",
+    pairs = materialise(pairs)
+    entries = materialise(lookup(pairs, _activity(pairs), USER, "left"))
+    members = materialise(lookup(entries, _cutoffs(entries, threshold), PRODUCT))
+    meetings = _meetings(members.where("activity > 1 AND activity < cutoff"))
+    # Every shared user that goes uncounted here was left out by the product with the lower cutoff.
+    oriented = meetings.where(jaccard(F.least("size", "other_size")) >= threshold).selectExpr(
+        f"IF(cutoff <= other_cutoff, {PRODUCT}, {_OTHER}) AS {PRODUCT}",
+        f"IF(cutoff <= other_cutoff, {_OTHER}, {PRODUCT}) AS partner",
         "IF(cutoff <= other_cutoff, n_left_out, other_n_left_out) AS n_open",
-        "n_shared",
         "size",
         "other_size",
     )
-    hopeful = candidates.where(reaches("least(n_shared + n_open, size, other_size)"))
-    left_out = members.where("activity >= cutoff").select("product_hash", "user_hash")
-    present = pairs.selectExpr("product_hash AS partner", "user_hash", "true AS is_shared")
-    checked = lookup(lookup(hopeful, left_out, "product_hash", "left"), present, ["partner", "user_hash"], "left")
-    totals = checked.groupBy("product_hash", "partner", "size", "other_size").agg(
-        F.expr("max(n_shared) + count(is_shared) AS n_shared")
-    )
-    return totals.where(reaches("n_shared")).selectExpr(
-        "least(product_hash, partner) AS product_hash",
-        "greatest(product_hash, partner) AS other_hash",
+    candidates = oriented.groupBy(*oriented.columns).agg(F.count("*").alias("n_met"))
+    hopeful = candidates.where(jaccard(F.expr("least(n_met + n_open, size, other_size)")) >= threshold)
+
+    open_users = lookup(hopeful, members.where("activity >= cutoff").select(*PAIR), PRODUCT, "left")
+    present = pairs.selectExpr("product_hash AS partner", USER, "true AS is_shared")
+    checked = lookup(open_users, present, [USER, "partner"], "left").groupBy(PRODUCT, "partner", "size", "other_size")
+    totals = checked.agg((F.max("n_met") + F.count("is_shared")).alias("n_shared"))
+    return totals.select(
+        F.least(PRODUCT, "partner").alias(PRODUCT),
+        F.greatest(PRODUCT, "partner").alias("other_hash"),
         "n_shared",
-        "n_shared / (size + other_size - n_shared) AS similarity",
-    )
+        jaccard(F.col("n_shared")).alias("similarity"),
+    ).where(F.col("similarity") >= threshold)
 
 
-def _neighbours(entries: DataFrame, similarity: str, merit: str, k: int) -> DataFrame:
-    """Top-k lists from (product_hash, user_hash, weight); a product's `mass` is its sum of squared weights.
+def _neighbours(entries: DataFrame, n_entries: int, similarity: Column, merit: Column, k: int) -> DataFrame:
+    """Top-k lists from (product_hash, user_hash, activity, weight); a product's `mass` is its sum of squared weights.
 
-    Neighbours share two users, so each product can leave out its busiest one, and a user who reviewed the whole
-    catalogue causes no pair at all. Of products with equal entries only the first k + 1 are compared: ties keep
-    the others out of every list, and their own list is that of the last one compared.
+    A user is busy if their pairs of products would outnumber all entries. Neighbours share two users, so each product
+    can leave out its busiest one, and a user who reviewed the whole catalogue causes no pair at all.
+
+    Of products with equal entries only the first k + 1 are compared: ties keep the others out of every list, and
+    their own list is that of the last one compared.
     """
-    busy_users = materialise(_activity(entries).where(f"activity > {TILE_PRODUCTS}"))
-    entries = lookup(entries, busy_users, "user_hash", "left")
-    profiles = entries.groupBy("product_hash").agg(
-        set_fingerprint("user_hash", "weight").alias("profile"),
-        F.expr("sum(weight * weight) AS mass"),
-        F.expr("max(struct(activity, user_hash, weight)) FILTER (WHERE activity IS NOT NULL) AS busiest"),
+    busy = entries.where(F.col("activity") > max(math.isqrt(2 * n_entries), TILE_PRODUCTS))
+    busiest = busy.groupBy(PRODUCT).agg(F.max(F.struct("activity", USER, "weight")).alias("busiest"))
+    profiles = entries.groupBy(PRODUCT).agg(
+        set_fingerprint(USER, "weight").alias("profile"), F.sum(F.col("weight") * F.col("weight")).alias("mass")
     )
-    products = materialise(profiles.where(f"profile.n >= 2 AND sqrt(mass) >= {MIN_LENGTH!r}D"))
-    compared = first_rows(products, ["profile"], "product_hash", k + 1)
-    members = lookup(entries.drop("activity"), compared.select("product_hash", "mass", "busiest"), "product_hash")
-    partial_totals = _shared_totals(members.where("NOT user_hash <=> busiest.user_hash"))
-    scored = _add_busiest(partial_totals, entries.where("activity IS NOT NULL")).withColumn("similarity", F.expr(similarity))
-    directed = scored.where("n_shared >= 2").selectExpr(
-        "stack(2, product_hash, other_product_hash, other_product_hash, product_hash) AS (source, neighbour_hash)",
+    eligible = profiles.where((F.col("profile.n") >= 2) & (F.sqrt("mass") >= MIN_LENGTH))
+    products = materialise(eligible.join(busiest, PRODUCT, "left"))
+    compared = materialise(first_rows(products, ["profile.high", "profile"], [PRODUCT], k + 1))
+
+    directed = _pair_totals(entries, busy, compared.select(PRODUCT, "mass", "busiest")).select(
+        F.expr(f"stack(2, {PRODUCT}, {_OTHER}, {_OTHER}, {PRODUCT}) AS (source, neighbour_hash)"),
         "n_shared",
-        "similarity",
-        f"{merit} AS merit",
+        similarity.alias("similarity"),
+        merit.alias("merit"),
     )
-    lists = first_rows(directed.where("merit > 0"), ["source"], "merit DESC, neighbour_hash", k)
-    stand_ins = compared.where(f"rank = {k + 1}").selectExpr("profile", "product_hash AS stand_in")
-    sources = lookup(products, stand_ins, "profile", "left").selectExpr("*", "least(product_hash, stand_in) AS source")
-    return lookup(sources, lists, "source").select("product_hash", "rank", "neighbour_hash", "n_shared", "similarity")
-
-
-def _add_busiest(totals: DataFrame, busy_entries: DataFrame) -> DataFrame:
-    """Count in the users that were left out. Of a pair's two, only the less busy one can be shared."""
-    lesser = """
-        CASE WHEN busiest <= other_busiest
-             THEN struct(busiest.user_hash, busiest.weight, other_product_hash AS partner)
-             WHEN busiest > other_busiest
-             THEN struct(other_busiest.user_hash, other_busiest.weight, product_hash AS partner)
-        END"""
-    undecided = totals.withColumn("lesser", F.expr(lesser)).where("n_shared >= 2 OR lesser IS NOT NULL")
-    partners = busy_entries.selectExpr("user_hash", "product_hash AS partner", "weight AS partner_weight")
-    return lookup(undecided.select("*", "lesser.*"), partners, ["user_hash", "partner"], "left").selectExpr(
-        "product_hash",
-        "other_product_hash",
+    lists = first_rows(directed.where("merit > 0"), ["source"], [F.desc("merit"), "neighbour_hash"], k)
+    stand_ins = compared.where(F.col("rank") == k + 1).select("profile", F.col(PRODUCT).alias("stand_in"))
+    sources = lookup(products, stand_ins, "profile", "left").withColumn("source", F.least(PRODUCT, "stand_in"))
+    return lookup(sources, lists, "source").select(PRODUCT, "rank", "neighbour_hash", "n_shared", "similarity")
+
+
+def _pair_totals(entries: DataFrame, busy: DataFrame, products: DataFrame) -> DataFrame:
+    """`n_shared`, the `dot` of weights and both masses for every two of the products that share two users."""
+    members = lookup(entries, products.selectExpr(PRODUCT, "busiest.user_hash AS left_out"), PRODUCT)
+    kept = members.where("NOT user_hash <=> left_out").withColumn("is_open", F.isnotnull("left_out")).drop("left_out")
+    met = (
+        _meetings(kept)
+        .groupBy(PRODUCT, _OTHER)
+        .agg(
+            F.count("*").alias("n_met"),
+            F.sum(F.col("weight") * F.col("other_weight")).alias("met_dot"),
+            F.bool_and(F.col("is_open") & F.col("other_is_open")).alias("is_open"),
+        )
+        .where("n_met >= 2 OR is_open")
+    )
+    described = lookup(lookup(met, products, PRODUCT, "left"), _as_other(products), _OTHER, "left")
+    # Of a pair's two busiest users only the less busy one can be shared.
+    lesser = f"""
+        CASE WHEN busiest <= other_busiest THEN struct(busiest.user_hash, busiest.weight, {_OTHER} AS partner)
+             ELSE struct(other_busiest.user_hash, other_busiest.weight, {PRODUCT} AS partner)
+        END AS lesser"""
+    partners = busy.selectExpr(USER, "product_hash AS partner", "weight AS partner_weight")
+    checked = lookup(described.selectExpr("*", lesser).select("*", "lesser.*"), partners, ["partner", USER], "left")
+    return checked.selectExpr(
+        PRODUCT,
+        _OTHER,
         "mass",
         "other_mass",
-        "n_shared + INT(partner_weight IS NOT NULL) AS n_shared",
-        "dot + coalesce(weight * partner_weight, 0) AS dot",
-    )
+        "n_met + INT(partner_weight IS NOT NULL) AS n_shared",
+        "met_dot + coalesce(weight * partner_weight, 0) AS dot",
+    ).where("n_shared >= 2")
 
 
-def _shared_totals(members: DataFrame, condition: str = "true") -> DataFrame:
-    """`n_shared` and the `dot` of weights for the products that meet at a user and satisfy `condition`.
+def _meetings(members: DataFrame) -> DataFrame:
+    """Join members (user_hash, activity, product_hash, ...) at their users; the greater product is the `other_`.
 
-    Further columns describe the product and are kept, the greater product's under the prefix `other_`.
     A user with many products is cut into tiles, so no join key has more than about `TILE_PRODUCTS` on a side.
     """
-    members = materialise(members)
-    traits = members.drop("user_hash", "weight").columns
-    sized = lookup(members, _activity(members).where(f"activity > {TILE_PRODUCTS}"), "user_hash", "left")
     n_blocks = f"coalesce(activity div {TILE_PRODUCTS} + 1, 1)"
-    own, every = f"pmod(xxhash64(product_hash), {n_blocks})", f"explode(sequence(0, {n_blocks} - 1))"
-    renamed = [f"{column} AS other_{column}" for column in [*traits, "weight"]]
-    tile, width = ["user_hash", "tile_row", "tile_column"], shuffle_width(members.sparkSession)
-    left = sized.selectExpr("user_hash", f"{own} AS tile_row", f"{every} AS tile_column", *traits, "weight")
-    right = sized.selectExpr("user_hash", f"{every} AS tile_row", f"{own} AS tile_column", *renamed)
-    return (
-        left.repartition(width, *tile)
-        .join(right.repartition(width, *tile).hint("merge"), tile)
-        .where(f"product_hash < other_product_hash AND {condition}")
-        .groupBy(*traits, *[f"other_{column}" for column in traits])
-        .agg(F.expr("count(*) AS n_shared"), F.expr("sum(weight * other_weight) AS dot"))
-    )
+    own, every = f"pmod(xxhash64({PRODUCT}), {n_blocks})", f"explode(sequence(0, {n_blocks} - 1))"
+    tile, width = [USER, "tile_row", "tile_column"], shuffle_width(members.sparkSession)
+    traits = members.drop(USER, "activity").columns
+    other_traits = [f"{trait} AS other_{trait}" for trait in traits]
+    left = members.selectExpr(USER, f"{own} AS tile_row", f"{every} AS tile_column", *traits)
+    right = members.selectExpr(USER, f"{every} AS tile_row", f"{own} AS tile_column", *other_traits)
+    joined = left.repartition(width, *tile).join(right.repartition(width, *tile).hint("merge"), tile)
+    return joined.where(F.col(PRODUCT) < F.col(_OTHER))
 
 
 def _cutoffs(entries: DataFrame, threshold: float) -> DataFrame:
@@ -157,23 +168,29 @@ def _cutoffs(entries: DataFrame, threshold: float) -> DataFrame:
 
     The windows run over a histogram of activities, which stays short even for a bestseller.
     """
-    histogram = entries.groupBy("product_hash", "activity").count()
-    running = histogram.selectExpr(
-        "*",
-        "sum(count) OVER (PARTITION BY product_hash) AS size",
-        "sum(count) OVER (PARTITION BY product_hash ORDER BY activity DESC) AS n_as_busy",
+    of_product = Window.partitionBy(PRODUCT)
+    running = (
+        entries.groupBy(PRODUCT, "activity")
+        .count()
+        .withColumn("n_as_busy", F.sum("count").over(of_product.orderBy(F.desc("activity"))))
+        .withColumn("size", F.sum("count").over(of_product))
     )
-    must_share = f"ceil(greatest({threshold!r}D * size, {threshold / (1 + threshold)!r}D * (size + 2)) - 1e-6)"
-    is_left_out = f"n_as_busy <= ceil({_SHARE_LEFT_OUT!r}D * ({must_share} - 1))"
+    size, activity, n_as_busy = F.col("size"), F.col("activity"), F.col("n_as_busy")
+    must_share = F.ceil(F.greatest(threshold * size, threshold / (1 + threshold) * (size + 2)) - 1e-6)
+    is_left_out = n_as_busy <= F.ceil(_SHARE_LEFT_OUT * (must_share - 1))
     return (
-        running.where("size >= 2")
-        .groupBy("product_hash", "size")
+        running.where(size >= 2)
+        .groupBy(PRODUCT, "size")
         .agg(
-            F.expr(f"coalesce(min(activity) FILTER (WHERE {is_left_out}), max(activity) + 1) AS cutoff"),
-            F.expr(f"coalesce(max(n_as_busy) FILTER (WHERE {is_left_out}), 0) AS n_left_out"),
+            F.coalesce(F.min(F.when(is_left_out, activity)), F.max(activity) + 1).alias("cutoff"),
+            F.zeroifnull(F.max(F.when(is_left_out, n_as_busy))).alias("n_left_out"),
         )
     )
 
 
-def _activity(entries: DataFrame) -> DataFrame:
-    return entries.groupBy("user_hash").agg(F.expr("count(*) AS activity"))
+def _activity(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy(USER).agg(F.count("*").alias("activity"))
+
+
+def _as_other(rows: DataFrame) -> DataFrame:
+    return rows.toDF(*[f"other_{column}" for column in rows.columns])

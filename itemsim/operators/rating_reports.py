@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from itemsim.functions.hashing import set_fingerprint
-from itemsim.operators.events import BOTH_SIDES, PAIR, rated
+from itemsim.operators.events import BOTH_SIDES, PAIR, PRODUCT, USER, rated
 from itemsim.operators.groups import lookup
 from itemsim.sources.scratch import materialise
 
@@ -15,31 +15,28 @@ QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9, 0.99, 0.999)
 
 def named_summary(ratings: DataFrame, names: DataFrame) -> DataFrame:
     """Per rated product, its counts and mean rating under its id from `names`, or under null."""
-    summary = ratings.groupBy("product_hash").agg(
-        F.expr("count(*) AS n_ratings"),
-        F.expr("count(DISTINCT user_hash) AS n_users"),
-        F.expr("avg(rating) AS mean_rating"),
+    summary = ratings.groupBy(PRODUCT).agg(
+        F.count("*").alias("n_ratings"), F.count_distinct(USER).alias("n_users"), F.avg("rating").alias("mean_rating")
     )
-    named = summary.join(names, "product_hash", "left")
-    return named.select("product_hash", "product_id", "n_ratings", "n_users", "mean_rating")
+    return summary.join(names, PRODUCT, "left").select(PRODUCT, "product_id", "n_ratings", "n_users", "mean_rating")
 
 
 def degree_profile(pairs: DataFrame) -> DataFrame:
     """A histogram of the degrees of products and of users, in buckets that begin at powers of two."""
     buckets = (
         _degrees(pairs)
-        .groupBy("side", F.expr("shiftleft(1L, length(bin(degree)) - 1) AS bucket"))
-        .agg(F.expr("count(*) AS n_ids"), F.expr("sum(degree) AS n_pairs"), F.expr("max(degree) AS max_degree"))
+        .groupBy("side", F.expr("shiftleft(1L, length(bin(degree)) - 1)").alias("bucket"))
+        .agg(F.count("*").alias("n_ids"), F.sum("degree").alias("n_pairs"), F.max("degree").alias("max_degree"))
     )
-    return buckets.selectExpr("*", "n_pairs / sum(n_pairs) OVER (PARTITION BY side) AS pair_share")
+    return buckets.withColumn("pair_share", F.col("n_pairs") / F.sum("n_pairs").over(Window.partitionBy("side")))
 
 
 def degree_quantiles(pairs: DataFrame, quantiles: Sequence[float] = QUANTILES, accuracy: int = 10_000) -> DataFrame:
     """Sketched quantiles of the degrees of products and of users, off by at most 1/`accuracy` in rank."""
-    levels = f"array({', '.join(f'{q!r}D' for q in quantiles)})"
-    sketch = F.expr(f"percentile_approx(degree, {levels}, {accuracy}) AS degree")
-    sides = _degrees(pairs).groupBy("side").agg(F.expr(f"{levels} AS q"), sketch, F.expr("count(*) AS n_ids"))
-    return sides.selectExpr("side", "inline(arrays_zip(q, degree))", "n_ids")
+    levels = F.lit([float(q) for q in quantiles])
+    sketch = F.percentile_approx("degree", levels, accuracy).alias("degree")
+    sides = _degrees(pairs).groupBy("side").agg(levels.alias("q"), sketch, F.count("*").alias("n_ids"))
+    return sides.select("side", F.inline(F.arrays_zip("q", "degree")), "n_ids")
 
 
 def heavy_hitters(events: DataFrame, share: float = 0.002) -> DataFrame:
@@ -48,26 +45,28 @@ def heavy_hitters(events: DataFrame, share: float = 0.002) -> DataFrame:
     A frequent-items sketch names at most 2/`share` candidates per side, and a second pass counts only
     these, so the long tail of ids is never shuffled.
     """
-    sides = []
-    for side in ("product", "user"):
-        ids = events.selectExpr(f"{side}_hash AS id").where("id IS NOT NULL")
-        candidates = ids.freqItems(["id"], share / 2).selectExpr("explode(id_freqItems) AS id_hash")
-        counts = ids.join(F.broadcast(candidates), F.expr("id = id_hash"), "left").groupBy("id_hash").count()
-        sides.append(counts.selectExpr(f"'{side}' AS side", "id_hash", "count AS approx_rows"))
-    totals = sides[0].unionByName(sides[1]).selectExpr("*", "sum(approx_rows) OVER (PARTITION BY side) AS total_rows")
-    return totals.where(f"id_hash IS NOT NULL AND approx_rows >= {share!r} * total_rows")
+
+    def candidate_counts(side: str, key: str) -> DataFrame:
+        ids = events.select(F.col(key).alias("id")).where("id IS NOT NULL")
+        candidates = ids.freqItems(["id"], share / 2).select(F.explode("id_freqItems").alias("id_hash"))
+        counts = ids.join(F.broadcast(candidates), F.col("id") == F.col("id_hash"), "left").groupBy("id_hash").count()
+        return counts.select(F.lit(side).alias("side"), "id_hash", F.col("count").alias("approx_rows"))
+
+    sides = candidate_counts("product", PRODUCT).unionByName(candidate_counts("user", USER))
+    totals = sides.withColumn("total_rows", F.sum("approx_rows").over(Window.partitionBy("side")))
+    # The share is compared as a decimal, so that a count right at the threshold is reported.
+    return totals.where(f"id_hash IS NOT NULL AND approx_rows >= {share!r}BD * total_rows")
 
 
 def identical_listings(events: DataFrame, min_ratings: int = 2) -> DataFrame:
     """Groups of products with equal sets of (user, rating), compared by fingerprint and named by the smallest hash."""
     entries = rated(events).select(*PAIR, "rating").distinct()
-    fingerprints = entries.groupBy("product_hash").agg(set_fingerprint("user_hash", "rating").alias("profile"))
-    profiles = materialise(fingerprints.where(f"profile.n >= {min_ratings}"))
-    groups = profiles.groupBy("profile").agg(F.expr("min(product_hash) AS group_hash"), F.expr("count(*) AS group_size"))
-    return lookup(profiles, groups.where("group_size > 1"), "profile").selectExpr(
-        "product_hash", "group_hash", "group_size", "profile.n AS n_ratings"
-    )
+    fingerprints = entries.groupBy(PRODUCT).agg(set_fingerprint(USER, "rating").alias("profile"))
+    profiles = materialise(fingerprints.where(F.col("profile.n") >= min_ratings))
+    groups = profiles.groupBy("profile").agg(F.min(PRODUCT).alias("group_hash"), F.count("*").alias("group_size"))
+    grouped = lookup(profiles, groups.where("group_size > 1"), "profile")
+    return grouped.select(PRODUCT, "group_hash", "group_size", F.col("profile.n").alias("n_ratings"))
 
 
 def _degrees(pairs: DataFrame) -> DataFrame:
-    return pairs.selectExpr(BOTH_SIDES).groupBy("side", "id_hash").agg(F.expr("count(*) AS degree"))
+    return pairs.selectExpr(BOTH_SIDES).groupBy("side", "id_hash").agg(F.count("*").alias("degree"))

@@ -2,14 +2,15 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from itemsim.functions.columns import evaluated_once
 from itemsim.functions.hashing import id_hash
 from itemsim.functions.text import strict_decimal, strict_integer
 from itemsim.operators.groups import lookup, small_groups
 from itemsim.operators.ordering import dense_numbers
-from itemsim.operators.reviews import USABLE
+from itemsim.operators.reviews import RATING_FIELDS, USABLE
 from itemsim.session import together
 from itemsim.sources.scratch import materialise
 
@@ -33,52 +34,54 @@ def with_hashes(reviews: DataFrame) -> DataFrame:
 
 def distinct_triples(reviews: DataFrame) -> DataFrame:
     """The distinct (product_hash, user_hash, score_text) of the usable reviews; scores compare as text."""
-    hashed = with_hashes(reviews.where(USABLE))
-    # Stating this here keeps later joins from inferring it on one branch only, which would repeat the shuffle.
-    return hashed.where("product_hash IS NOT NULL AND user_hash IS NOT NULL").select(*TRIPLE).distinct()
+    # Ruling out nulls here keeps later joins from inferring that on one branch only, which would repeat the shuffle.
+    hashed = with_hashes(reviews.where(USABLE)).where("product_hash IS NOT NULL AND user_hash IS NOT NULL")
+    return hashed.select(*TRIPLE).distinct()
 
 
-def drop_sparse_products(triples: DataFrame, min_reviews: int = MIN_REVIEWS, triple: list[str] = TRIPLE) -> DataFrame:
-    """Keep the distinct triples of products, the first column of `triple`, that have at least `min_reviews`.
+def drop_sparse_products(triples: DataFrame, min_reviews: int = MIN_REVIEWS) -> DataFrame:
+    """Keep the distinct (product, user, score, ...) rows of the products that have at least `min_reviews`.
 
     The few rows to drop are matched on the whole triple, so a bestseller's rows are never brought together.
     """
+    triple = triples.columns[:3]
     return triples.join(small_groups(triples, triple[:1], min_reviews), triple, "left_anti")
 
 
 def merged_triples(stored: DataFrame, new: DataFrame) -> DataFrame:
     """The distinct triples of both sides with their `origin`: stored, new or both."""
     sides = stored.selectExpr(*TRIPLE, "true AS is_stored").unionByName(new.selectExpr(*TRIPLE, "false AS is_stored"))
-    origin = "CASE WHEN min(is_stored) THEN 'stored' WHEN max(is_stored) THEN 'both' ELSE 'new' END AS origin"
-    return sides.groupBy(*TRIPLE).agg(F.expr(origin))
+    origin = F.when(F.bool_and("is_stored"), "stored").when(F.bool_or("is_stored"), "both").otherwise("new")
+    return sides.groupBy(*TRIPLE).agg(origin.alias("origin"))
 
 
 def numbered_ratings(reviews: DataFrame, min_reviews: int = MIN_REVIEWS) -> NumberedRatings:
     """Ratings whose ids are numbered in byte order instead of hashed, so that no two ids ever merge."""
-    triple = ["product_id", "user_id", "score_text"]
-    kept = materialise(drop_sparse_products(reviews.where(USABLE).select(*triple).distinct(), min_reviews, triple))
+    kept = materialise(drop_sparse_products(reviews.where(USABLE).select(*RATING_FIELDS).distinct(), min_reviews))
     products, users = together(
         reviews.sparkSession,
-        lambda: dense_numbers(kept, "product_id", "product_no"),
-        lambda: dense_numbers(kept, "user_id", "user_no"),
+        lambda: materialise(dense_numbers(kept, "product_id", "product_no")),
+        lambda: materialise(dense_numbers(kept, "user_id", "user_no")),
     )
-    ratings = lookup(lookup(kept, products, "product_id"), users, "user_id")
-    return NumberedRatings(ratings.select("product_no", "user_no", "score_text", "product_id", "user_id"), products, users)
+    numbered = lookup(lookup(kept, products, "product_id", "left"), users, "user_id", "left")
+    ratings = numbered.select("product_no", "user_no", "score_text", "product_id", "user_id")
+    return NumberedRatings(ratings, products, users)
 
 
-def with_numeric_rating(triples: DataFrame) -> DataFrame:
-    """Add the score as a number, `rating`; null where the score isn't a plain decimal."""
-    return triples.withColumn("rating", strict_decimal("score_text"))
+def numeric_ratings(triples: DataFrame) -> DataFrame:
+    """(product_hash, user_hash, rating) of the triples whose score is a plain decimal."""
+    rating = evaluated_once(rating=strict_decimal("score_text"))
+    return triples.select("product_hash", "user_hash", rating).where("rating IS NOT NULL")
 
 
 def parse_rating_lines(lines: DataFrame) -> DataFrame:
     """Add product_hash, user_hash and rating to `product,user,rating` lines, or else the first `problem`."""
-    return _judged(_with_ids(lines, 4).withColumn("rating", strict_decimal("get(fields, 2)")), "rating")
+    return _parsed_lines(lines, F.split("line_text", ",", 4), "rating", strict_decimal(F.get("fields", 2)))
 
 
 def parse_stored_triples(lines: DataFrame) -> DataFrame:
     """Like `parse_rating_lines`, but the score is the unchecked, non-empty rest of the line, `score_text`."""
-    return _judged(_with_ids(lines, 3).withColumn("score_text", F.expr("nullif(get(fields, 2), '')")), "score_text")
+    return _parsed_lines(lines, F.split("line_text", ",", 3), "score_text", F.nullif(F.get("fields", 2), F.lit("")))
 
 
 def valid_ratings(parsed_lines: DataFrame) -> DataFrame:
@@ -87,24 +90,23 @@ def valid_ratings(parsed_lines: DataFrame) -> DataFrame:
 
 
 def invalid_lines(parsed_lines: DataFrame) -> DataFrame:
-    """The parsed lines that have a problem, in the layout of a quarantine."""
-    return parsed_lines.where("problem IS NOT NULL").select("line_no", "problem", "line_text")
+    """The parsed lines that have a problem, with their text and whatever tells where they stood."""
+    whereabouts = [column for column in ("line_no", "file_name") if column in parsed_lines.columns]
+    return parsed_lines.where("problem IS NOT NULL").select(*whereabouts, "problem", "line_text")
 
 
-def _with_ids(lines: DataFrame, max_fields: int) -> DataFrame:
-    return lines.selectExpr("line_no", "line_text", f"split(line_text, ',', {max_fields}) AS fields").withColumns(
-        {"product_hash": strict_integer("get(fields, 0)"), "user_hash": strict_integer("get(fields, 1)")}
-    )
-
-
-def _judged(lines: DataFrame, score: str) -> DataFrame:
+def _parsed_lines(lines: DataFrame, fields: Column, score_name: str, score: Column) -> DataFrame:
+    values = {
+        "product_hash": strict_integer(F.get("fields", 0)),
+        "user_hash": strict_integer(F.get("fields", 1)),
+        score_name: score,
+    }
     problem = f"""
         CASE WHEN size(fields) < 3 THEN 'too_few_fields'
              WHEN product_hash IS NULL THEN 'bad_product'
              WHEN user_hash IS NULL THEN 'bad_user'
-             WHEN {score} IS NULL THEN 'bad_rating'
-        END"""
-    values = [f"IF(problem IS NULL, {column}, NULL) AS {column}" for column in ("product_hash", "user_hash", score)]
-    # Generated rather than projected, so that a filter on the problem doesn't parse each line again.
-    judged = lines.selectExpr("*", f"explode(array({problem})) AS problem")
-    return judged.selectExpr("line_no", *values, "problem", "line_text")
+             WHEN {score_name} IS NULL THEN 'bad_rating'
+        END AS problem"""
+    judged = lines.withColumn("fields", fields).select("*", evaluated_once(**values)).selectExpr("*", problem)
+    if_valid = [f"IF(problem IS NULL, {name}, NULL) AS {name}" for name in values]
+    return judged.selectExpr(*lines.columns, *if_valid, "problem")

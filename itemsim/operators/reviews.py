@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from itemsim.functions import reviews as tags
-from itemsim.functions.text import strict_decimal, with_lf_endings
+from itemsim.functions.columns import evaluated_once
+from itemsim.functions.text import line_runs, strict_decimal
 
 RATING_FIELDS = {"product_id": tags.PRODUCT_TAG, "user_id": tags.USER_TAG, "score_text": tags.SCORE_TAG}
 STANDARD_FIELDS = {
@@ -25,6 +26,8 @@ INCOMPLETE = f"NOT is_anonymous AND NOT ({_COMPLETE})"
 NAMES_PRODUCT = "NOT is_anonymous AND product_id IS NOT NULL"
 LACKS_PRODUCT = "NOT is_anonymous AND product_id IS NULL"
 
+QUARANTINE_SCHEMA = "record_id BIGINT, dump_name STRING, reason STRING, record_text STRING"
+
 _REASON = """
     CASE WHEN coalesce(record_text, '') = '' THEN 'empty'
          WHEN is_anonymous THEN 'anonymous'
@@ -38,30 +41,26 @@ _REASON = """
 
 def split_reviews(records: DataFrame) -> DataFrame:
     """Replace each `record_text` by its runs of non-empty lines, one row each, with LF endings."""
-    runs = F.explode(F.split(with_lf_endings("record_text"), "\n\n"))
-    trimmed = F.expr(r"btrim(record_text, '\n')")
-    return records.withColumn("record_text", runs).withColumn("record_text", trimmed).where("record_text <> ''")
+    return records.withColumn("record_text", F.explode(line_runs("record_text")))
 
 
 def extract_fields(records: DataFrame, fields: Mapping[str, str] = STANDARD_FIELDS) -> DataFrame:
     """Replace `record_text` by one column per (name, tag) of `fields`, the `review_text` and `is_anonymous`."""
-    return (
-        _with_fields(records, fields)
-        .withColumn("review_text", tags.review_body("record_text", "head"))
-        .select(*records.drop("record_text").columns, *fields, "review_text", "is_anonymous")
-    )
+    body = tags.review_body("record_text", "head").alias("review_text")
+    return _with_fields(records, fields).select(*records.drop("record_text").columns, *fields, body, "is_anonymous")
 
 
-def parse_reviews(records: DataFrame, keep_text: str = "false") -> DataFrame:
+def parse_reviews(records: DataFrame, keep_anonymous_text: bool = False) -> DataFrame:
     """Add product_id, user_id, score_text, is_anonymous and the first `reason` to reject the record, if any.
 
-    The bulky `record_text` is kept only for malformed records and where the condition `keep_text` holds.
+    The bulky `record_text` is kept only for malformed records, and on request for anonymous ones.
     """
+    keeps_text = F.isnotnull("reason") if keep_anonymous_text else F.col("reason") != "anonymous"
     return (
         _with_fields(records, RATING_FIELDS)
         .withColumn("score", strict_decimal("score_text"))
         .withColumn("reason", F.expr(_REASON))
-        .withColumn("record_text", F.expr(f"IF(reason <> 'anonymous' OR {keep_text}, record_text, NULL)"))
+        .withColumn("record_text", F.when(keeps_text, F.col("record_text")))
         .drop("head", "score")
     )
 
@@ -72,7 +71,6 @@ def quarantined(reviews: DataFrame, condition: str) -> DataFrame:
 
 
 def _with_fields(records: DataFrame, fields: Mapping[str, str]) -> DataFrame:
-    values = [tags.tagged_value("head", tag).alias(name) for name, tag in fields.items()]
-    # Spark copies projected expressions into later filters, but not generated ones: this parses only once.
-    parsed = F.inline(F.array(F.struct(*values, tags.is_anonymous("head").alias("is_anonymous"))))
+    values = {name: tags.tagged_value("head", tag) for name, tag in fields.items()}
+    parsed = evaluated_once(**values, is_anonymous=tags.is_anonymous("head"))
     return records.withColumn("head", tags.review_head("record_text")).select("*", parsed)

@@ -1,166 +1,173 @@
-"""The step that runs inside a task: the best matches of some queries within one block of vectors."""
+"""The step that runs inside a task: the best matches of some queries within one bounded block of vectors."""
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-MATCH_SCHEMA = "query BIGINT, rank INT, item BIGINT, similarity DOUBLE"
-COSINE_DECIMALS = 9
+from itemsim.operators.search.cones import SAMPLE_PER_CELL, Cones, Grid, matrix, polar, rounding_slack, row_dots, steps
+from itemsim.operators.search.ranking import COSINE_STEPS, Ranking
 
-_MATCH_TYPES = pa.schema({"query": pa.int64(), "rank": pa.int32(), "item": pa.int64(), "similarity": pa.float64()})
-_QUERIES_PER_STEP = 256
-_FIRST_STRIP, _WIDEST_STRIP = 512, 2048
+MATCH_TYPES = pa.schema({"query": pa.int64(), "rank": pa.int32(), "item": pa.int64(), "similarity": pa.float64()})
+CALIBRATION_QUERIES = 256
 
+_STRIP_ITEMS = 1024
+_QUERIES_PER_STEP = 10_000
+_MAX_CANDIDATES = 1 << 20
 
-@dataclass(frozen=True)
-class Ranking:
-    """What a list holds: the up to `k` items with the greatest similarity above `floor`, ties by smaller id.
-
-    Similarity is the dot product, or with `cosine` the cosine, which is compared at nine decimals.
-    With `skip_self`, a query doesn't match the item that has its id.
-    """
-
-    k: int = 10
-    cosine: bool = False
-    floor: float = 0.0
-    skip_self: bool = True
-
-    def __post_init__(self) -> None:
-        if self.k < 1:
-            raise ValueError("k must be at least 1")
-
-
-def matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    """The `features` of at least one row as a matrix of doubles."""
-    return np.asarray(pc.list_flatten(rows["features"]), dtype=np.float64).reshape(rows.num_rows, -1)
 
+def block_matches(
+    queries: Iterable[pa.RecordBatch], items: pa.Table, ranking: Ranking, recall: float = 1.0
+) -> Iterator[pa.RecordBatch]:
+    """The lists of queries (id, features, banned, bar) among non-zero items (id, features).
 
-def row_dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Row-wise dot products, summed in one fixed order so that equal vectors always tie exactly."""
-    return sum((left * right).T)
-
-
-def lengths(vectors: np.ndarray) -> np.ndarray:
-    """Row-wise Euclidean lengths."""
-    return np.sqrt(row_dots(vectors, vectors))
+    A query passes over the item ids in `banned` and has no use for similarities below `bar`. With a `recall`
+    below 1, a sample of exact lists tells how far the cones can be narrowed to find that share of the matches.
+    """
+    block = cones = None
+    for batch in queries if items.num_rows else ():
+        for start in range(0, batch.num_rows, _QUERIES_PER_STEP):
+            step = batch.slice(start, _QUERIES_PER_STEP)
+            if block is None:
+                block = _Block(items, ranking)
+                cones = block.cones if recall == 1 else _calibrated(block, step, recall)
+            yield _Search(block, step, cones).lists()
 
 
-def directions(vectors: np.ndarray) -> np.ndarray:
-    """The rows scaled to length 1; zero rows stay zero."""
-    return vectors / np.maximum(lengths(vectors), np.finfo(float).tiny)[:, None]
+def _calibrated(block: "_Block", queries: pa.RecordBatch, recall: float) -> Cones:
+    exact = _Search(block, queries[:: queries.num_rows // CALIBRATION_QUERIES + 1], block.cones)
+    rows, places, _, _ = exact.ranked()
+    strips = np.searchsorted(block.bounds, places, side="right") - 1
+    return block.cones.narrowed(exact.directions[rows], strips, exact.bar[rows], recall)
 
 
-class Block:
-    """Items (id, features) held longest first, so that a query stops once no shorter item can enter its list."""
+class _Block:
+    """Items sorted by cell and length, and cut into strips that each have a cone."""
 
-    def __init__(self, items: pa.Table | pa.RecordBatch, ranking: Ranking):
+    def __init__(self, items: pa.Table, ranking: Ranking):
         ids, vectors = np.asarray(items["id"]), matrix(items)
-        order = np.lexsort((ids, vectors[:, 0], -lengths(vectors)))
-        self.ranking = ranking
-        self.ids, self.vectors = ids[order], vectors[order]
-        self.id_order = np.argsort(self.ids)
-        self.scaled = directions(self.vectors) if ranking.cosine else self.vectors
-        self.reach = lengths(self.scaled)
-        place = np.arange(len(ids))
-        is_copy = np.r_[False, (self.vectors[1:] == self.vectors[:-1]).all(axis=1)]
-        self.earlier_copies = place - np.maximum.accumulate(np.where(is_copy, 0, place))
-
-    def matches(self, queries: pa.Table | pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        """The lists of queries (id, features) within this block.
-
-        Two further columns are optional: `banned`, item ids to pass over, and `bar`, a similarity below
-        which matches are of no interest.
-        """
-        for start in range(0, queries.num_rows, _QUERIES_PER_STEP):
-            step = queries.slice(start, _QUERIES_PER_STEP)
-            ids, vectors = np.asarray(step["id"]), matrix(step)
-            bar = np.asarray(step["bar"]) if "bar" in step.schema.names else np.full(len(ids), self.ranking.floor)
-            rows, places = self._screen(vectors, np.array(bar, dtype=float), *self._banned_places(step))
-            yield self._rank(ids, vectors, rows, places)
-
-    def _banned_places(self, queries: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        """The (query row, place in the block) combinations that must not match."""
-        rows = np.arange(queries.num_rows if self.ranking.skip_self else 0)
-        ids = np.asarray(queries["id"])[rows]
-        if "banned" in queries.schema.names:
-            counts = np.asarray(pc.list_value_length(queries["banned"]).fill_null(0))
-            rows = np.r_[rows, np.repeat(np.arange(len(counts)), counts)]
-            ids = np.r_[ids, np.asarray(pc.list_flatten(queries["banned"]))]
-        places = self.id_order[np.searchsorted(self.ids, ids, sorter=self.id_order) % len(self.ids)]
-        present = self.ids[places] == ids
-        return rows[present], places[present]
-
-    def _screen(
-        self, vectors: np.ndarray, bar: np.ndarray, banned_rows: np.ndarray, banned_places: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """A few candidates per query that include its whole list, found by matrix products over strips of items.
-
-        The k-th greatest among maxima of disjoint groups of scores is a lower bound on the k-th best score,
-        and far cheaper. It raises the `bar` strip by strip; `slack` covers differences in rounding.
-        """
-        k = self.ranking.k
-        scaled = directions(vectors) if self.ranking.cosine else vectors
-        reach = lengths(scaled)
-        tolerance = 2 * 10.0**-COSINE_DECIMALS if self.ranking.cosine else 1e-12
-        useful_copies = k + np.bincount(banned_rows, minlength=len(vectors))
-        leaders = np.full((len(vectors), k), -np.inf)
-        found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-        for start, stop in self._strips():
-            ceiling = reach * self.reach[start] * (1 + tolerance)
-            is_open = (ceiling >= bar) & (ceiling > self.ranking.floor)
-            rows = np.flatnonzero(is_open)
-            if not len(rows):
-                break
-            scores = scaled[rows] @ self.scaled[start:stop].T
-            hit = is_open[banned_rows] & (banned_places >= start) & (banned_places < stop)
-            scores[np.searchsorted(rows, banned_rows[hit]), banned_places[hit] - start] = -np.inf
-            if self.earlier_copies[start:stop].max() >= k:
-                scores[self.earlier_copies[start:stop] >= useful_copies[rows, None]] = -np.inf
-            slack = ceiling[rows] * tolerance
-            contenders = np.hstack([leaders[rows], _group_maxima(scores, 8 * k) - slack[:, None]])
-            leaders[rows] = np.partition(contenders, -k, axis=1)[:, -k:]
-            bar[rows] = np.maximum(bar[rows], leaders[rows, 0])
-            cut = np.maximum(bar[rows] - slack, np.finfo(float).min)
-            at, place = np.divmod(np.flatnonzero(scores >= cut[:, None]), stop - start)
-            found.append((rows[at], start + place, scores[at, place] + slack[at]))
-        rows, places, best_case = map(np.concatenate, zip(*found))
-        survives = best_case >= bar[rows]
-        return rows[survives], places[survives]
-
-    def _strips(self) -> Iterator[tuple[int, int]]:
-        start = 0
-        while start < len(self.ids):
-            stop = min(start + int(np.clip(start, _FIRST_STRIP, _WIDEST_STRIP)), len(self.ids))
-            yield start, stop
-            start = stop
-
-    def _rank(self, ids: np.ndarray, vectors: np.ndarray, rows: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
-        """Score the candidates exactly and keep each query's first k."""
-        items, item_vectors = self.ids[places], self.vectors[places]
-        similarity = merit = row_dots(vectors[rows], item_vectors)
-        if self.ranking.cosine:
-            similarity = similarity / np.maximum(lengths(vectors)[rows] * lengths(item_vectors), np.finfo(float).tiny)
-            merit = similarity.round(COSINE_DECIMALS)
-        order = np.lexsort((items, -merit, rows))
-        order = order[similarity[order] > self.ranking.floor]
-        rank = np.arange(len(order)) - np.searchsorted(rows[order], rows[order]) + 1
-        listed = rank <= self.ranking.k
-        order = order[listed]
-        return pa.record_batch([ids[rows[order]], rank[listed], items[order], similarity[order]], schema=_MATCH_TYPES)
-
-
-def match_table(queries: pa.Table, items: pa.Table, ranking: Ranking) -> pa.Table:
-    """The lists of all given queries among all given items; either side may be empty."""
-    batches = Block(items, ranking).matches(queries) if items.num_rows and queries.num_rows else []
-    return pa.Table.from_batches(batches, _MATCH_TYPES)
-
-
-def _group_maxima(scores: np.ndarray, n_groups: int) -> np.ndarray:
-    """Row-wise maxima of interleaved groups of columns; the last few columns stand for themselves."""
-    grouped = scores.shape[1] // n_groups * n_groups
-    if not grouped:
-        return scores
-    return np.hstack([scores[:, :grouped].reshape(len(scores), -1, n_groups).max(axis=1), scores[:, grouped:]])
+        directions, lengths = polar(vectors, ranking.cosine)
+        n_cells = min(math.isqrt(len(ids)), len(ids) // 256 + 1)
+        sample = np.random.default_rng(0).permutation(len(ids))[: n_cells * SAMPLE_PER_CELL]
+        grid = Grid(directions[sample], lengths[sample], n_cells)
+        cells, cosines = grid.assign(directions, lengths)
+        order = np.lexsort((ids, cosines, -lengths, cells))
+        cells, directions, lengths = cells[order], directions[order], lengths[order]
+        starts = np.flatnonzero(_run_positions(cells[:, None]) % _STRIP_ITEMS == 0)
+        self.ranking, self.ids, self.vectors = ranking, ids[order], vectors[order]
+        self.id_order, self.bounds = np.argsort(self.ids), np.r_[starts, len(ids)]
+        self.cones = Cones.around(grid.axes[cells[starts]], np.minimum.reduceat(cosines[order], starts), lengths[starts])
+        self.earlier_copies = _run_positions(self.vectors)
+        # Relative to the longest of its strip, any vector fits single precision.
+        relative = lengths / np.repeat(self.cones.reach, np.diff(self.bounds))
+        self.scaled = (directions * relative[:, None]).astype(np.float32)
+
+
+class _Search:
+    """Screens a block in single precision for a few candidates per query, which are then ranked exactly.
+
+    Each query's `bar` is a proven lower bound on its k-th similarity, per query length. It rises with the k-th
+    greatest among the best scores of disjoint groups of items, and a strip that can't reach it is skipped.
+    """
+
+    def __init__(self, block: _Block, queries: pa.RecordBatch, cones: Cones):
+        self.block, self.k, self.ids, self.vectors = block, block.ranking.k, np.asarray(queries["id"]), matrix(queries)
+        directions, lengths = polar(self.vectors, block.ranking.cosine)
+        self.directions, self.bar = directions.astype(np.float32), np.asarray(queries["bar"]) / lengths
+        self.group_best, self.slack = np.zeros((len(lengths), 4 * self.k)), rounding_slack(directions.shape[1])
+        self.banned_rows, self.banned_places = self._banned(queries["banned"])
+        self.useful_copies = self.k + np.bincount(self.banned_rows, minlength=len(lengths))
+        self.candidates, self.n_new = [(np.empty(0, int), np.empty(0, int), np.empty(0))], 0
+
+        homes, ceilings = cones.most_promising(directions), cones.ceilings(directions)
+        for strip in np.unique(homes):
+            self._visit(strip, ceilings, homes == strip)
+        self._sweep(ceilings)
+        if cones is not block.cones:
+            # A list that is still short gets the full cones.
+            short = np.count_nonzero(self.group_best, axis=1) < self.k
+            short &= np.asarray(queries["bar"]) <= block.ranking.floor
+            ceilings[:, short] = np.where(ceilings[:, short] > -np.inf, block.cones.ceilings(directions[short]), -np.inf)
+            self._sweep(ceilings)
+
+    def ranked(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The query row, place in the block, rank and exact similarity of each query's first k candidates."""
+        rows, places, best_case = map(np.concatenate, zip(*self.candidates))
+        rows, places = rows[best_case >= self.bar[rows]], places[best_case >= self.bar[rows]]
+        left, right = self.vectors[rows], self.block.vectors[places]
+        similarity = merit = row_dots(left, right)
+        if self.block.ranking.cosine:
+            similarity = similarity / (np.sqrt(row_dots(left, left)) * np.sqrt(row_dots(right, right)))
+            merit = np.rint(similarity * COSINE_STEPS)
+        order = np.lexsort((self.block.ids[places], -merit, rows))
+        order = order[similarity[order] > self.block.ranking.floor]
+        rank = _run_positions(rows[order, None]) + 1
+        order = order[rank <= self.k]
+        return rows[order], places[order], rank[rank <= self.k], similarity[order]
+
+    def lists(self) -> pa.RecordBatch:
+        """The result as rows of matches."""
+        rows, places, rank, similarity = self.ranked()
+        return pa.record_batch([self.ids[rows], rank, self.block.ids[places], similarity], schema=MATCH_TYPES)
+
+    def _banned(self, banned: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The query rows and places in the block that must not match, ordered by place."""
+        ids, known, by_id = np.asarray(pc.list_flatten(banned)), self.block.ids, self.block.id_order
+        rows = np.repeat(np.arange(len(banned)), pc.list_value_length(banned).fill_null(0))
+        places = by_id[np.searchsorted(known, ids, sorter=by_id) % len(known)]
+        order = np.argsort(places)
+        order = order[known[places[order]] == ids[order]]
+        return rows[order], places[order]
+
+    def _sweep(self, ceilings: np.ndarray) -> None:
+        reach = self.block.cones.reach
+        for strip in np.argsort(-reach):
+            self._visit(strip, ceilings, ceilings[strip] >= self.bar / reach[strip])
+
+    def _visit(self, strip: int, ceilings: np.ndarray, is_wanted: np.ndarray) -> None:
+        rows = np.flatnonzero(is_wanted)
+        ceilings[strip, rows] = -np.inf
+        (start, stop), reach = self.block.bounds[strip : strip + 2], self.block.cones.reach[strip]
+        rows = rows[self.useful_copies[rows] > self.block.earlier_copies[start:stop].min()]
+        if not len(rows):
+            return
+        best = [(self.directions.take(step, axis=0) @ self.block.scaled[start:stop].T).max(axis=1) for step in steps(rows)]
+        for step in steps(rows[np.concatenate(best) >= self.bar[rows] / reach - self.slack]):
+            self._screen(step, start, stop, reach)
+            if self.n_new > _MAX_CANDIDATES:
+                kept_rows, places, _, _ = self.ranked()
+                self.candidates, self.n_new = [(kept_rows, places, np.full(len(places), np.inf))], 0
+
+    def _screen(self, rows: np.ndarray, start: int, stop: int, reach: float) -> None:
+        scores = self.directions[rows] @ self.block.scaled[start:stop].T
+        in_strip = slice(*np.searchsorted(self.banned_places, (start, stop)))
+        at = np.searchsorted(rows, self.banned_rows[in_strip]) % len(rows)
+        applies = rows[at] == self.banned_rows[in_strip]
+        scores[at[applies], self.banned_places[in_strip][applies] - start] = -np.inf
+        # Ties keep all but the first copies of a vector out of a list.
+        if self.block.earlier_copies[start:stop].max() >= self.k:
+            scores[self.block.earlier_copies[start:stop] >= self.useful_copies[rows, None]] = -np.inf
+
+        slack = self.slack
+        passing = np.flatnonzero(scores >= np.float32(self.bar[rows, None] / reach - slack))
+        if len(passing) > 2 * self.k * len(rows):
+            self.bar[rows] = np.maximum(self.bar[rows], (np.sort(scores)[:, -self.k] - slack) * reach)
+            passing = np.flatnonzero(scores >= np.float32(self.bar[rows, None] / reach - slack))
+        at, place = np.divmod(passing, stop - start)
+        found, places, score = rows[at], start + place, scores.ravel()[passing]
+        n_groups = self.group_best.shape[1]
+        np.maximum.at(self.group_best.ravel(), found * n_groups + places % n_groups, (score - slack) * reach)
+        raised = rows[np.flatnonzero(np.bincount(at))]
+        self.bar[raised] = np.maximum(self.bar[raised], np.sort(self.group_best[raised])[:, -self.k])
+        self.candidates.append((found, places, (score + slack) * reach))
+        self.n_new += len(found)
+
+
+def _run_positions(rows: np.ndarray) -> np.ndarray:
+    """For each row of a matrix, the number of equal rows right before it."""
+    place = np.arange(len(rows))
+    opens = np.ones(len(rows), bool)
+    opens[1:] = (rows[1:] != rows[:-1]).any(axis=1)
+    return place - np.maximum.accumulate(place * opens)

@@ -1,180 +1,137 @@
-"""A partitioning of a catalogue into cells of vectors with similar direction and length.
+"""A catalogue that is too large to broadcast, partitioned into cells of vectors with similar direction and length.
 
 Each cell lies within a known cone, which bounds the similarity that any query can reach in it. Queries are
 shuffled only to the cells that are worth a visit. The cones, at most `MAX_CELLS`, are all that is broadcast.
 """
 
-import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from itemsim.operators.groups import lookup
-from itemsim.operators.search.block import MATCH_SCHEMA, Ranking, directions, lengths, match_table, matrix, row_dots
+from itemsim.operators.search.block import MATCH_TYPES, block_matches
+from itemsim.operators.search.cones import SAMPLE_PER_CELL, Cones, Grid, matrix, polar
+from itemsim.operators.search.ranking import MATCH_SCHEMA, Ranking
 from itemsim.session import shuffle_width
 from itemsim.sources.scratch import materialise
 
 MAX_CELLS = 4096
 
-_SAMPLE_PER_CELL = 16
-_AXIS_ITERATIONS = 6
-_ROWS_PER_STEP = 1024
-_ANGLE_MARGIN = 1e-4
-_TYPICAL_SPREAD = 0.3
-_TILE = ["cell", "shard", "lane"]
+_MIN_SAMPLE = 4096
+_QUERIES_PER_STEP = 2048
+_MAX_TASKS = 1 << 16
 
 
-@dataclass(frozen=True)
-class Cones:
-    """Per cell: its axis, the greatest angle of a member to that axis, and the greatest length of a member."""
-
-    cells: np.ndarray
-    axes: np.ndarray
-    spread: np.ndarray
-    reach: np.ndarray
-    cosine: bool
+class CellIndex:
+    """A catalogue of `size` non-zero vectors (id, features), each assigned to a cell.
 
-    def ceilings(self, queries: np.ndarray) -> np.ndarray:
-        """For each query and cell, a similarity that no member of the cell exceeds."""
-        return self._similarity_within(queries, self.spread + _ANGLE_MARGIN) * (1 + 1e-8)
+    A cell of more than `tile_rows` vectors is split into shards.
+    """
 
-    def preference(self, queries: np.ndarray) -> np.ndarray:
-        """For each query, all cells from the most promising to the least."""
-        return self.cells[np.argsort(-self._similarity_within(queries, self.spread * _TYPICAL_SPREAD), axis=1)]
+    def __init__(self, catalogue: DataFrame, size: int, ranking: Ranking, tile_rows: int):
+        self.spark, self.ranking, self.tile_rows = catalogue.sparkSession, ranking, tile_rows
+        n_cells = min(2 * size // tile_rows + 1, MAX_CELLS)
+        sample = hashed_sample(catalogue, size, max(n_cells * SAMPLE_PER_CELL, _MIN_SAMPLE))
+        grid = Grid(*polar(matrix(sample), ranking.cosine), n_cells)
 
-    def _similarity_within(self, queries: np.ndarray, spread: np.ndarray) -> np.ndarray:
-        angles = np.arccos(np.clip(directions(queries) @ self.axes.T, -1, 1))
-        cosines = np.cos(np.maximum(angles - spread, 0))
-        return cosines if self.cosine else np.maximum(cosines, 0) * self.reach * lengths(queries)[:, None]
+        def assign(vectors: pa.RecordBatch) -> dict:
+            directions, lengths = polar(matrix(vectors), ranking.cosine)
+            cells, cosines = grid.assign(directions, lengths)
+            return {"cell": cells, "cosine": cosines, "length": lengths}
 
+        self.members = _extended(catalogue, "cell BIGINT, cosine DOUBLE, length DOUBLE", assign)
+        summary = self.members.groupBy("cell").agg(F.count("*"), F.min("cosine"), F.max("length"))
+        self.cells, sizes, least_cosines, reach = map(np.asarray, summary.toArrow().sort_by("cell").columns)
+        self.cones = Cones.around(grid.axes[self.cells], least_cosines, reach)
+        self.n_shards = -(-sizes // tile_rows)
 
-class CellIndex:
-    """A catalogue of `size` vectors (id, features), each assigned to a cell."""
+    def route_home(self, queries: DataFrame) -> DataFrame:
+        """Add `cells`, holding only each query's most promising cell."""
+        cells, cones = self.cells, self.cones
 
-    def __init__(self, catalogue: DataFrame, size: int, ranking: Ranking, tile_rows: int):
-        self.ranking, self.tile_rows = ranking, tile_rows
-        n_cells = min(math.isqrt(size), MAX_CELLS)
-        sample = matrix(hashed_sample(catalogue, size, n_cells * _SAMPLE_PER_CELL).toArrow())
-        band_starts, band_axes = _draw_cells(sample, n_cells, ranking.cosine)
-        self.members = materialise(_assign(catalogue, band_starts, band_axes))
-        summary = self.members.groupBy("cell").agg(
-            F.expr("count(*) AS n"), F.expr("min(alignment) AS alignment"), F.expr("max(length) AS reach")
-        )
-        cells, self.sizes, alignment, reach = map(np.asarray, summary.toArrow().sort_by("cell").columns)
-        spread = np.arccos(np.clip(alignment, -1, 1))
-        self.cones = Cones(cells, np.vstack(band_axes)[cells], spread, reach, ranking.cosine)
+        def route(step: pa.RecordBatch) -> dict:
+            homes = cells[cones.most_promising(polar(matrix(step))[0])]
+            return {"cells": pa.ListArray.from_arrays(np.arange(len(homes) + 1), homes)}
 
-    def route_to_best(self, queries: DataFrame, n_cells: int) -> DataFrame:
-        """(id, features, cells): each query with its `n_cells` most promising cells."""
-        cones = self.cones
+        return _extended(queries, "cells ARRAY<BIGINT>", route)
 
-        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for step in _steps(batches):
-                best = cones.preference(matrix(step))[:, :n_cells]
-                yield step.append_column("cells", _cell_lists(np.full(len(best), best.shape[1]), best.ravel()))
+    def route_onward(self, queries: DataFrame, narrowed: Cones) -> DataFrame:
+        """Add `cells`: those but the query's `home` in which its `bar` may be reached.
 
-        return _with_cells(queries, route)
+        Queries that have raised their bar, and so have a full list already, go by the `narrowed` cones.
+        """
+        cells, cones, ranking = self.cells, self.cones, self.ranking
 
-    def route_to_rest(self, queries: DataFrame) -> DataFrame:
-        """Give queries (id, features, bar, visited) the unvisited `cells` in which the bar may be reached."""
-        cones, floor = self.cones, self.ranking.floor
+        def route(step: pa.RecordBatch) -> dict:
+            (directions, lengths), bar = polar(matrix(step), ranking.cosine), np.asarray(step["bar"])
+            ceilings, is_short = narrowed.ceilings(directions).T, bar <= ranking.floor
+            ceilings[is_short] = cones.ceilings(directions[is_short]).T
+            wanted = (ceilings * cones.reach >= (bar / lengths)[:, None]) & (cells != np.asarray(step["home"])[:, None])
+            offsets = np.r_[0, wanted.sum(axis=1).cumsum()]
+            return {"cells": pa.ListArray.from_arrays(offsets, cells[wanted.nonzero()[1]])}
 
-        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for step in _steps(batches):
-                ceilings = cones.ceilings(matrix(step))
-                wanted = (ceilings >= np.asarray(step["bar"])[:, None]) & (ceilings > floor)
-                visited = np.asarray(pc.list_flatten(step["visited"])).reshape(len(wanted), -1)
-                np.put_along_axis(wanted, np.searchsorted(cones.cells, visited), False, axis=1)
-                yield step.append_column("cells", _cell_lists(wanted.sum(axis=1), cones.cells[wanted.nonzero()[1]]))
+        return _extended(queries, "cells ARRAY<BIGINT>", route).drop("home")
 
-        return _with_cells(queries, route).drop("visited")
+    def banned_by_shard(self, excluded: DataFrame) -> DataFrame:
+        """Excluded (id, item) pairs as one `banned` set per query and shard, which a shard's size bounds."""
+        shards = self._sharded(self._per_cell(self.cells, n_shards=self.n_shards))
+        placed = lookup(excluded, shards.selectExpr("id AS item", "cell", "shard"), "item")
+        return materialise(placed.groupBy("id", "cell", "shard").agg(F.collect_set("item").alias("banned")))
 
-    def scan(self, routed: DataFrame, excluded: DataFrame | None) -> DataFrame:
-        """The best matches of each routed query within each of its cells.
+    def scan(self, routed: DataFrame, banned: DataFrame | None, recall: float) -> DataFrame:
+        """The best matches of each routed query within each shard of its cells.
 
-        A large cell is split into shards and a much-visited one into lanes, so that one group meets about
-        `tile_rows` items and queries at most.
+        A cell's queries are split into lanes. One shard and one lane make a tile, the work of one task, so a task
+        meets about `tile_rows` items and queries at most, however large or popular the cell is.
         """
-        spark, ranking = routed.sparkSession, self.ranking
         visits = routed.withColumn("cell", F.explode("cells")).drop("cells")
         cells, n_visits = map(np.asarray, visits.groupBy("cell").count().toArrow().columns)
-        n_items = self.sizes[np.searchsorted(self.cones.cells, cells)]
-        splits = {"cell": cells, "shards": -(-n_items // self.tile_rows), "lanes": -(-n_visits // self.tile_rows)}
-        tiling = F.broadcast(spark.createDataFrame(pa.table(splits)))
-        members = self.members.join(tiling, "cell").withColumn("shard", F.expr("pmod(xxhash64(id), shards)"))
-        items = members.selectExpr("cell", "shard", "explode(sequence(0, lanes - 1)) AS lane", "id", "features")
+        n_shards = self.n_shards[np.searchsorted(self.cells, cells)]
+        fair_share = (n_visits * n_shards).sum() // (2 * shuffle_width(self.spark))
+        n_lanes = -(-n_visits // np.clip(fair_share, self.tile_rows // 16 + 1, self.tile_rows))
+        n_tiles = n_shards * n_lanes
+        tiling = self._per_cell(cells, n_shards=n_shards, n_lanes=n_lanes, first_tile=n_tiles.cumsum() - n_tiles)
+
+        items = self._sharded(tiling).selectExpr("*", "explode(sequence(0, n_lanes - 1)) AS lane")
         visits = visits.join(tiling, "cell").selectExpr(
-            *visits.columns, "pmod(xxhash64(id), lanes) AS lane", "explode(sequence(0, shards - 1)) AS shard"
+            "*", "pmod(xxhash64(id), n_lanes) AS lane", "explode(sequence(0, n_shards - 1)) AS shard"
         )
-        if excluded is not None:
-            placed = lookup(excluded, members.selectExpr("id AS item", "cell", "shard"), "item")
-            banned = placed.groupBy("id", "cell", "shard").agg(F.expr("collect_set(item) AS banned"))
-            visits = visits.join(banned, ["id", "cell", "shard"], "left")
-        left, right = (side.repartition(shuffle_width(spark), *_TILE).groupBy(*_TILE) for side in (visits, items))
-        return left.cogroup(right).applyInArrow(lambda queries, block: match_table(queries, block, ranking), MATCH_SCHEMA)
+        if banned is not None:
+            visits = visits.drop("banned").join(banned, ["id", "cell", "shard"], "left")
+        tile, n_tasks = "INT(first_tile + shard * n_lanes + lane) AS tile", int(np.clip(n_tiles.sum(), 1, _MAX_TASKS))
+        visits = visits.selectExpr(tile, "id", "features", "banned", "bar").repartitionById(n_tasks, "tile")
+        items = items.selectExpr(tile, "id", "features").repartitionById(n_tasks, "tile")
+        ranking = self.ranking
 
+        def match(queries: pa.Table, block: pa.Table) -> pa.Table:
+            batches = queries.combine_chunks().to_batches()
+            return pa.Table.from_batches(block_matches(batches, block, ranking, recall), MATCH_TYPES)
 
-def hashed_sample(vectors: DataFrame, size: int, n: int) -> DataFrame:
-    """A repeatable sample of at most `n` among `size` vectors; the filter keeps the final sort small."""
-    thinned = vectors.where(f"pmod(xxhash64(id, 1), {max(size // (4 * n), 1)}) = 0")
-    return thinned.orderBy(F.xxhash64("id")).limit(n)
+        return visits.groupBy("tile").cogroup(items.groupBy("tile")).applyInArrow(match, MATCH_SCHEMA)
 
+    def _per_cell(self, cells: np.ndarray, **figures: np.ndarray) -> DataFrame:
+        return F.broadcast(self.spark.createDataFrame(pa.table({"cell": cells, **figures})))
 
-def _draw_cells(sample: np.ndarray, n_cells: int, cosine: bool) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Cut lengths into bands, each half as populous as the one below, and each band by direction.
+    def _sharded(self, per_cell: DataFrame) -> DataFrame:
+        return self.members.join(per_cell, "cell").withColumn("shard", F.pmod(F.xxhash64("id"), "n_shards"))
 
-    Without bands, a few long vectors would raise the ceiling of every cell. Cosines need just one band.
-    """
-    n_bands = 1 if cosine else max(n_cells.bit_length() - 2, 1)
-    length = lengths(sample)
-    starts = np.unique(np.quantile(length, 1 - 0.5 ** np.arange(n_bands), method="lower"))
-    band_of = np.searchsorted(starts[1:], length, side="right")
-    bands = [directions(sample[band_of == band]) for band in range(len(starts))]
-    return starts, [_spherical_means(band, max(n_cells * len(band) // len(sample), 1)) for band in bands]
-
-
-def _spherical_means(points: np.ndarray, n: int) -> np.ndarray:
-    axes = points[:n]
-    for _ in range(_AXIS_ITERATIONS):
-        steps = np.array_split(points, len(points) // _ROWS_PER_STEP + 1)
-        sums = axes.copy()
-        np.add.at(sums, np.concatenate([(step @ axes.T).argmax(axis=1) for step in steps]), points)
-        axes = directions(sums)
-    return axes
-
-
-def _assign(catalogue: DataFrame, band_starts: np.ndarray, band_axes: list[np.ndarray]) -> DataFrame:
-    """Add each vector's `cell`, the nearest axis of its band, its `alignment` with that axis and its `length`."""
-    axes = np.vstack(band_axes)
-    band_of_axis = np.repeat(np.arange(len(band_axes)), [len(band) for band in band_axes])
 
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for step in _steps(batches):
-            vectors = matrix(step)
-            length, direction = lengths(vectors), directions(vectors)
-            in_band = np.searchsorted(band_starts[1:], length, side="right")[:, None] == band_of_axis
-            cell = np.where(in_band, direction @ axes.T, -np.inf).argmax(axis=1)
-            columns = [*step.columns, cell, row_dots(direction, axes[cell]), length]
-            yield pa.record_batch(columns, names=[*step.schema.names, "cell", "alignment", "length"])
-
-    return catalogue.mapInArrow(assign, f"{catalogue.schema.toDDL()}, cell BIGINT, alignment DOUBLE, length DOUBLE")
-
-
-def _with_cells(queries: DataFrame, route) -> DataFrame:
-    return materialise(queries.mapInArrow(route, f"{queries.schema.toDDL()}, cells ARRAY<BIGINT>"))
+def hashed_sample(vectors: DataFrame, size: int, n: int) -> pa.Table:
+    """A repeatable sample of at most `n` among `size` vectors; the filter keeps the final sort small."""
+    thinned = vectors.where(F.pmod(F.xxhash64("id", F.lit(1)), F.lit(max(size // (4 * n), 1))) == 0)
+    return thinned.orderBy(F.xxhash64("id")).limit(n).toArrow()
 
 
-def _cell_lists(counts: np.ndarray, cells: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.r_[0, np.cumsum(counts)], cells)
+def _extended(rows: DataFrame, added_schema: str, compute: Callable[[pa.RecordBatch], dict]) -> DataFrame:
+    """The rows with the columns that `compute` gives for each slice of them, checkpointed."""
 
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, _QUERIES_PER_STEP):
+                step = batch.slice(start, _QUERIES_PER_STEP)
+                yield pa.record_batch(dict(zip(step.schema.names, step.columns)) | compute(step))
 
-def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Slices short enough for a matrix of rows by cells."""
-    for batch in batches:
-        for start in range(0, batch.num_rows, _ROWS_PER_STEP):
-            yield batch.slice(start, _ROWS_PER_STEP)
+    return materialise(rows.mapInArrow(extend, f"{rows.schema.toDDL()}, {added_schema}"))

@@ -1,5 +1,6 @@
 """Choose how queries and catalogue meet, by their measured sizes."""
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -7,161 +8,144 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from itemsim.operators.groups import first_rows, lookup
-from itemsim.operators.search.block import COSINE_DECIMALS, MATCH_SCHEMA, Block, Ranking, match_table, matrix
+from itemsim.functions.vectors import has_direction
+from itemsim.operators.batches import in_lots
+from itemsim.operators.groups import MAX_EARLY_LIMIT, first_rows, lookup
+from itemsim.operators.search.block import CALIBRATION_QUERIES, block_matches
 from itemsim.operators.search.cells import CellIndex, hashed_sample
-from itemsim.session import shuffle_width
+from itemsim.operators.search.cones import Cones, matrix, polar
+from itemsim.operators.search.ranking import MATCH_SCHEMA, Ranking, best_matches
+from itemsim.session import MAX_BROADCAST_BYTES, shuffle_width
 from itemsim.sources.scratch import materialise, materialise_counting
 
-_FIRST_CELLS = 3
-_CALIBRATION_QUERIES = 512
-# Spark applies a rank limit before the shuffle only up to this value.
-_MAX_KEPT_COPIES = 1000
-
 
 @dataclass(frozen=True)
 class SearchLimits:
-    """A side is broadcast only up to `broadcast_rows` vectors; otherwise both meet in tiles of `tile_rows`."""
+    """The largest catalogue and query list that are broadcast, and the rows per side of a tile beyond that."""
 
-    broadcast_rows: int = 65_536
-    tile_rows: int = 16_384
+    broadcast_bytes: int = MAX_BROADCAST_BYTES
+    broadcast_queries: int = 4096
+    tile_rows: int = 262_144
 
 
 class VectorSearch:
-    """Top-k search in a catalogue of sound vectors (id, features), with unique ids.
+    """Top-k search in a catalogue of sound vectors (id, features) with unique ids.
 
     Results are (query, rank, item, similarity). A catalogue that proves small is broadcast; failing that, a
-    short query list is. Otherwise the catalogue is cut into cells and searched in two passes: the most
-    promising cells give each query a bar, and then it visits only the cells that could still beat that bar.
-    All three ways are exact and agree. What is prepared for one call is reused by the next.
+    short query list is. Otherwise the catalogue is cut into cells and searched in two passes: its most
+    promising cell gives each query a bar, and then it visits only the cells that could still beat that bar.
+    All three ways give the same lists. What is prepared for one call is reused by the next.
     """
 
     def __init__(self, catalogue: DataFrame, ranking: Ranking = Ranking(), limits: SearchLimits = SearchLimits()):
-        self.spark = catalogue.sparkSession
-        self.catalogue, self.ranking, self.limits = _as_vectors(catalogue), ranking, limits
-
-    def matches(self, queries: DataFrame, excluded: DataFrame | None = None) -> DataFrame:
-        """The exact list of each query (id, features), passing over the `excluded` (query id, item id) pairs."""
-        queries = _as_vectors(queries)
-        if excluded is not None:
-            excluded = excluded.toDF("id", "item").selectExpr("BIGINT(id) AS id", "BIGINT(item) AS item")
-        if self._shared_catalogue is not None:
-            return self._scan_queries(queries, excluded)
-        if excluded is not None:
-            return self._search_cells(self._build_index(self._most_excluded_copies(excluded)), queries, excluded)
-        few_queries = self._if_small(queries)
-        if few_queries is not None:
-            return self._scan_catalogue(few_queries)
-        return self._search_cells(self._index, queries)
+        self.spark, self.catalogue, self.ranking, self.limits = catalogue.sparkSession, catalogue, ranking, limits
+        self._items = _directed(catalogue)
 
-    def approximate_matches(self, queries: DataFrame, recall: float = 0.96) -> DataFrame:
-        """Lists from the most promising cells only, holding about the share `recall` of the exact entries.
+    def neighbours(self, queries: DataFrame, recall: float = 1.0) -> DataFrame:
+        """The list of each query (id, features) among the items with another id.
 
-        The number of cells to visit is measured on a sample of the queries. Similarities are the real ones,
-        and a list that comes out short is completed exactly.
+        A `recall` below 1 saves work by finding only about that share of the exact entries, as measured on samples
+        of the queries. Similarities are always the real ones, and no list is shorter than the exact one.
         """
-        queries, n_queries = materialise_counting(_as_vectors(queries))
-        if not n_queries or self._index is None:
-            return self.matches(queries)
-        n_cells = self._cells_for_recall(hashed_sample(queries, n_queries, _CALIBRATION_QUERIES).toArrow(), recall)
-        return self._search_cells(self._index, queries, n_first=n_cells, revisit="last_listed IS NULL")
+        if not 0 < recall <= 1:
+            raise ValueError("recall must be above 0 and at most 1")
+        return self._search(_directed(queries).withColumn("banned", F.array("id")), None, recall)
 
-    @cached_property
-    def _shared_catalogue(self) -> Broadcast | None:
-        items = self._if_small(self.catalogue)
-        return None if items is None else self.spark.sparkContext.broadcast(items)
+    def best_items(self, queries: DataFrame, excluded: DataFrame) -> DataFrame:
+        """The exact list of each query (id, features), passing over the `excluded` (query id, item id) pairs."""
+        excluded = excluded.toDF("id", "item").dropna().selectExpr("BIGINT(id) AS id", "BIGINT(item) AS item")
+        return self._search(_directed(queries), excluded, 1.0)
+
+    def _search(self, queries: DataFrame, excluded: DataFrame | None, recall: float) -> DataFrame:
+        queries = queries.withColumn("bar", F.lit(float(self.ranking.floor)))
+        if self._shared_items is not None:
+            return self._scan_queries(queries, excluded, recall)
+        if excluded is not None:
+            index = self._build_index(self._most_excluded_copies(excluded))
+            return self._search_cells(index, index.cones, queries, index.banned_by_shard(excluded))
+        queries, n_queries = materialise_counting(queries)
+        if n_queries <= self.limits.broadcast_queries:
+            return self._scan_items(queries.toArrow())
+        # Matches are missed both between cells and within them.
+        share = math.sqrt(recall)
+        cones = self._index.cones if recall == 1 else self._narrowed_cones(queries, n_queries, share)
+        return self._search_cells(self._index, cones, queries, recall=share)
 
     @cached_property
-    def _index(self) -> CellIndex | None:
-        return self._build_index()
+    def _shared_items(self) -> Broadcast | None:
+        n_bytes = self._items.selectExpr("coalesce(sum(8 + 4 * size(features)), 0)").first()[0]
+        is_small = n_bytes <= self.limits.broadcast_bytes
+        return self.spark.sparkContext.broadcast(self._items.toArrow()) if is_small else None
 
-    def _if_small(self, vectors: DataFrame) -> pa.Table | None:
-        head = vectors.limit(self.limits.broadcast_rows + 1).toArrow()
-        return head if head.num_rows <= self.limits.broadcast_rows else None
+    @cached_property
+    def _index(self) -> CellIndex:
+        return self._build_index(spare_copies=1)
 
-    def _scan_queries(self, queries: DataFrame, excluded: DataFrame | None) -> DataFrame:
+    def _scan_queries(self, queries: DataFrame, excluded: DataFrame | None, recall: float) -> DataFrame:
         """Stream the queries past the broadcast catalogue; every list is final where it is made."""
-        catalogue, ranking = self._shared_catalogue, self.ranking
-
-        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            block = Block(catalogue.value, ranking) if catalogue.value.num_rows else None
-            for batch in batches:
-                yield from block.matches(batch) if block else ()
-
+        items, ranking = self._shared_items, self.ranking
         queries = queries.repartition(shuffle_width(self.spark), "id")
         if excluded is not None:
-            # Only items of the catalogue count, which bounds each query's set by the broadcast limit.
-            relevant = excluded.join(F.broadcast(self.catalogue.selectExpr("id AS item")), "item", "left_semi")
-            queries = queries.join(relevant.groupBy("id").agg(F.expr("collect_set(item) AS banned")), "id", "left")
-        return queries.mapInArrow(scan, MATCH_SCHEMA)
+            # Only items of the catalogue count, so the broadcast limit also bounds each query's set.
+            relevant = excluded.join(F.broadcast(self._items.selectExpr("id AS item")), "item", "left_semi")
+            queries = queries.join(relevant.groupBy("id").agg(F.collect_set("item").alias("banned")), "id", "left")
+        return queries.mapInArrow(lambda batches: block_matches(batches, items.value, ranking, recall), MATCH_SCHEMA)
 
-    def _scan_catalogue(self, few_queries: pa.Table) -> DataFrame:
+    def _scan_items(self, few_queries: pa.Table) -> DataFrame:
         """Stream the catalogue past the broadcast queries, and merge the partial lists."""
-        queries, ranking = self.spark.sparkContext.broadcast(few_queries), self.ranking
+        queries = self.spark.sparkContext.broadcast(few_queries.combine_chunks().to_batches())
+        ranking, tile_rows = self.ranking, self.limits.tile_rows
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            partition = list(batches)
-            if partition:
-                yield from match_table(queries.value, pa.Table.from_batches(partition), ranking).to_batches()
+            for block in in_lots(batches, tile_rows):
+                yield from block_matches(queries.value, block, ranking)
 
-        return best_matches(self.catalogue.mapInArrow(scan, MATCH_SCHEMA), ranking)
+        return best_matches(self._items.mapInArrow(scan, MATCH_SCHEMA), ranking)
 
     def _search_cells(
-        self,
-        index: CellIndex,
-        queries: DataFrame,
-        excluded: DataFrame | None = None,
-        n_first: int = _FIRST_CELLS,
-        revisit: str = "true",
+        self, index: CellIndex, cones: Cones, queries: DataFrame, banned: DataFrame | None = None, recall: float = 1.0
     ) -> DataFrame:
-        """Search `n_first` cells per query, then every cell still in question for the queries that meet `revisit`."""
-        routed = index.route_to_best(queries, n_first)
-        found = materialise(best_matches(index.scan(routed, excluded), self.ranking))
-        full_lists = found.where(f"rank = {self.ranking.k}").selectExpr("query AS id", "similarity AS last_listed")
-        bar = F.coalesce("last_listed", F.lit(self.ranking.floor)).alias("bar")
-        unsettled = routed.join(full_lists, "id", "left").where(revisit)
-        rerouted = index.route_to_rest(unsettled.select("id", "features", bar, F.expr("cells AS visited")))
-        if rerouted.where("size(cells) > 0").isEmpty():
-            return found
-        return best_matches(found.unionByName(index.scan(rerouted, excluded)), self.ranking)
-
-    def _build_index(self, spare_copies: int = 0) -> CellIndex | None:
-        """Index the catalogue without the copies of a vector that ties would always keep out of every list."""
-        useful_copies = self.ranking.k + 1 + spare_copies
-        items = self.catalogue
-        if useful_copies <= _MAX_KEPT_COPIES:
-            items = first_rows(items, ["features"], "id", useful_copies).drop("rank")
-        items, size = materialise_counting(items)
-        return CellIndex(items, size, self.ranking, self.limits.tile_rows) if size else None
+        routed = index.route_home(queries)
+        at_home = materialise(index.scan(routed, banned, recall))
+        last_entries = at_home.where(F.col("rank") == self.ranking.k)
+        bars = last_entries.groupBy(F.col("query").alias("id")).agg(F.max("similarity").alias("raised"))
+        onward = routed.join(bars, "id", "left").selectExpr(
+            *queries.drop("bar").columns, "coalesce(raised, bar) AS bar", "cells[0] AS home"
+        )
+        elsewhere = index.scan(index.route_onward(onward, cones), banned, recall)
+        return best_matches(at_home.unionByName(elsewhere), self.ranking)
+
+    def _build_index(self, spare_copies: int) -> CellIndex:
+        """Index the catalogue without the copies of a vector that ties would keep out of every list."""
+        items, useful_copies = self._items, self.ranking.k + spare_copies
+        if useful_copies <= MAX_EARLY_LIMIT:
+            items = first_rows(items, [F.xxhash64("features"), "features"], ["id"], useful_copies).drop("rank")
+        return CellIndex(*materialise_counting(items), self.ranking, self.limits.tile_rows)
 
     def _most_excluded_copies(self, excluded: DataFrame) -> int:
         """The greatest number of equal vectors that one query has to pass over."""
-        vectors = lookup(excluded.distinct(), self.catalogue.withColumnRenamed("id", "item"), "item")
-        return vectors.groupBy("id", "features").count().agg(F.expr("coalesce(max(count), 0)")).first()[0]
-
-    def _cells_for_recall(self, sample: pa.Table, recall: float) -> int:
-        """How far down their order of cells the sample's queries must go to find that share of their exact lists."""
-        exact = self._scan_catalogue(sample).selectExpr("query", "item AS id")
-        homes = self._index.members.join(F.broadcast(exact), "id").select("query", "cell").collect()
-        preference = dict(zip(sample["id"].to_pylist(), self._index.cones.preference(matrix(sample))))
-        depths = [np.flatnonzero(preference[query] == cell)[0] + 1 for query, cell in homes]
-        return int(np.quantile(depths or [1], recall, method="higher"))
-
+        vectors = lookup(excluded.distinct(), self._items.withColumnRenamed("id", "item"), "item")
+        return vectors.groupBy("id", F.xxhash64("features")).count().agg(F.max("count")).first()[0] or 0
 
-def best_matches(matches: DataFrame, ranking: Ranking) -> DataFrame:
-    """Merge partial lists over disjoint items into one list per query."""
-    merit = f"bround(similarity * 1e{COSINE_DECIMALS})" if ranking.cosine else "similarity"
-    merged = first_rows(matches.drop("rank"), ["query"], f"{merit} DESC, item", ranking.k)
-    return merged.select(*matches.columns)
+    def _narrowed_cones(self, queries: DataFrame, n_queries: int, recall: float) -> Cones:
+        """The cells' cones, as narrow as the exact lists of a small sample of the queries allow."""
+        sample, index = hashed_sample(queries, n_queries, CALIBRATION_QUERIES).sort_by("id"), self._index
+        last = F.min("similarity").over(Window.partitionBy("query"))
+        exact = self._scan_items(sample).select("query", F.col("item").alias("id"), last.alias("bar"))
+        found = index.members.join(F.broadcast(exact), "id").select("query", "cell", "bar").toArrow()
+        ids, cells, bars = map(np.asarray, found.columns)
+        directions, lengths = polar(matrix(sample)[np.searchsorted(sample["id"], ids)], self.ranking.cosine)
+        return index.cones.narrowed(directions, np.searchsorted(index.cells, cells), bars / lengths, recall)
 
 
-def neighbours(vectors: DataFrame, ranking: Ranking = Ranking()) -> DataFrame:
-    """Every vector's exact list among all the others, as (query, rank, item, similarity)."""
-    return VectorSearch(vectors, ranking).matches(vectors)
+def neighbours(vectors: DataFrame, ranking: Ranking = Ranking(), recall: float = 1.0) -> DataFrame:
+    """Every vector's list among all the others, as (query, rank, item, similarity)."""
+    return VectorSearch(vectors, ranking).neighbours(vectors, recall)
 
 
-def _as_vectors(vectors: DataFrame) -> DataFrame:
-    return vectors.selectExpr("BIGINT(id) AS id", "features")
+def _directed(vectors: DataFrame) -> DataFrame:
+    """A zero vector has no similarity above the floor, as a query or as an item."""
+    return vectors.where(has_direction("features")).selectExpr("BIGINT(id) AS id", "features")

@@ -4,27 +4,31 @@ from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from itemsim.functions.columns import evaluated_once
 from itemsim.sources.scratch import materialise_counting
 
+Vector = Sequence[float]
+
 
 def segment_vectors(vectors: DataFrame, n_segments: int = 8, iterations: int = 15, seed: int = 0) -> DataFrame:
     """(id, segment, segment_size, distance to the segment's mean) by k-means.
 
     No segment is empty, so there are fewer than `n_segments` only if there are fewer distinct vectors.
     """
-    points, n_points = materialise_counting(vectors.groupBy("features").agg(F.expr("count(*) AS weight")))
+    if n_segments < 2:
+        raise ValueError("n_segments must be at least 2")
+    points, n_points = materialise_counting(vectors.groupBy("features").agg(F.count("*").alias("weight")))
+    if not n_points:
+        return vectors.selectExpr("id", "0 AS segment", "0L AS segment_size", "0D AS distance")
     if n_points <= n_segments:
-        centres = sorted(row.features for row in points.collect())
-    elif n_segments == 1:
-        centres = [points.first().features]
+        centres = sorted(point.features for point in points.collect())
     else:
         k_means = KMeans(k=n_segments, maxIter=iterations, seed=seed, weightCol="weight")
-        centres = [centre.tolist() for centre in k_means.fit(points.withColumn("features", array_to_vector("features"))).clusterCenters()]
-    if not centres:
-        return vectors.selectExpr("id", "0 AS segment", "0L AS segment_size", "0D AS distance")
+        model = k_means.fit(points.withColumn("features", array_to_vector("features")))
+        centres = [centre.tolist() for centre in model.clusterCenters()]
 
     segments = _summarise(points, centres)
     while len(segments) < min(n_segments, n_points):
@@ -32,35 +36,39 @@ def segment_vectors(vectors: DataFrame, n_segments: int = 8, iterations: int = 1
         centres = [centres[segment.segment] for segment in segments] + [outlier]
         segments = _summarise(points, centres)
 
-    distance = " ".join(f"WHEN {number} THEN sqrt({_squared_distance(s.mean)})" for number, s in enumerate(segments))
-    return _with_nearest(vectors, [centres[segment.segment] for segment in segments]).selectExpr(
+    number = F.col("segment")
+    own_mean = _literal([segment.mean for segment in segments])[number]
+    return _with_nearest(vectors, [centres[segment.segment] for segment in segments]).select(
         "id",
         "segment",
-        f"array({', '.join(f'{segment.n}L' for segment in segments)})[segment] AS segment_size",
-        f"CASE segment {distance} END AS distance",
+        F.lit([segment.n for segment in segments])[number].cast("bigint").alias("segment_size"),
+        F.sqrt(_squared_distance(own_mean)).alias("distance"),
     )
 
 
-def _summarise(points: DataFrame, centres: Sequence[Sequence[float]]) -> list:
+def _summarise(points: DataFrame, centres: Sequence[Vector]) -> list[Row]:
     """One row per centre that attracts any point: its number, size, mean and farthest point."""
     mean = ", ".join(f"sum(DOUBLE(features[{i}]) * weight) / sum(weight)" for i in range(len(centres[0])))
-    summary = (
-        _with_nearest(points, centres)
-        .groupBy("segment")
-        .agg(
-            F.expr("sum(weight) AS n"),
-            F.expr(f"array({mean}) AS mean"),
-            F.expr("max(array_min(gaps)) AS widest"),
-            F.expr("max_by(features, array_min(gaps)) AS outlier"),
-        )
+    groups = _with_nearest(points, centres).groupBy("segment")
+    summary = groups.agg(
+        F.sum("weight").alias("n"),
+        F.expr(f"array({mean})").alias("mean"),
+        F.max("gap").alias("widest"),
+        F.max_by("features", "gap").alias("outlier"),
     )
     return sorted(summary.collect())
 
 
-def _with_nearest(vectors: DataFrame, centres: Sequence[Sequence[float]]) -> DataFrame:
-    gaps = vectors.selectExpr("*", f"array({', '.join(map(_squared_distance, centres))}) AS gaps")
-    return gaps.selectExpr("*", "INT(array_position(gaps, array_min(gaps)) - 1) AS segment")
+def _with_nearest(vectors: DataFrame, centres: Sequence[Vector]) -> DataFrame:
+    gaps = vectors.select("*", evaluated_once(gaps=F.transform(_literal(centres), _squared_distance)))
+    return gaps.selectExpr("*", "array_min(gaps) AS gap", "INT(array_position(gaps, array_min(gaps)) - 1) AS segment")
+
+
+def _squared_distance(centre: Column) -> Column:
+    differences = F.zip_with("features", centre, lambda own, other: own - other)
+    return F.aggregate(differences, F.lit(0.0), lambda total, difference: total + difference * difference)
 
 
-def _squared_distance(centre: Sequence[float]) -> str:
-    return " + ".join(f"pow(features[{i}] - {value!r}D, 2)" for i, value in enumerate(centre))
+def _literal(vectors: Sequence[Vector]) -> Column:
+    arrays = ", ".join(f"array({', '.join(f'{value!r}D' for value in vector)})" for vector in vectors)
+    return F.expr(f"array({arrays})")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from itemsim.operators.dictionary import Dictionary
+from itemsim.operators.events import PRODUCT
 from itemsim.operators.groups import lookup
 from itemsim.operators.search import VectorSearch
 from itemsim.sources.scratch import materialise
@@ -39,9 +40,9 @@ class Answers(NamedTuple):
 def resolve_queries(queries: DataFrame, dictionary: Dictionary, vectors: DataFrame) -> DataFrame:
     """Add to each (query_no, product_id) its product_hash, `features` and `status`: unknown, untrained or ready."""
     hashed = lookup(queries, dictionary.by_id, "product_id", "left")
-    status = "CASE WHEN product_hash IS NULL THEN 'unknown' WHEN features IS NULL THEN 'untrained' ELSE 'ready' END"
-    return lookup(hashed, vectors.toDF("product_hash", "features"), "product_hash", "left").selectExpr(
-        "query_no", "product_id", "BIGINT(product_hash) AS product_hash", f"{status} AS status", "features"
+    status = F.when(F.isnull(PRODUCT), "unknown").when(F.isnull("features"), "untrained").otherwise("ready")
+    return lookup(hashed, vectors.toDF(PRODUCT, "features"), PRODUCT, "left").select(
+        "query_no", "product_id", F.col(PRODUCT).cast("bigint"), status.alias("status"), "features"
     )
 
 
@@ -51,33 +52,36 @@ def answer_queries(queries: DataFrame, dictionary: Dictionary, search: VectorSea
     With `explain`, rows show both 32-bit hashes and the two vectors behind the similarity.
     """
     resolved = materialise(resolve_queries(queries, dictionary, search.catalogue))
-    lists = _lists(resolved, search)
-    asked = resolved.where("status = 'ready'").toDF("query_no", "query_product_id", "query_hash", "status", "query_features")
-    details = dictionary.by_hash
+    asked = resolved.where("status = 'ready'").selectExpr(
+        "query_no", "product_id AS query_product_id", "product_hash AS query_hash", "features AS query_features"
+    )
+    lists = lookup(_lists(resolved, search), dictionary.by_hash, PRODUCT, "left")
     if explain:
-        details = search.catalogue.toDF("product_hash", "features").join(details, "product_hash", "left")
-    answered = lookup(asked, lookup(lists, details, "product_hash", "left"), "query_hash")
+        lists = lookup(lists, search.catalogue.toDF(PRODUCT, "features"), PRODUCT, "left")
     return Answers(
-        answered.selectExpr(*(_EXPLAINED_COLUMNS if explain else _PLAIN_COLUMNS)),
+        lookup(asked, lists, "query_hash").selectExpr(*(_EXPLAINED_COLUMNS if explain else _PLAIN_COLUMNS)),
         resolved.where("status <> 'ready'").drop("features"),
     )
 
 
-def answer_with_fallback(queries: DataFrame, dictionary: Dictionary, search: VectorSearch, pairs: DataFrame) -> DataFrame:
+def answer_with_fallback(
+    queries: DataFrame, dictionary: Dictionary, search: VectorSearch, pairs: DataFrame
+) -> DataFrame:
     """A list for every query: the model's if it has one, or else the products with the most users in `pairs`."""
     k = search.ranking.k
     resolved = materialise(resolve_queries(queries, dictionary, search.catalogue))
-    most_reviewed = pairs.groupBy("product_hash").count().orderBy(F.desc("count"), "product_hash").limit(k + 1)
-    popular = f"CAST(array({', '.join(f'{row.product_hash}L' for row in most_reviewed.collect())}) AS ARRAY<BIGINT>)"
+    most_reviewed = pairs.groupBy(PRODUCT).count().orderBy(F.desc("count"), PRODUCT).limit(k + 1)
+    popular = F.lit([row[PRODUCT] for row in most_reviewed.collect()]).cast("array<bigint>")
     entries = f"""
         IF(rank IS NOT NULL,
            array(struct(rank, product_hash, similarity, 'model' AS source)),
-           transform(slice(filter({popular}, other -> NOT other <=> query_hash), 1, {k}),
+           transform(slice(filter(popular, other -> NOT other <=> query_hash), 1, {k}),
                      (other, i) -> struct(i + 1 AS rank, other AS product_hash, similarity, 'popular' AS source)))"""
     asked = resolved.selectExpr("query_no", "product_hash AS query_hash")
-    return lookup(asked, _lists(resolved, search), "query_hash", "left").selectExpr("query_no", f"inline({entries})")
+    answered = lookup(asked, _lists(resolved, search), "query_hash", "left")
+    return answered.withColumn("popular", popular).selectExpr("query_no", f"inline({entries})")
 
 
 def _lists(resolved: DataFrame, search: VectorSearch) -> DataFrame:
     vectors = resolved.where("status = 'ready'").selectExpr("product_hash AS id", "features").distinct()
-    return search.matches(vectors).toDF("query_hash", "rank", "product_hash", "similarity")
+    return search.neighbours(vectors).toDF("query_hash", "rank", PRODUCT, "similarity")

@@ -7,16 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from itemsim.operators import als, dictionary
 from itemsim.operators.als import AlsSettings
-from itemsim.operators.factors import sound_vectors
-from itemsim.operators.ratings import MIN_REVIEWS, distinct_triples, drop_sparse_products, with_numeric_rating
+from itemsim.operators.ratings import MIN_REVIEWS, numeric_ratings
 from itemsim.operators.reviews import INCOMPLETE, quarantined
 from itemsim.operators.search import Ranking, VectorSearch
 from itemsim.operators.serving import answer_queries
+from itemsim.plans.preprocess import dictionary_file, ratings_file
 from itemsim.sources.dumps import read_reviews
 from itemsim.sources.folders import exists, publish, publishing, read_note, write_note
-from itemsim.sources.models import save_model
-from itemsim.sources.tables import read_table
-from itemsim.sources.text import comma_lines, read_query_items, read_written_dictionary, read_written_ratings
+from itemsim.sources.models import read_product_vectors, save_model
+from itemsim.sources.text import read_query_items, read_written_dictionary, read_written_ratings
 
 
 def run_flow(
@@ -39,12 +38,12 @@ def run_flow(
     if not exists(spark, prepared):
         _prepare(spark, dump, prepared, min_reviews)
     if not exists(spark, model):
-        ratings = with_numeric_rating(read_written_ratings(spark, f"{prepared}/ratings")).where("rating IS NOT NULL")
+        ratings = numeric_ratings(read_written_ratings(spark, f"{prepared}/ratings"))
         save_model(als.fit(ratings, settings), settings, model)
     if not exists(spark, answers):
-        vectors = sound_vectors(read_table(spark, f"{model}/products", "product_factors"), settings.rank)
+        search = VectorSearch(read_product_vectors(spark, f"{model}/products", settings.rank), ranking)
         names = dictionary.from_entries(read_written_dictionary(spark, f"{prepared}/dictionary"))
-        found = answer_queries(read_query_items(spark, queries), names, VectorSearch(vectors, ranking), explain=True)
+        found = answer_queries(read_query_items(spark, queries), names, search, explain=True)
         publish(spark, answers, neighbours=found.neighbours, skipped=found.skipped)
     return spark.read.parquet(f"{answers}/neighbours")
 
@@ -55,8 +54,8 @@ def _prepare(spark: SparkSession, dump: str, output: str, min_reviews: int) -> N
     publish(
         spark,
         output,
-        ratings=comma_lines(drop_sparse_products(distinct_triples(reviews), min_reviews)),
-        dictionary=comma_lines(dictionary.dictionary_entries(reviews, min_reviews)),
+        ratings=ratings_file(reviews, min_reviews),
+        dictionary=dictionary_file(reviews, min_reviews),
         quarantine=quarantined(reviews, f"({INCOMPLETE}) OR reason = 'bad_score'"),
     )
 

@@ -1,14 +1,15 @@
 """Jobs that clean, validate and load raw inputs."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from itemsim.operators import dictionary, framing
-from itemsim.operators.ratings import invalid_lines, parse_rating_lines
+from itemsim.operators.ratings import invalid_lines, parse_rating_lines, valid_ratings
 from itemsim.operators.reviews import STANDARD_FIELDS, extract_fields, parse_reviews, quarantined
 from itemsim.sources.dumps import dump_text, read_records
-from itemsim.sources.folders import publish, publishing, read_back, write_parts
+from itemsim.sources.folders import publishing, read_back, write_parts
 from itemsim.sources.scratch import materialise
 from itemsim.sources.text import read_dump_lines, read_numbered_lines, read_whole_files
 
@@ -17,31 +18,31 @@ class MalformedInputError(ValueError):
     """Raised in strict mode for input that would otherwise be quarantined."""
 
 
-def refuse_any(rejects: DataFrame, source: str) -> None:
+def refuse_any(rejects: DataFrame) -> None:
     """Fail if there is a rejected row, and show one."""
     example = rejects.first()
     if example is not None:
-        raise MalformedInputError(f"malformed input in {source}, for example {example.asDict()}")
+        raise MalformedInputError(f"malformed input, for example {example.asDict()}")
 
 
 def normalise_uploads(spark: SparkSession, files: str, output: str) -> DataFrame:
-    """Rewrite small dump files with LF line endings only.
+    """Rewrite a file, folder or glob of small dump files with LF line endings only.
 
     Writes `dump`, their text with an empty line between files, and the table `files`, with each file's counts and
     clean text. A file is read as one row; large files need no normalising, as every job reads any line ending.
     """
-    cleaned = framing.normalise_files(read_whole_files(spark, files))
     with publishing(spark, output) as staging:
-        write_parts(spark, staging, files=cleaned)
+        cleaned = framing.normalise_files(read_whole_files(spark, files))
+        write_parts(staging, files=cleaned)
         texts = read_back(cleaned, f"{staging}/files").where("n_lines > 0")
-        write_parts(spark, staging, dump=texts.selectExpr("clean_text AS value"))
+        write_parts(staging, dump=texts.selectExpr("clean_text AS value"))
     return read_back(cleaned, f"{output}/files")
 
 
-def export_dump(spark: SparkSession, records: str, output: str) -> DataFrame:
-    """Write review records as dump text files, `dump`, and return the records that a reader finds in them."""
-    publish(spark, output, dump=dump_text(read_records(spark, records)))
-    return read_records(spark, f"{output}/dump")
+def export_dump(spark: SparkSession, records: str, output: str) -> None:
+    """Write a table of review records as dump text files, `dump`."""
+    with publishing(spark, output) as staging:
+        write_parts(staging, dump=dump_text(read_records(spark, records)))
 
 
 def cut_fixed_records(
@@ -52,15 +53,20 @@ def cut_fixed_records(
     max_line_bytes: int | None = None,
 ) -> DataFrame:
     """Cut text files into `records` of a fixed number of lines, optionally shortening overlong lines."""
-    records = framing.fixed_records(read_dump_lines(spark, files), lines_per_record, max_line_bytes)
-    publish(spark, output, records=records)
+    with publishing(spark, output) as staging:
+        records = framing.fixed_records(read_dump_lines(spark, files), lines_per_record, max_line_bytes)
+        records = records.drop("byte_offset")
+        write_parts(staging, records=records)
     return read_back(records, f"{output}/records")
 
 
-def extract_reviews(spark: SparkSession, dump: str, output: str, fields: Mapping[str, str] = STANDARD_FIELDS) -> DataFrame:
+def extract_reviews(
+    spark: SparkSession, dump: str, output: str, fields: Mapping[str, str] = STANDARD_FIELDS
+) -> DataFrame:
     """Parse every record into the table `reviews`, with one column per name and tag of `fields`, in that order."""
-    reviews = extract_fields(read_records(spark, dump), fields)
-    publish(spark, output, reviews=reviews)
+    with publishing(spark, output) as staging:
+        reviews = read_records(spark, dump, partial(extract_fields, fields=fields))
+        write_parts(staging, reviews=reviews)
     return read_back(reviews, f"{output}/reviews")
 
 
@@ -69,11 +75,12 @@ def screen_reviews(spark: SparkSession, dump: str, output: str, strict: bool = F
 
     With `strict`, any of these other than an anonymous review fails the job.
     """
-    rejects = quarantined(parse_reviews(read_records(spark, dump), keep_text="is_anonymous"), "reason IS NOT NULL")
     with publishing(spark, output) as staging:
-        write_parts(spark, staging, quarantine=rejects)
+        reviews = read_records(spark, dump, partial(parse_reviews, keep_anonymous_text=True))
+        rejects = quarantined(reviews, "reason IS NOT NULL")
+        write_parts(staging, quarantine=rejects)
         if strict:
-            refuse_any(read_back(rejects, f"{staging}/quarantine").where("reason <> 'anonymous'").drop("record_text"), dump)
+            refuse_any(read_back(rejects, f"{staging}/quarantine").where("reason <> 'anonymous'").drop("record_text"))
     return read_back(rejects, f"{output}/quarantine")
 
 
@@ -82,12 +89,12 @@ def load_ratings(spark: SparkSession, ratings: str, output: str, strict: bool =
 
     Invalid lines go to `quarantine` with their text; with `strict`, any of them fails the job.
     """
-    lines = materialise(parse_rating_lines(read_numbered_lines(spark, ratings)))
-    if strict:
-        refuse_any(invalid_lines(lines), ratings)
-    valid = lines.where("problem IS NULL").drop("problem", "line_text")
-    publish(spark, output, ratings=valid, quarantine=invalid_lines(lines))
-    return lines.drop("line_text")
+    with publishing(spark, output) as staging:
+        lines = materialise(parse_rating_lines(read_numbered_lines(spark, ratings)))
+        if strict:
+            refuse_any(invalid_lines(lines))
+        write_parts(staging, ratings=valid_ratings(lines), quarantine=invalid_lines(lines))
+    return lines.drop("file_name", "line_text")
 
 
 def load_dictionary(spark: SparkSession, dictionary_file: str, output: str) -> DataFrame:
@@ -95,7 +102,8 @@ def load_dictionary(spark: SparkSession, dictionary_file: str, output: str) -> D
 
     Invalid lines go to `quarantine`.
     """
-    lines = dictionary.parse_dictionary_lines(read_numbered_lines(spark, dictionary_file))
-    settled = dictionary.from_lines(lines)
-    publish(spark, output, by_id=settled.by_id, by_hash=settled.by_hash, quarantine=invalid_lines(lines))
+    with publishing(spark, output) as staging:
+        lines = materialise(dictionary.parse_dictionary_lines(read_numbered_lines(spark, dictionary_file)))
+        settled = dictionary.from_lines(lines)
+        write_parts(staging, by_id=settled.by_id, by_hash=settled.by_hash, quarantine=invalid_lines(lines))
     return dictionary.flag_winning_lines(lines)

@@ -19,8 +19,9 @@ from itemsim.operators.ratings import (
 )
 from itemsim.operators.reviews import INCOMPLETE, LACKS_PRODUCT, quarantined
 from itemsim.sources.dumps import read_reviews
+from itemsim.sources.folders import publish
 from itemsim.sources.scratch import materialise
-from itemsim.sources.text import read_numbered_lines
+from itemsim.sources.text import comma_lines, read_lines, read_numbered_lines
 from itemsim.sources.versioned import VersionedTable
 
 
@@ -31,15 +32,16 @@ def ratings_table(spark: SparkSession, path: str) -> VersionedTable:
 
 def dictionary_table(spark: SparkSession, path: str) -> VersionedTable:
     """The hash of every known product id."""
-    return VersionedTable(spark, path, "product_id STRING, product_hash INT", key=["product_id"])
+    return VersionedTable(spark, path, "product_hash INT, product_id STRING", key=["product_id"])
 
 
 def import_ratings(spark: SparkSession, ratings: str, table: str) -> None:
     """Add the triples of a ratings file to a ratings table, which is made if it doesn't exist."""
     stored = ratings_table(spark, table)
-    lines = parse_stored_triples(read_numbered_lines(spark, ratings))
+    version = stored.next_version()
+    lines = parse_stored_triples(read_lines(spark, ratings))
     unseen = lines.where("problem IS NULL").select(*TRIPLE).distinct().join(stored.read(), TRIPLE, "left_anti")
-    stored.commit(stored.next_version(), unseen, quarantine=invalid_lines(lines))
+    stored.commit(version, unseen, quarantine=invalid_lines(lines))
 
 
 def merge_ratings(spark: SparkSession, dump: str, table: str, min_reviews: int = MIN_REVIEWS) -> DataFrame:
@@ -55,6 +57,12 @@ def merge_ratings(spark: SparkSession, dump: str, table: str, min_reviews: int =
     return drop_sparse_products(merged, min_reviews)
 
 
+def export_ratings(spark: SparkSession, table: str, output: str, min_reviews: int = MIN_REVIEWS) -> None:
+    """Write the triples of a ratings table that meet the minimum as the text file `ratings`, for training."""
+    triples = drop_sparse_products(ratings_table(spark, table).read(), min_reviews)
+    publish(spark, output, ratings=comma_lines(triples))
+
+
 def import_dictionary(spark: SparkSession, dictionary_file: str, table: str) -> None:
     """Upsert the entries of a dictionary file into a dictionary table, which is made if it doesn't exist."""
     stored = dictionary_table(spark, table)
@@ -63,10 +71,16 @@ def import_dictionary(spark: SparkSession, dictionary_file: str, table: str) ->
 
 
 def merge_dictionary(spark: SparkSession, dump: str, table: str, min_reviews: int = MIN_REVIEWS) -> DataFrame:
-    """Upsert a dump's product ids into a dictionary table, repairing wrong hashes, and return each entry's `action`."""
+    """Upsert a dump's product ids into a dictionary table, repairing wrong hashes; return each entry's `action`."""
     stored = dictionary_table(spark, table)
     version = stored.next_version()
     reviews = read_reviews(spark, dump)
     merged = materialise(dictionary.merged_entries(stored.read(), dictionary.dictionary_entries(reviews, min_reviews)))
-    stored.commit(version, merged.where("action <> 'kept'").drop("action"), quarantine=quarantined(reviews, LACKS_PRODUCT))
+    changed = merged.where("action <> 'kept'").drop("action")
+    stored.commit(version, changed, quarantine=quarantined(reviews, LACKS_PRODUCT))
     return merged
+
+
+def export_dictionary(spark: SparkSession, table: str, output: str) -> None:
+    """Write a dictionary table as the text file `dictionary`, in id order, for serving."""
+    publish(spark, output, dictionary=comma_lines(dictionary_table(spark, table).read().orderBy("product_id")))

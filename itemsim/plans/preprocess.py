@@ -6,7 +6,7 @@ from itemsim.operators.dictionary import dictionary_entries
 from itemsim.operators.ratings import MIN_REVIEWS, distinct_triples, drop_sparse_products, numbered_ratings
 from itemsim.operators.reviews import INCOMPLETE, LACKS_PRODUCT, quarantined
 from itemsim.sources.dumps import read_reviews
-from itemsim.sources.folders import publish, read_back
+from itemsim.sources.folders import publishing, read_back, write_parts
 from itemsim.sources.text import comma_lines, read_written_dictionary, read_written_ratings
 
 
@@ -15,9 +15,9 @@ def preprocess_ratings(spark: SparkSession, dump: str, output: str, min_reviews:
 
     Writes `ratings`, text lines of product_hash,user_hash,score, and `quarantine`, the reviews that lack a field.
     """
-    reviews = read_reviews(spark, dump, split_rows=True)
-    triples = drop_sparse_products(distinct_triples(reviews), min_reviews)
-    publish(spark, output, ratings=comma_lines(triples), quarantine=quarantined(reviews, INCOMPLETE))
+    with publishing(spark, output) as staging:
+        reviews = read_reviews(spark, dump, split_rows=True)
+        write_parts(staging, ratings=ratings_file(reviews, min_reviews), quarantine=quarantined(reviews, INCOMPLETE))
     return read_written_ratings(spark, f"{output}/ratings")
 
 
@@ -26,9 +26,10 @@ def build_dictionary(spark: SparkSession, dump: str, output: str, min_reviews: i
 
     Writes `dictionary`, text lines of product_hash,product_id, and `quarantine`, the reviews without a product id.
     """
-    reviews = read_reviews(spark, dump, split_rows=True)
-    entries = dictionary_entries(reviews, min_reviews)
-    publish(spark, output, dictionary=comma_lines(entries), quarantine=quarantined(reviews, LACKS_PRODUCT))
+    with publishing(spark, output) as staging:
+        reviews = read_reviews(spark, dump, split_rows=True)
+        lines = dictionary_file(reviews, min_reviews)
+        write_parts(staging, dictionary=lines, quarantine=quarantined(reviews, LACKS_PRODUCT))
     return read_written_dictionary(spark, f"{output}/dictionary")
 
 
@@ -37,6 +38,17 @@ def number_ratings(spark: SparkSession, dump: str, output: str, min_reviews: int
 
     Writes the tables `ratings`, `products` and `users`.
     """
-    numbered = numbered_ratings(read_reviews(spark, dump), min_reviews)
-    publish(spark, output, ratings=numbered.ratings, products=numbered.products, users=numbered.users)
+    with publishing(spark, output) as staging:
+        numbered = numbered_ratings(read_reviews(spark, dump), min_reviews)
+        write_parts(staging, ratings=numbered.ratings, products=numbered.products, users=numbered.users)
     return read_back(numbered.ratings, f"{output}/ratings")
+
+
+def ratings_file(reviews: DataFrame, min_reviews: int) -> DataFrame:
+    """The lines of the ratings file of some parsed reviews."""
+    return comma_lines(drop_sparse_products(distinct_triples(reviews), min_reviews))
+
+
+def dictionary_file(reviews: DataFrame, min_reviews: int) -> DataFrame:
+    """The lines of the dictionary file, in id order, so that a shared hash always resolves to the same id."""
+    return comma_lines(dictionary_entries(reviews, min_reviews).orderBy("product_id"))

@@ -4,17 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from itemsim.operators import als, dictionary
 from itemsim.operators.als import AlsSettings
+from itemsim.operators.events import PRODUCT
 from itemsim.operators.factors import RANK, sound_vectors
-from itemsim.operators.neighbour_lists import PACKED_SCHEMA, as_neighbour_table, lists_changed_by_newcomers, pack, unpack
+from itemsim.operators.neighbour_lists import (
+    PACKED_SCHEMA,
+    as_neighbour_table,
+    lists_changed_by_newcomers,
+    packed_neighbours,
+    unpack,
+)
 from itemsim.operators.ratings import invalid_lines, parse_rating_lines, valid_ratings
 from itemsim.operators.search import Ranking, VectorSearch, neighbours
 from itemsim.operators.serving import answer_queries
 from itemsim.plans.intake import refuse_any
-from itemsim.sources.folders import publish, publishing, read_back, write_parts
-from itemsim.sources.models import save_model
+from itemsim.session import together
+from itemsim.sources.folders import publishing, read_back, write_parts
+from itemsim.sources.models import read_product_vectors
 from itemsim.sources.scratch import materialise_counting
-from itemsim.sources.tables import read_table
-from itemsim.sources.text import read_numbered_lines, read_query_items
+from itemsim.sources.text import read_dictionary, read_lines, read_numbered_lines, read_query_items
 from itemsim.sources.versioned import VersionedTable
 
 
@@ -30,21 +37,24 @@ def train_and_serve(
 ) -> DataFrame:
     """Factorise a ratings file and list the most similar products for each id of a query list.
 
-    Writes `neighbours`, `skipped` (the unknown and untrained queries), the `model`, and `quarantine`, the
-    invalid lines of both files. With `strict`, an invalid line fails the job.
+    Writes `neighbours`, `skipped` (the unknown and untrained queries) and `quarantine`, the invalid lines of
+    both files. With `strict`, an invalid line fails the job.
     """
-    rating_lines = parse_rating_lines(read_numbered_lines(spark, ratings))
-    dictionary_lines = dictionary.parse_dictionary_lines(read_numbered_lines(spark, dictionary_file))
-    invalid = invalid_lines(rating_lines).selectExpr("'ratings' AS input", "*")
-    invalid = invalid.unionByName(invalid_lines(dictionary_lines).selectExpr("'dictionary' AS input", "*"))
     with publishing(spark, output) as staging:
+        rating_lines = parse_rating_lines(read_lines(spark, ratings))
+        dictionary_lines = dictionary.parse_dictionary_lines(read_numbered_lines(spark, dictionary_file))
+        invalid = invalid_lines(dictionary_lines).unionByName(invalid_lines(rating_lines), allowMissingColumns=True)
         if strict:
-            refuse_any(invalid, f"{ratings} or {dictionary_file}")
-        model = save_model(als.fit(valid_ratings(rating_lines), settings), settings, f"{staging}/model")
+            refuse_any(invalid)
+        model, query_items, _ = together(
+            spark,
+            lambda: als.fit(valid_ratings(rating_lines), settings),
+            lambda: read_query_items(spark, queries),
+            lambda: write_parts(staging, quarantine=invalid),
+        )
         search = VectorSearch(sound_vectors(model.products, settings.rank), ranking)
-        names = dictionary.from_lines(dictionary_lines)
-        answers = answer_queries(read_query_items(spark, queries), names, search, explain=True)
-        write_parts(spark, staging, neighbours=answers.neighbours, skipped=answers.skipped, quarantine=invalid)
+        answers = answer_queries(query_items, dictionary.from_lines(dictionary_lines), search, explain=True)
+        write_parts(staging, neighbours=answers.neighbours, skipped=answers.skipped)
     return read_back(answers.neighbours, f"{output}/neighbours")
 
 
@@ -61,45 +71,40 @@ def serve_queries(
 
     Writes `neighbours` and `skipped`, the unknown and untrained queries.
     """
-    search = VectorSearch(sound_vectors(read_table(spark, products, "product_factors"), rank), ranking)
-    names = dictionary.from_lines(dictionary.parse_dictionary_lines(read_numbered_lines(spark, dictionary_file)))
-    answers = answer_queries(read_query_items(spark, queries), names, search)
-    publish(spark, output, neighbours=answers.neighbours, skipped=answers.skipped)
+    with publishing(spark, output) as staging:
+        search = VectorSearch(read_product_vectors(spark, products, rank), ranking)
+        answers = answer_queries(read_query_items(spark, queries), read_dictionary(spark, dictionary_file), search)
+        write_parts(staging, neighbours=answers.neighbours, skipped=answers.skipped)
     return read_back(answers.neighbours, f"{output}/neighbours")
 
 
 def list_catalogue(
-    spark: SparkSession,
-    products: str,
-    output: str,
-    rank: int = RANK,
-    ranking: Ranking = Ranking(),
-    recall: float | None = None,
+    spark: SparkSession, products: str, output: str, rank: int = RANK, ranking: Ranking = Ranking(), recall: float = 1.0
 ) -> DataFrame:
     """Precompute `neighbours` for every product: exactly, or for about the share `recall` of the exact entries."""
-    vectors = sound_vectors(read_table(spark, products, "product_factors"), rank)
-    search = VectorSearch(vectors, ranking)
-    table = as_neighbour_table(search.matches(vectors) if recall is None else search.approximate_matches(vectors, recall))
-    publish(spark, output, neighbours=table)
+    with publishing(spark, output) as staging:
+        table = as_neighbour_table(neighbours(read_product_vectors(spark, products, rank), ranking, recall))
+        write_parts(staging, neighbours=table)
     return read_back(table, f"{output}/neighbours")
 
 
 def neighbour_table(spark: SparkSession, path: str) -> VersionedTable:
     """Published lists, one row per product, so that an upsert also removes the neighbours that were pushed out."""
-    return VersionedTable(spark, path, PACKED_SCHEMA, key=["product_hash"])
+    return VersionedTable(spark, path, PACKED_SCHEMA, key=[PRODUCT])
 
 
-def refresh_neighbours(spark: SparkSession, products: str, table: str, rank: int = RANK, ranking: Ranking = Ranking()) -> DataFrame:
+def refresh_neighbours(
+    spark: SparkSession, products: str, table: str, rank: int = RANK, ranking: Ranking = Ranking()
+) -> DataFrame:
     """Bring a neighbour table up to date with new products, rewriting only the lists that change."""
-    vectors = sound_vectors(read_table(spark, products, "product_factors"), rank)
-    return add_to_neighbour_table(vectors, neighbour_table(spark, table), ranking)
+    return add_to_neighbour_table(read_product_vectors(spark, products, rank), neighbour_table(spark, table), ranking)
 
 
 def add_to_neighbour_table(vectors: DataFrame, table: VersionedTable, ranking: Ranking = Ranking()) -> DataFrame:
     """Upsert the lists that vectors without a list yet bring about; return them with each pair's `previous_rank`."""
     version = table.next_version()
     if version == 0:
-        changes = pack(neighbours(vectors, ranking), vectors).selectExpr("*", "CAST(NULL AS ARRAY<BIGINT>) AS previous")
+        changes = packed_neighbours(vectors, ranking).selectExpr("*", "CAST(NULL AS ARRAY<BIGINT>) AS previous")
     else:
         changes = lists_changed_by_newcomers(table.read(), vectors, ranking)
     changes, n_changes = materialise_counting(changes)

@@ -3,3 +3,20 @@
 Those that run a whole job write its outputs to a new folder under `spark.checkpoint.dir`. Where SQL can state
 a result, a DuckDB statement of it stands beside the query, and the tests compare the two.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from itemsim.queries import dump_reports, framing, models, preprocessing, rating_matrix, similarity, streams
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query of this package by its name."""
+    return {
+        name: function
+        for module in (preprocessing, framing, dump_reports, rating_matrix, models, similarity, streams)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from itemsim.operators import dictionary, graphs, overlap, rating_reports
+from itemsim.operators import graphs, overlap, rating_reports
 from itemsim.operators.events import latest_ratings, observations, reviewed_pairs
 from itemsim.operators.ratings import parse_rating_lines, valid_ratings
 from itemsim.queries.sql_parts import DICTIONARY, EVENTS, RATING_LINES
-from itemsim.sources.tables import load
+from itemsim.sources.tables import load, table_path
+from itemsim.sources.text import read_dictionary
 
 _JACCARD = """
     sized AS (SELECT *, count(*) OVER (PARTITION BY product_hash) AS n FROM pairs),
@@ -20,7 +21,7 @@ _JACCARD = """
 def rated_products_named(spark: SparkSession, folder: str) -> DataFrame:
     """The stored ratings summed up per product under its real id; null where the dictionary can't name it."""
     ratings = valid_ratings(parse_rating_lines(load(spark, folder, "rating_lines")))
-    names = dictionary.from_lines(dictionary.parse_dictionary_lines(load(spark, folder, "dictionary_lines")))
+    names = read_dictionary(spark, table_path(folder, "dictionary_lines"))
     return rating_reports.named_summary(ratings, names.by_hash)
 
 

@@ -1,14 +1,13 @@
 """Similar products by factor vectors, and what these lists look like."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from itemsim.operators import dictionary, neighbour_lists
-from itemsim.operators.events import first_reviewed, reviewed_pairs
+from itemsim.operators import neighbour_lists
+from itemsim.operators.dictionary import Dictionary
+from itemsim.operators.events import PRODUCT, USER, first_reviewed, reviewed_pairs
 from itemsim.operators.factors import WIDE_RANK, directed_vectors, sound_vectors
 from itemsim.operators.graphs import mutual_families
-from itemsim.operators.neighbour_lists import as_neighbour_table, pack
+from itemsim.operators.neighbour_lists import as_neighbour_table, packed_neighbours
 from itemsim.operators.ordering import consecutive_pairs
 from itemsim.operators.search import Ranking, VectorSearch, neighbours
 from itemsim.operators.serving import answer_with_fallback, resolve_queries
@@ -17,6 +16,7 @@ from itemsim.queries.sql_parts import DICTIONARY, EVENTS, answers_from, dot_of,
 from itemsim.session import together
 from itemsim.sources.scratch import scratch_path
 from itemsim.sources.tables import load, table_path
+from itemsim.sources.text import read_dictionary
 
 _NARROW = vectors_of("product_factors", 3)
 _WIDE = vectors_of("wide_factors", 16)
@@ -30,12 +30,8 @@ def _wide_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return sound_vectors(load(spark, folder, "wide_factors"), WIDE_RANK)
 
 
-def _dictionary(spark: SparkSession, folder: str) -> dictionary.Dictionary:
-    return dictionary.from_lines(dictionary.parse_dictionary_lines(load(spark, folder, "dictionary_lines")))
-
-
-def _packed_lists(vectors: DataFrame) -> DataFrame:
-    return pack(neighbours(vectors), vectors)
+def _dictionary(spark: SparkSession, folder: str) -> Dictionary:
+    return read_dictionary(spark, table_path(folder, "dictionary_lines"))
 
 
 def dump_to_similar_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,16 +106,14 @@ COSINE_PRODUCT_NEIGHBOURS_SQL = f"SELECT * FROM {top_ten(_WIDE, 16, cosine=True)
 
 def approx_product_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """Nearly the best ten neighbours under the wide model, from each product's most promising cells only."""
-    vectors = _wide_vectors(spark, folder)
-    return as_neighbour_table(VectorSearch(vectors).approximate_matches(vectors))
+    return as_neighbour_table(neighbours(_wide_vectors(spark, folder), recall=0.95))
 
 
 def user_top_products(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's ten products with the highest predicted rating among those they haven't reviewed."""
-    users = sound_vectors(load(spark, folder, "user_factors"), key="user_hash")
-    reviewed = load(spark, folder, "rating_events").select("user_hash", "product_hash").dropna()
-    matches = VectorSearch(_vectors(spark, folder), Ranking(skip_self=False)).matches(users, excluded=reviewed)
-    return matches.toDF("user_hash", "rank", "product_hash", "prediction")
+    users = sound_vectors(load(spark, folder, "user_factors"), key=USER)
+    reviewed = load(spark, folder, "rating_events").select(USER, PRODUCT)
+    return VectorSearch(_vectors(spark, folder)).best_items(users, reviewed).toDF(USER, "rank", PRODUCT, "prediction")
 
 
 USER_TOP_PRODUCTS_SQL = f"""
@@ -161,9 +155,7 @@ NEIGHBOUR_EXPOSURE_SQL = f"""
 
 def model_neighbour_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How much each product's list would change if the wide model replaced the serving one."""
-    old, new = _vectors(spark, folder), _wide_vectors(spark, folder)
-    in_both = old.join(new, "id", "left_semi"), new.join(old, "id", "left_semi")
-    return neighbour_lists.compare_lists(*together(spark, *[partial(_packed_lists, vectors) for vectors in in_both]))
+    return neighbour_lists.compare_models(_vectors(spark, folder), _wide_vectors(spark, folder))
 
 
 MODEL_NEIGHBOUR_OVERLAP_SQL = f"""
@@ -180,10 +172,11 @@ MODEL_NEIGHBOUR_OVERLAP_SQL = f"""
 
 def neighbour_hit_rate(spark: SparkSession, folder: str) -> DataFrame:
     """How often a user's next reviewed product is among the previous one's first k wide neighbours."""
+    history = first_reviewed(load(spark, folder, "rating_events"))
     trials, lists = together(
         spark,
-        lambda: consecutive_pairs(first_reviewed(load(spark, folder, "rating_events")), "user_hash", "rated_at", "product_hash"),
-        lambda: _packed_lists(_wide_vectors(spark, folder)),
+        lambda: consecutive_pairs(history, USER, "rated_at", PRODUCT),
+        lambda: packed_neighbours(_wide_vectors(spark, folder)),
     )
     return neighbour_lists.hit_rates(trials, lists)
 

@@ -2,28 +2,40 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_ACTIONS = 8
+# The library broadcasts a table only after measuring it at no more than this.
+MAX_BROADCAST_BYTES = 32 << 20
 
+START_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Spark may broadcast a join side by its measured size, never by an estimate.
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "16m",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+Result = TypeVar("Result")
+
 
 def build_session(app_name: str = "itemsim", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the library's defaults; master and sizing come from spark-submit or `settings`."""
-    return SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    """Start a session. Master and sizing come from spark-submit or `settings`, which also override the defaults."""
+    spark = SparkSession.builder.appName(app_name).config(map={**START_SETTINGS, **(settings or {})}).getOrCreate()
+    fill_in_settings(spark, DEFAULT_SETTINGS)
+    return spark
+
+
+def fill_in_settings(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Apply those of the defaults that the session leaves unset, and return their names."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    return unset
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -31,7 +43,7 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def together[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]

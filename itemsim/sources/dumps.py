@@ -1,101 +1,117 @@
 """Review dumps: text files in which empty lines separate reviews, or a Parquet table of records.
 
-Text is cut into records inside the scan, whatever its line endings. Only the few lines at the ends of
-a scanned stretch are shuffled, to complete the records that straddle two stretches.
+Text is read by lines and cut into records inside the scan. Only the two fragments at the ends of each file
+split are shuffled, to complete the records that straddle splits. A multi-character `lineSep` would be simpler,
+but it knows one kind of line ending only, and it repeats records where a split starts among several empty lines.
 """
 
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from itemsim.operators.framing import blank_separated_records
 from itemsim.operators.reviews import parse_reviews, split_reviews
 from itemsim.sources.scratch import materialise
 from itemsim.sources.tables import is_table, read_table
 from itemsim.sources.text import scan_lines
 
-# Room for line positions per stored byte; a compressed split may hold more lines than bytes.
-_POSITIONS_PER_BYTE = 1024
-_PIECE_SCHEMA = "dump_name STRING, record_id BIGINT, record_text STRING, is_loose BOOLEAN"
+# Room for line numbers per byte of offset; a compressed split may hold more lines than bytes.
+_LINES_PER_BYTE = 1024
+_PIECE_SCHEMA = "record_id BIGINT, dump_name STRING, record_text STRING, edge STRING"
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Whole records as (record_id, dump_name, record_text).
+def read_records(spark: SparkSession, path: str, parse: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Whole records as (record_id, dump_name, record_text); for text `dump_name` is the file, in which ids rise.
 
-    For text files `dump_name` is the file, and `record_id` rises within it.
+    `parse` may transform the records row by row, passing unknown columns through. Text is then checkpointed in
+    its parsed form, which is usually far smaller.
     """
+    parse = parse or (lambda records: records)
     if is_table(path):
-        records = read_table(spark, path, "review_records")
-    else:
-        pieces = _scan_pieces(spark, path)
-        records = pieces.where("NOT is_loose").unionByName(_join_loose_lines(pieces))
-    return records.select("record_id", "dump_name", "record_text")
+        return parse(read_table(spark, path, "review_records").select("record_id", "dump_name", "record_text"))
+    pieces = scan_lines(spark, path).mapInArrow(_cut_splits, _PIECE_SCHEMA)
+    parsed = materialise(parse(pieces.withColumn("edge_text", F.when(F.isnotnull("edge"), F.col("record_text")))))
+    straddling = materialise(parse(_join_edges(parsed)))
+    return parsed.where("edge IS NULL").drop("edge", "edge_text").unionByName(straddling)
 
 
 def read_reviews(spark: SparkSession, path: str, split_rows: bool = False) -> DataFrame:
-    """Scan a dump once and keep only its parsed reviews, with the raw text of the malformed ones.
+    """Scan a dump once and checkpoint only its parsed reviews, with the raw text of the malformed ones.
 
     With `split_rows`, each row of a table is taken as a stretch of dump text that may hold several reviews.
     """
-    if is_table(path):
-        records = read_records(spark, path)
-        return materialise(parse_reviews(split_reviews(records) if split_rows else records))
-    pieces = materialise(parse_reviews(_scan_pieces(spark, path), keep_text="is_loose"))
-    straddling = materialise(parse_reviews(_join_loose_lines(pieces)))
-    return pieces.where("NOT is_loose").unionByName(straddling).drop("is_loose")
+    if not is_table(path):
+        return read_records(spark, path, parse_reviews)
+    records = read_records(spark, path)
+    return materialise(parse_reviews(split_reviews(records) if split_rows else records))
 
 
 def dump_text(records: DataFrame) -> DataFrame:
-    """Records as the text of a dump, each closed by an empty line."""
+    """Records as the text of a dump, each closed by an empty line once the writer adds its LF."""
+    text = F.col("record_text")
     # An LF after a final CR would merge with it into one line ending.
-    closed = r"concat(record_text, IF(endswith(record_text, '\r'), '\n\n', '\n')) AS value"
-    return records.where("record_text <> ''").selectExpr(closed)
-
-
-def _scan_pieces(spark: SparkSession, path: str) -> DataFrame:
-    return scan_lines(spark, path).mapInArrow(_cut_stretches, _PIECE_SCHEMA)
+    closing = F.when(text.endswith("\r"), "\n\n").otherwise("\n")
+    return records.where(text != "").select(F.concat(text, closing).alias("value"))
+
+
+def _join_edges(pieces: DataFrame) -> DataFrame:
+    """A record that straddles splits is the `end` of one and the `start` of each following one up to the next end."""
+    along_file = Window.partitionBy("dump_name").orderBy("record_id")
+    texts = F.sort_array(F.collect_list(F.struct("record_id", "edge_text")))["edge_text"]
+    return (
+        pieces.where("edge IS NOT NULL")
+        .withColumn("seam", F.count_if(F.col("edge") == "end").over(along_file))
+        .where("edge_text <> ''")
+        .groupBy("dump_name", "seam")
+        .agg(F.min("record_id").alias("record_id"), F.array_join(texts, "\n").alias("record_text"))
+        .drop("seam")
+    )
 
 
-def _join_loose_lines(pieces: DataFrame) -> DataFrame:
-    lines = pieces.where("is_loose").selectExpr(
-        "dump_name AS file_name", "record_id AS byte_offset", "record_text AS line_text"
-    )
-    return blank_separated_records(lines).selectExpr(
-        "file_name AS dump_name", "byte_offset AS record_id", "record_text", "false AS is_loose"
-    )
+def _cut_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for (name, start), stretches in groupby(_stretches(batches), key=lambda stretch: stretch[:2]):
+        for first_lines, texts, edge in _cut(lines for _, _, lines in stretches):
+            yield pa.record_batch(
+                {
+                    "record_id": start.as_py() * _LINES_PER_BYTE + first_lines,
+                    "dump_name": pa.repeat(name, len(texts)),
+                    "record_text": texts,
+                    "edge": pa.repeat(pa.scalar(edge, texts.type), len(texts)),
+                }
+            )
 
 
-def _cut_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut every stretch, the lines of one file split within one batch, into whole records and loose lines."""
-    split, position = None, 0
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar, pa.Scalar, pa.Array]]:
+    """(file name, split start, lines) for each part of a batch that comes from one split."""
     for batch in batches:
         names, starts, lines = batch.columns
-        changes = pc.or_(pc.not_equal(names[1:], names[:-1]), pc.not_equal(starts[1:], starts[:-1]))
-        for first, stop in pairwise([0, *(_true_at(changes) + 1), len(lines)]):
-            name, start = names[first], starts[first].as_py()
-            if split != (name, start):
-                split, position = (name, start), start * _POSITIONS_PER_BYTE
-            for at, texts, is_loose in _cut(lines[first:stop]):
-                columns = [pa.repeat(name, len(at)), position + at, texts, pa.repeat(is_loose, len(at))]
-                yield pa.record_batch(columns, names=["dump_name", "record_id", "record_text", "is_loose"])
-            position += stop - first
-
-
-def _cut(lines: pa.Array) -> Iterator[tuple[np.ndarray, pa.Array, bool]]:
-    """Records between the first and last empty line are whole; the lines outside them stay loose."""
-    empty = _true_at(pc.equal(lines, ""))
-    loose = np.arange(len(lines))
-    if len(empty) > 1:
-        loose = loose[(loose <= empty[0]) | (loose >= empty[-1])]
-        filled = np.flatnonzero(np.diff(empty) > 1)
-        joined = pc.binary_join(pa.ListArray.from_arrays(empty, lines), pa.scalar("\n", lines.type))
-        yield empty[filled] + 1, pc.utf8_ltrim(joined.take(filled), "\n"), False
-    yield loose, lines.take(loose), True
-
-
-def _true_at(flags: pa.Array) -> np.ndarray:
-    return np.flatnonzero(flags.to_numpy(zero_copy_only=False))
+        changes = np.flatnonzero(pc.or_(pc.not_equal(names[1:], names[:-1]), pc.not_equal(starts[1:], starts[:-1])))
+        for first, stop in pairwise([0, *(changes + 1), len(lines)]):
+            yield names[first], starts[first], lines[first:stop]
+
+
+def _cut(stretches: Iterable[pa.Array]) -> Iterator[tuple[np.ndarray, pa.Array, str | None]]:
+    """(first line numbers, texts, edge) of a split's whole records, and of what precedes and follows them all."""
+    held, n_passed, edge = [], 0, "start"
+    for stretch in stretches:
+        lines = pa.concat_arrays([*held, stretch])
+        stops = np.flatnonzero(pc.equal(lines, ""))
+        starts = np.r_[0, stops + 1]
+        whole = starts[:-1] < stops
+        if len(stops) and edge == "start":
+            yield starts[:1], _joined(lines, starts[:1], stops[:1]), edge
+            whole[0], edge = False, "end"
+        if whole.any():
+            yield n_passed + starts[:-1][whole], _joined(lines, starts[:-1][whole], stops[whole]), None
+        held, n_passed = [lines[starts[-1] :]], n_passed + starts[-1]
+    yield np.array([n_passed]), _joined(held[0], [0], [len(held[0])]), edge
+
+
+def _joined(lines: pa.Array, starts: Iterable[int], stops: Iterable[int]) -> pa.Array:
+    """The lines of each range joined by LF. Every second list is the gap between two ranges."""
+    lists = pa.ListArray.from_arrays(np.column_stack([starts, stops]).ravel(), lines)
+    return pc.binary_join(lists, pa.scalar("\n", lines.type))[::2]

@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def refuse_existing(spark: SparkSession, output: str) -> None:
+    """Fail if an output is already there; no job replaces one."""
+    if exists(spark, output):
+        raise FileExistsError(f"output folder already exists: {output}")
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path names one existing file."""
     file_system, location = _locate(spark, path)
@@ -50,43 +56,48 @@ def read_note(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """Make a folder of a new name under `parent`, and remove what is left of it when the block ends."""
+    file_system, folder = _locate(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
+    file_system.mkdirs(folder)
+    try:
+        yield str(folder)
+    finally:
+        file_system.delete(folder, True)
+
+
 @contextmanager
 def publishing(spark: SparkSession, output: str) -> Iterator[str]:
     """Yield a hidden staging folder that is renamed to `output` once the block succeeds.
 
     An existing `output` is refused and left alone. A run that fails or is killed leaves no `output`.
     """
+    refuse_existing(spark, output)
     file_system, target = _locate(spark, output)
-    if file_system.exists(target):
-        raise FileExistsError(f"output folder already exists: {output}")
-    staging_name = f"_{target.getName()}.partial-{uuid.uuid4().hex}"
-    _, staging = _locate(spark, f"{target.getParent()}/{staging_name}")
-    file_system.mkdirs(staging)
-    try:
-        yield str(staging)
+    with temporary_folder(spark, str(target.getParent()), f"_{target.getName()}.partial") as staging:
+        yield staging
         write_note(spark, f"{staging}/_SUCCESS", "")
+        _, source = _locate(spark, staging)
         # Renaming onto a folder that appeared meanwhile nests into it instead of failing.
-        moved = not file_system.exists(target) and file_system.rename(staging, target)
-        if not moved or exists(spark, f"{target}/{staging_name}"):
+        moved = not file_system.exists(target) and file_system.rename(source, target)
+        if not moved or exists(spark, f"{target}/{source.getName()}"):
             raise FileExistsError(f"could not publish {output}; another run may have made it")
-    except BaseException:
-        file_system.delete(staging, True)
-        raise
 
 
-def write_parts(spark: SparkSession, folder: str, **parts: DataFrame) -> None:
+def write_parts(folder: str, **parts: DataFrame) -> None:
     """Write each frame to the subfolder of its name: as text if its only column is `value`, else as Parquet."""
     writes = [
         partial(part.write.text if part.columns == ["value"] else part.write.parquet, f"{folder}/{name}")
         for name, part in parts.items()
     ]
-    together(spark, *writes)
+    together(next(iter(parts.values())).sparkSession, *writes)
 
 
 def publish(spark: SparkSession, output: str, **parts: DataFrame) -> None:
     """Make a new output folder of the given parts, all or nothing."""
     with publishing(spark, output) as staging:
-        write_parts(spark, staging, **parts)
+        write_parts(staging, **parts)
 
 
 def read_back(written: DataFrame, path: str) -> DataFrame:

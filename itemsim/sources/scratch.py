@@ -2,22 +2,28 @@
 
 import tempfile
 import uuid
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from itemsim.sources.folders import read_back
+
+_ROOT_LOCK = Lock()
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names; only a local session may do without that setting."""
     context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    root = spark.conf.get("spark.checkpoint.dir", None) or in_use
-    if root is None:
-        if not context.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="itemsim-")
-    if in_use is None:
-        context.setCheckpointDir(root)
+    with _ROOT_LOCK:
+        in_use = context.getCheckpointDir()
+        root = spark.conf.get("spark.checkpoint.dir", None) or in_use
+        if root is None:
+            if not context.master.startswith("local"):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+            root = tempfile.mkdtemp(prefix="itemsim-")
+        if in_use is None:
+            context.setCheckpointDir(root)
     return root
 
 
@@ -32,8 +38,24 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialise_counting(rows: DataFrame, condition: Column | str = "true") -> tuple[DataFrame, int]:
-    """Materialise a frame and count, in the same pass, its rows that meet the condition."""
-    tally = Observation()
-    counted = F.count_if(F.expr(condition) if isinstance(condition, str) else condition)
-    return materialise(rows.observe(tally, counted.alias("n"))), tally.get["n"]
+def materialise_measuring(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """Materialise a frame and take the named aggregates over its rows in the same pass."""
+    measures = Observation()
+    observed = rows.observe(measures, *[aggregate.alias(name) for name, aggregate in aggregates.items()])
+    return materialise(observed), measures.get
+
+
+def materialise_counting(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Materialise a frame and count its rows in the same pass."""
+    rows, measures = materialise_measuring(rows, n=F.count("*"))
+    return rows, measures["n"]
+
+
+def spill(rows: DataFrame) -> DataFrame:
+    """Materialise a frame as a Parquet table, for loops that join a result with itself.
+
+    A checkpoint inherits Spark's size estimate, which such a loop multiplies until planning stalls.
+    """
+    path = scratch_path(rows.sparkSession, "spill")
+    rows.write.parquet(path)
+    return read_back(rows, path)

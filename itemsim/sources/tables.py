@@ -1,6 +1,9 @@
 """Declared schemas of the Parquet input tables, and batch and stream readers for them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from itemsim.sources.folders import is_file
 
@@ -49,3 +52,9 @@ def stream_table(spark: SparkSession, path: str, name: str) -> DataFrame:
         # A file stream accepts a folder or a glob, so a single file is named by a glob that matches only it.
         path = f"{path[:-1]}[{path[-1]}]"
     return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).parquet(path)
+
+
+def summary_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few rows of results, such as one per trained model, as a frame of one partition."""
+    structs = [F.struct(*map(F.lit, row)).cast(f"STRUCT<{schema}>") for row in rows]
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))

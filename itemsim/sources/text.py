@@ -1,8 +1,9 @@
-"""Line-oriented text inputs and outputs. Every reader also accepts the Parquet table of the same content."""
+"""Line-oriented text inputs and outputs. Every input reader also accepts the Parquet table of the same content."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from itemsim.operators.dictionary import Dictionary, from_lines, parse_dictionary_lines
 from itemsim.operators.ordering import number_rows
 from itemsim.sources.scratch import materialise
 from itemsim.sources.tables import is_table, read_table
@@ -15,11 +16,19 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines as (file_name, line_text), for jobs to which their order doesn't matter."""
+    if is_table(path):
+        return read_table(spark, path, "rating_lines").selectExpr("_metadata.file_path AS file_name", "line_text")
+    return scan_lines(spark, path).drop("split_start")
+
+
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines as (line_no, line_text); text files are numbered from 1, running on through them in name order."""
+    """Lines as (line_no, file_name, line_text); text is numbered from 1, running on through the files in name order."""
     if is_table(path):
-        return read_table(spark, path, "rating_lines")
-    return _numbered(spark, path).selectExpr("position + 1 AS line_no", "line_text")
+        lines = read_table(spark, path, "rating_lines")
+        return lines.selectExpr("line_no", "_metadata.file_path AS file_name", "line_text")
+    return _numbered(spark, path).selectExpr("position + 1 AS line_no", "file_name", "line_text")
 
 
 def read_dump_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -29,11 +38,16 @@ def read_dump_lines(spark: SparkSession, path: str) -> DataFrame:
     return _numbered(spark, path).selectExpr("file_name", "position AS byte_offset", "line_text")
 
 
+def read_dictionary(spark: SparkSession, path: str) -> Dictionary:
+    """The lookup tables of a file of `product_hash,product_id` lines; invalid lines are passed over."""
+    return from_lines(parse_dictionary_lines(read_numbered_lines(spark, path)))
+
+
 def read_query_items(spark: SparkSession, path: str) -> DataFrame:
     """A list of product ids, one per line, as (query_no, product_id); repeats stay."""
     if is_table(path):
         return read_table(spark, path, "query_items")
-    return read_numbered_lines(spark, path).toDF("query_no", "product_id")
+    return read_numbered_lines(spark, path).selectExpr("line_no AS query_no", "line_text AS product_id")
 
 
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
@@ -61,9 +75,10 @@ def read_written_dictionary(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _fields(spark: SparkSession, path: str, n_fields: int) -> DataFrame:
-    return spark.read.text(path).selectExpr(f"split(value, ',', {n_fields}) AS fields")
+    return spark.read.text(path).select(F.split("value", ",", n_fields).alias("fields"))
 
 
 def _numbered(spark: SparkSession, path: str) -> DataFrame:
+    """Spark may split the files differently in another scan, so the one that is counted is checkpointed."""
     lines = materialise(scan_lines(spark, path).withColumn("serial", F.monotonically_increasing_id()))
     return number_rows(lines, ["file_name", "split_start"])

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itemsim.operators.groups import first_rows
+from itemsim.session import MAX_BROADCAST_BYTES
 from itemsim.sources.folders import child_names, exists, publish
+from itemsim.sources.scratch import materialise_measuring
 
 
 @dataclass(frozen=True)
@@ -15,8 +17,8 @@ class VersionedTable:
     """A folder of numbered commits, each published by one rename and holding only the rows that changed.
 
     With a `key`, a row replaces the earlier row of the same key; without one, rows accumulate. A commit
-    may carry side outputs, such as a quarantine, which appear together with its rows. Every
-    `snapshot_every` commits the current rows are written out in full, which bounds the work of a read.
+    may carry side outputs, such as a quarantine, which appear together with its rows. Every `snapshot_every`
+    commits the current rows of a keyed table are written out in full, which bounds the work of a read.
     """
 
     spark: SparkSession
@@ -42,9 +44,12 @@ class VersionedTable:
         return f"{self.path}/{kind}-{version:010d}"
 
     def commit(self, version: int, rows: DataFrame, **side_outputs: DataFrame) -> None:
-        """Add rows, at most one per key, as a new version. Readers see all of it or none."""
+        """Add rows, at most one per key, as a new version. Readers see all of it or none.
+
+        Of two writers that commit the same version, the second fails.
+        """
         publish(self.spark, self.folder(version), rows=_stamped(rows, version), **side_outputs)
-        if (version + 1) % self.snapshot_every == 0:
+        if self.key and (version + 1) % self.snapshot_every == 0:
             publish(self.spark, self.folder(version, "snapshot"), rows=_stamped(self.read(), version))
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
@@ -53,15 +58,21 @@ class VersionedTable:
         folders = [self.folder(version, "snapshot") for version in snapshots]
         folders += [self.folder(version) for version in self.versions() if version > max(snapshots, default=-1)]
         rows = self._scan(folders, "rows", f"{self.schema}, version BIGINT")
-        if keys is not None:
-            rows = rows.join(keys, list(self.key), "left_semi").select(*rows.columns)
+        if folders and keys is not None:
+            rows = rows.join(self._distinct_keys(keys), list(self.key), "left_semi").select(*rows.columns)
         if self.key and len(folders) > 1:
-            rows = first_rows(rows, self.key, "version DESC", 1).drop("rank")
+            rows = first_rows(rows, self.key, [F.desc("version")], 1).drop("rank")
         return rows.drop("version")
 
     def side_output(self, name: str, schema: str) -> DataFrame:
         """The rows that all commits wrote under that name."""
-        return self._scan([f"{self.path}/commit-*"] if self.versions() else [], name, schema)
+        return self._scan([self.folder(version) for version in self.versions()], name, schema)
+
+    def _distinct_keys(self, rows: DataFrame) -> DataFrame:
+        """Few keys are broadcast, so that a small update scans the table but doesn't shuffle it."""
+        size = F.sum(F.octet_length(F.concat_ws(",", *self.key)))
+        keys, measures = materialise_measuring(rows.select(*self.key).distinct(), size=size)
+        return F.broadcast(keys) if (measures["size"] or 0) <= MAX_BROADCAST_BYTES else keys
 
     def _scan(self, folders: list[str], name: str, schema: str) -> DataFrame:
         rows = self.spark.read.schema(schema).parquet(*[f"{folder}/{name}" for folder in folders])
@@ -73,4 +84,4 @@ class VersionedTable:
 
 
 def _stamped(rows: DataFrame, version: int) -> DataFrame:
-    return rows.withColumn("version", F.expr(f"{version}L"))
+    return rows.withColumn("version", F.lit(version).cast("bigint"))

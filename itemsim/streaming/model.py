@@ -4,17 +4,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itemsim.functions.times import utc_date
-from itemsim.operators import dictionary, least_squares
+from itemsim.operators import least_squares
 from itemsim.operators.als import REG
-from itemsim.operators.factors import RANK, sound_vectors, with_predictions
+from itemsim.operators.events import PRODUCT, USER
+from itemsim.operators.factors import RANK, with_predictions
 from itemsim.operators.groups import lookup
 from itemsim.operators.search import Ranking, VectorSearch
 from itemsim.operators.serving import NEIGHBOUR_SCHEMA, answer_queries
-from itemsim.sources.tables import read_table, stream_table
-from itemsim.sources.text import read_numbered_lines
+from itemsim.sources.models import read_factors, read_product_vectors
+from itemsim.sources.scratch import materialise
+from itemsim.sources.tables import stream_table
+from itemsim.sources.text import read_dictionary
 from itemsim.sources.versioned import VersionedTable
 from itemsim.streaming.ratings import arriving_ratings
-from itemsim.streaming.runner import start, wait_for
+from itemsim.streaming.runner import merge_into, wait_for
+
+ERROR_SCHEMA = (
+    "received_on DATE, n_ratings BIGINT, n_scored BIGINT, rmse DOUBLE, mae DOUBLE,"
+    " squared_error DOUBLE, absolute_error DOUBLE"
+)
+
+
+def answers_table(spark: SparkSession, output: str) -> VersionedTable:
+    """The lists that `stream_answers` has given. Each commit also holds its batch's `skipped` queries."""
+    return VersionedTable(spark, output, NEIGHBOUR_SCHEMA)
 
 
 def stream_answers(
@@ -28,41 +41,43 @@ def stream_answers(
     interval: str | None = None,
 ) -> DataFrame:
     """Append each arriving query's list of similar products once; unknown and untrained ones go to `skipped`."""
-    table = VersionedTable(spark, output, NEIGHBOUR_SCHEMA)
-    search = VectorSearch(sound_vectors(read_table(spark, products, "product_factors"), rank), ranking)
-    names = dictionary.from_lines(dictionary.parse_dictionary_lines(read_numbered_lines(spark, dictionary_file)))
+    table = answers_table(spark, output)
+    search = VectorSearch(read_product_vectors(spark, products, rank), ranking)
+    names = read_dictionary(spark, dictionary_file)
 
     def answer(version: int, batch: DataFrame) -> None:
         answers = answer_queries(batch, names, search)
         table.commit(version, answers.neighbours, skipped=answers.skipped)
 
-    wait_for(start(stream_table(spark, queries, "query_items"), table, answer, interval))
+    wait_for(merge_into(stream_table(spark, queries, "query_items"), table, answer, interval))
     return table.read()
 
 
 def stream_errors(
-    spark: SparkSession, events: str, products: str, users: str, output: str, rank: int = RANK, interval: str | None = None
+    spark: SparkSession,
+    events: str,
+    products: str,
+    users: str,
+    output: str,
+    rank: int = RANK,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep a table of the stored model's errors per UTC day of arrival, which shows when it needs retraining."""
-    schema = (
-        "received_on DATE, n_ratings BIGINT, n_scored BIGINT, rmse DOUBLE, mae DOUBLE,"
-        " squared_error DOUBLE, absolute_error DOUBLE"
-    )
-    table = VersionedTable(spark, output, schema, key=["received_on"])
-    model = read_table(spark, products, "product_factors"), read_table(spark, users, "user_factors")
+    table = VersionedTable(spark, output, ERROR_SCHEMA, key=["received_on"])
+    model = read_factors(spark, products, users)
 
     def upsert(version: int, batch: DataFrame) -> None:
         days = with_predictions(batch, *model, rank).groupBy(utc_date("received_at").alias("received_on"))
         sums = days.agg(
-            F.expr("count(*) AS n_ratings"),
-            F.expr("count(residual) AS n_scored"),
-            F.expr("sum(residual * residual) AS squared_error"),
-            F.expr("sum(abs(residual)) AS absolute_error"),
+            F.count("*").alias("n_ratings"),
+            F.count("residual").alias("n_scored"),
+            F.sum(F.col("residual") * F.col("residual")).alias("squared_error"),
+            F.sum(F.abs("residual")).alias("absolute_error"),
         )
-        totals = _added_to(table, sums)
-        table.commit(version, totals.selectExpr("*", "sqrt(squared_error / n_scored) AS rmse", "absolute_error / n_scored AS mae"))
+        means = "sqrt(squared_error / n_scored) AS rmse", "absolute_error / n_scored AS mae"
+        table.commit(version, _added_to(table, sums).selectExpr("*", *means))
 
-    wait_for(start(arriving_ratings(spark, events), table, upsert, interval))
+    wait_for(merge_into(arriving_ratings(spark, events), table, upsert, interval))
     return table.read().drop("squared_error", "absolute_error")
 
 
@@ -75,27 +90,28 @@ def stream_user_factors(
     reg: float = REG,
     interval: str | None = None,
 ) -> DataFrame:
-    """Keep every user's vector f1, f2, ... fitted to their ratings so far, against fixed product vectors.
+    """Keep every user's vector fitted to their ratings so far, against fixed product vectors.
 
-    The table holds each user's normal equations beside the vector. They are sums, so a batch adds to them
-    without reading earlier ratings.
+    The table holds each vector as f1, f2, ... and beside it the user's normal equations. These are sums, so a
+    batch adds to them without reading earlier ratings.
     """
     vector = least_squares.elements(rank)
     doubles = ", ".join(f"{name} DOUBLE" for name in [*vector, *least_squares.term_sums(rank)])
-    table = VersionedTable(spark, output, f"user_hash BIGINT, n_ratings BIGINT, {doubles}", key=["user_hash"])
-    vectors = sound_vectors(read_table(spark, products, "product_factors"), rank)
-    fixed = least_squares.spread_features(vectors, "product_hash", rank)
+    table = VersionedTable(spark, output, f"user_hash BIGINT, n_ratings BIGINT, {doubles}", key=[USER])
+    fixed = least_squares.spread_features(read_product_vectors(spark, products, rank), PRODUCT, rank)
 
     def upsert(version: int, batch: DataFrame) -> None:
-        sums = least_squares.normal_equations(lookup(batch, fixed, "product_hash"), "user_hash", rank)
+        sums = least_squares.normal_equations(lookup(batch, fixed, PRODUCT), USER, rank)
         table.commit(version, least_squares.solve(_added_to(table, sums), rank, reg))
 
-    wait_for(start(arriving_ratings(spark, events), table, upsert, interval))
-    return table.read().select("user_hash", "n_ratings", *vector)
+    wait_for(merge_into(arriving_ratings(spark, events).select(PRODUCT, USER, "rating"), table, upsert, interval))
+    return table.read().select(USER, "n_ratings", *vector)
 
 
 def _added_to(table: VersionedTable, sums: DataFrame) -> DataFrame:
     """A batch's sums per key, plus what the table holds for these keys."""
-    key = table.key
-    parts = sums.unionByName(table.read(sums.select(*key)).select(*sums.columns))
-    return parts.groupBy(*key).agg(*[F.expr(f"sum({name}) AS {name}") for name in sums.drop(*key).columns])
+    if not table.versions():
+        return sums
+    sums = materialise(sums)
+    totals = [F.sum(name).alias(name) for name in sums.drop(*table.key).columns]
+    return sums.unionByName(table.read(sums).select(*sums.columns)).groupBy(*table.key).agg(*totals)

@@ -1,28 +1,39 @@
 """Streams over the rating feed: current ratings and daily figures per product."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itemsim.functions.times import utc_date
-from itemsim.operators.events import PAIR, latest_ratings, rated
+from itemsim.operators.events import PAIR, PRODUCT, latest_ratings, rated
 from itemsim.sources.tables import SCHEMAS, stream_table
 from itemsim.sources.versioned import VersionedTable
-from itemsim.streaming.runner import start, wait_for
+from itemsim.streaming.runner import wait_for, write_into
+
+CURRENT_SCHEMA = (
+    "product_hash BIGINT, user_hash BIGINT, rating_id BIGINT, rating DOUBLE, rated_at TIMESTAMP, n_versions BIGINT"
+)
+DAILY_SCHEMA = "product_hash BIGINT, rated_on DATE, n_ratings BIGINT, mean_rating DOUBLE, n_late BIGINT"
 
 
 def arriving_ratings(spark: SparkSession, events: str) -> DataFrame:
     """The feed's complete and finite ratings, each once however late it is resent."""
-    return rated(stream_table(spark, events, "rating_events")).dropDuplicates(["rating_id"])
+    return _once_each(rated(stream_table(spark, events, "rating_events")))
 
 
 def stream_current_ratings(spark: SparkSession, events: str, output: str, interval: str | None = None) -> DataFrame:
     """Keep each user's current rating of each product; an older rating that arrives later never replaces it."""
-    schema = "product_hash BIGINT, user_hash BIGINT, rating_id BIGINT, rating DOUBLE, rated_at TIMESTAMP, n_versions BIGINT"
-    table = VersionedTable(spark, output, schema, key=PAIR)
-    wait_for(start(latest_ratings(arriving_ratings(spark, events)), table, interval=interval))
+    table = VersionedTable(spark, output, CURRENT_SCHEMA, key=PAIR)
+    wait_for(write_into(latest_ratings(arriving_ratings(spark, events)), table, interval))
     return table.read()
 
 
+def late_ratings_table(spark: SparkSession, output: str) -> VersionedTable:
+    """The ratings that `stream_daily_ratings` has set apart under its output folder."""
+    return VersionedTable(spark, f"{output}/late", SCHEMAS["rating_events"])
+
+
 def stream_daily_ratings(
     spark: SparkSession, events: str, output: str, late_hours: int = 168, interval: str | None = None
 ) -> DataFrame:
@@ -31,17 +42,22 @@ def stream_daily_ratings(
     Ratings received more than `late_hours` after they were given are only counted there, and are set apart
     in the table `late`. Lateness is read from the row, so batching doesn't affect it.
     """
-    schema = "product_hash BIGINT, rated_on DATE, n_ratings BIGINT, mean_rating DOUBLE, n_late BIGINT"
-    daily = VersionedTable(spark, f"{output}/daily", schema, key=["product_hash", "rated_on"])
-    late = VersionedTable(spark, f"{output}/late", SCHEMAS["rating_events"])
-    is_late = f"unix_micros(received_at) - unix_micros(rated_at) > {late_hours * 3_600_000_000}L"
+    daily = VersionedTable(spark, f"{output}/daily", DAILY_SCHEMA, key=[PRODUCT, "rated_on"])
+    delay = F.unix_micros("received_at") - F.unix_micros("rated_at")
+    is_late = delay > timedelta(hours=late_hours) // timedelta(microseconds=1)
     dated = rated(stream_table(spark, events, "rating_events")).where("rated_at IS NOT NULL")
-    days = dated.dropDuplicates(["rating_id"]).groupBy("product_hash", utc_date("rated_at").alias("rated_on"))
+    days = _once_each(dated).groupBy(PRODUCT, utc_date("rated_at").alias("rated_on"))
     figures = days.agg(
-        F.expr(f"count_if(NOT {is_late}) AS n_ratings"),
-        F.expr(f"avg(IF({is_late}, NULL, rating)) AS mean_rating"),
-        F.expr(f"count_if({is_late}) AS n_late"),
+        F.count_if(~is_late).alias("n_ratings"),
+        F.avg(F.when(~is_late, F.col("rating"))).alias("mean_rating"),
+        F.count_if(is_late).alias("n_late"),
+    )
+    wait_for(
+        write_into(figures, daily, interval),
+        write_into(_once_each(dated.where(is_late)), late_ratings_table(spark, output), interval),
     )
-    stragglers = dated.where(is_late).dropDuplicates(["rating_id"])
-    wait_for(start(figures, daily, interval=interval), start(stragglers, late, interval=interval))
     return daily.read()
+
+
+def _once_each(ratings: DataFrame) -> DataFrame:
+    return ratings.dropDuplicates(["rating_id"])

@@ -1,29 +1,36 @@
 """Retrain as ratings accumulate, and publish a model only if it beats the serving one."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from itemsim.operators.als import AlsSettings, FactorModel, fit
+from itemsim.operators.als import AlsSettings, FactorModel, fit_matrix
 from itemsim.operators.alternation import RatingMatrix
-from itemsim.operators.evaluation import held_out_errors
+from itemsim.operators.evaluation import Errors, held_out_errors
 from itemsim.operators.events import hold_out_latest
 from itemsim.operators.factors import sound_vectors
 from itemsim.operators.neighbour_lists import as_neighbour_table
 from itemsim.operators.search import neighbours
 from itemsim.session import together
-from itemsim.sources.tables import SCHEMAS, read_table
+from itemsim.sources.models import read_factors
+from itemsim.sources.tables import SCHEMAS, summary_frame
 from itemsim.sources.versioned import VersionedTable
 from itemsim.streaming.ratings import arriving_ratings
-from itemsim.streaming.runner import start, wait_for
+from itemsim.streaming.runner import merge_into, wait_for
 
-TRIAL_TYPES = {
-    "batch_no": "BIGINT",
-    "n_ratings": "BIGINT",
-    "n_scored": "BIGINT",
-    "serving_rmse": "DOUBLE",
-    "candidate_rmse": "DOUBLE",
-    "is_published": "BOOLEAN",
-}
+TRIAL_SCHEMA = (
+    "batch_no BIGINT, n_ratings BIGINT, n_scored BIGINT, serving_rmse DOUBLE, candidate_rmse DOUBLE,"
+    " is_published BOOLEAN"
+)
+
+
+def trials_table(spark: SparkSession, output: str) -> VersionedTable:
+    """One row per retraining. The commit of a published one also holds its `products`, `users` and `neighbours`."""
+    return VersionedTable(spark, f"{output}/trials", TRIAL_SCHEMA)
+
+
+def serving_folder(trials: VersionedTable) -> str | None:
+    """The folder of the model and lists that were published last, if any were."""
+    version = trials.read().selectExpr("max(batch_no) FILTER (WHERE is_published)").first()[0]
+    return None if version is None else trials.folder(version)
 
 
 def stream_retraining(
@@ -39,51 +46,44 @@ def stream_retraining(
     """Train a candidate whenever the ratings have grown by the share `growth`, and return the log of these trials.
 
     Candidate and serving model predict the same held-out ratings. Where one lacks a vector it predicts the mean,
-    so lost coverage counts as error. A winner serves from then on: its commit in the table `trials` also holds
-    its `products`, `users` and `neighbours`. The first serving model is the given one, of the same rank.
+    so lost coverage counts as error. A winner is published and serves from then on. The first serving model is
+    the given one, of the same rank.
     """
     log = VersionedTable(spark, f"{output}/ratings", SCHEMAS["rating_events"])
-    trials = VersionedTable(spark, f"{output}/trials", ", ".join(f"{name} {kind}" for name, kind in TRIAL_TYPES.items()))
+    trials = trials_table(spark, output)
 
-    def serving_model(published_in: int | None) -> FactorModel:
-        paths = products, users
-        if published_in is not None:
-            paths = f"{trials.folder(published_in)}/products", f"{trials.folder(published_in)}/users"
-        return FactorModel(read_table(spark, paths[0], "product_factors"), read_table(spark, paths[1], "user_factors"))
+    def hold_trial(version: int, ratings: DataFrame, n_ratings: int) -> None:
+        folder = serving_folder(trials)
+        paths = (f"{folder}/products", f"{folder}/users") if folder else (products, users)
+        candidate, old, new = _challenge(ratings, read_factors(spark, *paths), settings)
+        wins = new.n_scored > 0 and new.overall_rmse < old.overall_rmse
+        row = version, n_ratings, new.n_scored, old.overall_rmse, new.overall_rmse, wins
+        release = _release(candidate, settings.rank) if wins else {}
+        trials.commit(version, summary_frame(spark, [row], TRIAL_SCHEMA), **release)
 
-    def on_batch(version: int, batch: DataFrame) -> None:
+    def accumulate(version: int, batch: DataFrame) -> None:
         ratings = log.read().unionByName(batch)
-        n_ratings = ratings.count()
-        n_tried, published_in = trials.read().selectExpr("max(n_ratings)", "max(IF(is_published, batch_no, NULL))").first()
-        if n_ratings > (1 + growth) * (n_tried or 0):
-            verdict, release = _challenge(ratings, serving_model(published_in), settings)
-            verdict |= {"batch_no": version, "n_ratings": n_ratings}
-            row = spark.range(1, numPartitions=1).select(*[F.lit(verdict[name]).cast(kind).alias(name) for name, kind in TRIAL_TYPES.items()])
-            trials.commit(version, row, **release)
+        n_ratings, n_tried = ratings.count(), trials.read().selectExpr("max(n_ratings)").first()[0] or 0
+        if n_ratings > (1 + growth) * n_tried:
+            hold_trial(version, ratings, n_ratings)
         log.commit(version, batch)
 
-    wait_for(start(arriving_ratings(spark, events), log, on_batch, interval))
+    wait_for(merge_into(arriving_ratings(spark, events), log, accumulate, interval))
     return trials.read()
 
 
-def _challenge(ratings: DataFrame, serving: FactorModel, settings: AlsSettings) -> tuple[dict, dict[str, DataFrame]]:
-    """Train a candidate and compare it with the serving model; return the verdict and what there is to publish."""
+def _challenge(ratings: DataFrame, serving: FactorModel, settings: AlsSettings) -> tuple[FactorModel, Errors, Errors]:
+    """A newly trained candidate, the serving model's errors and the candidate's."""
     split = hold_out_latest(ratings)
-    matrix = RatingMatrix(split.training)
-    mean, candidate = matrix.mean(), fit(matrix, settings)
-    old, new = together(
-        ratings.sparkSession,
-        lambda: held_out_errors(serving, settings.rank, split.held_out, mean),
-        lambda: held_out_errors(candidate, settings.rank, split.held_out, mean),
-    )
-    wins = new.n_scored > 0 and new.overall_rmse < old.overall_rmse
-    verdict = {
-        "n_scored": new.n_scored,
-        "serving_rmse": old.overall_rmse,
-        "candidate_rmse": new.overall_rmse,
-        "is_published": wins,
-    }
-    if not wins:
-        return verdict, {}
-    lists = as_neighbour_table(neighbours(sound_vectors(candidate.products, settings.rank)))
-    return verdict, {"products": candidate.products, "users": candidate.users, "neighbours": lists}
+    with RatingMatrix(split.training) as matrix:
+        candidate, old = together(
+            ratings.sparkSession,
+            lambda: fit_matrix(matrix, settings),
+            lambda: held_out_errors(serving, settings.rank, split.held_out, matrix.mean),
+        )
+        return candidate, old, held_out_errors(candidate, settings.rank, split.held_out, matrix.mean)
+
+
+def _release(model: FactorModel, rank: int) -> dict[str, DataFrame]:
+    lists = as_neighbour_table(neighbours(sound_vectors(model.products, rank)))
+    return {"products": model.products, "users": model.users, "neighbours": lists}

@@ -5,13 +5,28 @@ from pyspark.sql import functions as F
 
 from itemsim.functions.hashing import id_hash
 from itemsim.functions.times import utc_hour
+from itemsim.operators.events import PRODUCT
 from itemsim.operators.groups import first_rows, small_groups
 from itemsim.operators.ratings import MIN_REVIEWS, TRIPLE, TRIPLE_SCHEMA, with_hashes
 from itemsim.operators.reviews import INCOMPLETE, NAMES_PRODUCT, USABLE, parse_reviews, quarantined
 from itemsim.sources.scratch import materialise
 from itemsim.sources.tables import stream_table
 from itemsim.sources.versioned import VersionedTable
-from itemsim.streaming.runner import start, wait_for
+from itemsim.streaming.runner import merge_into, wait_for, write_into
+
+WAITING_SCHEMA = f"product_hash INT, waiting ARRAY<STRUCT<{TRIPLE_SCHEMA}>>"
+DICTIONARY_SCHEMA = (
+    "product_id STRING, product_hash INT, n_reviews BIGINT, qualified_at TIMESTAMP, earliest ARRAY<TIMESTAMP>"
+)
+INTAKE_SCHEMA = "hour_start TIMESTAMP, n_records BIGINT, n_anonymous BIGINT, n_malformed BIGINT, n_usable BIGINT"
+
+
+def waiting_table(spark: SparkSession, output: str) -> VersionedTable:
+    """Per product, the triples that `stream_ratings` still holds back: fewer than the minimum, none once released.
+
+    Each commit also holds its batch's released `ratings` and its `quarantine`.
+    """
+    return VersionedTable(spark, output, WAITING_SCHEMA, key=[PRODUCT])
 
 
 def stream_ratings(
@@ -19,32 +34,29 @@ def stream_ratings(
 ) -> DataFrame:
     """Append each distinct rating triple once, as soon as its product has reached the minimum.
 
-    Repeats are dropped by state on the whole triple, which spreads a bestseller over all partitions. A table
-    remembers per product only the fewer than `min_reviews` triples that still wait, none once it is released.
-    Each commit also holds the batch's `ratings` and its `quarantine`.
+    Repeats are dropped by state on the whole triple, which spreads a bestseller over all partitions.
     """
-    schema = f"product_hash INT, waiting ARRAY<STRUCT<{TRIPLE_SCHEMA}>>"
-    products = VersionedTable(spark, output, schema, key=["product_hash"])
+    table = waiting_table(spark, output)
 
     def release(version: int, batch: DataFrame) -> None:
         arrived = batch.where(USABLE).select(*TRIPLE)
-        touched = arrived.select("product_hash").distinct()
-        before = materialise(touched.join(products.read(touched), "product_hash", "left"))
-        unreleased = before.where("waiting IS NULL OR size(waiting) > 0").select("product_hash")
-        pool = arrived.unionByName(before.selectExpr("inline(waiting)"))
-        held = materialise(small_groups(pool, ["product_hash"], min_reviews).join(unreleased, "product_hash"))
-        entries = unreleased.join(held.selectExpr("product_hash", f"struct({', '.join(TRIPLE)}) AS triple"), "product_hash", "left")
-        products.commit(
+        before = materialise(arrived.select(PRODUCT).distinct().join(table.read(arrived), PRODUCT, "left"))
+        unreleased = before.where("waiting IS NULL OR size(waiting) > 0").select(PRODUCT)
+        pool = arrived.unionByName(before.select(F.inline("waiting")))
+        held = materialise(small_groups(pool, [PRODUCT], min_reviews).join(unreleased, PRODUCT))
+        waiting = unreleased.join(held.select(PRODUCT, F.struct(*TRIPLE).alias("triple")), PRODUCT, "left")
+        table.commit(
             version,
-            entries.groupBy("product_hash").agg(F.expr("collect_list(triple) AS waiting")),
+            waiting.groupBy(PRODUCT).agg(F.collect_list("triple").alias("waiting")),
             ratings=pool.join(held, TRIPLE, "left_anti"),
             quarantine=quarantined(batch, INCOMPLETE),
         )
 
     signed = with_hashes(_reviews(spark, records).where("NOT is_anonymous"))
-    keyed = signed.withColumn("malformed_id", F.expr(f"IF({USABLE}, NULL, record_id)"))
-    wait_for(start(keyed.dropDuplicates([*TRIPLE, "malformed_id"]), products, release, interval))
-    return products.side_output("ratings", TRIPLE_SCHEMA)
+    # Malformed records pass the same state under their own ids, so that each reaches the quarantine.
+    keyed = signed.withColumn("malformed_id", F.when(F.expr(INCOMPLETE), F.col("record_id")))
+    wait_for(merge_into(keyed.dropDuplicates([*TRIPLE, "malformed_id"]), table, release, interval))
+    return table.side_output("ratings", TRIPLE_SCHEMA)
 
 
 def stream_dictionary(
@@ -54,41 +66,39 @@ def stream_dictionary(
 
     The table keeps the `min_reviews` earliest times of every id, so a late record can move that time back.
     """
-    schema = "product_id STRING, product_hash INT, n_reviews BIGINT, qualified_at TIMESTAMP, earliest ARRAY<TIMESTAMP>"
-    table = VersionedTable(spark, output, schema, key=["product_id"])
+    table = VersionedTable(spark, output, DICTIONARY_SCHEMA, key=["product_id"])
 
     def upsert(version: int, batch: DataFrame) -> None:
-        counts = batch.groupBy("product_id").agg(F.expr("count(*) AS n_reviews"))
-        times = first_rows(batch, ["product_id"], "received_at", min_reviews)
+        counts = batch.groupBy("product_id").agg(F.count("*").alias("n_reviews"))
+        times = first_rows(batch, ["product_id"], ["received_at"], min_reviews)
         parts = (
-            table.read(counts.select("product_id"))
+            table.read(batch)
             .unionByName(counts, allowMissingColumns=True)
-            .unionByName(times.selectExpr("product_id", "array(received_at) AS earliest"), allowMissingColumns=True)
+            .unionByName(times.select("product_id", F.array("received_at").alias("earliest")), allowMissingColumns=True)
         )
         totals = parts.groupBy("product_id").agg(
-            F.expr("sum(n_reviews) AS n_reviews"),
-            F.expr(f"slice(sort_array(flatten(collect_list(earliest))), 1, {min_reviews}) AS earliest"),
+            F.sum("n_reviews").alias("n_reviews"),
+            F.slice(F.sort_array(F.flatten(F.collect_list("earliest"))), 1, min_reviews).alias("earliest"),
         )
-        derived = {"product_hash": id_hash("product_id"), "qualified_at": F.expr(f"get(earliest, {min_reviews - 1})")}
+        derived = {PRODUCT: id_hash("product_id"), "qualified_at": F.get("earliest", min_reviews - 1)}
         table.commit(version, totals.withColumns(derived))
 
     named = _reviews(spark, records).where(NAMES_PRODUCT).select("product_id", "received_at")
-    wait_for(start(named, table, upsert, interval))
+    wait_for(merge_into(named, table, upsert, interval))
     return table.read().where("qualified_at IS NOT NULL").drop("earliest")
 
 
 def stream_intake_counts(spark: SparkSession, records: str, output: str, interval: str | None = None) -> DataFrame:
     """Keep a table of anonymous, malformed and usable records per UTC hour of arrival, to spot surges."""
-    schema = "hour_start TIMESTAMP, n_records BIGINT, n_anonymous BIGINT, n_malformed BIGINT, n_usable BIGINT"
-    table = VersionedTable(spark, output, schema, key=["hour_start"])
+    table = VersionedTable(spark, output, INTAKE_SCHEMA, key=["hour_start"])
     hours = _reviews(spark, records).groupBy(utc_hour("received_at").alias("hour_start"))
     counts = hours.agg(
-        F.expr("count(*) AS n_records"),
-        F.expr("count_if(is_anonymous) AS n_anonymous"),
-        F.expr(f"count_if({INCOMPLETE}) AS n_malformed"),
-        F.expr(f"count_if({USABLE}) AS n_usable"),
+        F.count("*").alias("n_records"),
+        F.count_if("is_anonymous").alias("n_anonymous"),
+        F.count_if(F.expr(INCOMPLETE)).alias("n_malformed"),
+        F.count_if(F.expr(USABLE)).alias("n_usable"),
     )
-    wait_for(start(counts, table, interval=interval))
+    wait_for(write_into(counts, table, interval))
     return table.read()
 
 

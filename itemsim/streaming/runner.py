@@ -1,72 +1,85 @@
-"""Run a stream into a versioned table, one commit per micro-batch."""
+"""Run a stream into a versioned table, one commit per micro-batch.
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+The batch number is the table version, so a batch that is replayed after a stop isn't written twice. Without an
+`interval`, such as '5 minutes', a stream takes what has arrived and ends.
+"""
+
+from collections.abc import Callable
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from itemsim.sources.folders import exists
-from itemsim.sources.scratch import materialise
+from itemsim.session import fill_in_settings
+from itemsim.sources.folders import exists, temporary_folder
+from itemsim.sources.scratch import checkpoint_root
 from itemsim.sources.versioned import VersionedTable
 
-# State is never evicted, so by default it is kept on disk and uploaded as changes.
+Commit = Callable[[int, DataFrame], None]
+
+# State is never evicted, so by default it is kept on disk, uploaded as changes and not counted.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 _SETTINGS_LOCK = Lock()
 
 
-def start(
-    stream: DataFrame,
-    table: VersionedTable,
-    commit: Callable[[int, DataFrame], None] | None = None,
-    interval: str | None = None,
-) -> StreamingQuery:
-    """Hand each micro-batch's new or changed rows to `commit`, by default the table's own.
+def write_into(stream: DataFrame, table: VersionedTable, interval: str | None) -> StreamingQuery:
+    """Commit each micro-batch's new or changed rows to the table."""
+    return _start(stream, table, table.commit, interval)
+
 
-    The batch number is the table version, so a batch that is replayed after a stop isn't written twice.
-    Without an `interval`, such as '5 minutes', the stream takes what has arrived and ends.
+def merge_into(stream: DataFrame, table: VersionedTable, commit: Commit, interval: str | None) -> StreamingQuery:
+    """Hand each micro-batch to `commit`, which works out the table's next version from it.
+
+    The batch comes as a written table of the table's own session. There it can be read repeatedly, and its joins
+    get the adaptive handling of hot keys that Spark turns off inside a stateful stream.
     """
-    checkpoint = f"{table.path}/checkpoint"
-    if table.versions() and not exists(table.spark, checkpoint):
-        raise FileExistsError(f"{table.path} has commits but no stream checkpoint to resume from")
+    spark = table.spark
 
-    def on_batch(rows: DataFrame, version: int) -> None:
-        # A replayed batch must be computed too, or the stream's state would miss it.
-        rows = materialise(rows)
-        if not table.has(version):
-            (commit or table.commit)(version, rows)
+    def commit_from_copy(version: int, rows: DataFrame) -> None:
+        with temporary_folder(spark, checkpoint_root(spark), "batch") as folder:
+            rows.write.parquet(f"{folder}/rows")
+            commit(version, spark.read.schema(rows.schema).parquet(f"{folder}/rows"))
 
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(on_batch)
-    with _state_defaults(table.spark):
-        return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
+    return _start(stream, table, commit_from_copy, interval)
 
 
 def wait_for(*queries: StreamingQuery) -> None:
     """Wait until all the streams have ended. If one fails, stop the others and raise its error."""
     try:
-        while not all([query.awaitTermination(1) for query in queries]):
-            pass
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
     finally:
         for query in queries:
             query.stop()
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """A stream copies the session's settings as it starts; fill in the unset ones for just that moment."""
+def _start(stream: DataFrame, table: VersionedTable, commit: Commit, interval: str | None) -> StreamingQuery:
+    spark, checkpoint = table.spark, f"{table.path}/checkpoint"
+    if table.versions() and not exists(spark, checkpoint):
+        raise FileExistsError(f"{table.path} has commits but no stream checkpoint to resume from")
+
+    def on_batch(rows: DataFrame, version: int) -> None:
+        if table.has(version):
+            # A replayed batch must be computed all the same, or the stream's state would miss it.
+            rows.write.format("noop").mode("append").save()
+        else:
+            commit(version, rows)
+
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(on_batch)
+    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    # A stream copies the session's settings as it starts, so the defaults are needed for just that moment.
     with _SETTINGS_LOCK:
-        unset = [name for name in STATE_DEFAULTS if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, STATE_DEFAULTS[name])
+        filled = fill_in_settings(spark, STATE_DEFAULTS)
         try:
-            yield
+            return writer.start()
         finally:
-            for name in unset:
+            for name in filled:
                 spark.conf.unset(name)
