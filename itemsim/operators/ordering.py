@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from itemsim.sources.scratch import materialise
 
+_STRETCH_ROWS = 256
+
 
 def sorted_pieces(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Sort into ranges, adding each row's `piece` and its `serial`, which is consecutive within the piece.
@@ -38,13 +40,15 @@ def dense_numbers(rows: DataFrame, column: str, number: str) -> DataFrame:
 def consecutive_pairs(rows: DataFrame, key: str, order: str, value: str) -> DataFrame:
     """(source, target) for every two values that follow each other within a key, by `order` and then by value.
 
-    A hot key is spread over several pieces, whose ends are paired up afterwards.
+    The window runs over short stretches of the total order instead of over keys, which may be hot. The first row
+    of a stretch also closes the one before.
     """
-    pieces = sorted_pieces(rows, [key, order, value])
-    successor = F.lead(value).over(Window.partitionBy(key, "piece").orderBy("serial"))
-    within = pieces.select(F.col(value).alias("source"), successor.alias("target"))
-    ends = pieces.groupBy(key, "piece").agg(
-        F.min_by(value, "serial").alias("opening"), F.max_by(value, "serial").alias("source")
+    numbered = number_rows(sorted_pieces(rows, [key, order, value]), ["piece"])
+    stretches = f"explode(array_distinct(array(position div {_STRETCH_ROWS}, (position - 1) div {_STRETCH_ROWS})))"
+    following = F.lead(F.struct(key, value)).over(Window.partitionBy("stretch").orderBy("position"))
+    return (
+        numbered.withColumn("stretch", F.expr(stretches))
+        .withColumn("following", following)
+        .where(F.col("following")[key] == F.col(key))
+        .select(F.col(value).alias("source"), F.col("following")[value].alias("target"))
     )
-    across = ends.select("source", F.lead("opening").over(Window.partitionBy(key).orderBy("piece")).alias("target"))
-    return within.unionByName(across).where("target IS NOT NULL")
