@@ -5,36 +5,40 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from itemsim.sources.scratch import materialise
+from itemsim.sources.scratch import materialise_measuring
 
 _STRETCH_ROWS = 256
 
 
-def sorted_pieces(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Sort into ranges, adding each row's `piece` and its `serial`, which is consecutive within the piece.
+def number_pieces(rows: DataFrame, piece: Sequence[str]) -> DataFrame:
+    """Add a `position` from 0 to rows that come in pieces, each in order and in one task; pieces count in key order.
 
-    Spark draws the bounds of the ranges at random, so the result is checkpointed to stay the same.
+    Spark may cut the pieces differently next time, so the rows are checkpointed as they are counted. The running
+    total sees one row per piece.
     """
-    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return materialise(ranges.withColumns({"piece": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}))
-
+    rows, seen = materialise_measuring(
+        rows.withColumn("position", F.monotonically_increasing_id()),
+        start=F.min("position"),
+        is_one_piece=F.min(F.xxhash64(*piece)).eqNullSafe(F.max(F.xxhash64(*piece))),
+    )
+    if seen["is_one_piece"]:
+        return rows.withColumn("position", F.col("position") - (seen["start"] or 0))
+    sizes = rows.groupBy(*piece).agg(F.count("*").alias("n"), F.min("position").alias("start"))
+    rows_before = F.sum("n").over(Window.orderBy(*piece)) - F.col("n")
+    shifts = sizes.select(*piece, (rows_before - F.col("start")).alias("shift"))
+    shifted = rows.join(shifts, list(piece), "left").withColumn("position", F.col("position") + F.col("shift"))
+    return shifted.select(*rows.columns)
 
-def number_rows(rows: DataFrame, piece: Sequence[str]) -> DataFrame:
-    """Turn `serial`, which is consecutive within each piece, into a `position` from 0 across the ordered pieces.
 
-    The running total sees one row per piece, that is, per task of the stage that made the serials.
-    """
-    sizes = rows.groupBy(*piece).agg(F.count("*").alias("n"), F.min("serial").alias("first_serial"))
-    rows_before = F.sum("n").over(Window.orderBy(*piece)) - F.col("n")
-    shifts = sizes.select(*piece, (rows_before - F.col("first_serial")).alias("shift"))
-    shifted = rows.join(shifts, list(piece), "left")
-    return shifted.withColumn("position", F.col("serial") + F.col("shift")).drop("serial", "shift")
+def number_in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add each row's `position` from 0 in the given order."""
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return number_pieces(ranges.withColumn("piece", F.spark_partition_id()), ["piece"]).drop("piece")
 
 
 def dense_numbers(rows: DataFrame, column: str, number: str) -> DataFrame:
     """The distinct values of a column, numbered from 0 without gaps in ascending order."""
-    pieces = sorted_pieces(rows.select(column).distinct(), [column])
-    return number_rows(pieces, ["piece"]).select(F.col("position").alias(number), column)
+    return number_in_order(rows.select(column).distinct(), [column]).select(F.col("position").alias(number), column)
 
 
 def consecutive_pairs(rows: DataFrame, key: str, order: str, value: str) -> DataFrame:
@@ -43,11 +47,11 @@ def consecutive_pairs(rows: DataFrame, key: str, order: str, value: str) -> Data
     The window runs over short stretches of the total order instead of over keys, which may be hot. The first row
     of a stretch also closes the one before.
     """
-    numbered = number_rows(sorted_pieces(rows, [key, order, value]), ["piece"])
     stretches = f"explode(array_distinct(array(position div {_STRETCH_ROWS}, (position - 1) div {_STRETCH_ROWS})))"
     following = F.lead(F.struct(key, value)).over(Window.partitionBy("stretch").orderBy("position"))
     return (
-        numbered.withColumn("stretch", F.expr(stretches))
+        number_in_order(rows, [key, order, value])
+        .withColumn("stretch", F.expr(stretches))
         .withColumn("following", following)
         .where(F.col("following")[key] == F.col(key))
         .select(F.col(value).alias("source"), F.col("following")[value].alias("target"))

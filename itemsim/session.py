@@ -14,6 +14,9 @@ MAX_BROADCAST_BYTES = 32 << 20
 START_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterations and micro-batches repeat the same generated code; these two let them share its compiled form.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itemsim.operators.dictionary import Dictionary, from_lines, parse_dictionary_lines
-from itemsim.operators.ordering import number_rows
-from itemsim.sources.scratch import materialise
+from itemsim.operators.ordering import number_pieces
 from itemsim.sources.tables import is_table, read_table
 
 
@@ -79,6 +78,4 @@ def _fields(spark: SparkSession, path: str, n_fields: int) -> DataFrame:
 
 
 def _numbered(spark: SparkSession, path: str) -> DataFrame:
-    """Spark may split the files differently in another scan, so the one that is counted is checkpointed."""
-    lines = materialise(scan_lines(spark, path).withColumn("serial", F.monotonically_increasing_id()))
-    return number_rows(lines, ["file_name", "split_start"])
+    return number_pieces(scan_lines(spark, path), ["file_name", "split_start"])

@@ -22,7 +22,7 @@ def write_odd_tables(folder: Path, seed: int = 0) -> Path:
     tables = {
         "review_records": [(3 * n, rng.choice("abc"), hour(rng.random() * 5), text) for n, text in enumerate(texts)],
         "dump_lines": _dump_lines(rng),
-        "dump_files": [(f"f{n}", text) for n, text in enumerate([*texts[:9], None, "", "\r", "a\r\r\nb c\n\n \n"])],
+        "dump_files": [(f"f{n}", text) for n, text in enumerate([*texts[:9], None, "", "\r", "a\r\r\nb\u2028c\n\n \n"])],
         "rating_events": _events(rng, products, users),
         "rating_lines": enumerate(
             [f" {rng.choice(products)},{rng.choice(users)} ,{rng.choice(SCORES)}" for _ in range(200)] + BROKEN_LINES

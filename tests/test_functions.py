@@ -50,7 +50,7 @@ def test_line_runs(spark):
         "a\r\nb\rc": ["a\nb\nc"],
         "\na\n\n\nb\n": ["a", "b"],
         "a\n\rb\r\r\nc": ["a", "b", "c"],
-        "a\n \nb  c": ["a\n \nb  c"],
+        "a\n \nb  c": ["a\n \nb  c"],
     }
     check(spark, text.line_runs("x"), cases)
 
