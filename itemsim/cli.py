@@ -49,6 +49,7 @@ COMMANDS: dict[str, Callable] = {
     "import-dictionary": merge.import_dictionary,
     "merge-dictionary": merge.merge_dictionary,
     "export-dictionary": merge.export_dictionary,
+    "export-table": merge.export_table,
     "train": training.train_model,
     "tune": training.search_settings,
     "retrain": training.retrain_from,
@@ -76,7 +77,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         arguments = {parameter.name: _value(parameter, options) for parameter in _parameters(job)}
         job(build_session(f"itemsim {options['command']}"), **arguments)
-    except (AnalysisException, FileExistsError, ValueError) as error:
+    except (AnalysisException, FileExistsError, FileNotFoundError, ValueError) as error:
         print(f"itemsim: {error}", file=sys.stderr)
         return 1
     return 0

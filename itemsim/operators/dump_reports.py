@@ -80,6 +80,18 @@ def collisions(ids: DataFrame) -> DataFrame:
     return groups.where("n_ids > 1").select("kind", "id_hash", "n_ids", "ids", "n_reviews")
 
 
+def id_variants(reviews: DataFrame) -> DataFrame:
+    """The product ids that differ from another only in case or surrounding spaces, with the most used spelling.
+
+    Such ids hash apart, so they split one product's reviews and may each fall below the minimum.
+    """
+    counts = reviews.where(NAMES_PRODUCT).groupBy("product_id").agg(F.count("*").alias("n_reviews"))
+    ids = materialise(counts.withColumn("plain_id", F.lower(F.trim("product_id"))))
+    main_id = F.min_by("product_id", F.struct(-F.col("n_reviews"), "product_id")).alias("main_id")
+    spellings = ids.groupBy("plain_id").agg(main_id, F.count("*").alias("n_variants")).where("n_variants > 1")
+    return lookup(ids, spellings, "plain_id").drop("plain_id")
+
+
 def review_counts(reviews: DataFrame) -> DataFrame:
     """Per product id, its usable reviews counted with repeats, as distinct (user, score) pairs, and by user."""
     triples = reviews.where(USABLE).groupBy(*RATING_FIELDS).count()

@@ -38,6 +38,14 @@ def packed_neighbours(vectors: DataFrame, ranking: Ranking = Ranking()) -> DataF
     return pack(neighbours(vectors, ranking), vectors)
 
 
+def distinct_neighbours(vectors: DataFrame, ranking: Ranking = Ranking()) -> DataFrame:
+    """Every vector's matches when equal vectors count as one product, which goes by the smallest of their ids."""
+    originals = materialise(vectors.groupBy("features").agg(F.min("id").alias("id")))
+    editions = lookup(vectors, originals.toDF("features", "query"), "features", "left")
+    matches = lookup(editions, neighbours(originals, ranking), "query")
+    return matches.selectExpr("BIGINT(id) AS query", "rank", "item", "similarity")
+
+
 def lists_changed_by_newcomers(published: DataFrame, vectors: DataFrame, ranking: Ranking = Ranking()) -> DataFrame:
     """The packed lists that differ once the vectors without a published list join, with the `previous` neighbours.
 

@@ -85,6 +85,25 @@ def strong_pairs(pairs: DataFrame, threshold: float = 0.5) -> DataFrame:
     ).where(F.col("similarity") >= threshold)
 
 
+def with_shared_users(lists: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Add to each (product_hash, neighbour_hash, ...) the number of users who reviewed both, `n_shared`.
+
+    Only the users of the less reviewed product are looked up, so a bestseller that stands in every list costs nothing.
+    """
+    lists, pairs, entry = materialise(lists), materialise(pairs), [PRODUCT, "neighbour_hash"]
+    sizes = pairs.groupBy(PRODUCT).count()
+    sized = lookup(lookup(lists, sizes, PRODUCT), sizes.toDF("neighbour_hash", "neighbour_count"), "neighbour_hash")
+    oriented = sized.selectExpr(
+        *entry,
+        "IF(count <= neighbour_count, product_hash, neighbour_hash) AS rarer",
+        "IF(count <= neighbour_count, neighbour_hash, product_hash) AS partner",
+    )
+    users = lookup(oriented, pairs.selectExpr("product_hash AS rarer", USER), "rarer")
+    shared = lookup(users, pairs.selectExpr("product_hash AS partner", USER), [USER, "partner"], "left_semi")
+    counts = shared.groupBy(*entry).agg(F.count("*").alias("n_shared"))
+    return lists.join(counts, entry, "left").select(*lists.columns, F.zeroifnull("n_shared").alias("n_shared"))
+
+
 def _neighbours(entries: DataFrame, n_entries: int, similarity: Column, merit: Column, k: int) -> DataFrame:
     """Top-k lists from (product_hash, user_hash, activity, weight); a product's `mass` is its sum of squared weights.
 

@@ -35,6 +35,11 @@ def dictionary_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, "product_hash INT, product_id STRING", key=["product_id"])
 
 
+def export_table(spark: SparkSession, table: str, output: str) -> None:
+    """Write the current `rows` of any table that a merge, a refresh or a stream keeps as plain Parquet."""
+    publish(spark, output, rows=VersionedTable.open(spark, table).read())
+
+
 def import_ratings(spark: SparkSession, ratings: str, table: str) -> None:
     """Add the triples of a ratings file to a ratings table, which is made if it doesn't exist."""
     stored = ratings_table(spark, table)
@@ -59,7 +64,7 @@ def merge_ratings(spark: SparkSession, dump: str, table: str, min_reviews: int =
 
 def export_ratings(spark: SparkSession, table: str, output: str, min_reviews: int = MIN_REVIEWS) -> None:
     """Write the triples of a ratings table that meet the minimum as the text file `ratings`, for training."""
-    triples = drop_sparse_products(ratings_table(spark, table).read(), min_reviews)
+    triples = drop_sparse_products(VersionedTable.open(spark, table).read(), min_reviews)
     publish(spark, output, ratings=comma_lines(triples))
 
 
@@ -83,4 +88,4 @@ def merge_dictionary(spark: SparkSession, dump: str, table: str, min_reviews: in
 
 def export_dictionary(spark: SparkSession, table: str, output: str) -> None:
     """Write a dictionary table as the text file `dictionary`, in id order, for serving."""
-    publish(spark, output, dictionary=comma_lines(dictionary_table(spark, table).read().orderBy("product_id")))
+    publish(spark, output, dictionary=comma_lines(VersionedTable.open(spark, table).read().orderBy("product_id")))

@@ -65,6 +65,20 @@ HASH_COLLISIONS_SQL = f"""
     FROM ({ID_HASHES_SQL}) GROUP BY 1, 2 HAVING n_ids >= 2"""
 
 
+def product_id_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Spellings of one product id that differ only in case or padding, and so split its reviews."""
+    return dump_reports.id_variants(_reviews(spark, folder))
+
+
+PRODUCT_ID_VARIANTS_SQL = f"""
+    WITH {REVIEWS},
+    ids AS (
+        SELECT product_id, count(*) AS n_reviews FROM reviews
+        WHERE NOT is_anonymous AND product_id IS NOT NULL GROUP BY 1)
+    SELECT *, first(product_id) OVER (w ORDER BY n_reviews DESC, product_id) AS main_id, count(*) OVER w AS n_variants
+    FROM ids WINDOW w AS (PARTITION BY lower(trim(product_id, ' '))) QUALIFY n_variants > 1"""
+
+
 def product_review_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each product's reviews counted raw, distinct and by user."""
     return dump_reports.review_counts(_reviews(spark, folder))

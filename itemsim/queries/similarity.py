@@ -9,6 +9,7 @@ from itemsim.operators.factors import WIDE_RANK, directed_vectors, sound_vectors
 from itemsim.operators.graphs import mutual_families
 from itemsim.operators.neighbour_lists import as_neighbour_table, packed_neighbours
 from itemsim.operators.ordering import consecutive_pairs
+from itemsim.operators.overlap import with_shared_users
 from itemsim.operators.search import Ranking, VectorSearch, neighbours
 from itemsim.operators.serving import answer_with_fallback, resolve_queries
 from itemsim.plans import flow, serving
@@ -95,6 +96,18 @@ def all_product_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 ALL_PRODUCT_NEIGHBOURS_SQL = f"SELECT * FROM {top_ten(_NARROW, 3)}"
 
 
+def distinct_product_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product's ten most similar without its own editions, and with one edition of any other product."""
+    return as_neighbour_table(neighbour_lists.distinct_neighbours(_vectors(spark, folder)))
+
+
+DISTINCT_PRODUCT_NEIGHBOURS_SQL = f"""
+    WITH editions AS (SELECT *, min(id) OVER (PARTITION BY v) AS original FROM {_NARROW}),
+    originals AS (SELECT id, v FROM editions WHERE id = original)
+    SELECT id AS product_hash, rank, neighbour_hash, similarity
+    FROM editions JOIN {top_ten("originals", 3)} lists ON lists.product_hash = original"""
+
+
 def cosine_product_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """Each product's ten nearest by direction only, so that long vectors don't dominate every list."""
     vectors = directed_vectors(load(spark, folder, "wide_factors"), WIDE_RANK)
@@ -153,6 +166,21 @@ NEIGHBOUR_EXPOSURE_SQL = f"""
     FROM {_NARROW} LEFT JOIN {top_ten(_NARROW, 3)} ON neighbour_hash = id GROUP BY id"""
 
 
+def neighbour_support(spark: SparkSession, folder: str) -> DataFrame:
+    """Every listed neighbour with the number of users who reviewed both products; 0 means only the model links them."""
+    lists = as_neighbour_table(neighbours(_vectors(spark, folder)))
+    return with_shared_users(lists, reviewed_pairs(load(spark, folder, "rating_events")))
+
+
+NEIGHBOUR_SUPPORT_SQL = f"""
+    WITH {EVENTS},
+    shared AS (
+        SELECT a.product_hash, b.product_hash AS neighbour_hash, count(*) AS n
+        FROM pairs a JOIN pairs b USING (user_hash) GROUP BY 1, 2)
+    SELECT lists.*, coalesce(n, 0) AS n_shared
+    FROM {top_ten(_NARROW, 3)} lists LEFT JOIN shared USING (product_hash, neighbour_hash)"""
+
+
 def model_neighbour_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How much each product's list would change if the wide model replaced the serving one."""
     return neighbour_lists.compare_models(_vectors(spark, folder), _wide_vectors(spark, folder))

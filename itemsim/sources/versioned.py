@@ -1,5 +1,7 @@
 """A Parquet table that takes appends or upserts without rewriting or removing anything."""
 
+import json
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 
 from itemsim.operators.groups import first_rows
 from itemsim.session import MAX_BROADCAST_BYTES
-from itemsim.sources.folders import child_names, exists, publish
+from itemsim.sources.folders import child_names, exists, publish, publishing, read_note, write_note, write_parts
 from itemsim.sources.scratch import materialise_measuring
 
 
@@ -27,6 +29,14 @@ class VersionedTable:
     key: Sequence[str] = ()
     snapshot_every: int = 32
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "VersionedTable":
+        """An existing table, with the schema and key that its latest commit records."""
+        table = cls(spark, path, schema="")
+        if not table.versions():
+            raise FileNotFoundError(f"no table with a finished commit at {path}")
+        return cls(spark, path, **json.loads(read_note(spark, f"{table.folder(table.versions()[-1])}/layout.json")))
+
     def versions(self) -> list[int]:
         """The numbers of the finished commits, oldest first."""
         return self._numbers("commit")
@@ -48,15 +58,17 @@ class VersionedTable:
 
         Of two writers that commit the same version, the second fails.
         """
-        publish(self.spark, self.folder(version), rows=_stamped(rows, version), **side_outputs)
+        with publishing(self.spark, self.folder(version)) as staging:
+            write_parts(staging, rows=_stamped(rows, version), **side_outputs)
+            write_note(self.spark, f"{staging}/layout.json", json.dumps({"schema": self.schema, "key": self.key}))
         if self.key and (version + 1) % self.snapshot_every == 0:
             publish(self.spark, self.folder(version, "snapshot"), rows=_stamped(self.read(), version))
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose key occurs in `keys`."""
-        snapshots = self._numbers("snapshot")[-1:]
-        folders = [self.folder(version, "snapshot") for version in snapshots]
-        folders += [self.folder(version) for version in self.versions() if version > max(snapshots, default=-1)]
+    def read(self, keys: DataFrame | None = None, before: float = math.inf) -> DataFrame:
+        """The current rows, or only those whose key occurs in `keys`, or the rows as they were `before` a version."""
+        snapshot = max((version for version in self._numbers("snapshot") if version < before), default=-1)
+        folders = [self.folder(snapshot, "snapshot")] if snapshot >= 0 else []
+        folders += [self.folder(version) for version in self.versions() if snapshot < version < before]
         rows = self._scan(folders, "rows", f"{self.schema}, version BIGINT")
         if folders and keys is not None:
             rows = rows.join(self._distinct_keys(keys), list(self.key), "left_semi").select(*rows.columns)

@@ -25,11 +25,6 @@ ERROR_SCHEMA = (
 )
 
 
-def answers_table(spark: SparkSession, output: str) -> VersionedTable:
-    """The lists that `stream_answers` has given. Each commit also holds its batch's `skipped` queries."""
-    return VersionedTable(spark, output, NEIGHBOUR_SCHEMA)
-
-
 def stream_answers(
     spark: SparkSession,
     products: str,
@@ -41,7 +36,7 @@ def stream_answers(
     interval: str | None = None,
 ) -> DataFrame:
     """Append each arriving query's list of similar products once; unknown and untrained ones go to `skipped`."""
-    table = answers_table(spark, output)
+    table = VersionedTable(spark, output, NEIGHBOUR_SCHEMA)
     search = VectorSearch(read_product_vectors(spark, products, rank), ranking)
     names = read_dictionary(spark, dictionary_file)
 
@@ -92,17 +87,19 @@ def stream_user_factors(
 ) -> DataFrame:
     """Keep every user's vector fitted to their ratings so far, against fixed product vectors.
 
-    The table holds each vector as f1, f2, ... and beside it the user's normal equations. These are sums, so a
-    batch adds to them without reading earlier ratings.
+    The table is a user factor table that also holds each vector in double precision, as f1, f2, ..., and the user's
+    normal equations. These are sums, so a batch adds to them without reading earlier ratings.
     """
     vector = least_squares.elements(rank)
     doubles = ", ".join(f"{name} DOUBLE" for name in [*vector, *least_squares.term_sums(rank)])
-    table = VersionedTable(spark, output, f"user_hash BIGINT, n_ratings BIGINT, {doubles}", key=[USER])
+    schema = f"user_hash BIGINT, n_ratings BIGINT, features ARRAY<FLOAT>, {doubles}"
+    table = VersionedTable(spark, output, schema, key=[USER])
     fixed = least_squares.spread_features(read_product_vectors(spark, products, rank), PRODUCT, rank)
 
     def upsert(version: int, batch: DataFrame) -> None:
         sums = least_squares.normal_equations(lookup(batch, fixed, PRODUCT), USER, rank)
-        table.commit(version, least_squares.solve(_added_to(table, sums), rank, reg))
+        solved = least_squares.solve(_added_to(table, sums), rank, reg)
+        table.commit(version, solved.withColumn("features", F.array(*vector).cast("array<float>")))
 
     wait_for(merge_into(arriving_ratings(spark, events).select(PRODUCT, USER, "rating"), table, upsert, interval))
     return table.read().select(USER, "n_ratings", *vector)

@@ -29,11 +29,6 @@ def stream_current_ratings(spark: SparkSession, events: str, output: str, interv
     return table.read()
 
 
-def late_ratings_table(spark: SparkSession, output: str) -> VersionedTable:
-    """The ratings that `stream_daily_ratings` has set apart under its output folder."""
-    return VersionedTable(spark, f"{output}/late", SCHEMAS["rating_events"])
-
-
 def stream_daily_ratings(
     spark: SparkSession, events: str, output: str, late_hours: int = 168, interval: str | None = None
 ) -> DataFrame:
@@ -43,6 +38,7 @@ def stream_daily_ratings(
     in the table `late`. Lateness is read from the row, so batching doesn't affect it.
     """
     daily = VersionedTable(spark, f"{output}/daily", DAILY_SCHEMA, key=[PRODUCT, "rated_on"])
+    late = VersionedTable(spark, f"{output}/late", SCHEMAS["rating_events"])
     delay = F.unix_micros("received_at") - F.unix_micros("rated_at")
     is_late = delay > timedelta(hours=late_hours) // timedelta(microseconds=1)
     dated = rated(stream_table(spark, events, "rating_events")).where("rated_at IS NOT NULL")
@@ -52,10 +48,7 @@ def stream_daily_ratings(
         F.avg(F.when(~is_late, F.col("rating"))).alias("mean_rating"),
         F.count_if(is_late).alias("n_late"),
     )
-    wait_for(
-        write_into(figures, daily, interval),
-        write_into(_once_each(dated.where(is_late)), late_ratings_table(spark, output), interval),
-    )
+    wait_for(write_into(figures, daily, interval), write_into(_once_each(dated.where(is_late)), late, interval))
     return daily.read()
 
 

@@ -21,42 +21,36 @@ DICTIONARY_SCHEMA = (
 INTAKE_SCHEMA = "hour_start TIMESTAMP, n_records BIGINT, n_anonymous BIGINT, n_malformed BIGINT, n_usable BIGINT"
 
 
-def waiting_table(spark: SparkSession, output: str) -> VersionedTable:
-    """Per product, the triples that `stream_ratings` still holds back: fewer than the minimum, none once released.
-
-    Each commit also holds its batch's released `ratings` and its `quarantine`.
-    """
-    return VersionedTable(spark, output, WAITING_SCHEMA, key=[PRODUCT])
-
-
 def stream_ratings(
     spark: SparkSession, records: str, output: str, min_reviews: int = MIN_REVIEWS, interval: str | None = None
 ) -> DataFrame:
     """Append each distinct rating triple once, as soon as its product has reached the minimum.
 
-    Repeats are dropped by state on the whole triple, which spreads a bestseller over all partitions.
+    Repeats are dropped by state on the whole triple, which spreads a bestseller over all partitions. The output is
+    a ratings table whose commits also hold their batch's `quarantine`. Its inner table `waiting` has, per product,
+    the triples that are still held back: fewer than the minimum, and none once the product is released.
     """
-    table = waiting_table(spark, output)
+    table = VersionedTable(spark, output, TRIPLE_SCHEMA)
+    products = VersionedTable(spark, f"{output}/waiting", WAITING_SCHEMA, key=[PRODUCT])
 
     def release(version: int, batch: DataFrame) -> None:
         arrived = batch.where(USABLE).select(*TRIPLE)
-        before = materialise(arrived.select(PRODUCT).distinct().join(table.read(arrived), PRODUCT, "left"))
+        known = products.read(arrived, before=version)
+        before = materialise(arrived.select(PRODUCT).distinct().join(known, PRODUCT, "left"))
         unreleased = before.where("waiting IS NULL OR size(waiting) > 0").select(PRODUCT)
         pool = arrived.unionByName(before.select(F.inline("waiting")))
         held = materialise(small_groups(pool, [PRODUCT], min_reviews).join(unreleased, PRODUCT))
-        waiting = unreleased.join(held.select(PRODUCT, F.struct(*TRIPLE).alias("triple")), PRODUCT, "left")
-        table.commit(
-            version,
-            waiting.groupBy(PRODUCT).agg(F.collect_list("triple").alias("waiting")),
-            ratings=pool.join(held, TRIPLE, "left_anti"),
-            quarantine=quarantined(batch, INCOMPLETE),
-        )
+        # A stop may fall between the two commits.
+        if not products.has(version):
+            waiting = unreleased.join(held.select(PRODUCT, F.struct(*TRIPLE).alias("triple")), PRODUCT, "left")
+            products.commit(version, waiting.groupBy(PRODUCT).agg(F.collect_list("triple").alias("waiting")))
+        table.commit(version, pool.join(held, TRIPLE, "left_anti"), quarantine=quarantined(batch, INCOMPLETE))
 
     signed = with_hashes(_reviews(spark, records).where("NOT is_anonymous"))
     # Malformed records pass the same state under their own ids, so that each reaches the quarantine.
     keyed = signed.withColumn("malformed_id", F.when(F.expr(INCOMPLETE), F.col("record_id")))
     wait_for(merge_into(keyed.dropDuplicates([*TRIPLE, "malformed_id"]), table, release, interval))
-    return table.side_output("ratings", TRIPLE_SCHEMA)
+    return table.read()
 
 
 def stream_dictionary(

@@ -1,6 +1,6 @@
 """Factor models against their defining equations and against held-out ratings."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import product
 from math import nan
 
@@ -171,6 +171,23 @@ def test_more_iterations_give_steadier_lists(spark):
     assert 0 <= rough.mean_overlap < converged.mean_overlap <= 1
 
 
+def test_factors_recommend_better_than_popularity_when_users_keep_to_a_genre(spark, tmp_path):
+    rng = np.random.default_rng(0)
+    histories = {user: (12 * (user % 6) + rng.permutation(12)[:7]).tolist() for user in range(180)}
+    feed = [(rated, user, 3.0) for user, history in histories.items() for rated in history]
+    write_table(tmp_path, "rating_events", events([*feed, (None, 0, 1.0), (99, 0, nan)]) * 2)
+    by_factors, by_popularity = sorted(models.user_recommendation_quality(spark, str(tmp_path)).collect())
+
+    counts = Counter(rated for history in histories.values() for rated in history[:-1])
+    ranks = []
+    for *known, newest in histories.values():
+        offers = sorted(counts.keys() - set(known), key=lambda rated: (-counts[rated], rated))[:10]
+        ranks += [offers.index(newest) + 1] if newest in offers else []
+    expected = "popularity", 180, len(ranks), len(ranks) / 180, sum(1 / np.log2(np.add(ranks, 1))) / 180
+    assert_close([by_popularity], [expected])
+    assert by_factors.hit_rate > 0.9 > 3 * by_popularity.hit_rate
+
+
 def test_biases_with_hot_ids_equal_a_plain_loop(spark, salted_shuffles):
     ratings = with_hot_ids(tasteful_ratings(40))
     mean, biases = np.mean([rating for _, _, rating in ratings]), [defaultdict(float), defaultdict(float)]

@@ -95,6 +95,7 @@ def test_upserts_replace_rows_across_snapshots(spark, output):
         expected |= changes
         assert dict(rows_of(table.read())) == expected
     assert rows_of(table.read(frame(spark, [("c",), ("c",), ("z",)], "name STRING"))) == [("c", 5)]
+    assert rows_of(VersionedTable.open(spark, output).read(before=3)) == [("a", 1), ("b", 2)]
 
 
 def test_a_version_is_committed_once_and_with_its_side_outputs(spark, output):

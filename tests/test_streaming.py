@@ -76,7 +76,7 @@ def test_triples_wait_for_the_minimum_and_malformed_records_are_quarantined(spar
         source = write_table(tmp_path, "review_records", arrivals[start : start + 2])
         n_released.append(reviews.stream_ratings(spark, source, output, min_reviews=3).count())
     assert n_released == [0, 0, 3, 4]
-    quarantine = reviews.waiting_table(spark, output).side_output("quarantine", QUARANTINE_SCHEMA)
+    quarantine = VersionedTable.open(spark, output).side_output("quarantine", QUARANTINE_SCHEMA)
     assert rows_of(quarantine) == [(number, "books", "no_user", review(user=None)) for number in (1, 5)]
 
 
@@ -84,7 +84,7 @@ def test_only_ratings_beyond_a_week_are_set_apart(spark, tmp_path, output):
     rows = [(number, 1, 1, 4.0, hour(0), hour(delay)) for number, delay in enumerate((-5, 168, 168.001))]
     daily = ratings.stream_daily_ratings(spark, write_table(tmp_path, "rating_events", rows * 2), output)
     assert rows_of(daily) == [(1, hour(0).date(), 2, 4.0, 1)]
-    assert rows_of(ratings.late_ratings_table(spark, output).read()) == rows[2:]
+    assert rows_of(VersionedTable.open(spark, f"{output}/late").read()) == rows[2:]
 
 
 def test_unanswered_queries_are_reported(spark, tmp_path, output):
@@ -92,7 +92,7 @@ def test_unanswered_queries_are_reported(spark, tmp_path, output):
     queries = write_table(tmp_path, "query_items", enumerate(["a", "c", None]))
     lists = model.stream_answers(spark, products, write_text(tmp_path / "names.txt", "1,a\n2,b\n3,c"), queries, output)
     assert rows_of(lists) == [(0, "a", 1, 2, "b", 2.0)]
-    skipped = model.answers_table(spark, output).side_output("skipped", SKIPPED_SCHEMA)
+    skipped = VersionedTable.open(spark, output).side_output("skipped", SKIPPED_SCHEMA)
     assert rows_of(skipped) == [(1, "c", 3, "untrained"), (2, None, None, "unknown")]
 
 
