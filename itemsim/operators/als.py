@@ -24,7 +24,7 @@ from itemsim.operators.least_squares import (
     spread_features,
     term_sums,
 )
-from itemsim.sources.scratch import materialise
+from itemsim.scratch import materialise
 
 REG = 0.01
 MAX_RATINGS_PER_BLOCK = 10_000_000
@@ -146,7 +146,7 @@ def _alternate(
 ) -> tuple[DataFrame, DataFrame]:
     """Solve the `first` side and then the `second` in each iteration; `start` is the ratings with initial vectors."""
     given, seconds = start, start.select(second, *elements(settings.rank)).distinct()
-    for remaining in reversed(range(settings.iterations)):
+    for remaining in reversed(range(settings.iterations if matrix.size else 1)):
         firsts = _solve_side(given, seconds, first, settings)
         if remaining % _CHECKPOINT_EVERY == 0 and not settings.implicit:
             firsts = materialise(firsts)

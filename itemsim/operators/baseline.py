@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from itemsim.operators.alternation import RatingMatrix, by_side
 from itemsim.operators.events import PRODUCT, USER
-from itemsim.sources.scratch import materialise
+from itemsim.scratch import materialise
 
 _CHECKPOINT_EVERY = 3
 

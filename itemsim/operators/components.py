@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from itemsim.operators.batches import in_lots
 from itemsim.operators.groups import lookup
-from itemsim.sources.scratch import materialise, materialise_counting, spill
+from itemsim.scratch import materialise, materialise_counting, spill
 
 MAX_EDGES_PER_TASK = 500_000
 
@@ -48,11 +48,11 @@ def _as_stars(edges: DataFrame, with_centres: bool = False) -> DataFrame:
     """Within each task's edges, taken in bounded lots, link every node straight to the smallest one it reaches."""
     lot_size = MAX_EDGES_PER_TASK
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lot in in_lots(batches, lot_size):
             yield _stars(np.vstack([column.to_numpy() for column in lot.columns]), with_centres)
 
-    return edges.selectExpr("BIGINT(node)", "BIGINT(root)").mapInArrow(contract, _EDGE_SCHEMA)
+    return edges.selectExpr("BIGINT(node)", "BIGINT(root)").mapInArrow(link, _EDGE_SCHEMA)
 
 
 def _stars(edges: np.ndarray, with_centres: bool) -> pa.RecordBatch:

@@ -10,7 +10,7 @@ from itemsim.operators.dictionary import dictionary_entries
 from itemsim.operators.groups import lookup, small_groups
 from itemsim.operators.ratings import MIN_REVIEWS, TRIPLE, distinct_triples, with_hashes
 from itemsim.operators.reviews import NAMES_PRODUCT, RATING_FIELDS, USABLE
-from itemsim.sources.scratch import materialise
+from itemsim.scratch import materialise
 
 CANDIDATE_MINIMUMS = (1, 2, 3, 5, 10, 20, 50, 100)
 

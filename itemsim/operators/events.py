@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from itemsim.functions.vectors import is_finite
-from itemsim.sources.scratch import materialise
+from itemsim.scratch import materialise
 
 PRODUCT, USER = "product_hash", "user_hash"
 PAIR = [PRODUCT, USER]

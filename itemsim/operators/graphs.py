@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from itemsim.operators.components import component_roots
 from itemsim.operators.events import BOTH_SIDES, PAIR, PRODUCT, USER
 from itemsim.operators.groups import lookup, small_groups
-from itemsim.sources.scratch import materialise, materialise_measuring
+from itemsim.scratch import materialise, materialise_measuring
 
 
 def rating_components(pairs: DataFrame) -> DataFrame:

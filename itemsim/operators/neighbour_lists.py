@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from itemsim.operators.events import PRODUCT
 from itemsim.operators.groups import lookup
 from itemsim.operators.search import Ranking, VectorSearch, best_matches, neighbours
+from itemsim.scratch import materialise
 from itemsim.session import together
-from itemsim.sources.scratch import materialise
 
 PACKED_SCHEMA = "product_hash BIGINT, neighbours ARRAY<BIGINT>, similarities ARRAY<DOUBLE>"
 

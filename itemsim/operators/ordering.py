@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from itemsim.sources.scratch import materialise_measuring
+from itemsim.scratch import materialise_measuring
 
 _STRETCH_ROWS = 256
 

@@ -14,8 +14,8 @@ from itemsim.functions.hashing import set_fingerprint
 from itemsim.operators.events import PAIR, PRODUCT, USER
 from itemsim.operators.groups import first_rows, lookup
 from itemsim.operators.search.ranking import COSINE_STEPS
+from itemsim.scratch import materialise, materialise_counting
 from itemsim.session import shuffle_width
-from itemsim.sources.scratch import materialise, materialise_counting
 
 TILE_PRODUCTS = 512
 MIN_LENGTH = 1e-6

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from itemsim.functions.hashing import set_fingerprint
 from itemsim.operators.events import BOTH_SIDES, PAIR, PRODUCT, USER, rated
 from itemsim.operators.groups import lookup
-from itemsim.sources.scratch import materialise
+from itemsim.scratch import materialise
 
 QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9, 0.99, 0.999)
 

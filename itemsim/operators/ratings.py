@@ -11,8 +11,8 @@ from itemsim.functions.text import strict_decimal, strict_integer
 from itemsim.operators.groups import lookup, small_groups
 from itemsim.operators.ordering import dense_numbers
 from itemsim.operators.reviews import RATING_FIELDS, USABLE
+from itemsim.scratch import materialise
 from itemsim.session import together
-from itemsim.sources.scratch import materialise
 
 MIN_REVIEWS = 2
 TRIPLE = ["product_hash", "user_hash", "score_text"]

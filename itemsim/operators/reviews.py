@@ -1,6 +1,6 @@
 """Parse raw review records into fields and judge whether they can be used."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,16 +50,19 @@ def extract_fields(records: DataFrame, fields: Mapping[str, str] = STANDARD_FIEL
     return _with_fields(records, fields).select(*records.drop("record_text").columns, *fields, body, "is_anonymous")
 
 
-def parse_reviews(records: DataFrame, keep_anonymous_text: bool = False) -> DataFrame:
+def parse_reviews(records: DataFrame, extra_tags: Sequence[str] = (), keep_anonymous_text: bool = False) -> DataFrame:
     """Add product_id, user_id, score_text, is_anonymous and the first `reason` to reject the record, if any.
 
-    The bulky `record_text` is kept only for malformed records, and on request for anonymous ones.
+    The values of any `extra_tags` follow the score in `score_text`, each after a comma and empty if missing. The
+    bulky `record_text` is kept only for malformed records, and on request for anonymous ones.
     """
+    extras = [F.concat(F.lit(","), F.ifnull(tags.tagged_value("head", tag), F.lit(""))) for tag in extra_tags]
     keeps_text = F.isnotnull("reason") if keep_anonymous_text else F.col("reason") != "anonymous"
     return (
         _with_fields(records, RATING_FIELDS)
         .withColumn("score", strict_decimal("score_text"))
         .withColumn("reason", F.expr(_REASON))
+        .withColumn("score_text", F.concat("score_text", *extras))
         .withColumn("record_text", F.when(keeps_text, F.col("record_text")))
         .drop("head", "score")
     )

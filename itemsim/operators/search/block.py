@@ -1,7 +1,12 @@
-"""The step that runs inside a task: the best matches of some queries within one bounded block of vectors."""
+"""The step that runs inside a task: the best matches of some queries within one bounded block of vectors.
+
+Matrix products in single precision screen the block strip by strip for a few candidates per query, skipping the
+strips whose cone can't reach the query's bar. The candidates are then scored and ranked in double precision.
+"""
 
 import math
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,156 +18,173 @@ from itemsim.operators.search.ranking import COSINE_STEPS, Ranking
 MATCH_TYPES = pa.schema({"query": pa.int64(), "rank": pa.int32(), "item": pa.int64(), "similarity": pa.float64()})
 CALIBRATION_QUERIES = 256
 
-_STRIP_ITEMS = 1024
-_QUERIES_PER_STEP = 10_000
+_MIN_CELL_ITEMS = 1024
+_STRIP_ITEMS = 256
+_QUERIES_PER_SCREEN = 10_000
 _MAX_CANDIDATES = 1 << 20
 
 
 def block_matches(
     queries: Iterable[pa.RecordBatch], items: pa.Table, ranking: Ranking, recall: float = 1.0
 ) -> Iterator[pa.RecordBatch]:
-    """The lists of queries (id, features, banned, bar) among non-zero items (id, features).
+    """The lists of non-zero queries (id, features, banned, bar) among non-zero items (id, features).
 
     A query passes over the item ids in `banned` and has no use for similarities below `bar`. With a `recall`
     below 1, a sample of exact lists tells how far the cones can be narrowed to find that share of the matches.
     """
     block = cones = None
     for batch in queries if items.num_rows else ():
-        for start in range(0, batch.num_rows, _QUERIES_PER_STEP):
-            step = batch.slice(start, _QUERIES_PER_STEP)
+        for step in steps(batch, _QUERIES_PER_SCREEN):
             if block is None:
                 block = _Block(items, ranking)
-                cones = block.cones if recall == 1 else _calibrated(block, step, recall)
-            yield _Search(block, step, cones).lists()
+                cones = block.cones if recall == 1 else _narrowed_cones(block, step, recall)
+            found = _Screen(block, step).run(cones)
+            columns = [step["id"].take(found.rows), found.ranks, block.ids[found.places], found.similarities]
+            yield pa.record_batch(columns, schema=MATCH_TYPES)
+
 
+class _Matches(NamedTuple):
+    """Matches by their query's row and their item's place in the block."""
 
-def _calibrated(block: "_Block", queries: pa.RecordBatch, recall: float) -> Cones:
-    exact = _Search(block, queries[:: queries.num_rows // CALIBRATION_QUERIES + 1], block.cones)
-    rows, places, _, _ = exact.ranked()
-    strips = np.searchsorted(block.bounds, places, side="right") - 1
-    return block.cones.narrowed(exact.directions[rows], strips, exact.bar[rows], recall)
+    rows: np.ndarray
+    places: np.ndarray
+    ranks: np.ndarray
+    similarities: np.ndarray
 
 
 class _Block:
-    """Items sorted by cell and length, and cut into strips that each have a cone."""
+    """Items sorted by cell, length and angle, and cut into strips that each have a cone."""
 
     def __init__(self, items: pa.Table, ranking: Ranking):
         ids, vectors = np.asarray(items["id"]), matrix(items)
         directions, lengths = polar(vectors, ranking.cosine)
-        n_cells = min(math.isqrt(len(ids)), len(ids) // 256 + 1)
+        n_cells = min(math.isqrt(len(ids)), len(ids) // _MIN_CELL_ITEMS + 1)
         sample = np.random.default_rng(0).permutation(len(ids))[: n_cells * SAMPLE_PER_CELL]
         grid = Grid(directions[sample], lengths[sample], n_cells)
         cells, cosines = grid.assign(directions, lengths)
-        order = np.lexsort((ids, cosines, -lengths, cells))
-        cells, directions, lengths = cells[order], directions[order], lengths[order]
+        order = np.lexsort((ids, -cosines, -lengths, cells))
+        cells, cosines, directions, lengths = cells[order], cosines[order], directions[order], lengths[order]
         starts = np.flatnonzero(_run_positions(cells[:, None]) % _STRIP_ITEMS == 0)
-        self.ranking, self.ids, self.vectors = ranking, ids[order], vectors[order]
-        self.id_order, self.bounds = np.argsort(self.ids), np.r_[starts, len(ids)]
-        self.cones = Cones.around(grid.axes[cells[starts]], np.minimum.reduceat(cosines[order], starts), lengths[starts])
+
+        self.ranking = ranking
+        self.ids, self.vectors = ids[order], vectors[order]
+        self.id_order = np.argsort(self.ids)
         self.earlier_copies = _run_positions(self.vectors)
+        self.bounds = np.r_[starts, len(ids)]
+        self.cones = Cones.around(grid.axes[cells[starts]], np.minimum.reduceat(cosines, starts), lengths[starts])
         # Relative to the longest of its strip, any vector fits single precision.
-        relative = lengths / np.repeat(self.cones.reach, np.diff(self.bounds))
-        self.scaled = (directions * relative[:, None]).astype(np.float32)
+        relative_lengths = lengths / np.repeat(self.cones.reach, np.diff(self.bounds))
+        self.scaled = (directions * relative_lengths[:, None]).astype(np.float32)
 
+    def locate(self, id_lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The list's row and the place in the block of every listed id that the block holds, ordered by place."""
+        ids = np.asarray(pc.list_flatten(id_lists))
+        rows = np.repeat(np.arange(len(id_lists)), pc.list_value_length(id_lists).fill_null(0))
+        places = self.id_order[np.searchsorted(self.ids[self.id_order], ids) % len(self.ids)]
+        held = np.flatnonzero(self.ids[places] == ids)
+        held = held[np.argsort(places[held])]
+        return rows[held], places[held]
 
-class _Search:
-    """Screens a block in single precision for a few candidates per query, which are then ranked exactly.
 
-    Each query's `bar` is a proven lower bound on its k-th similarity, per query length. It rises with the k-th
-    greatest among the best scores of disjoint groups of items, and a strip that can't reach it is skipped.
+class _Screen:
+    """The search of one batch of queries. Scores are similarities per query length.
+
+    A query's `leaders` are lower bounds on its k best scores so far, and the least of them is its `bar`.
     """
 
-    def __init__(self, block: _Block, queries: pa.RecordBatch, cones: Cones):
-        self.block, self.k, self.ids, self.vectors = block, block.ranking.k, np.asarray(queries["id"]), matrix(queries)
+    def __init__(self, block: _Block, queries: pa.RecordBatch):
+        self.block, self.k = block, block.ranking.k
+        self.vectors = matrix(queries)
         directions, lengths = polar(self.vectors, block.ranking.cosine)
-        self.directions, self.bar = directions.astype(np.float32), np.asarray(queries["bar"]) / lengths
-        self.group_best, self.slack = np.zeros((len(lengths), 4 * self.k)), rounding_slack(directions.shape[1])
-        self.banned_rows, self.banned_places = self._banned(queries["banned"])
-        self.useful_copies = self.k + np.bincount(self.banned_rows, minlength=len(lengths))
-        self.candidates, self.n_new = [(np.empty(0, int), np.empty(0, int), np.empty(0))], 0
-
-        homes, ceilings = cones.most_promising(directions), cones.ceilings(directions)
+        self.directions = directions.astype(np.float32)
+        self.slack = rounding_slack(directions.shape[1])
+        self.floor, self.bar = block.ranking.floor / lengths, np.asarray(queries["bar"]) / lengths
+        self.leaders = np.repeat(self.bar[:, None], self.k, axis=1)
+        self.banned_rows, self.banned_places = block.locate(queries["banned"])
+        self.useful_copies = self.k + np.bincount(self.banned_rows, minlength=queries.num_rows)
+        # Lots of (rows, places, upper bounds on their scores).
+        self.candidates = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+        self.n_unranked = 0
+
+    def run(self, cones: Cones) -> _Matches:
+        """Visit each query's most promising strip, and then all those that the given cones leave open."""
+        homes, ceilings = cones.most_promising(self.directions), cones.ceilings(self.directions)
         for strip in np.unique(homes):
-            self._visit(strip, ceilings, homes == strip)
+            self._visit(strip, np.flatnonzero(homes == strip))
+        ceilings[homes, np.arange(len(homes))] = -np.inf
         self._sweep(ceilings)
-        if cones is not block.cones:
-            # A list that is still short gets the full cones.
-            short = np.count_nonzero(self.group_best, axis=1) < self.k
-            short &= np.asarray(queries["bar"]) <= block.ranking.floor
-            ceilings[:, short] = np.where(ceilings[:, short] > -np.inf, block.cones.ceilings(directions[short]), -np.inf)
+        if cones is not self.block.cones:
+            # Narrowed cones must not cut a list short.
+            short = self.bar <= self.floor
+            full_ceilings = self.block.cones.ceilings(self.directions[short])
+            ceilings[:, short] = np.where(ceilings[:, short] > -np.inf, full_ceilings, -np.inf)
             self._sweep(ceilings)
-
-    def ranked(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The query row, place in the block, rank and exact similarity of each query's first k candidates."""
-        rows, places, best_case = map(np.concatenate, zip(*self.candidates))
-        rows, places = rows[best_case >= self.bar[rows]], places[best_case >= self.bar[rows]]
-        left, right = self.vectors[rows], self.block.vectors[places]
-        similarity = merit = row_dots(left, right)
-        if self.block.ranking.cosine:
-            similarity = similarity / (np.sqrt(row_dots(left, left)) * np.sqrt(row_dots(right, right)))
-            merit = np.rint(similarity * COSINE_STEPS)
-        order = np.lexsort((self.block.ids[places], -merit, rows))
-        order = order[similarity[order] > self.block.ranking.floor]
-        rank = _run_positions(rows[order, None]) + 1
-        order = order[rank <= self.k]
-        return rows[order], places[order], rank[rank <= self.k], similarity[order]
-
-    def lists(self) -> pa.RecordBatch:
-        """The result as rows of matches."""
-        rows, places, rank, similarity = self.ranked()
-        return pa.record_batch([self.ids[rows], rank, self.block.ids[places], similarity], schema=MATCH_TYPES)
-
-    def _banned(self, banned: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The query rows and places in the block that must not match, ordered by place."""
-        ids, known, by_id = np.asarray(pc.list_flatten(banned)), self.block.ids, self.block.id_order
-        rows = np.repeat(np.arange(len(banned)), pc.list_value_length(banned).fill_null(0))
-        places = by_id[np.searchsorted(known, ids, sorter=by_id) % len(known)]
-        order = np.argsort(places)
-        order = order[known[places[order]] == ids[order]]
-        return rows[order], places[order]
+        return self._ranked()
 
     def _sweep(self, ceilings: np.ndarray) -> None:
+        """Visit the strips, longest first, with the queries that may gain there; a visit's ceiling is used up."""
         reach = self.block.cones.reach
         for strip in np.argsort(-reach):
-            self._visit(strip, ceilings, ceilings[strip] >= self.bar / reach[strip])
+            rows = np.flatnonzero(ceilings[strip] * reach[strip] >= self.bar)
+            ceilings[strip, rows] = -np.inf
+            self._visit(strip, rows)
 
-    def _visit(self, strip: int, ceilings: np.ndarray, is_wanted: np.ndarray) -> None:
-        rows = np.flatnonzero(is_wanted)
-        ceilings[strip, rows] = -np.inf
+    def _visit(self, strip: int, rows: np.ndarray) -> None:
         (start, stop), reach = self.block.bounds[strip : strip + 2], self.block.cones.reach[strip]
         rows = rows[self.useful_copies[rows] > self.block.earlier_copies[start:stop].min()]
         if not len(rows):
             return
-        best = [(self.directions.take(step, axis=0) @ self.block.scaled[start:stop].T).max(axis=1) for step in steps(rows)]
-        for step in steps(rows[np.concatenate(best) >= self.bar[rows] / reach - self.slack]):
-            self._screen(step, start, stop, reach)
-            if self.n_new > _MAX_CANDIDATES:
-                kept_rows, places, _, _ = self.ranked()
-                self.candidates, self.n_new = [(kept_rows, places, np.full(len(places), np.inf))], 0
-
-    def _screen(self, rows: np.ndarray, start: int, stop: int, reach: float) -> None:
-        scores = self.directions[rows] @ self.block.scaled[start:stop].T
+        items = self.block.scaled[start:stop].T
+        best = np.concatenate([(self.directions.take(step, axis=0) @ items).max(axis=1) for step in steps(rows)])
+        for gaining in steps(rows[(best + self.slack) * reach >= self.bar[rows]]):
+            scores = self.directions[gaining] @ items
+            self._rule_out(scores, gaining, start, stop)
+            self._take(scores, gaining, start, reach)
+
+    def _rule_out(self, scores: np.ndarray, rows: np.ndarray, start: int, stop: int) -> None:
+        """Erase the scores of banned items, and of the copies of a vector that ties keep out of the list."""
         in_strip = slice(*np.searchsorted(self.banned_places, (start, stop)))
         at = np.searchsorted(rows, self.banned_rows[in_strip]) % len(rows)
         applies = rows[at] == self.banned_rows[in_strip]
         scores[at[applies], self.banned_places[in_strip][applies] - start] = -np.inf
-        # Ties keep all but the first copies of a vector out of a list.
         if self.block.earlier_copies[start:stop].max() >= self.k:
             scores[self.block.earlier_copies[start:stop] >= self.useful_copies[rows, None]] = -np.inf
 
-        slack = self.slack
-        passing = np.flatnonzero(scores >= np.float32(self.bar[rows, None] / reach - slack))
-        if len(passing) > 2 * self.k * len(rows):
-            self.bar[rows] = np.maximum(self.bar[rows], (np.sort(scores)[:, -self.k] - slack) * reach)
-            passing = np.flatnonzero(scores >= np.float32(self.bar[rows, None] / reach - slack))
-        at, place = np.divmod(passing, stop - start)
-        found, places, score = rows[at], start + place, scores.ravel()[passing]
-        n_groups = self.group_best.shape[1]
-        np.maximum.at(self.group_best.ravel(), found * n_groups + places % n_groups, (score - slack) * reach)
-        raised = rows[np.flatnonzero(np.bincount(at))]
-        self.bar[raised] = np.maximum(self.bar[raised], np.sort(self.group_best[raised])[:, -self.k])
-        self.candidates.append((found, places, (score + slack) * reach))
-        self.n_new += len(found)
+    def _take(self, scores: np.ndarray, rows: np.ndarray, start: int, reach: float) -> None:
+        """Raise the bars, and keep the items that may reach them."""
+        contenders = np.hstack([self.leaders[rows], (np.sort(scores)[:, -self.k :] - self.slack) * reach])
+        self.leaders[rows] = np.sort(contenders)[:, -self.k :]
+        self.bar[rows] = self.leaders[rows, 0]
+        passing = scores >= np.float32(self.bar[rows, None] / reach - self.slack)
+        at, offsets = np.divmod(np.flatnonzero(passing), scores.shape[1])
+        self.candidates.append((rows[at], start + offsets, (scores[at, offsets] + self.slack) * reach))
+        self.n_unranked += len(at)
+        # Only masses of near ties pile up candidates; ranking them thins them to k per query.
+        if self.n_unranked > _MAX_CANDIDATES:
+            kept = self._ranked()
+            self.candidates, self.n_unranked = [(kept.rows, kept.places, np.full(len(kept.rows), np.inf))], 0
+
+    def _ranked(self) -> _Matches:
+        rows, places, best_case = map(np.concatenate, zip(*self.candidates))
+        hopeful = best_case >= self.bar[rows]
+        rows, places = rows[hopeful], places[hopeful]
+        left, right = self.vectors[rows], self.block.vectors[places]
+        similarities = merits = row_dots(left, right)
+        if self.block.ranking.cosine:
+            similarities = similarities / (np.sqrt(row_dots(left, left)) * np.sqrt(row_dots(right, right)))
+            merits = np.rint(similarities * COSINE_STEPS)
+        order = np.lexsort((self.block.ids[places], -merits, rows))
+        order = order[similarities[order] > self.block.ranking.floor]
+        ranks = _run_positions(rows[order, None]) + 1
+        listed = order[ranks <= self.k]
+        return _Matches(rows[listed], places[listed], ranks[ranks <= self.k], similarities[listed])
+
+
+def _narrowed_cones(block: _Block, queries: pa.RecordBatch, recall: float) -> Cones:
+    sample = _Screen(block, queries[:: queries.num_rows // CALIBRATION_QUERIES + 1])
+    exact = sample.run(block.cones)
+    strips = np.searchsorted(block.bounds, exact.places, side="right") - 1
+    return block.cones.narrowed(sample.directions[exact.rows], strips, sample.bar[exact.rows], recall)
 
 
 def _run_positions(rows: np.ndarray) -> np.ndarray:

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from itemsim.operators.groups import lookup
 from itemsim.operators.search.block import MATCH_TYPES, block_matches
-from itemsim.operators.search.cones import SAMPLE_PER_CELL, Cones, Grid, matrix, polar
+from itemsim.operators.search.cones import SAMPLE_PER_CELL, Cones, Grid, matrix, polar, steps
 from itemsim.operators.search.ranking import MATCH_SCHEMA, Ranking
+from itemsim.scratch import materialise
 from itemsim.session import shuffle_width
-from itemsim.sources.scratch import materialise
 
 MAX_CELLS = 4096
 
@@ -34,7 +34,7 @@ class CellIndex:
     def __init__(self, catalogue: DataFrame, size: int, ranking: Ranking, tile_rows: int):
         self.spark, self.ranking, self.tile_rows = catalogue.sparkSession, ranking, tile_rows
         n_cells = min(2 * size // tile_rows + 1, MAX_CELLS)
-        sample = hashed_sample(catalogue, size, max(n_cells * SAMPLE_PER_CELL, _MIN_SAMPLE))
+        sample = draw_sample(catalogue, size, max(n_cells * SAMPLE_PER_CELL, _MIN_SAMPLE))
         grid = Grid(*polar(matrix(sample), ranking.cosine), n_cells)
 
         def assign(vectors: pa.RecordBatch) -> dict:
@@ -119,10 +119,9 @@ class CellIndex:
         return self.members.join(per_cell, "cell").withColumn("shard", F.pmod(F.xxhash64("id"), "n_shards"))
 
 
-def hashed_sample(vectors: DataFrame, size: int, n: int) -> pa.Table:
-    """A repeatable sample of at most `n` among `size` vectors; the filter keeps the final sort small."""
-    thinned = vectors.where(F.pmod(F.xxhash64("id", F.lit(1)), F.lit(max(size // (4 * n), 1))) == 0)
-    return thinned.orderBy(F.xxhash64("id")).limit(n).toArrow()
+def draw_sample(vectors: DataFrame, size: int, n: int) -> pa.Table:
+    """At most `n` among `size` vectors, in random order. Samples only steer the search; all vectors take part in it."""
+    return vectors.sample(min(4 * n / size, 1.0), seed=0).orderBy(F.xxhash64("id")).limit(n).toArrow()
 
 
 def _extended(rows: DataFrame, added_schema: str, compute: Callable[[pa.RecordBatch], dict]) -> DataFrame:
@@ -130,8 +129,7 @@ def _extended(rows: DataFrame, added_schema: str, compute: Callable[[pa.RecordBa
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, _QUERIES_PER_STEP):
-                step = batch.slice(start, _QUERIES_PER_STEP)
+            for step in steps(batch, _QUERIES_PER_STEP):
                 yield pa.record_batch(dict(zip(step.schema.names, step.columns)) | compute(step))
 
     return materialise(rows.mapInArrow(extend, f"{rows.schema.toDDL()}, {added_schema}"))

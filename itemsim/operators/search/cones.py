@@ -12,7 +12,6 @@ import pyarrow.compute as pc
 SAMPLE_PER_CELL = 32
 
 _AXIS_ITERATIONS = 5
-_ROWS_PER_STEP = 512
 
 
 def matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
@@ -36,9 +35,9 @@ def rounding_slack(rank: int) -> float:
     return (rank + 8) * 2.0**-23
 
 
-def steps(rows: np.ndarray) -> list[np.ndarray]:
-    """Slices short enough for their matrix products to stay in the processor's cache."""
-    return [rows[start : start + _ROWS_PER_STEP] for start in range(0, len(rows), _ROWS_PER_STEP)]
+def steps(rows: np.ndarray | pa.RecordBatch, size: int = 512) -> list:
+    """Consecutive slices, by default short enough for their matrix products to stay in the processor's cache."""
+    return [rows[start : start + size] for start in range(0, len(rows), size)]
 
 
 class Grid:

@@ -15,11 +15,11 @@ from itemsim.functions.vectors import has_direction
 from itemsim.operators.batches import in_lots
 from itemsim.operators.groups import MAX_EARLY_LIMIT, first_rows, lookup
 from itemsim.operators.search.block import CALIBRATION_QUERIES, block_matches
-from itemsim.operators.search.cells import CellIndex, hashed_sample
+from itemsim.operators.search.cells import CellIndex, draw_sample
 from itemsim.operators.search.cones import Cones, matrix, polar
 from itemsim.operators.search.ranking import MATCH_SCHEMA, Ranking, best_matches
+from itemsim.scratch import materialise, materialise_counting
 from itemsim.session import MAX_BROADCAST_BYTES, shuffle_width
-from itemsim.sources.scratch import materialise, materialise_counting
 
 
 @dataclass(frozen=True)
@@ -132,7 +132,7 @@ class VectorSearch:
 
     def _narrowed_cones(self, queries: DataFrame, n_queries: int, recall: float) -> Cones:
         """The cells' cones, as narrow as the exact lists of a small sample of the queries allow."""
-        sample, index = hashed_sample(queries, n_queries, CALIBRATION_QUERIES).sort_by("id"), self._index
+        sample, index = draw_sample(queries, n_queries, CALIBRATION_QUERIES).sort_by("id"), self._index
         last = F.min("similarity").over(Window.partitionBy("query"))
         exact = self._scan_items(sample).select("query", F.col("item").alias("id"), last.alias("bar"))
         found = index.members.join(F.broadcast(exact), "id").select("query", "cell", "bar").toArrow()

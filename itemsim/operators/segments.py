@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from itemsim.functions.columns import evaluated_once
-from itemsim.sources.scratch import materialise_counting
+from itemsim.scratch import materialise_counting
 
 Vector = Sequence[float]
 

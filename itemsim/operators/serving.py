@@ -9,7 +9,7 @@ from itemsim.operators.dictionary import Dictionary
 from itemsim.operators.events import PRODUCT
 from itemsim.operators.groups import lookup
 from itemsim.operators.search import VectorSearch
-from itemsim.sources.scratch import materialise
+from itemsim.scratch import materialise
 
 NEIGHBOUR_SCHEMA = (
     "query_no BIGINT, query_product_id STRING, rank INT, product_hash BIGINT, product_id STRING, similarity DOUBLE"

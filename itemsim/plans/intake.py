@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from itemsim.operators import dictionary, framing
 from itemsim.operators.ratings import invalid_lines, parse_rating_lines, valid_ratings
 from itemsim.operators.reviews import STANDARD_FIELDS, extract_fields, parse_reviews, quarantined
+from itemsim.scratch import materialise
 from itemsim.sources.dumps import dump_text, read_records
 from itemsim.sources.folders import publishing, read_back, write_parts
-from itemsim.sources.scratch import materialise
 from itemsim.sources.text import read_dump_lines, read_numbered_lines, read_whole_files
 
 

@@ -18,9 +18,9 @@ from itemsim.operators.ratings import (
     parse_stored_triples,
 )
 from itemsim.operators.reviews import INCOMPLETE, LACKS_PRODUCT, quarantined
+from itemsim.scratch import materialise
 from itemsim.sources.dumps import read_reviews
 from itemsim.sources.folders import publish
-from itemsim.sources.scratch import materialise
 from itemsim.sources.text import comma_lines, read_lines, read_numbered_lines
 from itemsim.sources.versioned import VersionedTable
 

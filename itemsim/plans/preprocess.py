@@ -1,5 +1,7 @@
 """Jobs that turn review dumps into the ratings and the dictionary that training needs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from itemsim.operators.dictionary import dictionary_entries
@@ -10,13 +12,16 @@ from itemsim.sources.folders import publishing, read_back, write_parts
 from itemsim.sources.text import comma_lines, read_written_dictionary, read_written_ratings
 
 
-def preprocess_ratings(spark: SparkSession, dump: str, output: str, min_reviews: int = MIN_REVIEWS) -> DataFrame:
+def preprocess_ratings(
+    spark: SparkSession, dump: str, output: str, min_reviews: int = MIN_REVIEWS, extra_tags: Sequence[str] = ()
+) -> DataFrame:
     """Turn a review dump into distinct rating triples, without anonymous reviews and barely reviewed products.
 
     Writes `ratings`, text lines of product_hash,user_hash,score, and `quarantine`, the reviews that lack a field.
+    The values of `extra_tags`, such as review/time, follow the score in that order and also tell reviews apart.
     """
     with publishing(spark, output) as staging:
-        reviews = read_reviews(spark, dump, split_rows=True)
+        reviews = read_reviews(spark, dump, split_rows=True, extra_tags=extra_tags)
         write_parts(staging, ratings=ratings_file(reviews, min_reviews), quarantine=quarantined(reviews, INCOMPLETE))
     return read_written_ratings(spark, f"{output}/ratings")
 

@@ -17,10 +17,10 @@ from itemsim.operators.ratings import invalid_lines, parse_rating_lines, valid_r
 from itemsim.operators.search import Ranking, VectorSearch, neighbours
 from itemsim.operators.serving import answer_queries
 from itemsim.plans.intake import refuse_any
+from itemsim.scratch import materialise_counting
 from itemsim.session import together
 from itemsim.sources.folders import publishing, read_back, write_parts
 from itemsim.sources.models import read_product_vectors
-from itemsim.sources.scratch import materialise_counting
 from itemsim.sources.text import read_dictionary, read_lines, read_numbered_lines, read_query_items
 from itemsim.sources.versioned import VersionedTable
 

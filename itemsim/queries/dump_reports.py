@@ -21,7 +21,8 @@ DUMP_INTAKE_REPORT_SQL = f"""
     WITH {REVIEWS},
     fates AS (
         SELECT record_id,
-               CASE WHEN record_id > min(record_id) OVER (PARTITION BY product_hash, user_hash, score_text) THEN 'repeated'
+               CASE WHEN record_id > min(record_id) OVER (PARTITION BY product_hash, user_hash, score_text)
+                    THEN 'repeated'
                     WHEN n = 1 THEN 'sparse' ELSE 'kept' END AS fate
         FROM usable JOIN (SELECT product_hash, count(*) AS n FROM triples GROUP BY 1) USING (product_hash))
     SELECT dump_name, count(*) AS n_records, count(*) FILTER (is_anonymous) AS n_anonymous,
@@ -51,7 +52,8 @@ def id_hashes(spark: SparkSession, folder: str) -> DataFrame:
 
 ID_HASHES_SQL = f"""
     WITH {REVIEWS}
-    SELECT 'product' AS kind, product_id AS id_text, product_hash AS id_hash, count(*) AS n_reviews FROM usable GROUP BY 2, 3
+    SELECT 'product' AS kind, product_id AS id_text, product_hash AS id_hash, count(*) AS n_reviews
+    FROM usable GROUP BY 2, 3
     UNION ALL SELECT 'user', user_id, user_hash, count(*) FROM usable GROUP BY 2, 3"""
 
 
@@ -104,7 +106,8 @@ def repeated_reviews(spark: SparkSession, folder: str) -> DataFrame:
 REPEATED_REVIEWS_SQL = f"""
     WITH {REVIEWS}
     SELECT product_id, user_id, count(*) AS n_reviews, list_sort(list(DISTINCT score_text)) AS scores,
-           count(DISTINCT score_text) > 1 AS is_conflict, min(record_id) AS first_record_id, max(record_id) AS last_record_id
+           count(DISTINCT score_text) > 1 AS is_conflict,
+           min(record_id) AS first_record_id, max(record_id) AS last_record_id
     FROM usable GROUP BY 1, 2 HAVING n_reviews >= 2"""
 
 

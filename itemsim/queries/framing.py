@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from itemsim.operators import framing
 from itemsim.plans.intake import normalise_uploads
-from itemsim.sources.scratch import scratch_path
+from itemsim.scratch import scratch_path
 from itemsim.sources.tables import load, table_path
 
 MAX_LINE_BYTES = 256
@@ -26,8 +26,8 @@ def dump_records_from_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 DUMP_RECORDS_FROM_LINES_SQL = f"""
     WITH {_LINES}
-    SELECT file_name, row_number() OVER (PARTITION BY file_name ORDER BY byte_offset) AS record_no, byte_offset, n_lines,
-           record_text
+    SELECT file_name, row_number() OVER (PARTITION BY file_name ORDER BY byte_offset) AS record_no,
+           byte_offset, n_lines, record_text
     FROM runs"""
 
 
@@ -52,8 +52,8 @@ def capped_line_records(spark: SparkSession, folder: str) -> DataFrame:
 CAPPED_LINE_RECORDS_SQL = f"""
     WITH {_LINES},
     shortened AS (
-        SELECT *, left(line_text, list_max(list_filter(range({MAX_LINE_BYTES + 1}),
-                                                       lambda i: strlen(left(line_text, i)) <= {MAX_LINE_BYTES}))) AS kept
+        SELECT *, left(line_text, list_max(list_filter(
+                   range({MAX_LINE_BYTES + 1}), lambda i: strlen(left(line_text, i)) <= {MAX_LINE_BYTES}))) AS kept
         FROM lines)
     SELECT file_name, n // 11 + 1 AS record_no, string_agg(kept || chr(10), '' ORDER BY n) AS record_text,
            count(*) FILTER (kept <> line_text)::INTEGER AS n_cut,
@@ -68,8 +68,9 @@ def dump_framing_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 DUMP_FRAMING_AUDIT_SQL = f"""
     WITH {_LINES}
-    SELECT file_name, total AS n_lines, count(first_n) AS n_records, count(*) FILTER (runs.n_lines <> 10) AS n_irregular,
-           count(*) FILTER (first_n % 11 <> 0) AS n_misaligned, count(*) FILTER (first_n // 11 <> last_n // 11) AS n_torn,
+    SELECT file_name, total AS n_lines, count(first_n) AS n_records,
+           count(*) FILTER (runs.n_lines <> 10) AS n_irregular, count(*) FILTER (first_n % 11 <> 0) AS n_misaligned,
+           count(*) FILTER (first_n // 11 <> last_n // 11) AS n_torn,
            min(byte_offset) FILTER (first_n % 11 <> 0) AS first_misaligned_offset
     FROM (SELECT file_name, count(*) AS total FROM lines GROUP BY 1) LEFT JOIN runs USING (file_name) GROUP BY 1, 2"""
 

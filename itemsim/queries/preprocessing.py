@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from itemsim.plans import intake, merge, preprocess
 from itemsim.queries.sql_parts import DICTIONARY, RATING_LINES, REVIEWS, decimal_in, reviews_of, tag_value
-from itemsim.sources.scratch import scratch_path
+from itemsim.scratch import scratch_path
 from itemsim.sources.tables import table_path
 
 _DUMP_REVIEWS = reviews_of(r"""(
-    SELECT unnest(regexp_extract_all(regexp_replace(record_text, '\r\n?', chr(10), 'g'), '[^\n]+(?:\n[^\n]+)*')) AS record_text
+    SELECT unnest(regexp_extract_all(regexp_replace(record_text, '\r\n?', chr(10), 'g'), '[^\n]+(?:\n[^\n]+)*'))
+           AS record_text
     FROM review_records)""")
 
 
@@ -17,7 +18,9 @@ def ratings_preprocess(spark: SparkSession, folder: str) -> DataFrame:
     return preprocess.preprocess_ratings(spark, table_path(folder, "review_records"), scratch_path(spark, "ratings"))
 
 
-RATINGS_PREPROCESS_SQL = f"WITH {_DUMP_REVIEWS} SELECT * FROM triples QUALIFY count(*) OVER (PARTITION BY product_hash) >= 2"
+RATINGS_PREPROCESS_SQL = f"""
+    WITH {_DUMP_REVIEWS}
+    SELECT * FROM triples QUALIFY count(*) OVER (PARTITION BY product_hash) >= 2"""
 
 
 def id_dictionary_build(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,7 +41,8 @@ COLLISION_FREE_RATINGS_SQL = f"""
     kept AS (
         SELECT * FROM (SELECT DISTINCT score_text, product_id, user_id FROM usable)
         QUALIFY count(*) OVER (PARTITION BY product_id) >= 2)
-    SELECT dense_rank() OVER (ORDER BY product_id) - 1 AS product_no, dense_rank() OVER (ORDER BY user_id) - 1 AS user_no, *
+    SELECT dense_rank() OVER (ORDER BY product_id) - 1 AS product_no,
+           dense_rank() OVER (ORDER BY user_id) - 1 AS user_no, *
     FROM kept"""
 
 

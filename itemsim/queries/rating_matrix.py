@@ -27,7 +27,8 @@ def rated_products_named(spark: SparkSession, folder: str) -> DataFrame:
 
 RATED_PRODUCTS_NAMED_SQL = f"""
     WITH {RATING_LINES}, {DICTIONARY}
-    SELECT product_hash, product_id, count(*) AS n_ratings, count(DISTINCT user_hash) AS n_users, avg(rating) AS mean_rating
+    SELECT product_hash, product_id, count(*) AS n_ratings, count(DISTINCT user_hash) AS n_users,
+           avg(rating) AS mean_rating
     FROM rating_fields LEFT JOIN by_hash USING (product_hash)
     WHERE product_hash IS NOT NULL AND user_hash IS NOT NULL AND rating IS NOT NULL GROUP BY 1, 2"""
 
@@ -72,8 +73,10 @@ def duplicate_listings(spark: SparkSession, folder: str) -> DataFrame:
 
 DUPLICATE_LISTINGS_SQL = f"""
     WITH {EVENTS},
-    profiles AS (SELECT product_hash, list_sort(list(DISTINCT (user_hash, rating))) AS profile FROM observations GROUP BY 1)
-    SELECT product_hash, min(product_hash) OVER w AS group_hash, count(*) OVER w AS group_size, len(profile) AS n_ratings
+    profiles AS (
+        SELECT product_hash, list_sort(list(DISTINCT (user_hash, rating))) AS profile FROM observations GROUP BY 1)
+    SELECT product_hash, min(product_hash) OVER w AS group_hash, count(*) OVER w AS group_size,
+           len(profile) AS n_ratings
     FROM profiles WHERE len(profile) >= 2 WINDOW w AS (PARTITION BY profile) QUALIFY group_size >= 2"""
 
 
@@ -84,7 +87,8 @@ def co_review_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 CO_REVIEW_NEIGHBOURS_SQL = f"""
     WITH {EVENTS}, {_JACCARD}
-    SELECT product_hash, row_number() OVER (PARTITION BY product_hash ORDER BY similarity DESC, neighbour_hash)::INTEGER AS rank,
+    SELECT product_hash,
+           row_number() OVER (PARTITION BY product_hash ORDER BY similarity DESC, neighbour_hash)::INTEGER AS rank,
            neighbour_hash, n_shared, similarity
     FROM jaccard WHERE n_shared >= 2 QUALIFY rank <= 10"""
 
@@ -108,15 +112,15 @@ def rating_cosine_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 RATING_COSINE_NEIGHBOURS_SQL = f"""
     WITH {EVENTS},
     centred AS (SELECT product_hash, user_hash, rating - avg(rating) OVER (PARTITION BY user_hash) AS x FROM latest),
-    sized AS (SELECT *, sqrt(sum(x * x) OVER (PARTITION BY product_hash)) AS norm FROM centred QUALIFY norm >= 0.000001),
+    sized AS (
+        SELECT *, sqrt(sum(x * x) OVER (PARTITION BY product_hash)) AS norm FROM centred QUALIFY norm >= 0.000001),
     cosines AS (
         SELECT a.product_hash, b.product_hash AS neighbour_hash, count(*) AS n_shared,
                sum(a.x * b.x) / (min(a.norm) * min(b.norm)) AS similarity
         FROM sized a JOIN sized b ON a.user_hash = b.user_hash AND a.product_hash <> b.product_hash GROUP BY 1, 2)
-    SELECT product_hash,
-           row_number() OVER (PARTITION BY product_hash ORDER BY round(similarity, 9) DESC, neighbour_hash)::INTEGER AS rank,
-           neighbour_hash, n_shared, similarity
-    FROM cosines WHERE n_shared >= 2 AND round(similarity, 9) > 0 QUALIFY rank <= 10"""
+    SELECT product_hash, row_number() OVER list::INTEGER AS rank, neighbour_hash, n_shared, similarity
+    FROM cosines WHERE n_shared >= 2 AND round(similarity, 9) > 0
+    WINDOW list AS (PARTITION BY product_hash ORDER BY round(similarity, 9) DESC, neighbour_hash) QUALIFY rank <= 10"""
 
 
 def rating_core_filter(spark: SparkSession, folder: str) -> DataFrame:

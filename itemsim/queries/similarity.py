@@ -14,9 +14,9 @@ from itemsim.operators.search import Ranking, VectorSearch, neighbours
 from itemsim.operators.serving import answer_with_fallback, resolve_queries
 from itemsim.plans import flow, serving
 from itemsim.queries.sql_parts import DICTIONARY, EVENTS, answers_from, dot_of, top_ten, vectors_of
+from itemsim.scratch import scratch_path
 from itemsim.session import together
-from itemsim.sources.scratch import scratch_path
-from itemsim.sources.tables import load, table_path
+from itemsim.sources.tables import load, table_path, table_paths
 from itemsim.sources.text import read_dictionary
 
 _NARROW = vectors_of("product_factors", 3)
@@ -37,19 +37,19 @@ def _dictionary(spark: SparkSession, folder: str) -> Dictionary:
 
 def dump_to_similar_products(spark: SparkSession, folder: str) -> DataFrame:
     """The whole flow: from the raw dump to ratings and dictionary, to a model, to each query's similar products."""
-    dump, queries = table_path(folder, "review_records"), table_path(folder, "query_items")
+    dump, queries = table_paths(folder, "review_records", "query_items")
     return flow.run_flow(spark, dump, queries, scratch_path(spark, "flow"))
 
 
 def similar_products_train(spark: SparkSession, folder: str) -> DataFrame:
     """Each queried product's ten most similar, by a model trained on the stored ratings."""
-    ratings, names, queries = (table_path(folder, name) for name in ("rating_lines", "dictionary_lines", "query_items"))
+    ratings, names, queries = table_paths(folder, "rating_lines", "dictionary_lines", "query_items")
     return serving.train_and_serve(spark, ratings, names, queries, scratch_path(spark, "similar"))
 
 
 def similar_products_stored(spark: SparkSession, folder: str) -> DataFrame:
     """Each queried product's ten most similar, by the stored model."""
-    products, names, queries = (table_path(folder, name) for name in ("product_factors", "dictionary_lines", "query_items"))
+    products, names, queries = table_paths(folder, "product_factors", "dictionary_lines", "query_items")
     return serving.serve_queries(spark, products, names, queries, scratch_path(spark, "similar"))
 
 
@@ -82,7 +82,8 @@ SIMILAR_PRODUCTS_WITH_FALLBACK_SQL = f"""
         SELECT query_no, rank, neighbour_hash AS product_hash, similarity, 'model' AS source
         FROM asked JOIN {top_ten(_NARROW, 3)} lists ON own = lists.product_hash),
     popular AS (
-        SELECT query_no, row_number() OVER (PARTITION BY query_no ORDER BY n DESC, product_hash)::INTEGER AS rank, product_hash
+        SELECT query_no, row_number() OVER (PARTITION BY query_no ORDER BY n DESC, product_hash)::INTEGER AS rank,
+               product_hash
         FROM asked JOIN (SELECT product_hash, count(*) AS n FROM pairs GROUP BY 1) ON product_hash IS DISTINCT FROM own
         WHERE query_no NOT IN (SELECT query_no FROM modelled) QUALIFY rank <= 10)
     SELECT * FROM modelled UNION ALL SELECT *, NULL, 'popular' FROM popular"""
@@ -133,7 +134,8 @@ USER_TOP_PRODUCTS_SQL = f"""
     WITH scored AS (
         SELECT u.id AS user_hash, p.id AS product_hash, {dot_of("u.v", "p.v", 3)} AS prediction
         FROM {vectors_of("user_factors", 3, "user_hash")} u, {_NARROW} p WHERE prediction > 0)
-    SELECT user_hash, row_number() OVER (PARTITION BY user_hash ORDER BY prediction DESC, product_hash)::INTEGER AS rank,
+    SELECT user_hash,
+           row_number() OVER (PARTITION BY user_hash ORDER BY prediction DESC, product_hash)::INTEGER AS rank,
            product_hash, prediction
     FROM scored ANTI JOIN rating_events USING (user_hash, product_hash) QUALIFY rank <= 10"""
 

@@ -22,7 +22,7 @@ def integer_in(text: str) -> str:
 
 def decimal_in(text: str) -> str:
     """A strictly written decimal, or null."""
-    return rf"CASE WHEN regexp_full_match({text}, ' *[+-]?[0-9]+(\.[0-9]+)? *') THEN try_cast(trim({text}) AS DOUBLE) END"
+    return rf"CASE WHEN regexp_full_match({text}, ' *[+-]?[0-9]+(\.[0-9]+)? *') THEN try_cast({text} AS DOUBLE) END"
 
 
 def reviews_of(records: str) -> str:
@@ -104,11 +104,13 @@ EVENTS = """
     observations AS (SELECT * FROM named WHERE isfinite(rating)),
     latest AS (
         SELECT *, count(*) OVER (PARTITION BY product_hash, user_hash) AS n_versions FROM observations
-        QUALIFY row_number() OVER (PARTITION BY product_hash, user_hash ORDER BY rated_at DESC NULLS LAST, rating_id DESC) = 1)"""
+        QUALIFY row_number() OVER (
+            PARTITION BY product_hash, user_hash ORDER BY rated_at DESC NULLS LAST, rating_id DESC) = 1)"""
 
 PREDICTIONS = f"""
     predictions AS (
-        SELECT o.*, p.id IS NOT NULL AS has_product, u.id IS NOT NULL AS has_user, {dot_of("p.v", "u.v", 3)} AS prediction
+        SELECT o.*, p.id IS NOT NULL AS has_product, u.id IS NOT NULL AS has_user,
+               {dot_of("p.v", "u.v", 3)} AS prediction
         FROM observations o
         LEFT JOIN {vectors_of("product_factors", 3)} p ON p.id = product_hash
         LEFT JOIN {vectors_of("user_factors", 3, "user_hash")} u ON u.id = user_hash)"""
@@ -118,7 +120,8 @@ def answers_from(table: str, rank: int) -> str:
     """A statement of the named lists for `query_items` under the model in `table`."""
     return f"""
     WITH {DICTIONARY}
-    SELECT query_no, q.product_id AS query_product_id, rank, neighbour_hash AS product_hash, by_hash.product_id, similarity
+    SELECT query_no, q.product_id AS query_product_id, rank, neighbour_hash AS product_hash,
+           by_hash.product_id, similarity
     FROM query_items q
     JOIN by_id ON by_id.product_id = q.product_id
     JOIN {top_ten(vectors_of(table, rank), rank)} lists ON lists.product_hash = by_id.product_hash

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from itemsim.operators.factors import WIDE_RANK
 from itemsim.queries.sql_parts import EVENTS, PREDICTIONS, REVIEWS, answers_from, ridge_of, vectors_of
-from itemsim.sources.scratch import scratch_path
-from itemsim.sources.tables import table_path
+from itemsim.scratch import scratch_path
+from itemsim.sources.tables import table_path, table_paths
 from itemsim.streaming import model, ratings, retraining, reviews
 
 
@@ -14,7 +14,9 @@ def stream_ratings_preprocess(spark: SparkSession, folder: str) -> DataFrame:
     return reviews.stream_ratings(spark, table_path(folder, "review_records"), scratch_path(spark, "ratings"))
 
 
-STREAM_RATINGS_PREPROCESS_SQL = f"WITH {REVIEWS} SELECT * FROM triples QUALIFY count(*) OVER (PARTITION BY product_hash) >= 2"
+STREAM_RATINGS_PREPROCESS_SQL = f"""
+    WITH {REVIEWS}
+    SELECT * FROM triples QUALIFY count(*) OVER (PARTITION BY product_hash) >= 2"""
 
 
 def stream_id_dictionary(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,7 +49,9 @@ def stream_latest_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return ratings.stream_current_ratings(spark, table_path(folder, "rating_events"), scratch_path(spark, "current"))
 
 
-STREAM_LATEST_RATINGS_SQL = f"WITH {EVENTS} SELECT product_hash, user_hash, rating_id, rating, rated_at, n_versions FROM latest"
+STREAM_LATEST_RATINGS_SQL = f"""
+    WITH {EVENTS}
+    SELECT product_hash, user_hash, rating_id, rating, rated_at, n_versions FROM latest"""
 
 
 def stream_daily_product_ratings(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,7 +61,8 @@ def stream_daily_product_ratings(spark: SparkSession, folder: str) -> DataFrame:
 
 STREAM_DAILY_PRODUCT_RATINGS_SQL = f"""
     WITH {EVENTS},
-    dated AS (SELECT *, received_at > rated_at + INTERVAL 168 HOURS AS late FROM observations WHERE rated_at IS NOT NULL)
+    dated AS (
+        SELECT *, received_at > rated_at + INTERVAL 168 HOURS AS late FROM observations WHERE rated_at IS NOT NULL)
     SELECT product_hash, (rated_at AT TIME ZONE 'UTC')::DATE AS rated_on, count(*) FILTER (NOT late) AS n_ratings,
            avg(rating) FILTER (NOT late) AS mean_rating, count(*) FILTER (late) AS n_late
     FROM dated GROUP BY 1, 2"""
@@ -65,7 +70,7 @@ STREAM_DAILY_PRODUCT_RATINGS_SQL = f"""
 
 def stream_similar_products(spark: SparkSession, folder: str) -> DataFrame:
     """Arriving product queries, answered from the stored wide model."""
-    products, names, queries = (table_path(folder, name) for name in ("wide_factors", "dictionary_lines", "query_items"))
+    products, names, queries = table_paths(folder, "wide_factors", "dictionary_lines", "query_items")
     return model.stream_answers(spark, products, names, queries, scratch_path(spark, "answers"), WIDE_RANK)
 
 
@@ -74,7 +79,7 @@ STREAM_SIMILAR_PRODUCTS_SQL = answers_from("wide_factors", 16)
 
 def stream_model_error(spark: SparkSession, folder: str) -> DataFrame:
     """The stored model's error on arriving ratings, day by day."""
-    events, products, users = (table_path(folder, name) for name in ("rating_events", "product_factors", "user_factors"))
+    events, products, users = table_paths(folder, "rating_events", "product_factors", "user_factors")
     return model.stream_errors(spark, events, products, users, scratch_path(spark, "errors"))
 
 
@@ -87,7 +92,7 @@ STREAM_MODEL_ERROR_SQL = f"""
 
 def stream_user_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Every user's vector kept current against the stored product vectors as their ratings arrive."""
-    events, products = table_path(folder, "rating_events"), table_path(folder, "product_factors")
+    events, products = table_paths(folder, "rating_events", "product_factors")
     return model.stream_user_factors(spark, events, products, scratch_path(spark, "users"))
 
 
@@ -99,5 +104,5 @@ STREAM_USER_VECTORS_SQL = f"""
 
 def stream_model_retrain(spark: SparkSession, folder: str) -> DataFrame:
     """The log of retrainings on arriving ratings: both models' errors, and whether new lists were published."""
-    events, products, users = (table_path(folder, name) for name in ("rating_events", "product_factors", "user_factors"))
+    events, products, users = table_paths(folder, "rating_events", "product_factors", "user_factors")
     return retraining.stream_retraining(spark, events, products, users, scratch_path(spark, "retraining"))

@@ -7,8 +7,6 @@ from threading import Lock
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from itemsim.sources.folders import read_back
-
 _ROOT_LOCK = Lock()
 
 
@@ -58,4 +56,4 @@ def spill(rows: DataFrame) -> DataFrame:
     """
     path = scratch_path(rows.sparkSession, "spill")
     rows.write.parquet(path)
-    return read_back(rows, path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

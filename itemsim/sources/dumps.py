@@ -5,7 +5,8 @@ split are shuffled, to complete the records that straddle splits. A multi-charac
 but it knows one kind of line ending only, and it repeats records where a split starts among several empty lines.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from itertools import groupby, pairwise
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from itemsim.operators.reviews import parse_reviews, split_reviews
-from itemsim.sources.scratch import materialise
+from itemsim.scratch import materialise
 from itemsim.sources.tables import is_table, read_table
 from itemsim.sources.text import scan_lines
 
@@ -39,15 +40,16 @@ def read_records(spark: SparkSession, path: str, parse: Callable[[DataFrame], Da
     return parsed.where("edge IS NULL").drop("edge", "edge_text").unionByName(straddling)
 
 
-def read_reviews(spark: SparkSession, path: str, split_rows: bool = False) -> DataFrame:
+def read_reviews(spark: SparkSession, path: str, split_rows: bool = False, extra_tags: Sequence[str] = ()) -> DataFrame:
     """Scan a dump once and checkpoint only its parsed reviews, with the raw text of the malformed ones.
 
     With `split_rows`, each row of a table is taken as a stretch of dump text that may hold several reviews.
     """
+    parse = partial(parse_reviews, extra_tags=extra_tags)
     if not is_table(path):
-        return read_records(spark, path, parse_reviews)
+        return read_records(spark, path, parse)
     records = read_records(spark, path)
-    return materialise(parse_reviews(split_reviews(records) if split_rows else records))
+    return materialise(parse(split_reviews(records) if split_rows else records))
 
 
 def dump_text(records: DataFrame) -> DataFrame:

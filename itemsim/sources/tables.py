@@ -31,6 +31,11 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def table_paths(folder: str, *names: str) -> list[str]:
+    """Where a folder of tables keeps each of the named ones."""
+    return [table_path(folder, name) for name in names]
+
+
 def is_table(path: str) -> bool:
     """Inputs that may be either text or Parquet are Parquet if their path ends in `.parquet`."""
     return path.rstrip("/").endswith(".parquet")

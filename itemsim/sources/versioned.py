@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itemsim.operators.groups import first_rows
+from itemsim.scratch import materialise_measuring
 from itemsim.session import MAX_BROADCAST_BYTES
 from itemsim.sources.folders import child_names, exists, publish, publishing, read_note, write_note, write_parts
-from itemsim.sources.scratch import materialise_measuring
 
 
 @dataclass(frozen=True)

@@ -11,8 +11,8 @@ from itemsim.operators.factors import RANK, with_predictions
 from itemsim.operators.groups import lookup
 from itemsim.operators.search import Ranking, VectorSearch
 from itemsim.operators.serving import NEIGHBOUR_SCHEMA, answer_queries
+from itemsim.scratch import materialise
 from itemsim.sources.models import read_factors, read_product_vectors
-from itemsim.sources.scratch import materialise
 from itemsim.sources.tables import stream_table
 from itemsim.sources.text import read_dictionary
 from itemsim.sources.versioned import VersionedTable

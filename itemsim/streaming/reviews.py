@@ -9,7 +9,7 @@ from itemsim.operators.events import PRODUCT
 from itemsim.operators.groups import first_rows, small_groups
 from itemsim.operators.ratings import MIN_REVIEWS, TRIPLE, TRIPLE_SCHEMA, with_hashes
 from itemsim.operators.reviews import INCOMPLETE, NAMES_PRODUCT, USABLE, parse_reviews, quarantined
-from itemsim.sources.scratch import materialise
+from itemsim.scratch import materialise
 from itemsim.sources.tables import stream_table
 from itemsim.sources.versioned import VersionedTable
 from itemsim.streaming.runner import merge_into, wait_for, write_into

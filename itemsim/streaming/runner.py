@@ -10,9 +10,9 @@ from threading import Lock
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from itemsim.scratch import checkpoint_root
 from itemsim.session import fill_in_settings
 from itemsim.sources.folders import exists, temporary_folder
-from itemsim.sources.scratch import checkpoint_root
 from itemsim.sources.versioned import VersionedTable
 
 Commit = Callable[[int, DataFrame], None]

@@ -10,6 +10,7 @@ PRODUCTS = ["Aa", "BB", "polygenelubricants", "p1", "P1", "P1 ", "a,b", "日本"
 USERS = ["AaAa", "BBBB", "unknown", "unknown7", "Unknown", *[f"U{number}" for number in range(25)]]
 SCORES = ["1.0", "2.0", "3.0", "4.0", "5.0", "5.0", "5", "5.0 ", "five", "4,5", "", None]
 ENDINGS = ["\n", "\n", "\r\n", "\r"]
+BROKEN_FILES = [None, "", "\r", "a\r\r\nb\u2028c\x85\n\n \n"]
 BROKEN_LINES = ["", "product,user,score", "1,2", "1,2,", "1,2,NaN", "2147483648,1,5", "1,x,5", "\t1,2,3", "1,2,3\r"]
 
 
@@ -22,7 +23,7 @@ def write_odd_tables(folder: Path, seed: int = 0) -> Path:
     tables = {
         "review_records": [(3 * n, rng.choice("abc"), hour(rng.random() * 5), text) for n, text in enumerate(texts)],
         "dump_lines": _dump_lines(rng),
-        "dump_files": [(f"f{n}", text) for n, text in enumerate([*texts[:9], None, "", "\r", "a\r\r\nb\u2028c\n\n \n"])],
+        "dump_files": [(f"f{n}", text) for n, text in enumerate([*texts[:9], *BROKEN_FILES])],
         "rating_events": _events(rng, products, users),
         "rating_lines": enumerate(
             [f" {rng.choice(products)},{rng.choice(users)} ,{rng.choice(SCORES)}" for _ in range(200)] + BROKEN_LINES

@@ -50,7 +50,7 @@ def test_line_runs(spark):
         "a\r\nb\rc": ["a\nb\nc"],
         "\na\n\n\nb\n": ["a", "b"],
         "a\n\rb\r\r\nc": ["a", "b", "c"],
-        "a\n \nb  c": ["a\n \nb  c"],
+        "a\n \nb\u2028\x85c": ["a\n \nb\u2028\x85c"],
     }
     check(spark, text.line_runs("x"), cases)
 
@@ -80,7 +80,12 @@ def test_tags_are_taken_literally(spark):
 
 
 def test_review_body(spark):
-    cases = {review(text="a\r\n\nb", ending="\r\n"): "a\r\n\nb", "review/text: 😀": "😀", review(text=""): None, "x": None}
+    cases = {
+        review(text="a\r\n\nb", ending="\r\n"): "a\r\n\nb",
+        "review/text: 😀": "😀",
+        review(text=""): None,
+        review(text=None): None,
+    }
     check(spark, reviews.review_body("x", reviews.review_head("x")), cases)
 
 

@@ -61,4 +61,5 @@ def test_families_follow_mutual_links_only(spark):
     links = [(own, other) for own, other in listed if (other, own) in listed]
     degrees = Counter(own for own, _ in links)
     expected = [(own, min(family), len(family), degrees[own]) for own, family in groups_of(range(200), links).items()]
-    assert rows_of(graphs.mutual_families(frame(spark, listed, "query BIGINT, item BIGINT"), spark.range(200))) == expected
+    matches = frame(spark, listed, "query BIGINT, item BIGINT")
+    assert rows_of(graphs.mutual_families(matches, spark.range(200))) == expected

@@ -68,6 +68,12 @@ def test_the_minimum_is_a_parameter(spark, tmp_path, output, min_reviews, n_rati
     assert preprocess.preprocess_ratings(spark, dump, output, min_reviews).count() == n_ratings
 
 
+def test_extra_tags_follow_the_score_and_tell_reviews_apart(spark, tmp_path, output):
+    dump = dump_file(tmp_path / "dump.txt", [review("A", "B", title=title) for title in ("First", "First", None)])
+    preprocess.preprocess_ratings(spark, dump, output, extra_tags=["product/title", "review/userId"])
+    assert sorted(written_lines(f"{output}/ratings")) == ["65,66,5.0,,B", "65,66,5.0,First,B"]
+
+
 def test_dictionary_job(spark, tmp_path, output):
     preprocess.build_dictionary(spark, dump_file(tmp_path / "dump.txt", DUMP), output)
     assert written_lines(f"{output}/dictionary") == [f"{string_hash(name)},{name}" for name in DICTIONARY_IDS]

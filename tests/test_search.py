@@ -1,5 +1,7 @@
 """Every way of searching against brute force, on vectors chosen to provoke ties and rounding."""
 
+from unittest import mock
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -110,11 +112,13 @@ def test_a_large_catalogue_needs_no_cross_join(spark):
     assert "NestedLoop" not in plan and "Cartesian" not in plan
 
 
-@settings(max_examples=25, deadline=None, derandomize=True, database=None)
-@given(st.integers(2, 2500), st.integers(1, 20), st.integers(1, 30), st.booleans(), st.integers(0, 1000))
-def test_a_block_is_searched_exactly(n, rank, k, cosine, seed):
-    vectors, ranking = odd_vectors(n, rank, seed), Ranking(k, cosine)
-    assert_close(in_one_block(vectors, ranking), brute_force(vectors, vectors, ranking, own_ids(vectors)), 1e-12)
+@settings(max_examples=60, deadline=None, derandomize=True, database=None)
+@given(st.integers(2, 1200), st.integers(1, 20), st.integers(1, 30), st.booleans(), st.integers(4, 256))
+def test_a_block_is_searched_exactly(n, rank, k, cosine, strip_items):
+    vectors, ranking = odd_vectors(n, rank, seed=strip_items), Ranking(k, cosine)
+    with mock.patch.multiple(block, _STRIP_ITEMS=strip_items, _MIN_CELL_ITEMS=3 * strip_items):
+        found = in_one_block(vectors, ranking)
+    assert_close(found, brute_force(vectors, vectors, ranking, own_ids(vectors)), 1e-12)
 
 
 def test_near_ties_beyond_the_candidate_buffer_are_ranked_exactly(monkeypatch):

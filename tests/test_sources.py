@@ -10,7 +10,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from itemsim.sources import dumps, folders, scratch, text
+from itemsim import scratch
+from itemsim.sources import dumps, folders, text
 from itemsim.sources.versioned import VersionedTable
 from tests.support import frame, review, rows_of, write_text
 
