@@ -6,6 +6,7 @@ settings, such as `AlsSettings`, gives one option per setting.
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields, is_dataclass, replace
@@ -74,6 +75,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The result is the exit status: 0 for success and 1 if the job refused its input."""
     options = vars(_parser().parse_args(argv))
     job = COMMANDS[options["command"]]
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("itemsim").setLevel(logging.INFO)
     try:
         arguments = {parameter.name: _value(parameter, options) for parameter in _parameters(job)}
         job(build_session(f"itemsim {options['command']}"), **arguments)

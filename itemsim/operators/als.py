@@ -5,6 +5,7 @@ takes only 32-bit ids and can't start from given vectors. Where one of these mat
 iteration, the same equations are solved from grouped sums instead.
 """
 
+import logging
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -26,6 +27,8 @@ from itemsim.operators.least_squares import (
 )
 from itemsim.scratch import materialise
 
+log = logging.getLogger(__name__)
+
 REG = 0.01
 MAX_RATINGS_PER_BLOCK = 10_000_000
 
@@ -72,7 +75,9 @@ def fit(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorMode
 
 def fit_matrix(matrix: RatingMatrix, settings: AlsSettings) -> FactorModel:
     """Like `fit`, for ratings that are prepared once and fitted several times."""
-    if settings.iterations > 1 and _suits_mllib(matrix):
+    uses_mllib = settings.iterations > 1 and _suits_mllib(matrix)
+    log.info("fitting %d ratings with %s: %s", matrix.size, "MLlib" if uses_mllib else "grouped sums", settings)
+    if uses_mllib:
         return _fit_with_mllib(matrix, settings)
     products, users = _alternate(matrix, _with_random_users(matrix.ratings, settings), PRODUCT, USER, settings)
     return FactorModel(gather_features(products, PRODUCT, settings.rank), gather_features(users, USER, settings.rank))

@@ -15,12 +15,13 @@ from itemsim.operators.events import PAIR, PRODUCT, USER
 from itemsim.operators.groups import first_rows, lookup
 from itemsim.operators.search.ranking import COSINE_STEPS
 from itemsim.scratch import materialise, materialise_counting
-from itemsim.session import shuffle_width
+from itemsim.session import task_count
 
 TILE_PRODUCTS = 512
 MIN_LENGTH = 1e-6
 
 _OTHER = "other_product_hash"
+_MIN_ENTRIES_PER_TASK = 10_000
 # Leaving out somewhat fewer users than is allowed lets the count of the others rule out most candidates.
 _SHARE_LEFT_OUT = 0.8
 
@@ -58,10 +59,10 @@ def strong_pairs(pairs: DataFrame, threshold: float = 0.5) -> DataFrame:
     def jaccard(n_shared: Column) -> Column:
         return n_shared / (F.col("size") + F.col("other_size") - n_shared)
 
-    pairs = materialise(pairs)
+    pairs, n_pairs = materialise_counting(pairs)
     entries = materialise(lookup(pairs, _activity(pairs), USER, "left"))
     members = materialise(lookup(entries, _cutoffs(entries, threshold), PRODUCT))
-    meetings = _meetings(members.where("activity > 1 AND activity < cutoff"))
+    meetings = _meetings(members.where("activity > 1 AND activity < cutoff"), n_pairs)
     # Every shared user that goes uncounted here was left out by the product with the lower cutoff.
     oriented = meetings.where(jaccard(F.least("size", "other_size")) >= threshold).selectExpr(
         f"IF(cutoff <= other_cutoff, {PRODUCT}, {_OTHER}) AS {PRODUCT}",
@@ -122,7 +123,7 @@ def _neighbours(entries: DataFrame, n_entries: int, similarity: Column, merit: C
     products = materialise(eligible.join(busiest, PRODUCT, "left"))
     compared = materialise(first_rows(products, ["profile.high", "profile"], [PRODUCT], k + 1))
 
-    directed = _pair_totals(entries, busy, compared.select(PRODUCT, "mass", "busiest")).select(
+    directed = _pair_totals(entries, n_entries, busy, compared.select(PRODUCT, "mass", "busiest")).select(
         F.expr(f"stack(2, {PRODUCT}, {_OTHER}, {_OTHER}, {PRODUCT}) AS (source, neighbour_hash)"),
         "n_shared",
         similarity.alias("similarity"),
@@ -134,12 +135,12 @@ def _neighbours(entries: DataFrame, n_entries: int, similarity: Column, merit: C
     return lookup(sources, lists, "source").select(PRODUCT, "rank", "neighbour_hash", "n_shared", "similarity")
 
 
-def _pair_totals(entries: DataFrame, busy: DataFrame, products: DataFrame) -> DataFrame:
+def _pair_totals(entries: DataFrame, n_entries: int, busy: DataFrame, products: DataFrame) -> DataFrame:
     """`n_shared`, the `dot` of weights and both masses for every two of the products that share two users."""
     members = lookup(entries, products.selectExpr(PRODUCT, "busiest.user_hash AS left_out"), PRODUCT)
     kept = members.where("NOT user_hash <=> left_out").withColumn("is_open", F.isnotnull("left_out")).drop("left_out")
     met = (
-        _meetings(kept)
+        _meetings(kept, n_entries)
         .groupBy(PRODUCT, _OTHER)
         .agg(
             F.count("*").alias("n_met"),
@@ -166,14 +167,14 @@ def _pair_totals(entries: DataFrame, busy: DataFrame, products: DataFrame) -> Da
     ).where("n_shared >= 2")
 
 
-def _meetings(members: DataFrame) -> DataFrame:
+def _meetings(members: DataFrame, n_entries: int) -> DataFrame:
     """Join members (user_hash, activity, product_hash, ...) at their users; the greater product is the `other_`.
 
     A user with many products is cut into tiles, so no join key has more than about `TILE_PRODUCTS` on a side.
     """
     n_blocks = f"coalesce(activity div {TILE_PRODUCTS} + 1, 1)"
     own, every = f"pmod(xxhash64({PRODUCT}), {n_blocks})", f"explode(sequence(0, {n_blocks} - 1))"
-    tile, width = [USER, "tile_row", "tile_column"], shuffle_width(members.sparkSession)
+    tile, width = [USER, "tile_row", "tile_column"], task_count(members.sparkSession, n_entries, _MIN_ENTRIES_PER_TASK)
     traits = members.drop(USER, "activity").columns
     other_traits = [f"{trait} AS other_{trait}" for trait in traits]
     left = members.selectExpr(USER, f"{own} AS tile_row", f"{every} AS tile_column", *traits)

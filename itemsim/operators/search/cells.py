@@ -16,7 +16,7 @@ from itemsim.operators.search.block import MATCH_TYPES, block_matches
 from itemsim.operators.search.cones import SAMPLE_PER_CELL, Cones, Grid, matrix, polar, steps
 from itemsim.operators.search.ranking import MATCH_SCHEMA, Ranking
 from itemsim.scratch import materialise
-from itemsim.session import shuffle_width
+from itemsim.session import task_count
 
 MAX_CELLS = 4096
 
@@ -90,8 +90,9 @@ class CellIndex:
         visits = routed.withColumn("cell", F.explode("cells")).drop("cells")
         cells, n_visits = map(np.asarray, visits.groupBy("cell").count().toArrow().columns)
         n_shards = self.n_shards[np.searchsorted(self.cells, cells)]
-        fair_share = (n_visits * n_shards).sum() // (2 * shuffle_width(self.spark))
-        n_lanes = -(-n_visits // np.clip(fair_share, self.tile_rows // 16 + 1, self.tile_rows))
+        work = int((n_visits * n_shards).sum())
+        lane_rows = min(work // (2 * task_count(self.spark, work, self.tile_rows // 8 + 1)) + 1, self.tile_rows)
+        n_lanes = -(-n_visits // lane_rows)
         n_tiles = n_shards * n_lanes
         tiling = self._per_cell(cells, n_shards=n_shards, n_lanes=n_lanes, first_tile=n_tiles.cumsum() - n_tiles)
 

@@ -1,5 +1,6 @@
 """Choose how queries and catalogue meet, by their measured sizes."""
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -19,7 +20,11 @@ from itemsim.operators.search.cells import CellIndex, draw_sample
 from itemsim.operators.search.cones import Cones, matrix, polar
 from itemsim.operators.search.ranking import MATCH_SCHEMA, Ranking, best_matches
 from itemsim.scratch import materialise, materialise_counting
-from itemsim.session import MAX_BROADCAST_BYTES, shuffle_width
+from itemsim.session import MAX_BROADCAST_BYTES, task_count
+
+log = logging.getLogger(__name__)
+
+_MIN_QUERIES_PER_TASK = 1000
 
 
 @dataclass(frozen=True)
@@ -34,8 +39,8 @@ class SearchLimits:
 class VectorSearch:
     """Top-k search in a catalogue of sound vectors (id, features) with unique ids.
 
-    Results are (query, rank, item, similarity). A catalogue that proves small is broadcast; failing that, a
-    short query list is. Otherwise the catalogue is cut into cells and searched in two passes: its most
+    Results are (query, rank, item, similarity). A query list that proves short is broadcast; failing that, a
+    small catalogue is. Otherwise the catalogue is cut into cells and searched in two passes: its most
     promising cell gives each query a bar, and then it visits only the cells that could still beat that bar.
     All three ways give the same lists. What is prepared for one call is reused by the next.
     """
@@ -60,15 +65,18 @@ class VectorSearch:
         return self._search(_directed(queries), excluded, 1.0)
 
     def _search(self, queries: DataFrame, excluded: DataFrame | None, recall: float) -> DataFrame:
-        queries = queries.withColumn("bar", F.lit(float(self.ranking.floor)))
+        queries, n_queries = materialise_counting(queries.withColumn("bar", F.lit(float(self.ranking.floor))))
+        if excluded is None and n_queries <= self.limits.broadcast_queries:
+            log.info("searching for %d queries by broadcasting them", n_queries)
+            return self._scan_items(queries.toArrow())
         if self._shared_items is not None:
-            return self._scan_queries(queries, excluded, recall)
+            log.info("searching for %d queries by broadcasting the catalogue", n_queries)
+            spread = queries.repartition(task_count(self.spark, n_queries, _MIN_QUERIES_PER_TASK), "id")
+            return self._scan_queries(spread, excluded, recall)
+        log.info("searching for %d queries cell by cell", n_queries)
         if excluded is not None:
             index = self._build_index(self._most_excluded_copies(excluded))
             return self._search_cells(index, index.cones, queries, index.banned_by_shard(excluded))
-        queries, n_queries = materialise_counting(queries)
-        if n_queries <= self.limits.broadcast_queries:
-            return self._scan_items(queries.toArrow())
         # Matches are missed both between cells and within them.
         share = math.sqrt(recall)
         cones = self._index.cones if recall == 1 else self._narrowed_cones(queries, n_queries, share)
@@ -87,7 +95,6 @@ class VectorSearch:
     def _scan_queries(self, queries: DataFrame, excluded: DataFrame | None, recall: float) -> DataFrame:
         """Stream the queries past the broadcast catalogue; every list is final where it is made."""
         items, ranking = self._shared_items, self.ranking
-        queries = queries.repartition(shuffle_width(self.spark), "id")
         if excluded is not None:
             # Only items of the catalogue count, so the broadcast limit also bounds each query's set.
             relevant = excluded.join(F.broadcast(self._items.selectExpr("id AS item")), "item", "left_semi")

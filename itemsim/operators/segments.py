@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from itemsim.functions.columns import evaluated_once
 from itemsim.scratch import materialise_counting
 
 Vector = Sequence[float]
@@ -37,12 +38,11 @@ def segment_vectors(vectors: DataFrame, n_segments: int = 8, iterations: int = 1
         segments = _summarise(points, centres)
 
     number = F.col("segment")
-    own_mean = _literal([segment.mean for segment in segments])[number]
     return _with_nearest(vectors, [centres[segment.segment] for segment in segments]).select(
         "id",
         "segment",
         F.lit([segment.n for segment in segments])[number].cast("bigint").alias("segment_size"),
-        F.sqrt(_squared_distance(own_mean)).alias("distance"),
+        _distances([segment.mean for segment in segments])[number].alias("distance"),
     )
 
 
@@ -60,15 +60,17 @@ def _summarise(points: DataFrame, centres: Sequence[Vector]) -> list[Row]:
 
 
 def _with_nearest(vectors: DataFrame, centres: Sequence[Vector]) -> DataFrame:
-    gaps = vectors.select("*", evaluated_once(gaps=F.transform(_literal(centres), _squared_distance)))
+    gaps = vectors.withColumn("gaps", _distances(centres))
     return gaps.selectExpr("*", "array_min(gaps) AS gap", "INT(array_position(gaps, array_min(gaps)) - 1) AS segment")
 
 
-def _squared_distance(centre: Column) -> Column:
-    differences = F.zip_with("features", centre, lambda own, other: own - other)
-    return F.aggregate(differences, F.lit(0.0), lambda total, difference: total + difference * difference)
+def _distances(centres: Sequence[Vector]) -> Column:
+    """An array of the distances from `features` to each centre. Nested array functions would be interpreted."""
 
+    @F.arrow_udf("ARRAY<DOUBLE>")
+    def distances(features: pa.Array) -> pa.Array:
+        points = np.asarray(features.flatten(), dtype=np.float64).reshape(len(features), 1, -1)
+        offsets = np.arange(len(points) + 1) * len(centres)
+        return pa.ListArray.from_arrays(offsets, np.linalg.norm(points - centres, axis=2).ravel())
 
-def _literal(vectors: Sequence[Vector]) -> Column:
-    arrays = ", ".join(f"array({', '.join(f'{value!r}D' for value in vector)})" for vector in vectors)
-    return F.expr(f"array({arrays})")
+    return distances("features")

@@ -96,7 +96,10 @@ def neighbour_table(spark: SparkSession, path: str) -> VersionedTable:
 def refresh_neighbours(
     spark: SparkSession, products: str, table: str, rank: int = RANK, ranking: Ranking = Ranking()
 ) -> DataFrame:
-    """Bring a neighbour table up to date with new products, rewriting only the lists that change."""
+    """Bring a neighbour table up to date with new products, rewriting only the lists that change.
+
+    The table is made if it doesn't exist. Its products must keep their vectors; a retrained model needs a new table.
+    """
     return add_to_neighbour_table(read_product_vectors(spark, products, rank), neighbour_table(spark, table), ranking)
 
 

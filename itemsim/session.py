@@ -30,6 +30,8 @@ def build_session(app_name: str = "itemsim", settings: Mapping[str, str] | None
     """Start a session. Master and sizing come from spark-submit or `settings`, which also override the defaults."""
     spark = SparkSession.builder.appName(app_name).config(map={**START_SETTINGS, **(settings or {})}).getOrCreate()
     fill_in_settings(spark, DEFAULT_SETTINGS)
+    if spark.sparkContext.master.startswith("local"):
+        fill_in_settings(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)})
     return spark
 
 
@@ -41,9 +43,9 @@ def fill_in_settings(spark: SparkSession, defaults: Mapping[str, str]) -> list[s
     return unset
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """Task count for stages that compute much on few bytes, which Spark would otherwise coalesce."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def task_count(spark: SparkSession, n_rows: int, min_rows_per_task: int) -> int:
+    """Tasks for a stage that computes much on few bytes, and that Spark would therefore coalesce too far."""
+    return min(n_rows // min_rows_per_task + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:

@@ -1,5 +1,6 @@
 """Output folders that appear whole or not at all, on any Hadoop file system with atomic renames."""
 
+import logging
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -9,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from itemsim.session import together
 
+log = logging.getLogger(__name__)
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder lies at the path."""
@@ -83,6 +86,7 @@ def publishing(spark: SparkSession, output: str) -> Iterator[str]:
         moved = not file_system.exists(target) and file_system.rename(source, target)
         if not moved or exists(spark, f"{target}/{source.getName()}"):
             raise FileExistsError(f"could not publish {output}; another run may have made it")
+    log.info("published %s", output)
 
 
 def write_parts(folder: str, **parts: DataFrame) -> None:

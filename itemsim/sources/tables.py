@@ -23,7 +23,8 @@ SCHEMAS = {
     "wide_factors": "product_hash BIGINT, features ARRAY<FLOAT>",
 }
 
-MAX_BYTES_PER_BATCH = 16 << 30
+# A backlog is taken in batches of bounded size. By default Spark would skip a file with an old modification time.
+STREAM_OPTIONS = {"maxBytesPerTrigger": 16 << 30, "maxFileAge": "36500d"}
 
 
 def table_path(folder: str, name: str) -> str:
@@ -52,11 +53,11 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Follow the Parquet files at `path` as a stream; a backlog is taken in batches of bounded size."""
+    """Follow the Parquet files at `path` as a stream."""
     if is_file(spark, path):
         # A file stream accepts a folder or a glob, so a single file is named by a glob that matches only it.
         path = f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).parquet(path)
+    return spark.readStream.schema(SCHEMAS[name]).options(**STREAM_OPTIONS).parquet(path)
 
 
 def summary_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:

@@ -60,6 +60,7 @@ def salted_shuffles(monkeypatch):
     """Make small ratings take the way of very large ones: nothing broadcast, hot ids split, no MLlib."""
     monkeypatch.setattr(alternation, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(alternation, "MIN_HOT_RATINGS", 1)
+    monkeypatch.setattr(alternation, "MIN_RATINGS_PER_TASK", 1)
     monkeypatch.setattr(als, "MAX_RATINGS_PER_BLOCK", 10)
 
 
@@ -103,6 +104,16 @@ def test_ids_beyond_32_bits_are_fitted(spark):
     assert_users_are_optimal(ratings, *map(vectors_by_id, model), settings)
 
 
+@pytest.mark.parametrize("settings", [AlsSettings(), AlsSettings(iterations=12, reg=0.1)])
+def test_a_model_survives_the_loss_of_all_cached_blocks(spark, settings):
+    ratings = tasteful_ratings(30)
+    model = als.fit(frame(spark, ratings, RATING_SCHEMA), settings)
+    products = vectors_by_id(model.products)
+    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert_users_are_optimal(ratings, products, vectors_by_id(model.users), settings)
+
+
 def test_implicit_and_nonnegative_queries_fit_their_views_of_the_feed(spark, tmp_path):
     ratings = tasteful_ratings()
     outdated = [(rated, user, 1.0) for rated, user, _ in ratings[:50]]

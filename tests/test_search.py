@@ -13,9 +13,9 @@ from itemsim.operators.search.cones import Cones, Grid, polar
 from tests.support import assert_close, final_plan, frame, rows_of
 
 WAYS = {
-    "broadcast_catalogue": SearchLimits(),
-    "broadcast_queries": SearchLimits(broadcast_bytes=0, tile_rows=100),
-    "cells": SearchLimits(broadcast_bytes=0, broadcast_queries=0, tile_rows=150),
+    "broadcast_catalogue": SearchLimits(broadcast_queries=-1),
+    "broadcast_queries": SearchLimits(tile_rows=100),
+    "cells": SearchLimits(broadcast_bytes=0, broadcast_queries=-1, tile_rows=150),
 }
 
 

@@ -62,6 +62,7 @@ def test_the_minimum_rule_never_gathers_a_bestseller(numbers):
 @pytest.mark.parametrize("broadcast_bytes", [0, 1 << 30])
 def test_training_splits_a_hot_pair(numbers, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(alternation, "MIN_HOT_RATINGS", 1)
+    monkeypatch.setattr(alternation, "MIN_RATINGS_PER_TASK", 1)
     monkeypatch.setattr(alternation, "MAX_BROADCAST_BYTES", broadcast_bytes)
     ratings = numbers.selectExpr(f"{HOT_KEY} AS product_hash", f"{HOT_KEY} AS user_hash", "5D AS rating")
     matrix = alternation.RatingMatrix(ratings)

@@ -1,6 +1,9 @@
 """Streams give their batch result whatever the order and batching of arrivals, and wherever they are stopped."""
 
+import os
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import partial
 
@@ -96,6 +99,23 @@ def test_unanswered_queries_are_reported(spark, tmp_path, output):
     assert rows_of(skipped) == [(1, "c", 3, "untrained"), (2, None, None, "unknown")]
 
 
+def test_a_running_stream_takes_a_file_however_old(spark, tmp_path, output):
+    source = write_table(tmp_path, "review_records", records([review()]))
+    (late_file,) = os.scandir(write_table(tmp_path / "late", "review_records", records([None])))
+    os.utime(late_file, (0, 0))
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(reviews.stream_intake_counts, spark, source, output, interval="100 milliseconds")
+        try:
+            while not (running.done() or VersionedTable(spark, output, reviews.INTAKE_SCHEMA).has(0)):
+                time.sleep(0.1)
+            shutil.move(late_file, source)
+            spark.streams.active[0].processAllAvailable()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows_of(running.result()) == [(hour(0), 2, 0, 1, 1)]
+
+
 def test_a_table_without_its_checkpoint_is_not_resumed(spark, tmp_path, output):
     VersionedTable(spark, output, "id BIGINT").commit(0, spark.range(1))
     with pytest.raises(FileExistsError, match="no stream checkpoint"):
