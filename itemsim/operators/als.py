@@ -34,7 +34,8 @@ MAX_RATINGS_PER_BLOCK = 10_000_000
 
 _RATINGS_PER_BLOCK = 2_000_000
 _MAX_BLOCKS = 4096
-_CHECKPOINT_EVERY = 2
+# MLlib frees its shuffle files only at checkpoints.
+_MLLIB_CHECKPOINT_INTERVAL = 5
 
 
 @dataclass(frozen=True)
@@ -127,6 +128,7 @@ def _fit_with_mllib(matrix: RatingMatrix, settings: AlsSettings) -> FactorModel:
         seed=settings.seed,
         numItemBlocks=blocks,
         numUserBlocks=blocks,
+        checkpointInterval=_MLLIB_CHECKPOINT_INTERVAL,
     ).fit(matrix.ratings)
 
     def counted(factors: DataFrame, key: str) -> DataFrame:
@@ -151,11 +153,11 @@ def _alternate(
 ) -> tuple[DataFrame, DataFrame]:
     """Solve the `first` side and then the `second` in each iteration; `start` is the ratings with initial vectors."""
     given, seconds = start, start.select(second, *elements(settings.rank)).distinct()
-    for remaining in reversed(range(settings.iterations if matrix.size else 1)):
-        firsts = _solve_side(given, seconds, first, settings)
-        if remaining % _CHECKPOINT_EVERY == 0 and not settings.implicit:
-            firsts = materialise(firsts)
+    for _ in range(settings.iterations if matrix.size else 1):
+        firsts = materialise(_solve_side(given, seconds, first, settings))
         seconds = _solve_side(matrix.joined(firsts.drop("n_ratings"), first), firsts, second, settings)
+        if settings.implicit:
+            seconds = materialise(seconds)
         given = matrix.joined(seconds.drop("n_ratings"), second)
     return firsts, seconds
 
@@ -171,5 +173,4 @@ def _solve_side(ratings: DataFrame, others: DataFrame, key: str, settings: AlsSe
         equations = own.withColumns({name: F.col(name) + total for name, total in zip(gram, shared)})
     else:
         equations = normal_equations(ratings, key, rank)
-    solved = solve(equations, rank, settings.reg, settings.nonnegative).select(key, "n_ratings", *elements(rank))
-    return materialise(solved) if settings.implicit else solved
+    return solve(equations, rank, settings.reg, settings.nonnegative).select(key, "n_ratings", *elements(rank))

@@ -7,8 +7,6 @@ from itemsim.operators.alternation import RatingMatrix, by_side
 from itemsim.operators.events import PRODUCT, USER
 from itemsim.scratch import materialise
 
-_CHECKPOINT_EVERY = 3
-
 
 def fit_biases(ratings: DataFrame, iterations: int = 10, damping: float = 10.0) -> DataFrame:
     """(side, id_hash, n_ratings, bias, global_mean), fitting products and then users in each iteration.
@@ -21,10 +19,8 @@ def fit_biases(ratings: DataFrame, iterations: int = 10, damping: float = 10.0)
         unexplained = F.sum(F.col("rating") - matrix.mean - F.col("bias"))
         offset = [F.count("*").alias("n_ratings"), (unexplained / (F.count("*") + damping)).alias("bias")]
         with_user_bias = matrix.ratings.withColumn("bias", F.lit(0.0))
-        for remaining in reversed(range(iterations)):
-            products = with_user_bias.groupBy(PRODUCT).agg(*offset)
-            if remaining % _CHECKPOINT_EVERY == 0:
-                products = materialise(products)
+        for _ in range(iterations):
+            products = materialise(with_user_bias.groupBy(PRODUCT).agg(*offset))
             users = matrix.joined(products.select(PRODUCT, "bias"), PRODUCT).groupBy(USER).agg(*offset)
             with_user_bias = matrix.joined(users.select(USER, "bias"), USER)
         return by_side(products, materialise(users)).withColumn("global_mean", F.lit(matrix.mean))

@@ -64,6 +64,22 @@ def write_table(folder: Path, name: str, rows: Iterable[Sequence]) -> str:
     return str(table)
 
 
+def write_feed(folder: Path, ratings: Iterable[tuple]) -> str:
+    """Write (product, user, rating) as `rating_events`, with resent rows and nameless ones; return the folder."""
+    rows = events([*ratings, (None, 1, 3.0), (1, None, 3.0), (None, None, None)])
+    write_table(folder, "rating_events", rows)
+    write_table(folder, "rating_events", rows[::3])
+    return str(folder)
+
+
+def write_wide_vectors(folder: Path, vectors: Iterable[tuple]) -> str:
+    """Write (id, vector) as `wide_factors`, with some broken vectors under further ids; return the folder."""
+    broken = [[], [1.0] * 17, [math.nan] * 16, [math.inf] * 16, [None] * 16]
+    write_table(folder, "wide_factors", vectors)
+    write_table(folder, "wide_factors", enumerate(broken, 10**9))
+    return str(folder)
+
+
 def write_text(path: Path, text: str) -> str:
     """Write a file with exactly the given line endings."""
     path.parent.mkdir(parents=True, exist_ok=True)

@@ -4,28 +4,29 @@ from collections import Counter
 
 import numpy as np
 
-from itemsim.operators import dump_reports, rating_reports
-from tests.support import frame, rows_of
+from itemsim.operators import rating_reports
+from itemsim.queries.dump_reports import approx_distinct_reviewers
+from itemsim.queries.rating_matrix import approx_activity_quantiles
+from tests.support import records, review, rows_of, write_feed, write_table
 
-PAIR_SCHEMA = "product_hash BIGINT, user_hash BIGINT"
 
+def test_estimated_users_are_close_at_every_size(spark, tmp_path):
+    sizes = {f"P{n}": n for n in (1, 2, 7, 300, 5000, 40_000)}
+    usable = [review(product, f"U{user}") for product, size in sizes.items() for user in range(size)]
+    unusable = [None, "", review("P1", "unknown"), review("P2", "other", score=None)]
+    write_table(tmp_path, "review_records", records(usable + unusable))
+    write_table(tmp_path, "review_records", records(usable))
+    estimates = rows_of(approx_distinct_reviewers(spark, str(tmp_path)))
+    assert [product for product, _, _ in estimates] == sorted(sizes)
+    for product, n_reviews, estimate in estimates:
+        assert n_reviews == 2 * sizes[product] and abs(estimate - sizes[product]) <= 0.03 * sizes[product]
 
-def test_estimated_users_are_close_at_every_size(spark):
-    sizes = frame(spark, [(n,) for n in (1, 2, 7, 300, 5000, 80_000)], "n INT")
-    reviews = sizes.selectExpr("n", "explode(sequence(1, 2 * n)) AS user").selectExpr(
-        "STRING(n) AS product_id", "STRING(user % n) AS user_id", "'5' AS score_text", "false AS is_anonymous"
-    )
-    estimates = rows_of(dump_reports.estimated_user_counts(reviews))
-    assert len(estimates) == 6
-    for size, n_reviews, estimate in estimates:
-        assert n_reviews == 2 * int(size) and abs(estimate - int(size)) <= 0.03 * int(size)
 
-
-def test_quantiles_are_degrees_of_nearly_the_right_rank(spark):
+def test_quantiles_are_degrees_of_nearly_the_right_rank(spark, tmp_path):
     rng = np.random.default_rng(0)
     pairs = set(zip(rng.zipf(1.2, 100_000).tolist(), rng.integers(30_000, size=100_000).tolist()))
     degrees = {side: np.array(list(Counter(ids).values())) for side, ids in zip(("product", "user"), zip(*pairs))}
-    quantiles = rows_of(rating_reports.degree_quantiles(frame(spark, pairs, PAIR_SCHEMA)))
+    quantiles = rows_of(approx_activity_quantiles(spark, write_feed(tmp_path, [(*pair, None) for pair in pairs])))
     assert [row[:2] for row in quantiles] == [(side, q) for side in degrees for q in rating_reports.QUANTILES]
     for side, q, degree, n_ids in quantiles:
         assert n_ids == len(degrees[side]) and degree in degrees[side]

@@ -2,13 +2,16 @@
 
 import random
 from collections import Counter
+from math import nan
 
+import numpy as np
 import pytest
 
 from itemsim.operators import components, graphs
-from tests.support import frame, rows_of
-
-PAIR_SCHEMA = "product_hash BIGINT, user_hash BIGINT"
+from itemsim.operators.search import Ranking
+from itemsim.queries import rating_matrix, similarity
+from tests.brute_force import best_by_all_pairs, own_ids
+from tests.support import frame, rows_of, write_feed, write_wide_vectors
 
 
 def awkward_pairs() -> list[tuple[int, int]]:
@@ -29,8 +32,18 @@ def groups_of(nodes, links) -> dict:
     return group
 
 
+def peeled(pairs, minimum: int) -> set:
+    core = set(pairs)
+    while True:
+        n_users, n_products = Counter(pair[0] for pair in core), Counter(pair[1] for pair in core)
+        weak = {(product, user) for product, user in core if min(n_users[product], n_products[user]) < minimum}
+        if not weak:
+            return core
+        core -= weak
+
+
 @pytest.mark.parametrize("edges_per_task", [components.MAX_EDGES_PER_TASK, 10])
-def test_rating_components(spark, monkeypatch, edges_per_task):
+def test_rating_components(spark, tmp_path, monkeypatch, edges_per_task):
     monkeypatch.setattr(components, "MAX_EDGES_PER_TASK", edges_per_task)
     pairs = awkward_pairs()
     links = [(("product", product), ("user", user)) for product, user in pairs]
@@ -38,28 +51,33 @@ def test_rating_components(spark, monkeypatch, edges_per_task):
     for node, members in groups_of({node for link in links for node in link}, links).items():
         products = [id_hash for side, id_hash in members if side == "product"]
         expected.append((*node, min(products), len(products), len(members) - len(products)))
-    assert rows_of(graphs.rating_components(frame(spark, pairs, PAIR_SCHEMA))) == sorted(expected)
+    folder = write_feed(tmp_path, [(*pair, None) for pair in pairs])
+    assert rows_of(rating_matrix.rating_graph_components(spark, folder)) == sorted(expected)
 
 
-@pytest.mark.parametrize("minimum", [2, 3, 50])
-def test_rating_core(spark, minimum):
+def test_the_core_keeps_all_finite_ratings_of_its_pairs(spark, tmp_path):
     pairs = awkward_pairs()
-    ratings, core = [(*pair, number) for number, pair in enumerate(pairs + pairs[::2])], set(pairs)
-    while True:
-        n_users, n_products = Counter(pair[0] for pair in core), Counter(pair[1] for pair in core)
-        weak = {(product, user) for product, user in core if min(n_users[product], n_products[user]) < minimum}
-        if not weak:
-            break
-        core -= weak
-    found = graphs.rating_core(frame(spark, ratings, f"{PAIR_SCHEMA}, rating_id BIGINT"), minimum)
-    assert rows_of(found) == sorted(rating for rating in ratings if rating[:2] in core)
+    ratings, core = [(*pair, 4.0) for pair in pairs + pairs[::2]], peeled(pairs, 2)
+    # A rating here would close the long tail into a ring.
+    folder = write_feed(tmp_path, [*ratings, (100, 3200, nan)])
+    expected = [(rating_id, *rating) for rating_id, rating in enumerate(ratings) if rating[:2] in core]
+    assert rows_of(rating_matrix.rating_core_filter(spark, folder)) == expected
+
+
+@pytest.mark.parametrize("minimum", [3, 50])
+def test_cores_of_a_higher_minimum(spark, minimum):
+    pairs = awkward_pairs()
+    found = graphs.rating_core(frame(spark, pairs, "product_hash BIGINT, user_hash BIGINT"), minimum)
+    assert rows_of(found) == sorted(peeled(pairs, minimum))
 
 
-def test_families_follow_mutual_links_only(spark):
-    rng = random.Random(1)
-    listed = {(own, other) for own in range(200) for other in rng.sample([own - 2, own - 1, own + 1, own + 2], 2)}
+def test_families_follow_mutual_links_only(spark, tmp_path):
+    rng = np.random.default_rng(1)
+    arc = np.pad([(np.cos(n / 100), np.sin(n / 100)) for n in range(150)], ((0, 0), (0, 14)))
+    vectors = dict(enumerate(np.vstack([arc, rng.normal(size=(100, 16)), np.ones((30, 16))]).astype(np.float32)))
+    listed = {(row[0], row[2]) for row in best_by_all_pairs(vectors, vectors, Ranking(cosine=True), own_ids(vectors))}
     links = [(own, other) for own, other in listed if (other, own) in listed]
     degrees = Counter(own for own, _ in links)
-    expected = [(own, min(family), len(family), degrees[own]) for own, family in groups_of(range(200), links).items()]
-    matches = frame(spark, listed, "query BIGINT, item BIGINT")
-    assert rows_of(graphs.mutual_families(matches, spark.range(200))) == expected
+    expected = [(own, min(family), len(family), degrees[own]) for own, family in groups_of(vectors, links).items()]
+    folder = write_wide_vectors(tmp_path, [*vectors.items(), (-1, np.zeros(16, np.float32))])
+    assert rows_of(similarity.mutual_neighbour_groups(spark, folder)) == expected

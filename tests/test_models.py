@@ -12,11 +12,12 @@ from itemsim.operators.als import AlsSettings
 from itemsim.operators.baseline import fit_biases
 from itemsim.operators.evaluation import list_stability
 from itemsim.operators.events import hold_out_latest
-from itemsim.operators.segments import segment_vectors
+from itemsim.operators.search import Ranking
 from itemsim.plans import training
 from itemsim.queries import models
 from itemsim.sources.models import load_model
-from tests.support import assert_close, events, frame, hour, rows_of, write_table, write_text
+from tests.brute_force import best_by_all_pairs, own_ids
+from tests.support import assert_close, events, frame, hour, rows_of, write_table, write_text, write_wide_vectors
 
 RATING_SCHEMA = "product_hash BIGINT, user_hash BIGINT, rating DOUBLE"
 
@@ -182,6 +183,19 @@ def test_more_iterations_give_steadier_lists(spark):
     assert 0 <= rough.mean_overlap < converged.mean_overlap <= 1
 
 
+def test_stability_is_the_overlap_of_the_two_models_lists(spark, tmp_path):
+    ratings = tasteful_ratings(30) + [(edition, 1, 0.0) for edition in (70, 71)]
+    write_table(tmp_path, "rating_lines", enumerate(["", "1,2,NaN", *["{},{},{}".format(*row) for row in ratings]]))
+    lists = [defaultdict(set), defaultdict(set)]
+    for seed, listed in enumerate(lists, 1):
+        vectors = vectors_by_id(als.fit(frame(spark, ratings, RATING_SCHEMA), AlsSettings(seed=seed)).products)
+        for own, _, other, _ in best_by_all_pairs(vectors, vectors, Ranking(), own_ids(vectors)):
+            listed[own].add(other)
+    overlaps = [len(lists[0][own] & lists[1][own]) / len(lists[0][own] | lists[1][own]) for own in lists[0]]
+    rough = min(models.neighbour_stability(spark, str(tmp_path)).collect())
+    assert (rough.iterations, rough.n_products, rough.mean_overlap) == (1, 32, pytest.approx(np.mean(overlaps)))
+
+
 def test_factors_recommend_better_than_popularity_when_users_keep_to_a_genre(spark, tmp_path):
     rng = np.random.default_rng(0)
     histories = {user: (12 * (user % 6) + rng.permutation(12)[:7]).tolist() for user in range(180)}
@@ -227,10 +241,10 @@ def test_folding_in_and_retraining_write_copies(spark, tmp_path):
 
 
 @pytest.mark.parametrize("n_distinct", [1, 8, 9, 400])
-def test_segments_are_filled_and_measured_from_their_means(spark, n_distinct):
-    distinct = np.random.default_rng(0).normal(size=(n_distinct, 4)).astype(np.float32)
+def test_segments_are_filled_and_measured_from_their_means(spark, tmp_path, n_distinct):
+    distinct = np.random.default_rng(0).normal(size=(n_distinct, 16)).astype(np.float32)
     points = np.vstack([distinct, distinct[[0] * 200]])
-    rows = rows_of(segment_vectors(frame(spark, enumerate(points), "id BIGINT, features ARRAY<FLOAT>")))
+    rows = rows_of(models.product_segments(spark, write_wide_vectors(tmp_path, enumerate(points))))
     _, segments, sizes, distances = map(np.array, zip(*rows))
     assert set(segments) == set(range(min(n_distinct, 8))) and len(set(segments[n_distinct:])) == 1
     means = np.array([points[segments == segment].mean(axis=0, dtype=float) for segment in range(min(n_distinct, 8))])

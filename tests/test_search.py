@@ -10,7 +10,9 @@ from hypothesis import strategies as st
 
 from itemsim.operators.search import Ranking, SearchLimits, VectorSearch, block
 from itemsim.operators.search.cones import Cones, Grid, polar
-from tests.support import assert_close, final_plan, frame, rows_of
+from itemsim.queries.similarity import approx_product_neighbours
+from tests.brute_force import best_by_all_pairs, own_ids
+from tests.support import assert_close, final_plan, frame, rows_of, write_wide_vectors
 
 WAYS = {
     "broadcast_catalogue": SearchLimits(broadcast_queries=-1),
@@ -30,24 +32,6 @@ def odd_vectors(n: int, rank: int, seed: int = 0) -> dict[int, np.ndarray]:
     return dict(zip((rng.permutation(n) - n // 2).tolist(), vectors.astype(np.float32)))
 
 
-def brute_force(queries: dict, items: dict, ranking: Ranking, banned: dict) -> list[tuple]:
-    ids, matrix, rows = np.array(list(items)), np.array(list(items.values()), dtype=float), []
-    for query, vector in queries.items():
-        similarity = merit = sum(matrix.T * vector.astype(float)[:, None])
-        if ranking.cosine:
-            lengths = np.sqrt(sum(matrix.T**2)) * np.sqrt(sum(vector.astype(float) ** 2))
-            similarity = similarity / np.where(lengths > 0, lengths, 1)
-            merit = np.round(similarity, 9)
-        order = np.lexsort((ids, -merit))
-        order = order[(similarity[order] > ranking.floor) & ~np.isin(ids[order], banned.get(query, []))]
-        rows += [(query, rank, ids[at], similarity[at]) for rank, at in enumerate(order[: ranking.k], 1)]
-    return rows
-
-
-def own_ids(vectors: dict) -> dict:
-    return {own: [own] for own in vectors}
-
-
 def as_frame(spark, vectors: dict):
     return frame(spark, vectors.items(), "id BIGINT, features ARRAY<FLOAT>")
 
@@ -67,31 +51,35 @@ def test_neighbours_are_exact(spark, way, rank, ranking):
     vectors = odd_vectors(900, rank)
     catalogue = as_frame(spark, vectors)
     found = VectorSearch(catalogue, ranking, WAYS[way]).neighbours(catalogue)
-    assert_close(rows_of(found), brute_force(vectors, vectors, ranking, own_ids(vectors)), 1e-12)
+    assert_close(rows_of(found), best_by_all_pairs(vectors, vectors, ranking, own_ids(vectors)), 1e-12)
 
 
 @pytest.mark.parametrize("way", ["broadcast_catalogue", "cells"])
 def test_excluded_items_use_up_no_places(spark, way):
     items, users = odd_vectors(600, 3), odd_vectors(200, 3, seed=1)
     banned = {}
-    for user, rank, item, _ in brute_force(users, items, Ranking(k=40), {}):
+    for user, rank, item, _ in best_by_all_pairs(users, items, Ranking(k=40), {}):
         if rank % 3:
             banned.setdefault(user, []).append(item)
     banned[0], banned[1] = list(items), list(items)[:-4]
     pairs = [(user, item) for user, excluded in banned.items() for item in excluded]
     excluded = frame(spark, [*pairs, *pairs[:50], (None, 1), (2, None), (2, 10**6)], "user BIGINT, item BIGINT")
     found = VectorSearch(as_frame(spark, items), limits=WAYS[way]).best_items(as_frame(spark, users), excluded)
-    assert_close(rows_of(found), brute_force(users, items, Ranking(), banned), 1e-12)
+    assert_close(rows_of(found), best_by_all_pairs(users, items, Ranking(), banned), 1e-12)
 
 
-@pytest.mark.parametrize("limits", [SearchLimits(), SearchLimits(0, 0, tile_rows=1500)])
-def test_approximate_lists_are_full_and_mostly_right(spark, limits):
+@pytest.mark.parametrize("in_cells", [False, True])
+def test_approximate_lists_are_full_and_mostly_right(spark, tmp_path, in_cells):
     rng = np.random.default_rng(2)
     clustered = rng.normal(0, 1, (20, 16))[rng.integers(20, size=5000)] + rng.normal(0, 0.7, (5000, 16))
+    clustered[:20], clustered[20], clustered[21] = clustered[22], 0, -clustered[22]
     vectors = dict(enumerate(clustered.astype(np.float32)))
-    catalogue = as_frame(spark, vectors)
-    found = rows_of(VectorSearch(catalogue, limits=limits).neighbours(catalogue, recall=0.9))
-    exact = brute_force(vectors, vectors, Ranking(), own_ids(vectors))
+    if in_cells:
+        catalogue = as_frame(spark, vectors)
+        found = rows_of(VectorSearch(catalogue, limits=SearchLimits(0, 0, 1500)).neighbours(catalogue, recall=0.9))
+    else:
+        found = rows_of(approx_product_neighbours(spark, write_wide_vectors(tmp_path, vectors.items())))
+    exact = best_by_all_pairs(vectors, vectors, Ranking(), own_ids(vectors))
     assert [row[:2] for row in found] == [row[:2] for row in exact]
     shared = {(query, item) for query, _, item, _ in found} & {(query, item) for query, _, item, _ in exact}
     assert 0.9 <= len(shared) / len(exact) < 1
@@ -118,14 +106,15 @@ def test_a_block_is_searched_exactly(n, rank, k, cosine, strip_items):
     vectors, ranking = odd_vectors(n, rank, seed=strip_items), Ranking(k, cosine)
     with mock.patch.multiple(block, _STRIP_ITEMS=strip_items, _MIN_CELL_ITEMS=3 * strip_items):
         found = in_one_block(vectors, ranking)
-    assert_close(found, brute_force(vectors, vectors, ranking, own_ids(vectors)), 1e-12)
+    assert_close(found, best_by_all_pairs(vectors, vectors, ranking, own_ids(vectors)), 1e-12)
 
 
 def test_near_ties_beyond_the_candidate_buffer_are_ranked_exactly(monkeypatch):
     monkeypatch.setattr(block, "_MAX_CANDIDATES", 5000)
     nudges = np.random.default_rng(3).integers(-3, 4, (1500, 4)) * 2.0**-23
     vectors = dict(enumerate((1 + nudges).astype(np.float32)))
-    assert_close(in_one_block(vectors, Ranking()), brute_force(vectors, vectors, Ranking(), own_ids(vectors)), 1e-15)
+    expected = best_by_all_pairs(vectors, vectors, Ranking(), own_ids(vectors))
+    assert_close(in_one_block(vectors, Ranking()), expected, 1e-15)
 
 
 def test_narrowed_cones_still_find_a_lone_positive_neighbour():
