@@ -13,7 +13,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from itemsim.operators.alternation import RatingMatrix
+from itemsim.operators.alternation import MAX_RATINGS_PER_TASK, RatingMatrix
 from itemsim.operators.events import PAIR, PRODUCT, USER
 from itemsim.operators.factors import RANK, sound_vectors
 from itemsim.operators.groups import lookup
@@ -30,7 +30,6 @@ from itemsim.scratch import materialise
 log = logging.getLogger(__name__)
 
 REG = 0.01
-MAX_RATINGS_PER_BLOCK = 10_000_000
 
 _RATINGS_PER_BLOCK = 2_000_000
 _MAX_BLOCKS = 4096
@@ -110,7 +109,7 @@ def fold_in_products(
 def _suits_mllib(matrix: RatingMatrix) -> bool:
     heaviest = max((n for counts in matrix.hot.values() for n in counts.values()), default=0)
     largest_block = max(heaviest, matrix.size // _MAX_BLOCKS)
-    return matrix.size > 0 and matrix.has_32_bit_ids and largest_block <= MAX_RATINGS_PER_BLOCK
+    return matrix.size > 0 and matrix.has_32_bit_ids and largest_block <= MAX_RATINGS_PER_TASK
 
 
 def _fit_with_mllib(matrix: RatingMatrix, settings: AlsSettings) -> FactorModel:

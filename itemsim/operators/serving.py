@@ -55,9 +55,10 @@ def answer_queries(queries: DataFrame, dictionary: Dictionary, search: VectorSea
     asked = resolved.where("status = 'ready'").selectExpr(
         "query_no", "product_id AS query_product_id", "product_hash AS query_hash", "features AS query_features"
     )
-    lists = lookup(_lists(resolved, search), dictionary.by_hash, PRODUCT, "left")
+    details = dictionary.by_hash
     if explain:
-        lists = lookup(lists, search.catalogue.toDF(PRODUCT, "features"), PRODUCT, "left")
+        details = search.catalogue.toDF(PRODUCT, "features").join(details, PRODUCT, "left")
+    lists = lookup(_lists(resolved, search), details, PRODUCT, "left")
     return Answers(
         lookup(asked, lists, "query_hash").selectExpr(*(_EXPLAINED_COLUMNS if explain else _PLAIN_COLUMNS)),
         resolved.where("status <> 'ready'").drop("features"),

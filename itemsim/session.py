@@ -29,12 +29,17 @@ Result = TypeVar("Result")
 def build_session(app_name: str = "itemsim", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Master and sizing come from spark-submit or `settings`, which also override the defaults."""
     spark = SparkSession.builder.appName(app_name).config(map={**START_SETTINGS, **(settings or {})}).getOrCreate()
-    fill_in_settings(spark, DEFAULT_SETTINGS)
-    if spark.sparkContext.master.startswith("local"):
-        fill_in_settings(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)})
+    fill_in_settings(spark, DEFAULT_SETTINGS | local_defaults(spark))
     return spark
 
 
+def local_defaults(spark: SparkSession) -> dict[str, str]:
+    """On one machine, a shuffle partition per core instead of Spark's 200; nothing on a cluster."""
+    context = spark.sparkContext
+    is_local = context.master.startswith("local")
+    return {"spark.sql.shuffle.partitions": str(context.defaultParallelism)} if is_local else {}
+
+
 def fill_in_settings(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
     """Apply those of the defaults that the session leaves unset, and return their names."""
     unset = [name for name in defaults if spark.conf.get(name, None) is None]

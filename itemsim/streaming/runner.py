@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from itemsim.scratch import checkpoint_root
-from itemsim.session import fill_in_settings
+from itemsim.session import fill_in_settings, local_defaults
 from itemsim.sources.folders import exists, temporary_folder
 from itemsim.sources.versioned import VersionedTable
 
@@ -77,7 +77,7 @@ def _start(stream: DataFrame, table: VersionedTable, commit: Commit, interval: s
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     # A stream copies the session's settings as it starts, so the defaults are needed for just that moment.
     with _SETTINGS_LOCK:
-        filled = fill_in_settings(spark, STATE_DEFAULTS)
+        filled = fill_in_settings(spark, STATE_DEFAULTS | local_defaults(spark))
         try:
             return writer.start()
         finally:

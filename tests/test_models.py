@@ -62,7 +62,7 @@ def salted_shuffles(monkeypatch):
     monkeypatch.setattr(alternation, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(alternation, "MIN_HOT_RATINGS", 1)
     monkeypatch.setattr(alternation, "MIN_RATINGS_PER_TASK", 1)
-    monkeypatch.setattr(als, "MAX_RATINGS_PER_BLOCK", 10)
+    monkeypatch.setattr(als, "MAX_RATINGS_PER_TASK", 10)
 
 
 def with_hot_ids(ratings: list[tuple]) -> list[tuple]:
