@@ -42,23 +42,26 @@ def distinct_neighbours(vectors: DataFrame, ranking: Ranking = Ranking()) -> Dat
     """Every vector's matches when equal vectors count as one product, which goes by the smallest of their ids."""
     originals = materialise(vectors.groupBy("features").agg(F.min("id").alias("id")))
     editions = lookup(vectors, originals.toDF("features", "query"), "features", "left")
-    matches = lookup(editions, neighbours(originals, ranking), "query")
+    # Spark estimates the matches at a tenth of their size, which must not make it broadcast them.
+    matches = lookup(editions, neighbours(originals, ranking).hint("merge"), "query")
     return matches.selectExpr("BIGINT(id) AS query", "rank", "item", "similarity")
 
 
 def lists_changed_by_newcomers(published: DataFrame, vectors: DataFrame, ranking: Ranking = Ranking()) -> DataFrame:
     """The packed lists that differ once the vectors without a published list join, with the `previous` neighbours.
 
-    Published products are compared with the newcomers only, so their vectors must not have changed.
+    Published products are compared with the newcomers only, so their vectors must not have changed. A list is
+    merged anew only if a newcomer reaches its last entry.
     """
-    known = published.selectExpr("product_hash AS id")
-    newcomers = materialise(vectors.join(known, "id", "left_anti"))
+    bars = published.select(F.col(PRODUCT).alias("id"), F.get("similarities", ranking.k - 1).alias("bar"))
+    newcomers = materialise(vectors.join(bars, "id", "left_anti"))
     challengers, own_lists = together(
         vectors.sparkSession,
-        lambda: VectorSearch(newcomers, ranking).neighbours(vectors.join(known, "id", "left_semi")),
+        lambda: materialise(VectorSearch(newcomers, ranking).challengers(vectors.join(bars, "id"))),
         lambda: VectorSearch(vectors, ranking).neighbours(newcomers),
     )
-    standing = unpack(published).toDF(*challengers.columns)
+    challenged = published.join(challengers.selectExpr("query AS product_hash"), PRODUCT, "left_semi")
+    standing = unpack(challenged).toDF(*challengers.columns)
     refreshed = pack(best_matches(standing.unionByName(challengers).unionByName(own_lists), ranking), newcomers)
     before = published.selectExpr(PRODUCT, "neighbours AS previous")
     return refreshed.join(before, PRODUCT, "left").where("NOT neighbours <=> previous")

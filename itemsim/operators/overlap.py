@@ -28,11 +28,9 @@ _SHARE_LEFT_OUT = 0.8
 
 def co_review_neighbours(pairs: DataFrame, k: int = 10) -> DataFrame:
     """Each product's `k` nearest by the Jaccard similarity of their users, among those that share at least two."""
-    pairs, n_pairs = materialise_counting(pairs)
-    active_users = materialise(_activity(pairs).where(F.col("activity") > TILE_PRODUCTS))
-    entries = lookup(pairs, active_users, USER, "left").withColumn("weight", F.lit(1.0))
+    entries, n_pairs = _with_user_totals(pairs)
     jaccard = F.expr("n_shared / (mass + other_mass - n_shared)")
-    return _neighbours(entries, n_pairs, jaccard, jaccard, k)
+    return _neighbours(entries.withColumn("weight", F.lit(1.0)), n_pairs, jaccard, jaccard, k)
 
 
 def rating_cosine_neighbours(ratings: DataFrame, k: int = 10) -> DataFrame:
@@ -40,9 +38,8 @@ def rating_cosine_neighbours(ratings: DataFrame, k: int = 10) -> DataFrame:
 
     Takes one rating per pair. Neighbours share at least two users and have a positive cosine at nine decimals.
     """
-    ratings, n_ratings = materialise_counting(ratings.select(*PAIR, "rating"))
-    users = ratings.groupBy(USER).agg(F.avg("rating").alias("mean"), F.count("*").alias("activity"))
-    entries = materialise(lookup(ratings, users, USER, "left").selectExpr(*PAIR, "activity", "rating - mean AS weight"))
+    rated, n_ratings = _with_user_totals(ratings.select(*PAIR, "rating"), F.avg("rating").alias("mean"))
+    entries = rated.selectExpr(*PAIR, "activity", "rating - mean AS weight")
     cosine = F.expr("dot / (sqrt(mass) * sqrt(other_mass))")
     return _neighbours(entries, n_ratings, cosine, F.rint(cosine * COSINE_STEPS), k)
 
@@ -59,8 +56,7 @@ def strong_pairs(pairs: DataFrame, threshold: float = 0.5) -> DataFrame:
     def jaccard(n_shared: Column) -> Column:
         return n_shared / (F.col("size") + F.col("other_size") - n_shared)
 
-    pairs, n_pairs = materialise_counting(pairs)
-    entries = materialise(lookup(pairs, _activity(pairs), USER, "left"))
+    entries, n_pairs = _with_user_totals(pairs)
     members = materialise(lookup(entries, _cutoffs(entries, threshold), PRODUCT))
     meetings = _meetings(members.where("activity > 1 AND activity < cutoff"), n_pairs)
     # Every shared user that goes uncounted here was left out by the product with the lower cutoff.
@@ -75,7 +71,7 @@ def strong_pairs(pairs: DataFrame, threshold: float = 0.5) -> DataFrame:
     hopeful = candidates.where(jaccard(F.expr("least(n_met + n_open, size, other_size)")) >= threshold)
 
     open_users = lookup(hopeful, members.where("activity >= cutoff").select(*PAIR), PRODUCT, "left")
-    present = pairs.selectExpr("product_hash AS partner", USER, "true AS is_shared")
+    present = entries.selectExpr("product_hash AS partner", USER, "true AS is_shared")
     checked = lookup(open_users, present, [USER, "partner"], "left").groupBy(PRODUCT, "partner", "size", "other_size")
     totals = checked.agg((F.max("n_met") + F.count("is_shared")).alias("n_shared"))
     return totals.select(
@@ -208,8 +204,11 @@ def _cutoffs(entries: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _activity(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy(USER).agg(F.count("*").alias("activity"))
+def _with_user_totals(pairs: DataFrame, *totals: Column) -> tuple[DataFrame, int]:
+    """The pairs with their user's `activity`, a count of pairs, and any further totals; and the number of pairs."""
+    pairs, n_pairs = materialise_counting(pairs)
+    users = pairs.groupBy(USER).agg(F.count("*").alias("activity"), *totals)
+    return materialise(lookup(pairs, users, USER, "left")), n_pairs
 
 
 def _as_other(rows: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ def block_matches(
 ) -> Iterator[pa.RecordBatch]:
     """The lists of non-zero queries (id, features, banned, bar) among non-zero items (id, features).
 
-    A query passes over the item ids in `banned` and has no use for similarities below `bar`. With a `recall`
+    A query passes over the item ids in `banned` and over those that rank below its `bar`. With a `recall`
     below 1, a sample of exact lists tells how far the cones can be narrowed to find that share of the matches.
     """
     block = cones = None
@@ -98,7 +98,8 @@ class _Screen:
         directions, lengths = polar(self.vectors, block.ranking.cosine)
         self.directions = directions.astype(np.float32)
         self.slack = rounding_slack(directions.shape[1])
-        self.floor, self.bar = block.ranking.floor / lengths, np.asarray(queries["bar"]) / lengths
+        self.least_wanted = np.asarray(queries["bar"])
+        self.floor, self.bar = block.ranking.floor / lengths, self.least_wanted / lengths
         self.leaders = np.repeat(self.bar[:, None], self.k, axis=1)
         self.banned_rows, self.banned_places = block.locate(queries["banned"])
         self.useful_copies = self.k + np.bincount(self.banned_rows, minlength=queries.num_rows)
@@ -169,16 +170,20 @@ class _Screen:
         hopeful = best_case >= self.bar[rows]
         rows, places = rows[hopeful], places[hopeful]
         left, right = self.vectors[rows], self.block.vectors[places]
-        similarities = merits = row_dots(left, right)
+        similarities = row_dots(left, right)
         if self.block.ranking.cosine:
             similarities = similarities / (np.sqrt(row_dots(left, left)) * np.sqrt(row_dots(right, right)))
-            merits = np.rint(similarities * COSINE_STEPS)
+        merits = self._merits(similarities)
+        wanted = (similarities > self.block.ranking.floor) & (merits >= self._merits(self.least_wanted[rows]))
         order = np.lexsort((self.block.ids[places], -merits, rows))
-        order = order[similarities[order] > self.block.ranking.floor]
+        order = order[wanted[order]]
         ranks = _run_positions(rows[order, None]) + 1
         listed = order[ranks <= self.k]
         return _Matches(rows[listed], places[listed], ranks[ranks <= self.k], similarities[listed])
 
+    def _merits(self, similarities: np.ndarray) -> np.ndarray:
+        return np.rint(similarities * COSINE_STEPS) if self.block.ranking.cosine else similarities
+
 
 def _narrowed_cones(block: _Block, queries: pa.RecordBatch, recall: float) -> Cones:
     sample = _Screen(block, queries[:: queries.num_rows // CALIBRATION_QUERIES + 1])

@@ -9,7 +9,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from itemsim.functions.vectors import has_direction
@@ -57,15 +57,23 @@ class VectorSearch:
         """
         if not 0 < recall <= 1:
             raise ValueError("recall must be above 0 and at most 1")
-        return self._search(_directed(queries).withColumn("banned", F.array("id")), None, recall)
+        return self._search(self._as_queries(queries).withColumn("banned", F.array("id")), None, recall)
+
+    def challengers(self, queries: DataFrame) -> DataFrame:
+        """Like `neighbours`, for queries (id, features, bar) that want only matches as similar as their bar."""
+        return self._search(self._as_queries(queries, F.col("bar")).withColumn("banned", F.array("id")), None, 1.0)
 
     def best_items(self, queries: DataFrame, excluded: DataFrame) -> DataFrame:
         """The exact list of each query (id, features), passing over the `excluded` (query id, item id) pairs."""
         excluded = excluded.toDF("id", "item").dropna().selectExpr("BIGINT(id) AS id", "BIGINT(item) AS item")
-        return self._search(_directed(queries), excluded, 1.0)
+        return self._search(self._as_queries(queries), excluded, 1.0)
+
+    def _as_queries(self, vectors: DataFrame, bar: Column | None = None) -> DataFrame:
+        floor = F.lit(float(self.ranking.floor))
+        return _directed(vectors, (floor if bar is None else F.greatest(floor, bar)).alias("bar"))
 
     def _search(self, queries: DataFrame, excluded: DataFrame | None, recall: float) -> DataFrame:
-        queries, n_queries = materialise_counting(queries.withColumn("bar", F.lit(float(self.ranking.floor))))
+        queries, n_queries = materialise_counting(queries)
         if excluded is None and n_queries <= self.limits.broadcast_queries:
             log.info("searching for %d queries by broadcasting them", n_queries)
             return self._scan_items(queries.toArrow())
@@ -153,6 +161,6 @@ def neighbours(vectors: DataFrame, ranking: Ranking = Ranking(), recall: float =
     return VectorSearch(vectors, ranking).neighbours(vectors, recall)
 
 
-def _directed(vectors: DataFrame) -> DataFrame:
+def _directed(vectors: DataFrame, *further: Column) -> DataFrame:
     """A zero vector has no similarity above the floor, as a query or as an item."""
-    return vectors.where(has_direction("features")).selectExpr("BIGINT(id) AS id", "features")
+    return vectors.where(has_direction("features")).select(F.col("id").cast("bigint"), "features", *further)

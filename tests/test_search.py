@@ -54,6 +54,17 @@ def test_neighbours_are_exact(spark, way, rank, ranking):
     assert_close(rows_of(found), best_by_all_pairs(vectors, vectors, ranking, own_ids(vectors)), 1e-12)
 
 
+@pytest.mark.parametrize("way", WAYS)
+def test_challengers_include_those_that_tie_with_the_bar(spark, way):
+    vectors = odd_vectors(400, 3)
+    exact = best_by_all_pairs(vectors, vectors, Ranking(), own_ids(vectors))
+    bars = {query: similarity for query, rank, _, similarity in exact if rank == 2 and query % 2}
+    rows = [(own, vector, bars.get(own)) for own, vector in vectors.items()]
+    queries = frame(spark, rows, "id BIGINT, features ARRAY<FLOAT>, bar DOUBLE")
+    found = VectorSearch(as_frame(spark, vectors), limits=WAYS[way]).challengers(queries)
+    assert rows_of(found) == sorted(row for row in exact if row[3] >= bars.get(row[0], 0))
+
+
 @pytest.mark.parametrize("way", ["broadcast_catalogue", "cells"])
 def test_excluded_items_use_up_no_places(spark, way):
     items, users = odd_vectors(600, 3), odd_vectors(200, 3, seed=1)
