@@ -21,7 +21,7 @@ TILE_PRODUCTS = 512
 MIN_LENGTH = 1e-6
 
 _OTHER = "other_product_hash"
-_MIN_ENTRIES_PER_TASK = 10_000
+_ENTRIES_PER_TASK = 10_000, 200_000
 # Leaving out somewhat fewer users than is allowed lets the count of the others rule out most candidates.
 _SHARE_LEFT_OUT = 0.8
 
@@ -170,7 +170,7 @@ def _meetings(members: DataFrame, n_entries: int) -> DataFrame:
     """
     n_blocks = f"coalesce(activity div {TILE_PRODUCTS} + 1, 1)"
     own, every = f"pmod(xxhash64({PRODUCT}), {n_blocks})", f"explode(sequence(0, {n_blocks} - 1))"
-    tile, width = [USER, "tile_row", "tile_column"], task_count(members.sparkSession, n_entries, _MIN_ENTRIES_PER_TASK)
+    tile, width = [USER, "tile_row", "tile_column"], task_count(members.sparkSession, n_entries, *_ENTRIES_PER_TASK)
     traits = members.drop(USER, "activity").columns
     other_traits = [f"{trait} AS other_{trait}" for trait in traits]
     left = members.selectExpr(USER, f"{own} AS tile_row", f"{every} AS tile_column", *traits)

@@ -46,7 +46,7 @@ class CellIndex:
         summary = self.members.groupBy("cell").agg(F.count("*"), F.min("cosine"), F.max("length"))
         self.cells, sizes, least_cosines, reach = map(np.asarray, summary.toArrow().sort_by("cell").columns)
         self.cones = Cones.around(grid.axes[self.cells], least_cosines, reach)
-        self.n_shards = -(-sizes // tile_rows)
+        self.n_shards = _parts(sizes, tile_rows)
 
     def route_home(self, queries: DataFrame) -> DataFrame:
         """Add `cells`, holding only each query's most promising cell."""
@@ -91,8 +91,9 @@ class CellIndex:
         cells, n_visits = map(np.asarray, visits.groupBy("cell").count().toArrow().columns)
         n_shards = self.n_shards[np.searchsorted(self.cells, cells)]
         work = int((n_visits * n_shards).sum())
-        lane_rows = min(work // (2 * task_count(self.spark, work, self.tile_rows // 8 + 1)) + 1, self.tile_rows)
-        n_lanes = -(-n_visits // lane_rows)
+        # Tiles differ in cost, and two per task even that out.
+        wanted_tiles = 2 * task_count(self.spark, work, self.tile_rows // 8 + 1, 2 * self.tile_rows)
+        n_lanes = _parts(n_visits, work // wanted_tiles + 1)
         n_tiles = n_shards * n_lanes
         tiling = self._per_cell(cells, n_shards=n_shards, n_lanes=n_lanes, first_tile=n_tiles.cumsum() - n_tiles)
 
@@ -125,6 +126,10 @@ def draw_sample(vectors: DataFrame, size: int, n: int) -> pa.Table:
     return vectors.sample(min(4 * n / size, 1.0), seed=0).orderBy(F.xxhash64("id")).limit(n).toArrow()
 
 
+def _parts(sizes: np.ndarray, part_size: int) -> np.ndarray:
+    return (sizes + part_size - 1) // part_size
+
+
 def _extended(rows: DataFrame, added_schema: str, compute: Callable[[pa.RecordBatch], dict]) -> DataFrame:
     """The rows with the columns that `compute` gives for each slice of them, checkpointed."""
 

@@ -24,7 +24,7 @@ from itemsim.session import MAX_BROADCAST_BYTES, task_count
 
 log = logging.getLogger(__name__)
 
-_MIN_QUERIES_PER_TASK = 1000
+_QUERIES_PER_TASK = 1000, 1_000_000
 
 
 @dataclass(frozen=True)
@@ -79,7 +79,7 @@ class VectorSearch:
             return self._scan_items(queries.toArrow())
         if self._shared_items is not None:
             log.info("searching for %d queries by broadcasting the catalogue", n_queries)
-            spread = queries.repartition(task_count(self.spark, n_queries, _MIN_QUERIES_PER_TASK), "id")
+            spread = queries.repartition(task_count(self.spark, n_queries, *_QUERIES_PER_TASK), "id")
             return self._scan_queries(spread, excluded, recall)
         log.info("searching for %d queries cell by cell", n_queries)
         if excluded is not None:

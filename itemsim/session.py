@@ -48,9 +48,13 @@ def fill_in_settings(spark: SparkSession, defaults: Mapping[str, str]) -> list[s
     return unset
 
 
-def task_count(spark: SparkSession, n_rows: int, min_rows_per_task: int) -> int:
-    """Tasks for a stage that computes much on few bytes, and that Spark would therefore coalesce too far."""
-    return min(n_rows // min_rows_per_task + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+def task_count(spark: SparkSession, n_rows: int, min_rows: int, max_rows: int) -> int:
+    """Tasks for a stage that computes much on few bytes, and that Spark would therefore coalesce too far.
+
+    It is the session's number of shuffle partitions, as far as that keeps the rows per task within the bounds.
+    """
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(min(configured, n_rows // min_rows + 1), n_rows // max_rows + 1)
 
 
 def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
