@@ -11,6 +11,7 @@ MAX_CONCURRENT_ACTIONS = 8
 # The library broadcasts a table only after measuring it at no more than this.
 MAX_BROADCAST_BYTES = 32 << 20
 
+# These take effect only as a session starts.
 START_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -18,6 +19,7 @@ START_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
+# These give way to what spark-submit sets.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -27,7 +29,7 @@ Result = TypeVar("Result")
 
 
 def build_session(app_name: str = "itemsim", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. Master and sizing come from spark-submit or `settings`, which also override the defaults."""
+    """Start a session. Master and sizing come from spark-submit or from `settings`, which override everything."""
     spark = SparkSession.builder.appName(app_name).config(map={**START_SETTINGS, **(settings or {})}).getOrCreate()
     fill_in_settings(spark, DEFAULT_SETTINGS | local_defaults(spark))
     return spark

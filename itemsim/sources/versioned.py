@@ -13,6 +13,8 @@ from itemsim.scratch import materialise_measuring
 from itemsim.session import MAX_BROADCAST_BYTES
 from itemsim.sources.folders import child_names, exists, publish, publishing, read_note, write_note, write_parts
 
+_ROW_OVERHEAD_BYTES = 24
+
 
 @dataclass(frozen=True)
 class VersionedTable:
@@ -82,7 +84,7 @@ class VersionedTable:
 
     def _distinct_keys(self, rows: DataFrame) -> DataFrame:
         """Few keys are broadcast, so that a small update scans the table but doesn't shuffle it."""
-        size = F.sum(F.octet_length(F.concat_ws(",", *self.key)))
+        size = F.sum(F.octet_length(F.concat_ws(",", *self.key)) + _ROW_OVERHEAD_BYTES)
         keys, measures = materialise_measuring(rows.select(*self.key).distinct(), size=size)
         return F.broadcast(keys) if (measures["size"] or 0) <= MAX_BROADCAST_BYTES else keys
 
