@@ -178,7 +178,8 @@ def test_the_best_settings_are_saved(spark, tmp_path, output):
 
 def test_more_iterations_give_steadier_lists(spark):
     ratings = frame(spark, tasteful_ratings(n_products=80, per_user=30), RATING_SCHEMA)
-    rough, converged = sorted(list_stability(ratings, settings=AlsSettings(rank=2, reg=0.1)).collect())
+    candidates = [AlsSettings(rank=2, iterations=iterations, reg=0.1) for iterations in (1, 10)]
+    rough, converged = sorted(list_stability(ratings, candidates).collect())
     assert rough.n_products == converged.n_products == 80
     assert 0 <= rough.mean_overlap < converged.mean_overlap <= 1
 
