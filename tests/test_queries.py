@@ -15,7 +15,7 @@ STATEMENTS = {
 }
 WITH_SQL = [name for name, statement in STATEMENTS.items() if statement]
 # These report on settings, so they have rows even without ratings.
-ROWS_WITHOUT_INPUT = {"als_parameter_search": 8, "neighbour_stability": 2, "user_recommendation_quality": 2}
+ROWS_WITHOUT_INPUT = {"als_parameter_search": 8, "neighbour_stability": 3, "user_recommendation_quality": 2}
 
 
 @pytest.fixture(scope="module")
