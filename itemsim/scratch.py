@@ -57,3 +57,9 @@ def spill(rows: DataFrame) -> DataFrame:
     path = scratch_path(rows.sparkSession, "spill")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def spill_counting(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Spill a frame and count its rows in the same pass."""
+    measures = Observation()
+    return spill(rows.observe(measures, F.count("*").alias("n"))), measures.get["n"]

@@ -31,6 +31,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of everything in a file, folder or glob."""
+    file_system, location = _locate(spark, path)
+    matches = file_system.globStatus(location) or []
+    return sum(file_system.getContentSummary(match.getPath()).getLength() for match in matches)
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The names in a folder; none if the folder doesn't exist."""
     file_system, location = _locate(spark, path)
