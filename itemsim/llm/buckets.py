@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 
 from itemsim.llm.kernels.shingles import ROUNDING
 from itemsim.operators.groups import lookup
+from itemsim.scratch import spill
 
 _PARITY_WORDS = 16
 _MEMBERS_PER_SALT = 256
 
 
 def shared_buckets(members: DataFrame) -> DataFrame:
-    """The members that aren't alone in their bucket, with its `n_members`."""
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("n_members"))
+    """The members that aren't alone in their bucket, with its `n_members` and their `least_size`."""
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("n_members"), F.min("size").alias("least_size"))
     return lookup(members, sizes.where("n_members > 1"), "bucket")
 
 
@@ -49,7 +50,8 @@ def by_rare_shingles(shingles: DataFrame, threshold: float) -> DataFrame:
     """From a member for each shingle of some documents, those by which all similar documents still meet.
 
     With all shingles ordered by rarity, two documents first meet at one that leaves each of them enough commoner ones
-    to reach the threshold (prefix filtering). A passage that many documents share thus makes no bucket of them.
+    to reach the threshold (prefix filtering). So a member stays only if its reach suffices for the smallest partner
+    that it could have in the bucket, and a passage that many documents share makes no bucket of them.
     """
     of_document = Window.partitionBy("doc_id")
     flip = "shiftleft(1L, INT(bucket & 63))"
@@ -58,11 +60,12 @@ def by_rare_shingles(shingles: DataFrame, threshold: float) -> DataFrame:
         "bucket",
         "doc_id",
         "size",
+        F.struct(F.greatest("least_size", threshold * F.col("size")).alias("size")).alias("other"),
         F.row_number().over(of_document.orderBy(F.desc("n_members"), "bucket")).alias("reach"),
         (F.col("size") - F.count("*").over(of_document)).alias("n_private"),
         F.array(*[F.bit_xor(F.expr(bit)).over(of_document) for bit in flips]).alias("parity"),
     )
-    return bounded.where(F.col("reach") >= threshold * F.col("size") - ROUNDING)
+    return bounded.where(_suffices(F.col("reach"), threshold)).drop("other")
 
 
 def open_members(members: DataFrame, roots: DataFrame) -> DataFrame:
@@ -71,7 +74,7 @@ def open_members(members: DataFrame, roots: DataFrame) -> DataFrame:
     Adds a member's `root` and whether it `is_outside` its bucket's largest class, and `n_members` and `n_outside`.
     """
     placed = members.drop("n_members").join(roots.toDF("doc_id", "root"), "doc_id", "left")
-    placed = placed.withColumn("root", F.coalesce("root", "doc_id"))
+    placed = spill(placed.withColumn("root", F.coalesce("root", "doc_id")))
     classes = placed.groupBy("bucket", "root").count()
     buckets = classes.groupBy("bucket").agg(
         F.sum("count").alias("n_members"),

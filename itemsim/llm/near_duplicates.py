@@ -20,8 +20,10 @@ from itemsim.operators.components import component_roots
 from itemsim.operators.groups import lookup
 from itemsim.scratch import spill, spill_counting
 
-# A bucket with more members is a crowd. Also the factor by which the outsiders tried per pass grow.
+# The members of a larger bucket are regrouped by their rare shingles.
 CROWD = 32
+# So many outsiders of a bucket are tried in the first pass, and so many times more in each further one.
+QUOTA = 128
 
 _VERIFIED_BYTES = 2 << 20
 
@@ -93,12 +95,12 @@ def _link(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame
         shingles = expand_texts(among(linked.texts, crowded, n_crowded), list_shingles, schema)
         waiting = waiting.unionByName(spill(buckets.by_rare_shingles(shingles, likeness.threshold)))
 
-    quota = CROWD
+    quota = QUOTA
     while not waiting.isEmpty():
         still_open = spill(buckets.open_members(waiting, linked.roots))
         pairs, waiting = buckets.outsider_pairs(still_open, quota, likeness.threshold)
         linked.verify(pairs)
-        quota *= CROWD
+        quota *= QUOTA
     return linked.roots
 
 

@@ -87,6 +87,7 @@ def test_families_chains_and_odd_texts(spark):
 
 def test_no_link_is_lost_in_a_crowd_around_the_threshold(spark, monkeypatch, verified_pairs):
     monkeypatch.setattr(near_duplicates, "CROWD", 8)
+    monkeypatch.setattr(near_duplicates, "QUOTA", 8)
     monkeypatch.setattr(frames, "MAX_BROADCAST_IDS", -1)
     crowd = [edited(words(90, "base"), 1 + n % 7, n) for n in range(300)]
     texts = [" ".join(listed) for listed in crowd + [edited(listed, 2, "again") for listed in crowd[::5]]]
