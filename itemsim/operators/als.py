@@ -1,19 +1,21 @@
 """Matrix factorisation by alternating least squares.
 
-MLlib's ALS is the fast way through many iterations, but it keeps all ratings of an id in one task's memory,
-takes only 32-bit ids and can't start from given vectors. Where one of these matters, and for a single
-iteration, the same equations are solved from grouped sums instead.
+Each half of an iteration sums up every id's normal equations before the shuffle and solves them, so an id with any
+number of ratings costs one short row per task. The same solver and the same start serve every size of input.
 """
 
 import logging
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
+from itertools import islice, repeat
 from typing import NamedTuple
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from itemsim.operators.alternation import MAX_RATINGS_PER_TASK, RatingMatrix
+from itemsim.operators.alternation import RatingMatrix
 from itemsim.operators.events import PAIR, PRODUCT, USER
 from itemsim.operators.factors import RANK, sound_vectors
 from itemsim.operators.groups import lookup
@@ -26,16 +28,12 @@ from itemsim.operators.least_squares import (
     term_sums,
 )
 from itemsim.scratch import materialise
+from itemsim.session import together
 
 log = logging.getLogger(__name__)
 
 REG = 0.01
 
-_RATINGS_PER_BLOCK = 2_000_000
-_MAX_BLOCKS = 4096
-# MLlib frees its shuffle files only at checkpoints.
-_MLLIB_CHECKPOINT_INTERVAL = 5
-
 
 @dataclass(frozen=True)
 class AlsSettings:
@@ -75,12 +73,16 @@ def fit(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorMode
 
 def fit_matrix(matrix: RatingMatrix, settings: AlsSettings) -> FactorModel:
     """Like `fit`, for ratings that are prepared once and fitted several times."""
-    uses_mllib = settings.iterations > 1 and _suits_mllib(matrix)
-    log.info("fitting %d ratings with %s: %s", matrix.size, "MLlib" if uses_mllib else "grouped sums", settings)
-    if uses_mllib:
-        return _fit_with_mllib(matrix, settings)
-    products, users = _alternate(matrix, _with_random_users(matrix.ratings, settings), PRODUCT, USER, settings)
-    return FactorModel(gather_features(products, PRODUCT, settings.rank), gather_features(users, USER, settings.rank))
+    return _run(matrix, [settings])[settings]
+
+
+def fit_all(matrix: RatingMatrix, candidates: Sequence[AlsSettings]) -> dict[AlsSettings, FactorModel]:
+    """The model of each of the settings, fitted side by side. Those that differ only in iterations share a run."""
+    runs = defaultdict(list)
+    for settings in candidates:
+        runs[replace(settings, iterations=1)].append(settings)
+    fitted = together(matrix.ratings.sparkSession, *[partial(_run, matrix, stops) for stops in runs.values()])
+    return {settings: model for models in fitted for settings, model in models.items()}
 
 
 def fit_from(ratings: DataFrame, product_factors: DataFrame, settings: AlsSettings) -> FactorModel:
@@ -92,7 +94,8 @@ def fit_from(ratings: DataFrame, product_factors: DataFrame, settings: AlsSettin
     with RatingMatrix(ratings) as matrix:
         rated = matrix.ratings.select(PRODUCT).distinct()
         start = rated.join(stored, PRODUCT, "left").fillna(1.0, elements(settings.rank))
-        users, products = _alternate(matrix, matrix.joined(start, PRODUCT), USER, PRODUCT, settings)
+        iterations = _alternate(matrix, matrix.joined(start, PRODUCT), USER, PRODUCT, settings)
+        users, products = next(islice(iterations, settings.iterations - 1, None))
         return FactorModel(materialise(products), users)
 
 
@@ -106,36 +109,16 @@ def fold_in_products(
     return _solve_side(evidence, users, PRODUCT, settings).where(F.col("n_ratings") >= min_ratings)
 
 
-def _suits_mllib(matrix: RatingMatrix) -> bool:
-    heaviest = max((n for counts in matrix.hot.values() for n in counts.values()), default=0)
-    largest_block = max(heaviest, matrix.size // _MAX_BLOCKS)
-    return matrix.size > 0 and matrix.has_32_bit_ids and largest_block <= MAX_RATINGS_PER_TASK
-
-
-def _fit_with_mllib(matrix: RatingMatrix, settings: AlsSettings) -> FactorModel:
-    # The random start depends on the number of blocks, so that number follows the data and not the cluster.
-    fewest = 4 if matrix.size < _RATINGS_PER_BLOCK // 4 else 8
-    blocks = min(max(1 << (matrix.size // _RATINGS_PER_BLOCK).bit_length(), fewest), _MAX_BLOCKS)
-    model = ALS(
-        itemCol=PRODUCT,
-        userCol=USER,
-        rank=settings.rank,
-        maxIter=settings.iterations,
-        regParam=settings.reg,
-        implicitPrefs=settings.implicit,
-        nonnegative=settings.nonnegative,
-        seed=settings.seed,
-        numItemBlocks=blocks,
-        numUserBlocks=blocks,
-        checkpointInterval=_MLLIB_CHECKPOINT_INTERVAL,
-    ).fit(matrix.ratings)
-
-    def counted(factors: DataFrame, key: str) -> DataFrame:
-        counts = matrix.ratings.groupBy(key).agg(F.count("*").alias("n_ratings"))
-        id_column = F.col("id").cast(counts.schema[key].dataType).alias(key)
-        return factors.select(id_column, "features").join(counts, key, "left").select(key, "n_ratings", "features")
-
-    return FactorModel(counted(model.itemFactors, PRODUCT), counted(model.userFactors, USER))
+def _run(matrix: RatingMatrix, stops: Sequence[AlsSettings]) -> dict[AlsSettings, FactorModel]:
+    """The models that one run passes through, for settings that differ only in their iterations."""
+    longest = max(stops, key=lambda settings: settings.iterations)
+    log.info("fitting %d ratings: %s", matrix.size, longest)
+    iterations = _alternate(matrix, _with_random_users(matrix.ratings, longest), PRODUCT, USER, longest)
+    models = {}
+    for done, sides in enumerate(islice(iterations, longest.iterations), 1):
+        if (settings := replace(longest, iterations=done)) in stops:
+            models[settings] = FactorModel(*map(gather_features, sides, PAIR, repeat(settings.rank)))
+    return models
 
 
 def _with_random_users(ratings: DataFrame, settings: AlsSettings) -> DataFrame:
@@ -149,16 +132,16 @@ def _with_random_users(ratings: DataFrame, settings: AlsSettings) -> DataFrame:
 
 def _alternate(
     matrix: RatingMatrix, start: DataFrame, first: str, second: str, settings: AlsSettings
-) -> tuple[DataFrame, DataFrame]:
-    """Solve the `first` side and then the `second` in each iteration; `start` is the ratings with initial vectors."""
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Both sides after each iteration, which solves the `first` one first; `start` is the ratings with vectors."""
     given, seconds = start, start.select(second, *elements(settings.rank)).distinct()
-    for _ in range(settings.iterations if matrix.size else 1):
+    while True:
         firsts = materialise(_solve_side(given, seconds, first, settings))
         seconds = _solve_side(matrix.joined(firsts.drop("n_ratings"), first), firsts, second, settings)
         if settings.implicit:
             seconds = materialise(seconds)
+        yield from [(firsts, seconds)] if matrix.size else repeat((firsts, seconds))
         given = matrix.joined(seconds.drop("n_ratings"), second)
-    return firsts, seconds
 
 
 def _solve_side(ratings: DataFrame, others: DataFrame, key: str, settings: AlsSettings) -> DataFrame:

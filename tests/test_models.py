@@ -58,11 +58,10 @@ def assert_users_are_optimal(ratings: list[tuple], products: dict, users: dict,
 
 @pytest.fixture
 def salted_shuffles(monkeypatch):
-    """Make small ratings take the way of very large ones: nothing broadcast, hot ids split, no MLlib."""
+    """Make small ratings take the way of very large ones: nothing broadcast, hot ids split."""
     monkeypatch.setattr(alternation, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(alternation, "MIN_HOT_RATINGS", 1)
     monkeypatch.setattr(alternation, "MIN_RATINGS_PER_TASK", 1)
-    monkeypatch.setattr(als, "MAX_RATINGS_PER_TASK", 10)
 
 
 def with_hot_ids(ratings: list[tuple]) -> list[tuple]:
@@ -99,6 +98,38 @@ def test_grouped_sums_fit_ratings_with_hot_ids(spark, salted_shuffles, settings)
     assert_users_are_optimal(ratings, *map(vectors_by_id, model), settings)
 
 
+@pytest.mark.parametrize(
+    "settings", [AlsSettings(iterations=20, reg=0.1, nonnegative=True), AlsSettings(8, 10, implicit=True)]
+)
+def test_size_thresholds_and_partitions_do_not_change_a_model(spark, request, configure, settings):
+    ratings = frame(spark, with_hot_ids(tasteful_ratings(40)), RATING_SCHEMA)
+    small = list(map(vectors_by_id, als.fit(ratings, settings)))
+    request.getfixturevalue("salted_shuffles")
+    configure({"spark.sql.shuffle.partitions": "5"})
+    for expected, found in zip(small, map(vectors_by_id, als.fit(ratings.repartition(3), settings))):
+        assert found.keys() == expected.keys()
+        assert all(np.allclose(found[key], expected[key], atol=1e-5) for key in found)
+
+
+def test_settings_that_share_a_run_get_their_own_models(spark):
+    ratings, candidates = frame(spark, tasteful_ratings(20), RATING_SCHEMA), [AlsSettings(iterations=3), AlsSettings()]
+    for settings, model in als.fit_all(alternation.RatingMatrix(ratings), candidates).items():
+        found, alone = vectors_by_id(model.users), vectors_by_id(als.fit(ratings, settings).users)
+        assert all(np.allclose(found[key], alone[key]) for key in alone)
+
+
+def test_nonnegative_solutions_are_optimal_or_refused(monkeypatch):
+    rng = np.random.default_rng(0)
+    factors, target = rng.normal(1, 0.3, (500, 3, 8)), rng.normal(size=(500, 8))
+    gram = factors.transpose(0, 2, 1) @ factors + 1e-4 * np.eye(8)
+    x = least_squares._solve_nonnegative(gram, target)
+    slope = (gram @ x[:, :, None])[:, :, 0] - target
+    assert x.min() >= 0 and slope.min() > -1e-8 and np.abs(slope[x > 0]).max() < 1e-8
+    monkeypatch.setattr(least_squares, "_MAX_PIVOTS", 1)
+    with pytest.raises(ArithmeticError):
+        least_squares._solve_nonnegative(gram, target)
+
+
 def test_ids_beyond_32_bits_are_fitted(spark):
     ratings, settings = [*tasteful_ratings(10), (2**40, -(2**50), 5.0)], AlsSettings(iterations=2)
     model = als.fit(frame(spark, ratings, RATING_SCHEMA), settings)
@@ -120,14 +151,21 @@ def test_implicit_and_nonnegative_queries_fit_their_views_of_the_feed(spark, tmp
     outdated = [(rated, user, 1.0) for rated, user, _ in ratings[:50]]
     write_table(tmp_path, "rating_events", events([*outdated, *ratings, (1, 900, nan), (None, 1, 3.0)]) * 2)
 
-    def sides(model) -> list[dict]:
+    def sides(model, rows: list[tuple]) -> list[dict]:
+        counts = Counter((side, row[at]) for row in rows for at, side in enumerate(("product", "user")))
+        assert {row[:2]: row[2] for row in model.collect()} == counts
         return [vectors_by_id(model.where(model.side == side).drop("side")) for side in ("product", "user")]
 
-    nonnegative = sides(models.als_nonnegative_factors(spark, str(tmp_path)))
+    nonnegative = sides(models.als_nonnegative_factors(spark, str(tmp_path)), ratings)
     assert_users_are_optimal(ratings, *nonnegative, AlsSettings(reg=0.1, nonnegative=True))
     reviewed = [(rated, user, 1.0) for rated, user, _ in [*ratings, (1, 900, nan)]]
-    implicit = sides(models.als_implicit_factors(spark, str(tmp_path)))
+    implicit = sides(models.als_implicit_factors(spark, str(tmp_path)), reviewed)
     assert_users_are_optimal(reviewed, *implicit, AlsSettings(rank=8, implicit=True))
+    dots = {(rated, user): v @ u for rated, v in implicit[0].items() for user, u in implicit[1].items()}
+    assert np.mean([dots.pop(row[:2]) for row in reviewed]) > np.mean(list(dots.values()))
+    write_table(tmp_path, "rating_lines", enumerate(["{},{},{}".format(*row) for row in ratings * 2]))
+    standard = sides(models.als_factors_train(spark, str(tmp_path)), ratings * 2)
+    assert_users_are_optimal(ratings * 2, *standard, AlsSettings())
 
 
 def test_a_saved_model_depends_on_seed_and_ratings_alone(spark, tmp_path):
@@ -187,14 +225,17 @@ def test_more_iterations_give_steadier_lists(spark):
 def test_stability_is_the_overlap_of_the_two_models_lists(spark, tmp_path):
     ratings = tasteful_ratings(30) + [(edition, 1, 0.0) for edition in (70, 71)]
     write_table(tmp_path, "rating_lines", enumerate(["", "1,2,NaN", *["{},{},{}".format(*row) for row in ratings]]))
-    lists = [defaultdict(set), defaultdict(set)]
+    lists, best = [defaultdict(set), defaultdict(set)], [{}, {}]
     for seed, listed in enumerate(lists, 1):
         vectors = vectors_by_id(als.fit(frame(spark, ratings, RATING_SCHEMA), AlsSettings(seed=seed)).products)
-        for own, _, other, _ in best_by_all_pairs(vectors, vectors, Ranking(), own_ids(vectors)):
+        for own, _, other, _ in sorted(best_by_all_pairs(vectors, vectors, Ranking(), own_ids(vectors))):
             listed[own].add(other)
+            best[seed - 1].setdefault(own, other)
     overlaps = [len(lists[0][own] & lists[1][own]) / len(lists[0][own] | lists[1][own]) for own in lists[0]]
     rough = min(models.neighbour_stability(spark, str(tmp_path)).collect())
     assert (rough.iterations, rough.n_products, rough.mean_overlap) == (1, 32, pytest.approx(np.mean(overlaps)))
+    assert rough.disjoint_share == pytest.approx(np.mean(np.equal(overlaps, 0)))
+    assert rough.same_best_share == pytest.approx(np.mean([best[0][own] == best[1][own] for own in best[0]]))
 
 
 def test_factors_recommend_better_than_popularity_when_users_keep_to_a_genre(spark, tmp_path):
@@ -241,7 +282,7 @@ def test_folding_in_and_retraining_write_copies(spark, tmp_path):
     assert dict(rows_of(spark.read.parquet(products))) == stored
 
 
-@pytest.mark.parametrize("n_distinct", [1, 8, 9, 400])
+@pytest.mark.parametrize("n_distinct", [1, 8, 9, 400, 20_000])
 def test_segments_are_filled_and_measured_from_their_means(spark, tmp_path, n_distinct):
     distinct = np.random.default_rng(0).normal(size=(n_distinct, 16)).astype(np.float32)
     points = np.vstack([distinct, distinct[[0] * 200]])
