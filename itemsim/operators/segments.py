@@ -2,50 +2,66 @@
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from itemsim.scratch import materialise_counting
 
 Vector = Sequence[float]
 
+_WARM_UP_ITERATIONS = 15
 
-def segment_vectors(vectors: DataFrame, n_segments: int = 8, iterations: int = 15, seed: int = 0) -> DataFrame:
+
+def segment_vectors(vectors: DataFrame, n_segments: int = 8, settled: float = 0.98, seed: int = 0) -> DataFrame:
     """(id, segment, segment_size, distance to the segment's mean) by k-means.
 
+    It iterates until the share `settled` of the vectors is nearest to the mean of its own segment.
     No segment is empty, so there are fewer than `n_segments` only if there are fewer distinct vectors.
     """
-    if n_segments < 2:
-        raise ValueError("n_segments must be at least 2")
+    if n_segments < 2 or not 0 <= settled <= 1:
+        raise ValueError("n_segments must be at least 2, and settled a share")
     points, n_points = materialise_counting(vectors.groupBy("features").agg(F.count("*").alias("weight")))
     if not n_points:
         return vectors.selectExpr("id", "0 AS segment", "0L AS segment_size", "0D AS distance")
     if n_points <= n_segments:
         centres = sorted(point.features for point in points.collect())
     else:
-        k_means = KMeans(k=n_segments, maxIter=iterations, seed=seed, weightCol="weight")
+        k_means = KMeans(k=n_segments, maxIter=_WARM_UP_ITERATIONS, seed=seed, weightCol="weight")
         model = k_means.fit(points.withColumn("features", array_to_vector("features")))
         centres = [centre.tolist() for centre in model.clusterCenters()]
 
-    segments = _summarise(points, centres)
-    while len(segments) < min(n_segments, n_points):
-        outlier = max(segments, key=lambda segment: segment.widest).outlier
-        centres = [centres[segment.segment] for segment in segments] + [outlier]
-        segments = _summarise(points, centres)
+    while True:
+        centres, segments = _filled(points, centres, min(n_segments, n_points))
+        means = [segment.mean for segment in segments]
+        if _settled_share(points, centres, means) >= settled:
+            break
+        centres = means
 
     number = F.col("segment")
-    return _with_nearest(vectors, [centres[segment.segment] for segment in segments]).select(
+    return _with_gaps(_with_nearest(vectors, centres), means).select(
         "id",
         "segment",
         F.lit([segment.n for segment in segments])[number].cast("bigint").alias("segment_size"),
-        _distances([segment.mean for segment in segments])[number].alias("distance"),
+        F.sqrt(F.col("gaps")[number]).alias("distance"),
     )
 
 
+def _filled(points: DataFrame, centres: Sequence[Vector], n_segments: int) -> tuple[list[Vector], list[Row]]:
+    """Centres that all attract a point, and their segments; an idle centre gives way to the farthest outlier."""
+    while len(segments := _summarise(points, centres)) < n_segments:
+        outlier = max(segments, key=lambda segment: segment.widest).outlier
+        centres = [centres[segment.segment] for segment in segments] + [outlier]
+    return list(centres), segments
+
+
+def _settled_share(points: DataFrame, centres: Sequence[Vector], means: Sequence[Vector]) -> float:
+    """The share of the vectors that no other mean is nearer to than that of their centre's segment."""
+    to_means = _with_gaps(_with_nearest(points, centres), means)
+    return to_means.selectExpr("sum(IF(gaps[segment] = array_min(gaps), weight, 0)) / sum(weight)").first()[0]
+
+
 def _summarise(points: DataFrame, centres: Sequence[Vector]) -> list[Row]:
     """One row per centre that attracts any point: its number, size, mean and farthest point."""
     mean = ", ".join(f"sum(DOUBLE(features[{i}]) * weight) / sum(weight)" for i in range(len(centres[0])))
@@ -60,17 +76,11 @@ def _summarise(points: DataFrame, centres: Sequence[Vector]) -> list[Row]:
 
 
 def _with_nearest(vectors: DataFrame, centres: Sequence[Vector]) -> DataFrame:
-    gaps = vectors.withColumn("gaps", _distances(centres))
+    gaps = _with_gaps(vectors, centres)
     return gaps.selectExpr("*", "array_min(gaps) AS gap", "INT(array_position(gaps, array_min(gaps)) - 1) AS segment")
 
 
-def _distances(centres: Sequence[Vector]) -> Column:
-    """An array of the distances from `features` to each centre. Nested array functions would be interpreted."""
-
-    @F.arrow_udf("ARRAY<DOUBLE>")
-    def distances(features: pa.Array) -> pa.Array:
-        points = np.asarray(features.flatten(), dtype=np.float64).reshape(len(features), 1, -1)
-        offsets = np.arange(len(points) + 1) * len(centres)
-        return pa.ListArray.from_arrays(offsets, np.linalg.norm(points - centres, axis=2).ravel())
-
-    return distances("features")
+def _with_gaps(vectors: DataFrame, centres: Sequence[Vector]) -> DataFrame:
+    """Add `gaps`, the squared distances to the centres. It is unrolled, as array functions would be interpreted."""
+    squares = [" + ".join(f"pow(get(features, {i}) - {x!r}D, 2)" for i, x in enumerate(centre)) for centre in centres]
+    return vectors.withColumn("gaps", F.expr(f"array({', '.join(squares)})"))
