@@ -13,34 +13,23 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from itemsim.operators.search.cones import SAMPLE_PER_CELL, Cones, Grid, matrix, polar, rounding_slack, row_dots, steps
-from itemsim.operators.search.ranking import COSINE_STEPS, Ranking
+from itemsim.operators.search.ranking import Ranking
 
 MATCH_TYPES = pa.schema({"query": pa.int64(), "rank": pa.int32(), "item": pa.int64(), "similarity": pa.float64()})
-CALIBRATION_QUERIES = 256
 
 _MIN_CELL_ITEMS = 1024
+# Cosines have no lengths to prune by, so they need narrower cones.
+_MIN_COSINE_CELL_ITEMS = 96
 _STRIP_ITEMS = 256
 _QUERIES_PER_SCREEN = 10_000
+# A screen holds a few numbers for each query and strip, and at most so many of these combinations.
+_MAX_CEILINGS = 1 << 22
 _MAX_CANDIDATES = 1 << 20
 
 
-def block_matches(
-    queries: Iterable[pa.RecordBatch], items: pa.Table, ranking: Ranking, recall: float = 1.0
-) -> Iterator[pa.RecordBatch]:
-    """The lists of non-zero queries (id, features, banned, bar) among non-zero items (id, features).
-
-    A query passes over the item ids in `banned` and over those that rank below its `bar`. With a `recall`
-    below 1, a sample of exact lists tells how far the cones can be narrowed to find that share of the matches.
-    """
-    block = cones = None
-    for batch in queries if items.num_rows else ():
-        for step in steps(batch, _QUERIES_PER_SCREEN):
-            if block is None:
-                block = _Block(items, ranking)
-                cones = block.cones if recall == 1 else _narrowed_cones(block, step, recall)
-            found = _Screen(block, step).run(cones)
-            columns = [step["id"].take(found.rows), found.ranks, block.ids[found.places], found.similarities]
-            yield pa.record_batch(columns, schema=MATCH_TYPES)
+def block_matches(queries: Iterable[pa.RecordBatch], items: pa.Table, ranking: Ranking) -> Iterator[pa.RecordBatch]:
+    """The `Block.matches` among any number of items."""
+    return Block(items, ranking).matches(queries) if items.num_rows else iter(())
 
 
 class _Matches(NamedTuple):
@@ -52,13 +41,14 @@ class _Matches(NamedTuple):
     similarities: np.ndarray
 
 
-class _Block:
-    """Items sorted by cell, length and angle, and cut into strips that each have a cone."""
+class Block:
+    """Non-zero items (id, features) sorted by cell, length and angle, and cut into strips that each have a cone."""
 
     def __init__(self, items: pa.Table, ranking: Ranking):
         ids, vectors = np.asarray(items["id"]), matrix(items)
         directions, lengths = polar(vectors, ranking.cosine)
-        n_cells = min(math.isqrt(len(ids)), len(ids) // _MIN_CELL_ITEMS + 1)
+        cell_items = _MIN_COSINE_CELL_ITEMS if ranking.cosine else _MIN_CELL_ITEMS
+        n_cells = min(2 * math.isqrt(len(ids)), len(ids) // cell_items + 1)
         sample = np.random.default_rng(0).permutation(len(ids))[: n_cells * SAMPLE_PER_CELL]
         grid = Grid(directions[sample], lengths[sample], n_cells)
         cells, cosines = grid.assign(directions, lengths)
@@ -68,7 +58,7 @@ class _Block:
 
         self.ranking = ranking
         self.ids, self.vectors = ids[order], vectors[order]
-        self.id_order = np.argsort(self.ids)
+        self.id_order, self.sorted_ids = np.argsort(self.ids), np.sort(ids)
         self.earlier_copies = _run_positions(self.vectors)
         self.bounds = np.r_[starts, len(ids)]
         self.cones = Cones.around(grid.axes[cells[starts]], np.minimum.reduceat(cosines, starts), lengths[starts])
@@ -76,11 +66,22 @@ class _Block:
         relative_lengths = lengths / np.repeat(self.cones.reach, np.diff(self.bounds))
         self.scaled = (directions * relative_lengths[:, None]).astype(np.float32)
 
+    def matches(self, queries: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The lists of non-zero queries (id, features, banned, bar).
+
+        A query passes over the item ids in `banned` and over those that rank below its `bar`.
+        """
+        size = min(_QUERIES_PER_SCREEN, _MAX_CEILINGS // len(self.bounds) + 1)
+        for step in (step for batch in queries for step in steps(batch, size)):
+            found = _Screen(self, step).run()
+            columns = [step["id"].take(found.rows), found.ranks, self.ids[found.places], found.similarities]
+            yield pa.record_batch(columns, schema=MATCH_TYPES)
+
     def locate(self, id_lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The list's row and the place in the block of every listed id that the block holds, ordered by place."""
         ids = np.asarray(pc.list_flatten(id_lists))
         rows = np.repeat(np.arange(len(id_lists)), pc.list_value_length(id_lists).fill_null(0))
-        places = self.id_order[np.searchsorted(self.ids[self.id_order], ids) % len(self.ids)]
+        places = self.id_order[np.searchsorted(self.sorted_ids, ids) % len(self.ids)]
         held = np.flatnonzero(self.ids[places] == ids)
         held = held[np.argsort(places[held])]
         return rows[held], places[held]
@@ -92,14 +93,15 @@ class _Screen:
     A query's `leaders` are lower bounds on its k best scores so far, and the least of them is its `bar`.
     """
 
-    def __init__(self, block: _Block, queries: pa.RecordBatch):
+    def __init__(self, block: Block, queries: pa.RecordBatch):
         self.block, self.k = block, block.ranking.k
         self.vectors = matrix(queries)
         directions, lengths = polar(self.vectors, block.ranking.cosine)
         self.directions = directions.astype(np.float32)
         self.slack = rounding_slack(directions.shape[1])
         self.least_wanted = np.asarray(queries["bar"])
-        self.floor, self.bar = block.ranking.floor / lengths, self.least_wanted / lengths
+        self.tie_widths = block.ranking.tie_width / lengths
+        self.bar = self.least_wanted / lengths - self.tie_widths
         self.leaders = np.repeat(self.bar[:, None], self.k, axis=1)
         self.banned_rows, self.banned_places = block.locate(queries["banned"])
         self.useful_copies = self.k + np.bincount(self.banned_rows, minlength=queries.num_rows)
@@ -107,29 +109,17 @@ class _Screen:
         self.candidates = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
         self.n_unranked = 0
 
-    def run(self, cones: Cones) -> _Matches:
-        """Visit each query's most promising strip, and then all those that the given cones leave open."""
+    def run(self) -> _Matches:
+        """Visit each query's most promising strip, and then, longest first, all those where it may still gain."""
+        cones = self.block.cones
         homes, ceilings = cones.most_promising(self.directions), cones.ceilings(self.directions)
         for strip in np.unique(homes):
             self._visit(strip, np.flatnonzero(homes == strip))
         ceilings[homes, np.arange(len(homes))] = -np.inf
-        self._sweep(ceilings)
-        if cones is not self.block.cones:
-            # Narrowed cones must not cut a list short.
-            short = self.bar <= self.floor
-            full_ceilings = self.block.cones.ceilings(self.directions[short])
-            ceilings[:, short] = np.where(ceilings[:, short] > -np.inf, full_ceilings, -np.inf)
-            self._sweep(ceilings)
+        for strip in np.argsort(-cones.reach):
+            self._visit(strip, np.flatnonzero(ceilings[strip] * cones.reach[strip] >= self.bar))
         return self._ranked()
 
-    def _sweep(self, ceilings: np.ndarray) -> None:
-        """Visit the strips, longest first, with the queries that may gain there; a visit's ceiling is used up."""
-        reach = self.block.cones.reach
-        for strip in np.argsort(-reach):
-            rows = np.flatnonzero(ceilings[strip] * reach[strip] >= self.bar)
-            ceilings[strip, rows] = -np.inf
-            self._visit(strip, rows)
-
     def _visit(self, strip: int, rows: np.ndarray) -> None:
         (start, stop), reach = self.block.bounds[strip : strip + 2], self.block.cones.reach[strip]
         rows = rows[self.useful_copies[rows] > self.block.earlier_copies[start:stop].min()]
@@ -153,7 +143,8 @@ class _Screen:
 
     def _take(self, scores: np.ndarray, rows: np.ndarray, start: int, reach: float) -> None:
         """Raise the bars, and keep the items that may reach them."""
-        contenders = np.hstack([self.leaders[rows], (np.sort(scores)[:, -self.k :] - self.slack) * reach])
+        assured = (np.sort(scores)[:, -self.k :] - self.slack) * reach - self.tie_widths[rows, None]
+        contenders = np.hstack([self.leaders[rows], assured])
         self.leaders[rows] = np.sort(contenders)[:, -self.k :]
         self.bar[rows] = self.leaders[rows, 0]
         passing = scores >= np.float32(self.bar[rows, None] / reach - self.slack)
@@ -182,14 +173,7 @@ class _Screen:
         return _Matches(rows[listed], places[listed], ranks[ranks <= self.k], similarities[listed])
 
     def _merits(self, similarities: np.ndarray) -> np.ndarray:
-        return np.rint(similarities * COSINE_STEPS) if self.block.ranking.cosine else similarities
-
-
-def _narrowed_cones(block: _Block, queries: pa.RecordBatch, recall: float) -> Cones:
-    sample = _Screen(block, queries[:: queries.num_rows // CALIBRATION_QUERIES + 1])
-    exact = sample.run(block.cones)
-    strips = np.searchsorted(block.bounds, exact.places, side="right") - 1
-    return block.cones.narrowed(sample.directions[exact.rows], strips, sample.bar[exact.rows], recall)
+        return np.rint(similarities * self.block.ranking.steps) if self.block.ranking.steps else similarities
 
 
 def _run_positions(rows: np.ndarray) -> np.ndarray:

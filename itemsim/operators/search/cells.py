@@ -25,55 +25,15 @@ _QUERIES_PER_STEP = 2048
 _MAX_TASKS = 1 << 16
 
 
-class CellIndex:
-    """A catalogue of `size` non-zero vectors (id, features), each assigned to a cell.
+class Cells:
+    """Vectors (id, features, cell) with the ascending numbers and the sizes of their cells.
 
     A cell of more than `tile_rows` vectors is split into shards.
     """
 
-    def __init__(self, catalogue: DataFrame, size: int, ranking: Ranking, tile_rows: int):
-        self.spark, self.ranking, self.tile_rows = catalogue.sparkSession, ranking, tile_rows
-        n_cells = min(2 * size // tile_rows + 1, MAX_CELLS)
-        sample = draw_sample(catalogue, size, max(n_cells * SAMPLE_PER_CELL, _MIN_SAMPLE))
-        grid = Grid(*polar(matrix(sample), ranking.cosine), n_cells)
-
-        def assign(vectors: pa.RecordBatch) -> dict:
-            directions, lengths = polar(matrix(vectors), ranking.cosine)
-            cells, cosines = grid.assign(directions, lengths)
-            return {"cell": cells, "cosine": cosines, "length": lengths}
-
-        self.members = _extended(catalogue, "cell BIGINT, cosine DOUBLE, length DOUBLE", assign)
-        summary = self.members.groupBy("cell").agg(F.count("*"), F.min("cosine"), F.max("length"))
-        self.cells, sizes, least_cosines, reach = map(np.asarray, summary.toArrow().sort_by("cell").columns)
-        self.cones = Cones.around(grid.axes[self.cells], least_cosines, reach)
-        self.n_shards = _parts(sizes, tile_rows)
-
-    def route_home(self, queries: DataFrame) -> DataFrame:
-        """Add `cells`, holding only each query's most promising cell."""
-        cells, cones = self.cells, self.cones
-
-        def route(step: pa.RecordBatch) -> dict:
-            homes = cells[cones.most_promising(polar(matrix(step))[0])]
-            return {"cells": pa.ListArray.from_arrays(np.arange(len(homes) + 1), homes)}
-
-        return _extended(queries, "cells ARRAY<BIGINT>", route)
-
-    def route_onward(self, queries: DataFrame, narrowed: Cones) -> DataFrame:
-        """Add `cells`: those but the query's `home` in which its `bar` may be reached.
-
-        Queries that have raised their bar, and so have a full list already, go by the `narrowed` cones.
-        """
-        cells, cones, ranking = self.cells, self.cones, self.ranking
-
-        def route(step: pa.RecordBatch) -> dict:
-            (directions, lengths), bar = polar(matrix(step), ranking.cosine), np.asarray(step["bar"])
-            ceilings, is_short = narrowed.ceilings(directions).T, bar <= ranking.floor
-            ceilings[is_short] = cones.ceilings(directions[is_short]).T
-            wanted = (ceilings * cones.reach >= (bar / lengths)[:, None]) & (cells != np.asarray(step["home"])[:, None])
-            offsets = np.r_[0, wanted.sum(axis=1).cumsum()]
-            return {"cells": pa.ListArray.from_arrays(offsets, cells[wanted.nonzero()[1]])}
-
-        return _extended(queries, "cells ARRAY<BIGINT>", route).drop("home")
+    def __init__(self, members: DataFrame, cells: np.ndarray, sizes: np.ndarray, ranking: Ranking, tile_rows: int):
+        self.spark, self.ranking, self.tile_rows = members.sparkSession, ranking, tile_rows
+        self.members, self.cells, self.n_shards = members, cells, _parts(sizes, tile_rows)
 
     def banned_by_shard(self, excluded: DataFrame) -> DataFrame:
         """Excluded (id, item) pairs as one `banned` set per query and shard, which a shard's size bounds."""
@@ -81,7 +41,7 @@ class CellIndex:
         placed = lookup(excluded, shards.selectExpr("id AS item", "cell", "shard"), "item")
         return materialise(placed.groupBy("id", "cell", "shard").agg(F.collect_set("item").alias("banned")))
 
-    def scan(self, routed: DataFrame, banned: DataFrame | None, recall: float) -> DataFrame:
+    def scan(self, routed: DataFrame, banned: DataFrame | None) -> DataFrame:
         """The best matches of each routed query within each shard of its cells.
 
         A cell's queries are split into lanes. One shard and one lane make a tile, the work of one task, so a task
@@ -103,14 +63,15 @@ class CellIndex:
         )
         if banned is not None:
             visits = visits.drop("banned").join(banned, ["id", "cell", "shard"], "left")
-        tile, n_tasks = "INT(first_tile + shard * n_lanes + lane) AS tile", int(np.clip(n_tiles.sum(), 1, _MAX_TASKS))
+        tile = "INT(first_tile + shard * n_lanes + lane) AS tile"
+        n_tasks = int(np.clip(n_tiles.sum(), 1, min(4 * wanted_tiles, _MAX_TASKS)))
         visits = visits.selectExpr(tile, "id", "features", "banned", "bar").repartitionById(n_tasks, "tile")
         items = items.selectExpr(tile, "id", "features").repartitionById(n_tasks, "tile")
         ranking = self.ranking
 
         def match(queries: pa.Table, block: pa.Table) -> pa.Table:
             batches = queries.combine_chunks().to_batches()
-            return pa.Table.from_batches(block_matches(batches, block, ranking, recall), MATCH_TYPES)
+            return pa.Table.from_batches(block_matches(batches, block, ranking) if batches else [], MATCH_TYPES)
 
         return visits.groupBy("tile").cogroup(items.groupBy("tile")).applyInArrow(match, MATCH_SCHEMA)
 
@@ -121,16 +82,60 @@ class CellIndex:
         return self.members.join(per_cell, "cell").withColumn("shard", F.pmod(F.xxhash64("id"), "n_shards"))
 
 
+class CellIndex(Cells):
+    """A catalogue of `size` non-zero vectors (id, features), each assigned to one cell."""
+
+    def __init__(self, catalogue: DataFrame, size: int, ranking: Ranking, tile_rows: int):
+        n_cells = min(2 * size // tile_rows + 1, MAX_CELLS)
+        sample = draw_sample(catalogue, size, max(n_cells * SAMPLE_PER_CELL, _MIN_SAMPLE))
+        grid = Grid(*polar(matrix(sample), ranking.cosine), n_cells)
+
+        def assign(vectors: pa.RecordBatch) -> dict:
+            directions, lengths = polar(matrix(vectors), ranking.cosine)
+            cells, cosines = grid.assign(directions, lengths)
+            return {"cell": cells, "cosine": cosines, "length": lengths}
+
+        members = extended(catalogue, "cell BIGINT, cosine DOUBLE, length DOUBLE", assign)
+        summary = members.groupBy("cell").agg(F.count("*"), F.min("cosine"), F.max("length"))
+        cells, sizes, least_cosines, reach = map(np.asarray, summary.toArrow().sort_by("cell").columns)
+        super().__init__(members, cells, sizes, ranking, tile_rows)
+        self.cones = Cones.around(grid.axes[cells], least_cosines, reach)
+
+    def route_home(self, queries: DataFrame) -> DataFrame:
+        """Add `cells`, holding only each query's most promising cell."""
+        cells, cones = self.cells, self.cones
+
+        def route(step: pa.RecordBatch) -> dict:
+            homes = cells[cones.most_promising(polar(matrix(step))[0])]
+            return {"cells": pa.ListArray.from_arrays(np.arange(len(homes) + 1), homes)}
+
+        return extended(queries, "cells ARRAY<BIGINT>", route)
+
+    def route_onward(self, queries: DataFrame) -> DataFrame:
+        """Add `cells`: those but the query's `home` in which its `bar` may be reached."""
+        cells, cones, ranking = self.cells, self.cones, self.ranking
+
+        def route(step: pa.RecordBatch) -> dict:
+            directions, lengths = polar(matrix(step), ranking.cosine)
+            bars = (np.asarray(step["bar"]) - ranking.tie_width) / lengths
+            wanted = cones.ceilings(directions).T * cones.reach >= bars[:, None]
+            wanted &= cells != np.asarray(step["home"])[:, None]
+            offsets = np.r_[0, wanted.sum(axis=1).cumsum()]
+            return {"cells": pa.ListArray.from_arrays(offsets, cells[wanted.nonzero()[1]])}
+
+        return extended(queries, "cells ARRAY<BIGINT>", route).drop("home")
+
+
 def draw_sample(vectors: DataFrame, size: int, n: int) -> pa.Table:
-    """At most `n` among `size` vectors, in random order. Samples only steer the search; all vectors take part in it."""
-    return vectors.sample(min(4 * n / size, 1.0), seed=0).orderBy(F.xxhash64("id")).limit(n).toArrow()
+    """At most `n` among `size` vectors, chosen and ordered by hash. Samples only steer the search."""
+    return vectors.where(F.hash("id") % (size // (4 * n) + 1) == 0).orderBy(F.xxhash64("id")).limit(n).toArrow()
 
 
 def _parts(sizes: np.ndarray, part_size: int) -> np.ndarray:
     return (sizes + part_size - 1) // part_size
 
 
-def _extended(rows: DataFrame, added_schema: str, compute: Callable[[pa.RecordBatch], dict]) -> DataFrame:
+def extended(rows: DataFrame, added_schema: str, compute: Callable[[pa.RecordBatch], dict]) -> DataFrame:
     """The rows with the columns that `compute` gives for each slice of them, checkpointed."""
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

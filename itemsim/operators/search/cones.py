@@ -52,14 +52,14 @@ class Grid:
         self.band_starts = np.unique(np.quantile(lengths, shares, method="lower"))[1:]
         band_of = self._bands(lengths)
         bands = [directions[band_of == band] for band in range(len(self.band_starts) + 1)]
-        self.band_axes = [_mean_directions(band, max(n_cells * len(band) // len(lengths), 1)) for band in bands]
+        self.band_axes = [mean_directions(band, max(n_cells * len(band) // len(lengths), 1)) for band in bands]
         self.axes = np.vstack(self.band_axes)
 
     def assign(self, directions: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each vector's cell, that of the nearest axis in its band, and the cosine of its angle to that axis."""
         band_of, cells, first_cell = self._bands(lengths), np.empty(len(lengths), np.int64), 0
         for band, axes in enumerate(self.band_axes):
-            cells[band_of == band] = first_cell + _nearest(directions[band_of == band], axes)
+            cells[band_of == band] = first_cell + nearest_axes(directions[band_of == band], axes)
             first_cell += len(axes)
         return cells, row_dots(directions, self.axes[cells])
 
@@ -83,39 +83,31 @@ class Cones(NamedTuple):
         """For each cone and direction, the greatest cosine that a member can have with that direction."""
         spread = self.spread.astype(np.float32)[:, None]
         cosines = self.axes.astype(np.float32) @ directions.astype(np.float32).T
-        np.clip(cosines, -1, np.cos(np.maximum(spread, 0)), out=cosines)
+        np.clip(cosines, -1, np.cos(spread), out=cosines)
         sines = np.sqrt(1 - cosines * cosines)
         return cosines * np.cos(spread) + sines * np.sin(spread) + rounding_slack(self.axes.shape[1])
 
     def most_promising(self, directions: np.ndarray) -> np.ndarray:
         """For each direction, the cone whose axis, at full reach, is most similar to it."""
-        return _nearest(directions, self.axes * (self.reach / self.reach.max())[:, None])
-
-    def narrowed(self, directions: np.ndarray, cones: np.ndarray, bars: np.ndarray, recall: float) -> "Cones":
-        """Cones just wide enough to keep the share `recall` of some known matches within reach.
-
-        A match is given by its query's direction, its item's cone, and its list's last similarity per query length.
-        """
-        needed = _angle(row_dots(directions, self.axes[cones])) - _angle(bars / self.reach[cones])
-        share = np.quantile(np.r_[needed / self.spread[cones], 1], recall, method="higher")
-        return self._replace(spread=np.maximum(self.spread * share, -np.pi / 2))
+        return nearest_axes(directions, self.axes * (self.reach / self.reach.max())[:, None])
 
 
 def _angle(cosines: np.ndarray) -> np.ndarray:
     return np.arccos(np.clip(cosines, -1, 1))
 
 
-def _nearest(directions: np.ndarray, axes: np.ndarray) -> np.ndarray:
+def nearest_axes(directions: np.ndarray, axes: np.ndarray) -> np.ndarray:
+    """For each direction, the number of the axis with the greatest dot product."""
     columns = axes.T.astype(np.float32)
     nearest = [(step @ columns).argmax(axis=1) for step in steps(directions.astype(np.float32))]
     return np.concatenate([np.empty(0, np.int64), *nearest])
 
 
-def _mean_directions(directions: np.ndarray, n: int) -> np.ndarray:
+def mean_directions(directions: np.ndarray, n: int) -> np.ndarray:
     """Spherical k-means."""
     axes = directions[:n]
     for _ in range(_AXIS_ITERATIONS):
         sums = axes.copy()
-        np.add.at(sums, _nearest(directions, axes), directions)
+        np.add.at(sums, nearest_axes(directions, axes), directions)
         axes, _ = polar(sums)
     return axes

@@ -16,19 +16,32 @@ COSINE_STEPS = 1e9
 class Ranking:
     """A list holds the up to `k` items with the greatest similarity above `floor`, ties by smaller id.
 
-    Similarity is the dot product, or with `cosine` the cosine.
+    Similarity is the dot product, or with `cosine` the cosine. With `decimals` it is compared rounded to that many.
     """
 
     k: int = 10
     cosine: bool = False
     floor: float = 0.0
+    decimals: int | None = None
 
     def __post_init__(self) -> None:
         if self.k < 1 or not self.floor >= 0:
             raise ValueError("k must be at least 1, and floor must not be negative")
 
+    @property
+    def steps(self) -> float | None:
+        """How many different similarities there are per unit, if they are rounded."""
+        if self.decimals is not None:
+            return 10.0**self.decimals
+        return COSINE_STEPS if self.cosine else None
+
+    @property
+    def tie_width(self) -> float:
+        """How far apart two similarities that tie can be."""
+        return 1 / self.steps if self.steps else 0.0
+
 
 def best_matches(matches: DataFrame, ranking: Ranking) -> DataFrame:
     """Merge partial lists over disjoint items into one list per query."""
-    merit = F.rint(F.col("similarity") * COSINE_STEPS) if ranking.cosine else F.col("similarity")
+    merit = F.rint(F.col("similarity") * ranking.steps) if ranking.steps else F.col("similarity")
     return first_rows(matches.drop("rank"), ["query"], [merit.desc(), "item"], ranking.k).select(*matches.columns)

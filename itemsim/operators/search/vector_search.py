@@ -1,24 +1,22 @@
 """Choose how queries and catalogue meet, by their measured sizes."""
 
 import logging
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
-import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from itemsim.functions.vectors import has_direction
 from itemsim.operators.batches import in_lots
 from itemsim.operators.groups import MAX_EARLY_LIMIT, first_rows, lookup
-from itemsim.operators.search.block import CALIBRATION_QUERIES, block_matches
-from itemsim.operators.search.cells import CellIndex, draw_sample
-from itemsim.operators.search.cones import Cones, matrix, polar
+from itemsim.operators.search.block import Block, block_matches
+from itemsim.operators.search.cells import CellIndex
 from itemsim.operators.search.ranking import MATCH_SCHEMA, Ranking, best_matches
+from itemsim.operators.search.shortlists import Shortlists
 from itemsim.scratch import materialise, materialise_counting
 from itemsim.session import MAX_BROADCAST_BYTES, task_count
 
@@ -52,62 +50,80 @@ class VectorSearch:
     def neighbours(self, queries: DataFrame, recall: float = 1.0) -> DataFrame:
         """The list of each query (id, features) among the items with another id.
 
-        A `recall` below 1 saves work by finding only about that share of the exact entries, as measured on samples
-        of the queries. Similarities are always the real ones, and no list is shorter than the exact one.
+        A `recall` below 1 saves work by searching `Shortlists`, which hold about that share of the exact entries.
+        Similarities are always the real ones, and a query whose list would come out short is searched exactly.
         """
         if not 0 < recall <= 1:
             raise ValueError("recall must be above 0 and at most 1")
-        return self._search(self._as_queries(queries).withColumn("banned", F.array("id")), None, recall)
+        queries = self._as_queries(queries).withColumn("banned", F.array("id"))
+        return self._search(queries, None) if recall == 1 else self._search_shortlists(queries, recall)
 
     def challengers(self, queries: DataFrame) -> DataFrame:
         """Like `neighbours`, for queries (id, features, bar) that want only matches as similar as their bar."""
-        return self._search(self._as_queries(queries, F.col("bar")).withColumn("banned", F.array("id")), None, 1.0)
+        return self._search(self._as_queries(queries, F.col("bar")).withColumn("banned", F.array("id")), None)
 
     def best_items(self, queries: DataFrame, excluded: DataFrame) -> DataFrame:
         """The exact list of each query (id, features), passing over the `excluded` (query id, item id) pairs."""
         excluded = excluded.toDF("id", "item").dropna().selectExpr("BIGINT(id) AS id", "BIGINT(item) AS item")
-        return self._search(self._as_queries(queries), excluded, 1.0)
+        return self._search(self._as_queries(queries), excluded)
 
     def _as_queries(self, vectors: DataFrame, bar: Column | None = None) -> DataFrame:
         floor = F.lit(float(self.ranking.floor))
         return _directed(vectors, (floor if bar is None else F.greatest(floor, bar)).alias("bar"))
 
-    def _search(self, queries: DataFrame, excluded: DataFrame | None, recall: float) -> DataFrame:
+    def _search(self, queries: DataFrame, excluded: DataFrame | None) -> DataFrame:
         queries, n_queries = materialise_counting(queries)
         if excluded is None and n_queries <= self.limits.broadcast_queries:
             log.info("searching for %d queries by broadcasting them", n_queries)
             return self._scan_items(queries.toArrow())
-        if self._shared_items is not None:
+        if self._shared_block is not None:
             log.info("searching for %d queries by broadcasting the catalogue", n_queries)
             spread = queries.repartition(task_count(self.spark, n_queries, *_QUERIES_PER_TASK), "id")
-            return self._scan_queries(spread, excluded, recall)
+            return self._scan_queries(spread, excluded)
         log.info("searching for %d queries cell by cell", n_queries)
-        if excluded is not None:
-            index = self._build_index(self._most_excluded_copies(excluded))
-            return self._search_cells(index, index.cones, queries, index.banned_by_shard(excluded))
-        # Matches are missed both between cells and within them.
-        share = math.sqrt(recall)
-        cones = self._index.cones if recall == 1 else self._narrowed_cones(queries, n_queries, share)
-        return self._search_cells(self._index, cones, queries, recall=share)
+        if excluded is None:
+            return self._search_cells(self._index, queries)
+        items = self._useful_items(self._most_excluded_copies(excluded))
+        index = CellIndex(*items, self.ranking, self.limits.tile_rows)
+        return self._search_cells(index, queries, index.banned_by_shard(excluded))
+
+    def _search_shortlists(self, queries: DataFrame, recall: float) -> DataFrame:
+        (queries, n_queries), (items, n_items) = materialise_counting(queries), self._useful_items(spare_copies=1)
+        if not n_queries or not n_items:
+            return self._search(queries, None)
+        shortlists = Shortlists(items, n_items, queries, n_queries, self.ranking)
+        cutoffs = shortlists.cutoffs(self._scan_items(shortlists.trial_queries), recall)
+        found = materialise(shortlists.search(cutoffs, self.limits.tile_rows))
+        served = found.where(F.col("rank") == self.ranking.k).select("query")
+        short = materialise(queries.join(served.toDF("id"), "id", "left_anti"))
+        return found if short.isEmpty() else found.join(served, "query", "left_semi").union(self._search(short, None))
 
     @cached_property
-    def _shared_items(self) -> Broadcast | None:
-        n_bytes = self._items.selectExpr("coalesce(sum(8 + 4 * size(features)), 0)").first()[0]
-        is_small = n_bytes <= self.limits.broadcast_bytes
-        return self.spark.sparkContext.broadcast(self._items.toArrow()) if is_small else None
+    def _shared_block(self) -> Broadcast | None:
+        """A small catalogue, indexed once. It is pickled together with its code, which executors may lack."""
+        n_bytes = self._items.selectExpr("coalesce(sum(40 + 12 * size(features)), 0)").first()[0]
+        if n_bytes > self.limits.broadcast_bytes:
+            return None
+        block = Block(self._items.toArrow(), self.ranking) if n_bytes else None
+        return self.spark.sparkContext.broadcast(cloudpickle.dumps(block))
 
     @cached_property
     def _index(self) -> CellIndex:
-        return self._build_index(spare_copies=1)
+        return CellIndex(*self._useful_items(spare_copies=1), self.ranking, self.limits.tile_rows)
 
-    def _scan_queries(self, queries: DataFrame, excluded: DataFrame | None, recall: float) -> DataFrame:
+    def _scan_queries(self, queries: DataFrame, excluded: DataFrame | None) -> DataFrame:
         """Stream the queries past the broadcast catalogue; every list is final where it is made."""
-        items, ranking = self._shared_items, self.ranking
+        shared = self._shared_block
+
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if (block := cloudpickle.loads(shared.value)) is not None:
+                yield from block.matches(batches)
+
         if excluded is not None:
             # Only items of the catalogue count, so the broadcast limit also bounds each query's set.
             relevant = excluded.join(F.broadcast(self._items.selectExpr("id AS item")), "item", "left_semi")
             queries = queries.join(relevant.groupBy("id").agg(F.collect_set("item").alias("banned")), "id", "left")
-        return queries.mapInArrow(lambda batches: block_matches(batches, items.value, ranking, recall), MATCH_SCHEMA)
+        return queries.mapInArrow(scan, MATCH_SCHEMA)
 
     def _scan_items(self, few_queries: pa.Table) -> DataFrame:
         """Stream the catalogue past the broadcast queries, and merge the partial lists."""
@@ -120,41 +136,29 @@ class VectorSearch:
 
         return best_matches(self._items.mapInArrow(scan, MATCH_SCHEMA), ranking)
 
-    def _search_cells(
-        self, index: CellIndex, cones: Cones, queries: DataFrame, banned: DataFrame | None = None, recall: float = 1.0
-    ) -> DataFrame:
+    def _search_cells(self, index: CellIndex, queries: DataFrame, banned: DataFrame | None = None) -> DataFrame:
         routed = index.route_home(queries)
-        at_home = materialise(index.scan(routed, banned, recall))
+        at_home = materialise(index.scan(routed, banned))
         last_entries = at_home.where(F.col("rank") == self.ranking.k)
         bars = last_entries.groupBy(F.col("query").alias("id")).agg(F.max("similarity").alias("raised"))
         onward = routed.join(bars, "id", "left").selectExpr(
             *queries.drop("bar").columns, "coalesce(raised, bar) AS bar", "cells[0] AS home"
         )
-        elsewhere = index.scan(index.route_onward(onward, cones), banned, recall)
+        elsewhere = index.scan(index.route_onward(onward), banned)
         return best_matches(at_home.unionByName(elsewhere), self.ranking)
 
-    def _build_index(self, spare_copies: int) -> CellIndex:
-        """Index the catalogue without the copies of a vector that ties would keep out of every list."""
+    def _useful_items(self, spare_copies: int) -> tuple[DataFrame, int]:
+        """The catalogue without the copies of a vector that ties would keep out of every list, and its size."""
         items, useful_copies = self._items, self.ranking.k + spare_copies
         if useful_copies <= MAX_EARLY_LIMIT:
             items = first_rows(items, [F.xxhash64("features"), "features"], ["id"], useful_copies).drop("rank")
-        return CellIndex(*materialise_counting(items), self.ranking, self.limits.tile_rows)
+        return materialise_counting(items)
 
     def _most_excluded_copies(self, excluded: DataFrame) -> int:
         """The greatest number of equal vectors that one query has to pass over."""
         vectors = lookup(excluded.distinct(), self._items.withColumnRenamed("id", "item"), "item")
         return vectors.groupBy("id", F.xxhash64("features")).count().agg(F.max("count")).first()[0] or 0
 
-    def _narrowed_cones(self, queries: DataFrame, n_queries: int, recall: float) -> Cones:
-        """The cells' cones, as narrow as the exact lists of a small sample of the queries allow."""
-        sample, index = draw_sample(queries, n_queries, CALIBRATION_QUERIES).sort_by("id"), self._index
-        last = F.min("similarity").over(Window.partitionBy("query"))
-        exact = self._scan_items(sample).select("query", F.col("item").alias("id"), last.alias("bar"))
-        found = index.members.join(F.broadcast(exact), "id").select("query", "cell", "bar").toArrow()
-        ids, cells, bars = map(np.asarray, found.columns)
-        directions, lengths = polar(matrix(sample)[np.searchsorted(sample["id"], ids)], self.ranking.cosine)
-        return index.cones.narrowed(directions, np.searchsorted(index.cells, cells), bars / lengths, recall)
-
 
 def neighbours(vectors: DataFrame, ranking: Ranking = Ranking(), recall: float = 1.0) -> DataFrame:
     """Every vector's list among all the others, as (query, rank, item, similarity)."""

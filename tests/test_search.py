@@ -1,5 +1,6 @@
 """Every way of searching against brute force, on vectors chosen to provoke ties and rounding."""
 
+import tracemalloc
 from unittest import mock
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from itemsim.operators.search import Ranking, SearchLimits, VectorSearch, block
+from itemsim.operators.search import Ranking, SearchLimits, VectorSearch, block, cells
 from itemsim.operators.search.cones import Cones, Grid, polar
 from itemsim.queries.similarity import approx_product_neighbours
 from tests.brute_force import best_by_all_pairs, own_ids
@@ -36,12 +37,12 @@ def as_frame(spark, vectors: dict):
     return frame(spark, vectors.items(), "id BIGINT, features ARRAY<FLOAT>")
 
 
-def in_one_block(vectors: dict, ranking: Ranking, recall: float = 1.0) -> list[tuple]:
+def in_one_block(vectors: dict, ranking: Ranking) -> list[tuple]:
     vectors = {own: vector for own, vector in vectors.items() if vector.any()}
     items = pa.table({"id": list(vectors), "features": list(vectors.values())})
     queries = items.append_column("banned", pa.array([[own] for own in vectors]))
     queries = queries.append_column("bar", pa.array([ranking.floor] * len(vectors)))
-    matches = block.block_matches(queries.to_batches(), items, ranking, recall)
+    matches = block.block_matches(queries.to_batches(), items, ranking)
     return rows_of(pa.Table.from_batches(matches, block.MATCH_TYPES))
 
 
@@ -79,17 +80,63 @@ def test_excluded_items_use_up_no_places(spark, way):
     assert_close(rows_of(found), best_by_all_pairs(users, items, Ranking(), banned), 1e-12)
 
 
-@pytest.mark.parametrize("in_cells", [False, True])
-def test_approximate_lists_are_full_and_mostly_right(spark, tmp_path, in_cells):
+@pytest.mark.parametrize("way", WAYS)
+def test_rounded_similarities_tie_by_id(spark, way):
+    vectors = dict(enumerate(np.random.default_rng(1).normal(0.3, 0.1, (500, 3)).astype(np.float32)))
+    points = np.array(list(vectors.values()), float)
+    merits = np.rint(10 * points @ points.T) - 99 * np.eye(500)
+    expected = np.argsort(-merits, kind="stable")[:, :10]
+    catalogue = as_frame(spark, vectors)
+    found = rows_of(VectorSearch(catalogue, Ranking(decimals=1), WAYS[way]).neighbours(catalogue))
+    assert [row[2] for row in found] == expected.ravel().tolist()
+
+
+def clustered_vectors(n: int, spread: float = 0.7) -> dict[int, np.ndarray]:
     rng = np.random.default_rng(2)
-    clustered = rng.normal(0, 1, (20, 16))[rng.integers(20, size=5000)] + rng.normal(0, 0.7, (5000, 16))
+    clustered = rng.normal(0, 1, (20, 16))[rng.integers(20, size=n)] + rng.normal(0, spread, (n, 16))
     clustered[:20], clustered[20], clustered[21] = clustered[22], 0, -clustered[22]
-    vectors = dict(enumerate(clustered.astype(np.float32)))
-    if in_cells:
-        catalogue = as_frame(spark, vectors)
-        found = rows_of(VectorSearch(catalogue, limits=SearchLimits(0, 0, 1500)).neighbours(catalogue, recall=0.9))
-    else:
+    return dict(enumerate(clustered.astype(np.float32)))
+
+
+def scored_share(vectors: dict, ranking: Ranking) -> float:
+    """The share of all pairs that the exact search of one block scores."""
+    with mock.patch.object(block._Screen, "_visit", autospec=True, side_effect=block._Screen._visit) as visit:
+        in_one_block(vectors, ranking)
+    visits = [call.args for call in visit.call_args_list]
+    return sum(np.diff(screen.block.bounds)[strip] * len(rows) for screen, strip, rows in visits) / len(vectors) ** 2
+
+
+def test_the_scored_share_of_cosines_falls_with_size():
+    small, medium, large = (scored_share(clustered_vectors(n, 0.4), Ranking(cosine=True)) for n in (500, 3000, 18_000))
+    # A query's own cluster holds a twentieth of the vectors.
+    assert large < 0.06 < medium < small / 2
+
+
+def test_memory_does_not_grow_with_queries_times_strips():
+    points = np.random.default_rng(0).normal(size=(100_000, 3))
+    items = pa.table({"id": np.arange(len(points)), "features": list(points)})
+    queries = items[:10_000].append_column("banned", [[[0]] * 10_000]).append_column("bar", [np.zeros(10_000)])
+    with mock.patch.object(block, "_STRIP_ITEMS", 16):
+        indexed = block.Block(items, Ranking())
+    tracemalloc.start()
+    n_matches = sum(batch.num_rows for batch in indexed.matches(queries.to_batches()))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(indexed.bounds) > 6000 and n_matches == 100_000 and peak < 100 << 20
+
+
+@pytest.mark.parametrize("n", [60, 5000])
+def test_approximate_lists_are_full_mostly_right_and_always_the_same(spark, tmp_path, configure, n):
+    vectors = clustered_vectors(n)
+    with mock.patch.object(cells.Cells, "scan", autospec=True, side_effect=cells.Cells.scan) as scan:
         found = rows_of(approx_product_neighbours(spark, write_wide_vectors(tmp_path, vectors.items())))
+    shortlists, routed, _ = scan.call_args.args
+    n_scored = routed.selectExpr("cells[0] AS cell").join(shortlists.members, "cell").count()
+    assert n_scored / n**2 < scored_share(vectors, Ranking()) * (0.1 if n > 1000 else 0.6)
+
+    configure({"spark.sql.shuffle.partitions": "1"})
+    catalogue = as_frame(spark, vectors).repartition(7)
+    assert rows_of(VectorSearch(catalogue, limits=SearchLimits(0, 0, 100)).neighbours(catalogue, 0.95)) == found
     exact = best_by_all_pairs(vectors, vectors, Ranking(), own_ids(vectors))
     assert [row[:2] for row in found] == [row[:2] for row in exact]
     shared = {(query, item) for query, _, item, _ in found} & {(query, item) for query, _, item, _ in exact}
@@ -115,7 +162,7 @@ def test_a_large_catalogue_needs_no_cross_join(spark):
 @given(st.integers(2, 1200), st.integers(1, 20), st.integers(1, 30), st.booleans(), st.integers(4, 256))
 def test_a_block_is_searched_exactly(n, rank, k, cosine, strip_items):
     vectors, ranking = odd_vectors(n, rank, seed=strip_items), Ranking(k, cosine)
-    with mock.patch.multiple(block, _STRIP_ITEMS=strip_items, _MIN_CELL_ITEMS=3 * strip_items):
+    with mock.patch.multiple(block, _STRIP_ITEMS=strip_items, _MIN_CELL_ITEMS=3 * strip_items, _MAX_CEILINGS=9999):
         found = in_one_block(vectors, ranking)
     assert_close(found, best_by_all_pairs(vectors, vectors, ranking, own_ids(vectors)), 1e-12)
 
@@ -128,10 +175,11 @@ def test_near_ties_beyond_the_candidate_buffer_are_ranked_exactly(monkeypatch):
     assert_close(in_one_block(vectors, Ranking()), expected, 1e-15)
 
 
-def test_narrowed_cones_still_find_a_lone_positive_neighbour():
+def test_a_lone_positive_neighbour_is_found_beyond_the_shortlists(spark):
     crowd = np.abs(np.random.default_rng(4).normal(1, 0.3, (3000, 3)))
-    vectors = dict(enumerate(np.vstack([crowd, [-1, 0, 0], [-0.01, 1, 1]]).astype(np.float32)))
-    assert [row[2] for row in in_one_block(vectors, Ranking(), recall=0.5) if row[0] == 3000] == [3001]
+    catalogue = as_frame(spark, dict(enumerate(np.vstack([crowd, [-1, 0, 0], [-0.01, 1, 1]]).astype(np.float32))))
+    found = VectorSearch(catalogue).neighbours(catalogue, recall=0.5)
+    assert [row[2] for row in rows_of(found) if row[0] == 3000] == [3001]
 
 
 def test_cones_bound_every_member():
