@@ -14,7 +14,7 @@ from itemsim.functions.hashing import set_fingerprint
 from itemsim.operators.events import PAIR, PRODUCT, USER
 from itemsim.operators.groups import first_rows, lookup
 from itemsim.operators.search.ranking import COSINE_STEPS
-from itemsim.scratch import materialise, materialise_counting
+from itemsim.scratch import materialise, materialise_counting, materialise_measuring
 from itemsim.session import task_count
 
 TILE_PRODUCTS = 512
@@ -48,7 +48,8 @@ def strong_pairs(pairs: DataFrame, threshold: float = 0.5) -> DataFrame:
     """(product_hash, other_hash, n_shared, similarity) of the products whose users overlap by at least `threshold`.
 
     Products need two users. If a product must share n users to reach the threshold, up to n - 1 of them can
-    be left out, and every true pair still meets at one of the others.
+    be left out, and every true pair still meets at one of the others. The smaller product of a pair must share more
+    of its users than the larger, and so leaves out more.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -57,20 +58,28 @@ def strong_pairs(pairs: DataFrame, threshold: float = 0.5) -> DataFrame:
         return n_shared / (F.col("size") + F.col("other_size") - n_shared)
 
     entries, n_pairs = _with_user_totals(pairs)
-    members = materialise(lookup(entries, _cutoffs(entries, threshold), PRODUCT))
-    meetings = _meetings(members.where("activity > 1 AND activity < cutoff"), n_pairs)
+    cutoffs = _cutoffs(entries, threshold, _is_busy(n_pairs))
+    members = materialise(lookup(entries, cutoffs, PRODUCT))
+    smaller, larger = (
+        members.select(*PAIR, "activity", "size", f"{role}.*").where("activity > 1 AND activity < cutoff")
+        for role in ("as_smaller", "as_larger")
+    )
+    meetings = _meetings(smaller, n_pairs, larger).where(f"(size, {PRODUCT}) < (other_size, {_OTHER})")
     # Every shared user that goes uncounted here was left out by the product with the lower cutoff.
     oriented = meetings.where(jaccard(F.least("size", "other_size")) >= threshold).selectExpr(
         f"IF(cutoff <= other_cutoff, {PRODUCT}, {_OTHER}) AS {PRODUCT}",
         f"IF(cutoff <= other_cutoff, {_OTHER}, {PRODUCT}) AS partner",
         "IF(cutoff <= other_cutoff, n_left_out, other_n_left_out) AS n_open",
+        "least(cutoff, other_cutoff) AS cutoff",
         "size",
         "other_size",
     )
     candidates = oriented.groupBy(*oriented.columns).agg(F.count("*").alias("n_met"))
     hopeful = candidates.where(jaccard(F.expr("least(n_met + n_open, size, other_size)")) >= threshold)
 
-    open_users = lookup(hopeful, members.where("activity >= cutoff").select(*PAIR), PRODUCT, "left")
+    by_cutoff = members.selectExpr("*", "explode(array_distinct(array(as_smaller.cutoff, as_larger.cutoff))) AS cutoff")
+    left_out = by_cutoff.where("activity >= cutoff").select(*PAIR, "cutoff")
+    open_users = lookup(hopeful, left_out, [PRODUCT, "cutoff"], "left")
     present = entries.selectExpr("product_hash AS partner", USER, "true AS is_shared")
     checked = lookup(open_users, present, [USER, "partner"], "left").groupBy(PRODUCT, "partner", "size", "other_size")
     totals = checked.agg((F.max("n_met") + F.count("is_shared")).alias("n_shared"))
@@ -104,22 +113,30 @@ def with_shared_users(lists: DataFrame, pairs: DataFrame) -> DataFrame:
 def _neighbours(entries: DataFrame, n_entries: int, similarity: Column, merit: Column, k: int) -> DataFrame:
     """Top-k lists from (product_hash, user_hash, activity, weight); a product's `mass` is its sum of squared weights.
 
-    A user is busy if their pairs of products would outnumber all entries. Neighbours share two users, so each product
-    can leave out its busiest one, and a user who reviewed the whole catalogue causes no pair at all.
+    Products are paired at their ordinary users only. Each carries the list of its busy users, from which a pair's
+    totals are completed, and `_through_busy_users` adds the few other pairs that can enter a list.
 
     Of products with equal entries only the first k + 1 are compared: ties keep the others out of every list, and
     their own list is that of the last one compared.
     """
-    busy = entries.where(F.col("activity") > max(math.isqrt(2 * n_entries), TILE_PRODUCTS))
-    busiest = busy.groupBy(PRODUCT).agg(F.max(F.struct("activity", USER, "weight")).alias("busiest"))
+    busy = F.sort_array(F.collect_list(F.struct("activity", USER, "weight")))
+    busy_users = entries.where(_is_busy(n_entries)).groupBy(PRODUCT).agg(busy.alias("busy"))
     profiles = entries.groupBy(PRODUCT).agg(
         set_fingerprint(USER, "weight").alias("profile"), F.sum(F.col("weight") * F.col("weight")).alias("mass")
     )
     eligible = profiles.where((F.col("profile.n") >= 2) & (F.sqrt("mass") >= MIN_LENGTH))
-    products = materialise(eligible.join(busiest, PRODUCT, "left"))
-    compared = materialise(first_rows(products, ["profile.high", "profile"], [PRODUCT], k + 1))
+    products = materialise(eligible.join(busy_users, PRODUCT, "left"))
+    compared, measures = materialise_measuring(
+        first_rows(products, ["profile.high", "profile"], [PRODUCT], k + 1), n_crowded=F.count_if(F.size("busy") >= 2)
+    )
 
-    directed = _pair_totals(entries, n_entries, busy, compared.select(PRODUCT, "mass", "busiest")).select(
+    traits = compared.select(PRODUCT, "mass", "busy")
+    met = _through_ordinary_users(entries.where(~_is_busy(n_entries)), n_entries, traits)
+    if measures["n_crowded"]:
+        met = materialise(met)
+        further = _through_busy_users(traits.where("size(busy) >= 2"), met, n_entries, similarity, k)
+        met = met.join(further, [PRODUCT, _OTHER], "full").fillna(0, ["n_met", "met_dot"])
+    directed = _pair_totals(met, traits).select(
         F.expr(f"stack(2, {PRODUCT}, {_OTHER}, {_OTHER}, {PRODUCT}) AS (source, neighbour_hash)"),
         "n_shared",
         similarity.alias("similarity"),
@@ -131,56 +148,92 @@ def _neighbours(entries: DataFrame, n_entries: int, similarity: Column, merit: C
     return lookup(sources, lists, "source").select(PRODUCT, "rank", "neighbour_hash", "n_shared", "similarity")
 
 
-def _pair_totals(entries: DataFrame, n_entries: int, busy: DataFrame, products: DataFrame) -> DataFrame:
-    """`n_shared`, the `dot` of weights and both masses for every two of the products that share two users."""
-    members = lookup(entries, products.selectExpr(PRODUCT, "busiest.user_hash AS left_out"), PRODUCT)
-    kept = members.where("NOT user_hash <=> left_out").withColumn("is_open", F.isnotnull("left_out")).drop("left_out")
-    met = (
-        _meetings(kept, n_entries)
+def _through_ordinary_users(entries: DataFrame, n_entries: int, products: DataFrame) -> DataFrame:
+    """(product_hash, other_product_hash, n_met, met_dot) over these entries, for pairs that may share two users."""
+    members = lookup(entries, products.selectExpr(PRODUCT, "busy IS NOT NULL AS is_open"), PRODUCT)
+    totals = (
+        _meetings(members, n_entries)
+        .where(F.col(PRODUCT) < F.col(_OTHER))
         .groupBy(PRODUCT, _OTHER)
         .agg(
             F.count("*").alias("n_met"),
             F.sum(F.col("weight") * F.col("other_weight")).alias("met_dot"),
             F.bool_and(F.col("is_open") & F.col("other_is_open")).alias("is_open"),
         )
-        .where("n_met >= 2 OR is_open")
     )
+    return totals.where("n_met >= 2 OR is_open").drop("is_open")
+
+
+def _through_busy_users(products: DataFrame, met: DataFrame, n_entries: int, similarity: Column, k: int) -> DataFrame:
+    """(product_hash, other_product_hash) of the pairs that can enter a list by their busy users alone.
+
+    Products with the same busy users and weights form a group. Whoever looks at a group prefers its lightest members,
+    and all members of a group rank the products that share equally many busy users with them alike. So one member per
+    group meets only the lightest of each group. A product then needs the best k + 1 of its group's ranking, and one
+    more for each partner that its ordinary users count against.
+    """
+    spoilt = met.where("met_dot < 0").select(F.explode(F.array(PRODUCT, _OTHER)).alias(PRODUCT)).groupBy(PRODUCT)
+    needs = products.join(spoilt.count(), PRODUCT, "left").withColumn("depth", k + 1 + F.zeroifnull("count"))
+    groups, measures = materialise_measuring(
+        needs.groupBy("busy").agg(F.min(PRODUCT).alias("speaker"), F.max("depth").alias("depth")), depth=F.max("depth")
+    )
+    # Masses that differ only by the order of their sums must tie, as their similarities will.
+    lightest = first_rows(products, ["busy"], [F.round("mass", 10), PRODUCT], measures["depth"])
+    # Whoever shares two busy users shares one that is not the busiest of either.
+    speakers, candidates = (
+        rows.selectExpr(f"{name} AS {PRODUCT}", "inline(slice(busy, 1, size(busy) - 1))").drop("weight")
+        for rows, name in ((groups, "speaker"), (lightest, PRODUCT))
+    )
+    pairs = _meetings(speakers, n_entries, candidates).selectExpr(PRODUCT, _OTHER, "0 AS n_met", "0D AS met_dot")
+    order = [F.desc(F.round(similarity, 13)), _OTHER]
+    rankings = first_rows(_pair_totals(pairs.distinct(), products), [PRODUCT, "n_shared"], order, measures["depth"])
+    places = lookup(needs, groups.drop("depth"), "busy").withColumn("rank", F.expr("explode(sequence(1, INT(depth)))"))
+    chosen = lookup(places, rankings.selectExpr(f"{PRODUCT} AS speaker", "rank", _OTHER), ["speaker", "rank"])
+    ordered = F.least(PRODUCT, _OTHER).alias(PRODUCT), F.greatest(PRODUCT, _OTHER).alias(_OTHER)
+    return chosen.where(F.col(PRODUCT) != F.col(_OTHER)).select(*ordered).distinct()
+
+
+def _pair_totals(met: DataFrame, products: DataFrame) -> DataFrame:
+    """`n_shared`, the `dot` of weights and both masses of those pairs that share two users, busy ones included."""
+    terms = "transform(busy, a -> a.weight * get(filter(other_busy, b -> b.user_hash = a.user_hash), 0).weight)"
     described = lookup(lookup(met, products, PRODUCT, "left"), _as_other(products), _OTHER, "left")
-    # Of a pair's two busiest users only the less busy one can be shared.
-    lesser = f"""
-        CASE WHEN busiest <= other_busiest THEN struct(busiest.user_hash, busiest.weight, {_OTHER} AS partner)
-             ELSE struct(other_busiest.user_hash, other_busiest.weight, {PRODUCT} AS partner)
-        END AS lesser"""
-    partners = busy.selectExpr(USER, "product_hash AS partner", "weight AS partner_weight")
-    checked = lookup(described.selectExpr("*", lesser).select("*", "lesser.*"), partners, ["partner", USER], "left")
-    return checked.selectExpr(
+    return described.selectExpr(
         PRODUCT,
         _OTHER,
         "mass",
         "other_mass",
-        "n_met + INT(partner_weight IS NOT NULL) AS n_shared",
-        "met_dot + coalesce(weight * partner_weight, 0) AS dot",
+        "n_met + coalesce(array_size(array_intersect(busy.user_hash, other_busy.user_hash)), 0) AS n_shared",
+        f"met_dot + coalesce(aggregate({terms}, 0D, (total, term) -> total + coalesce(term, 0)), 0) AS dot",
     ).where("n_shared >= 2")
 
 
-def _meetings(members: DataFrame, n_entries: int) -> DataFrame:
-    """Join members (user_hash, activity, product_hash, ...) at their users; the greater product is the `other_`.
+def _meetings(members: DataFrame, n_entries: int, others: DataFrame | None = None) -> DataFrame:
+    """Join members (user_hash, activity, product_hash, ...) at their users with each other, or with `others`.
 
     A user with many products is cut into tiles, so no join key has more than about `TILE_PRODUCTS` on a side.
     """
-    n_blocks = f"coalesce(activity div {TILE_PRODUCTS} + 1, 1)"
-    own, every = f"pmod(xxhash64({PRODUCT}), {n_blocks})", f"explode(sequence(0, {n_blocks} - 1))"
+    if others is None:
+        members = others = members.withColumn("count", F.col("activity"))
+    else:
+        counts = materialise(members.groupBy(USER).count())
+        members, others = lookup(members, counts, USER), lookup(others, counts, USER)
+    n_rows, n_columns = (f"coalesce({n} div {TILE_PRODUCTS} + 1, 1)" for n in ("count", "activity"))
+    own, every = f"pmod(xxhash64({PRODUCT}), {{}})".format, "explode(sequence(0, {} - 1))".format
     tile, width = [USER, "tile_row", "tile_column"], task_count(members.sparkSession, n_entries, *_ENTRIES_PER_TASK)
-    traits = members.drop(USER, "activity").columns
+    traits = members.drop(USER, "activity", "count").columns
     other_traits = [f"{trait} AS other_{trait}" for trait in traits]
-    left = members.selectExpr(USER, f"{own} AS tile_row", f"{every} AS tile_column", *traits)
-    right = members.selectExpr(USER, f"{every} AS tile_row", f"{own} AS tile_column", *other_traits)
-    joined = left.repartition(width, *tile).join(right.repartition(width, *tile).hint("merge"), tile)
-    return joined.where(F.col(PRODUCT) < F.col(_OTHER))
+    left = members.selectExpr(USER, f"{own(n_rows)} AS tile_row", f"{every(n_columns)} AS tile_column", *traits)
+    right = others.selectExpr(USER, f"{every(n_rows)} AS tile_row", f"{own(n_columns)} AS tile_column", *other_traits)
+    return left.repartition(width, *tile).join(right.repartition(width, *tile).hint("merge"), tile)
+
 
+def _is_busy(n_entries: int) -> Column:
+    """Whether a user's pairs of products would outnumber all entries."""
+    return F.col("activity") > max(math.isqrt(2 * n_entries), TILE_PRODUCTS)
 
-def _cutoffs(entries: DataFrame, threshold: float) -> DataFrame:
-    """Per product: its `size`, the activity from which its users are left out, and how many these are.
+
+def _cutoffs(entries: DataFrame, threshold: float, is_busy: Column) -> DataFrame:
+    """Per product its `size` and, for either role in a pair, the activity from which users are left out, and how many.
 
     The windows run over a histogram of activities, which stays short even for a bestseller.
     """
@@ -192,16 +245,17 @@ def _cutoffs(entries: DataFrame, threshold: float) -> DataFrame:
         .withColumn("size", F.sum("count").over(of_product))
     )
     size, activity, n_as_busy = F.col("size"), F.col("activity"), F.col("n_as_busy")
-    must_share = F.ceil(F.greatest(threshold * size, threshold / (1 + threshold) * (size + 2)) - 1e-6)
-    is_left_out = n_as_busy <= F.ceil(_SHARE_LEFT_OUT * (must_share - 1))
-    return (
-        running.where(size >= 2)
-        .groupBy(PRODUCT, "size")
-        .agg(
+
+    def against(least_size: Column) -> Column:
+        spare = F.ceil(threshold / (1 + threshold) * (size + least_size) - 1e-6) - 1
+        is_left_out = n_as_busy <= F.when(is_busy, spare).otherwise(F.ceil(_SHARE_LEFT_OUT * spare))
+        return F.struct(
             F.coalesce(F.min(F.when(is_left_out, activity)), F.max(activity) + 1).alias("cutoff"),
             F.zeroifnull(F.max(F.when(is_left_out, n_as_busy))).alias("n_left_out"),
         )
-    )
+
+    roles = against(size).alias("as_smaller"), against(F.greatest(threshold * size, F.lit(2))).alias("as_larger")
+    return running.where(size >= 2).groupBy(PRODUCT, "size").agg(*roles)
 
 
 def _with_user_totals(pairs: DataFrame, *totals: Column) -> tuple[DataFrame, int]:

@@ -34,3 +34,32 @@ def test_a_user_of_the_whole_catalogue_causes_no_pairs(spark, find):
     everything = spark.range(100_000).selectExpr("id AS product_hash", "explode(array(-1, id)) AS user_hash")
     found = find(everything.union(frame(spark, [(1, 2)], "product_hash BIGINT, user_hash BIGINT")))
     assert {(row.n_shared, row.similarity) for row in found.collect()} == {(2, 2 / 3)}
+
+
+@pytest.mark.parametrize("name", ["co_review_neighbours", "rating_cosine_neighbours", "approx_co_review_pairs"])
+def test_large_groups_with_the_same_busy_users(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(overlap, "TILE_PRODUCTS", 8)
+    rng = random.Random(1)
+    ratings = [(product, -user, rng.choice([1.0, 5.0])) for user in (1, 2, 3) for product in range(330 - 30 * user)]
+    ratings += [(rng.randrange(300), rng.randrange(150), float(rng.randint(1, 5))) for _ in range(700)]
+    write_table(tmp_path, "rating_events", events(ratings))
+    result = getattr(rating_matrix, name)(spark, str(tmp_path))
+    assert_matches_sql(result, getattr(rating_matrix, f"{name.upper()}_SQL"), tmp_path)
+
+
+@pytest.mark.parametrize("n_busy", [2, 3])
+def test_several_users_of_the_whole_catalogue_cause_few_pairs(spark, monkeypatch, n_busy):
+    n_products, joined, meetings = 100_000, [], overlap._meetings
+
+    def recorded(*arguments):
+        joined.append(meetings(*arguments))
+        return joined[-1]
+
+    monkeypatch.setattr(overlap, "_meetings", recorded)
+    users = f"explode(concat(sequence(-{n_busy}L, -1), array(2 * id, 2 * id + 1))) AS user_hash"
+    pairs = spark.range(n_products).selectExpr("id AS product_hash", users)
+    ratings = pairs.selectExpr("*", "DOUBLE(pmod(hash(product_hash, user_hash), 5)) AS rating")
+    assert overlap.strong_pairs(pairs).count() == 0
+    assert overlap.co_review_neighbours(pairs, k=2).where("neighbour_hash <= 2").count() == 2 * n_products
+    assert overlap.rating_cosine_neighbours(ratings, k=2).where("similarity > 0.999").count() == 2 * n_products
+    assert sum(rows.count() for rows in joined) < 6 * n_products
