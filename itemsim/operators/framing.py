@@ -48,6 +48,22 @@ def blank_separated_records(lines: DataFrame) -> DataFrame:
     )
 
 
+def raw_records(lines: DataFrame) -> DataFrame:
+    """(file_name, start_byte, first_line, record_text) per run of non-empty lines, which come with their `ending`.
+
+    The text is as in the file, without the last line's ending.
+    """
+    filled = locate_lines(lines).where("filled").withColumn("line_text", F.concat("line_text", "ending"))
+    runs = filled.groupBy("file_name", "run_no").agg(
+        F.min("byte_offset").alias("start_byte"),
+        (F.min("line_index") + 1).alias("first_line"),
+        _joined_lines(separator="").cast("binary").alias("bytes"),
+        F.max_by(F.length("ending"), "byte_offset").alias("n_closing"),
+    )
+    text = "STRING(substr(bytes, 1, length(bytes) - n_closing)) AS record_text"
+    return runs.selectExpr("file_name", "start_byte", "first_line", text)
+
+
 def fixed_records(
     lines: DataFrame, lines_per_record: int = LINES_PER_REVIEW, max_line_bytes: int | None = None
 ) -> DataFrame:
@@ -111,5 +127,5 @@ def normalise_files(files: DataFrame) -> DataFrame:
     )
 
 
-def _joined_lines() -> Column:
-    return F.array_join(F.sort_array(F.collect_list(F.struct("byte_offset", "line_text")))["line_text"], "\n")
+def _joined_lines(separator: str = "\n") -> Column:
+    return F.array_join(F.sort_array(F.collect_list(F.struct("byte_offset", "line_text")))["line_text"], separator)

@@ -55,7 +55,6 @@ def cut_fixed_records(
     """Cut text files into `records` of a fixed number of lines, optionally shortening overlong lines."""
     with publishing(spark, output) as staging:
         records = framing.fixed_records(read_dump_lines(spark, files), lines_per_record, max_line_bytes)
-        records = records.drop("byte_offset")
         write_parts(staging, records=records)
     return read_back(records, f"{output}/records")
 

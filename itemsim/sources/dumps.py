@@ -20,13 +20,11 @@ from itemsim.scratch import materialise
 from itemsim.sources.tables import is_table, read_table
 from itemsim.sources.text import scan_lines
 
-# Room for line numbers per byte of offset; a compressed split may hold more lines than bytes.
-_LINES_PER_BYTE = 1024
-_PIECE_SCHEMA = "record_id BIGINT, dump_name STRING, record_text STRING, edge STRING"
+_PIECE_SCHEMA = "record_id BIGINT, dump_name STRING, record_text STRING, edge STRING, split_start BIGINT"
 
 
 def read_records(spark: SparkSession, path: str, parse: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-    """Whole records as (record_id, dump_name, record_text); for text `dump_name` is the file, in which ids rise.
+    """Whole records as (record_id, dump_name, record_text). For text, these are the first line's number and the file.
 
     `parse` may transform the records row by row, passing unknown columns through. Text is then checkpointed in
     its parsed form, which is usually far smaller.
@@ -36,6 +34,7 @@ def read_records(spark: SparkSession, path: str, parse: Callable[[DataFrame], Da
         return parse(read_table(spark, path, "review_records").select("record_id", "dump_name", "record_text"))
     pieces = scan_lines(spark, path).mapInArrow(_cut_splits, _PIECE_SCHEMA)
     parsed = materialise(parse(pieces.withColumn("edge_text", F.when(F.isnotnull("edge"), F.col("record_text")))))
+    parsed = _number_along_files(parsed)
     straddling = materialise(parse(_join_edges(parsed)))
     return parsed.where("edge IS NULL").drop("edge", "edge_text").unionByName(straddling)
 
@@ -60,6 +59,17 @@ def dump_text(records: DataFrame) -> DataFrame:
     return records.where(text != "").select(F.concat(text, closing).alias("value"))
 
 
+def _number_along_files(pieces: DataFrame) -> DataFrame:
+    """Turn line numbers within a split into those of the file, from 1. A split's last edge tells its length."""
+    split = ["dump_name", "split_start"]
+    n_lines = F.expr(r"record_id + IF(edge_text = '', 0, regexp_count(edge_text, '\n') + 1)")
+    sizes = pieces.where("edge IS NOT NULL").groupBy(*split).agg(F.max(n_lines).alias("n_lines"))
+    before = F.sum("n_lines").over(Window.partitionBy("dump_name").orderBy("split_start")) - F.col("n_lines")
+    numbered = pieces.join(sizes.select(*split, before.alias("before")), split, "left")
+    numbered = numbered.withColumn("record_id", F.col("before") + F.col("record_id") + 1)
+    return numbered.select(*pieces.drop("split_start").columns)
+
+
 def _join_edges(pieces: DataFrame) -> DataFrame:
     """A record that straddles splits is the `end` of one and the `start` of each following one up to the next end."""
     along_file = Window.partitionBy("dump_name").orderBy("record_id")
@@ -79,10 +89,11 @@ def _cut_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first_lines, texts, edge in _cut(lines for _, _, lines in stretches):
             yield pa.record_batch(
                 {
-                    "record_id": start.as_py() * _LINES_PER_BYTE + first_lines,
+                    "record_id": first_lines,
                     "dump_name": pa.repeat(name, len(texts)),
                     "record_text": texts,
                     "edge": pa.repeat(pa.scalar(edge, texts.type), len(texts)),
+                    "split_start": pa.repeat(start, len(texts)),
                 }
             )
 

@@ -46,6 +46,23 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def list_files(spark: SparkSession, path: str) -> dict[str, int]:
+    """The size of each file of a file, folder or glob by its URI, empty and hidden files included."""
+    file_system, location = _locate(spark, path)
+    matches = file_system.globStatus(location)
+    if not matches:
+        raise FileNotFoundError(f"nothing matches {path}")
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+    files = (status for status in file_system.listStatus(paths) if status.isFile())
+    return {status.getPath().toUri().toString(): status.getLen() for status in files}
+
+
+def copy_file(spark: SparkSession, uri: str, target: str) -> None:
+    """Copy a file, named as by `list_files`, to a new path."""
+    ends = *_locate(spark, getattr(spark._jvm, "java.net.URI")(uri)), *_locate(spark, target)
+    getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").copy(*ends, False, False, spark._jsc.hadoopConfiguration())
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file, such as a record of settings."""
     file_system, location = _locate(spark, path)

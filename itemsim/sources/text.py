@@ -1,10 +1,17 @@
 """Line-oriented text inputs and outputs. Every input reader also accepts the Parquet table of the same content."""
 
-from pyspark.sql import DataFrame, SparkSession
+from codecs import BOM_UTF8
+from functools import partial
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from itemsim.operators.dictionary import Dictionary, from_lines, parse_dictionary_lines
 from itemsim.operators.ordering import number_pieces
+from itemsim.scratch import materialise, scratch_path
+from itemsim.session import together
+from itemsim.sources.folders import copy_file, list_files
 from itemsim.sources.tables import is_table, read_table
 
 
@@ -31,10 +38,41 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_dump_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines as (file_name, byte_offset, line_text); for text files a running line number stands in for the offset."""
-    if is_table(path):
-        return read_table(spark, path, "dump_lines")
-    return _numbered(spark, path).selectExpr("file_name", "position AS byte_offset", "line_text")
+    """Lines as (file_name, byte_offset, line_text)."""
+    return read_table(spark, path, "dump_lines") if is_table(path) else locate_text_lines(spark, path).drop("ending")
+
+
+def locate_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of text files as (file_name, byte_offset, line_text, ending), at their true positions.
+
+    Spark is told to cut at LF only, so that each line's bytes can be counted; what lies between two LFs must fit in
+    memory. The sizes are summed within each split, and those of the splits along the file. A compressed file's
+    positions are those of its text.
+    """
+    lines = r"explode(regexp_extract_all(value || '\n', '[^\r\n]*(?:\r\n?|\n)', 0))"
+    stretches = spark.read.text(path, lineSep="\n").selectExpr(
+        "_metadata.file_path AS file_name",
+        "_metadata.file_size",
+        "_metadata.file_block_start AS split_start",
+        # One character per byte, also where the text is not valid UTF-8.
+        "decode(BINARY(value), 'ISO-8859-1') AS value",
+    )
+    ordered = stretches.withColumn("value", F.expr(lines)).withColumn("place", F.monotonically_increasing_id())
+    sized, split = materialise(ordered.withColumn("size", F.length("value"))), ["file_name", "split_start"]
+
+    whole_file = Window.partitionBy("file_name")
+    unseen = F.col("file_size") - F.sum("size").over(whole_file)
+    # The reader hides a byte order mark, and a last line without an ending was counted with one.
+    mark = F.when(unseen.between(len(BOM_UTF8) - 1, len(BOM_UTF8)), len(BOM_UTF8)).otherwise(0)
+    before = mark + F.sum("size").over(whole_file.orderBy("split_start")) - F.col("size")
+    splits = sized.groupBy(*split, "file_size").agg(F.sum("size").alias("size")).select(*split, before.alias("before"))
+    within = F.sum("size").over(Window.partitionBy(*split).orderBy("place")) - F.col("size")
+    return sized.withColumn("within", within).join(splits, split).selectExpr(
+        "file_name",
+        "before + within AS byte_offset",
+        r"STRING(encode(rtrim('\r\n', value), 'ISO-8859-1')) AS line_text",
+        r"regexp_extract(right(value, 2), '[\r\n]+', 0) AS ending",
+    )
 
 
 def read_dictionary(spark: SparkSession, path: str) -> Dictionary:
@@ -50,10 +88,28 @@ def read_query_items(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """Small files as (file_name, file_text), one row each. Spark doesn't list files of zero bytes."""
+    """Small files as (file_name, file_text), one row for each but an empty `_SUCCESS` marker.
+
+    Spark's reader passes over empty files and names that start with `_` or `.`. The former are added from a listing,
+    and the latter are read from copies under plain names.
+    """
     if is_table(path):
         return read_table(spark, path, "dump_files")
-    return spark.read.text(path, wholetext=True).selectExpr("_metadata.file_path AS file_name", "value AS file_text")
+
+    def whole_texts(files: str, name: Column) -> DataFrame:
+        return spark.read.text(files, wholetext=True).select(name.alias("file_name"), F.col("value").alias("file_text"))
+
+    sizes = list_files(spark, path)
+    empty = pa.array([uri for uri, size in sizes.items() if not size and not uri.endswith("/_SUCCESS")], pa.string())
+    hidden = [uri for uri, size in sizes.items() if size and uri.rpartition("/")[2].startswith(("_", "."))]
+    files = spark.createDataFrame(pa.table({"file_name": empty})).withColumn("file_text", F.lit(""))
+    if len(hidden) < sum(size > 0 for size in sizes.values()):
+        files = files.union(whole_texts(path, F.col("_metadata.file_path")).where("file_text <> ''"))
+    if hidden:
+        copies = scratch_path(spark, "hidden-files")
+        together(spark, *[partial(copy_file, spark, uri, f"{copies}/{n}") for n, uri in enumerate(hidden)])
+        files = files.union(whole_texts(copies, F.lit(hidden)[F.col("_metadata.file_name").cast("int")]))
+    return files.withColumn("file_name", F.regexp_replace("file_name", "^file:///", "file:/"))
 
 
 def comma_lines(rows: DataFrame) -> DataFrame:

@@ -9,8 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itemsim.operators.groups import first_rows
-from itemsim.scratch import materialise_measuring
-from itemsim.session import MAX_BROADCAST_BYTES
 from itemsim.sources.folders import child_names, exists, publish, publishing, read_note, write_note, write_parts
 
 _ROW_OVERHEAD_BYTES = 24
@@ -22,7 +20,8 @@ class VersionedTable:
 
     With a `key`, a row replaces the earlier row of the same key; without one, rows accumulate. A commit
     may carry side outputs, such as a quarantine, which appear together with its rows. Every `snapshot_every`
-    commits the current rows of a keyed table are written out in full, which bounds the work of a read.
+    commits are merged into one snapshot, as many snapshots into a larger one, and so on. So a read opens few folders,
+    and a row is rewritten only a few times in its life.
     """
 
     spark: SparkSession
@@ -63,17 +62,19 @@ class VersionedTable:
         with publishing(self.spark, self.folder(version)) as staging:
             write_parts(staging, rows=_stamped(rows, version), **side_outputs)
             write_note(self.spark, f"{staging}/layout.json", json.dumps({"schema": self.schema, "key": self.key}))
-        if self.key and (version + 1) % self.snapshot_every == 0:
-            publish(self.spark, self.folder(version, "snapshot"), rows=_stamped(self.read(), version))
-
-    def read(self, keys: DataFrame | None = None, before: float = math.inf) -> DataFrame:
-        """The current rows, or only those whose key occurs in `keys`, or the rows as they were `before` a version."""
-        snapshot = max((version for version in self._numbers("snapshot") if version < before), default=-1)
-        folders = [self.folder(snapshot, "snapshot")] if snapshot >= 0 else []
-        folders += [self.folder(version) for version in self.versions() if snapshot < version < before]
+        if (span := self._span(version)) > 1:
+            merged = self.read(since=version + 1 - span).hint("rebalance")
+            publish(self.spark, self.folder(version, "snapshot"), rows=_stamped(merged, version))
+
+    def read(self, since: int = 0, before: float = math.inf) -> DataFrame:
+        """The current rows, or those that the commits `since` one version and `before` another leave."""
+        snapshots, folders = set(self._numbers("snapshot")), []
+        for version in reversed(self.versions()):
+            if since <= version < before:
+                is_merged = version in snapshots and version + 1 - self._span(version) >= since
+                folders.append(self.folder(version, "snapshot" if is_merged else "commit"))
+                before = version + 1 - (self._span(version) if is_merged else 1)
         rows = self._scan(folders, "rows", f"{self.schema}, version BIGINT")
-        if folders and keys is not None:
-            rows = rows.join(self._distinct_keys(keys), list(self.key), "left_semi").select(*rows.columns)
         if self.key and len(folders) > 1:
             rows = first_rows(rows, self.key, [F.desc("version")], 1).drop("rank")
         return rows.drop("version")
@@ -82,11 +83,12 @@ class VersionedTable:
         """The rows that all commits wrote under that name."""
         return self._scan([self.folder(version) for version in self.versions()], name, schema)
 
-    def _distinct_keys(self, rows: DataFrame) -> DataFrame:
-        """Few keys are broadcast, so that a small update scans the table but doesn't shuffle it."""
-        size = F.sum(F.octet_length(F.concat_ws(",", *self.key)) + _ROW_OVERHEAD_BYTES)
-        keys, measures = materialise_measuring(rows.select(*self.key).distinct(), size=size)
-        return F.broadcast(keys) if (measures["size"] or 0) <= MAX_BROADCAST_BYTES else keys
+    def _span(self, version: int) -> int:
+        """How many commits the snapshot that ends with this one merges."""
+        span = 1
+        while (version + 1) % (span * max(self.snapshot_every, 2)) == 0:
+            span *= max(self.snapshot_every, 2)
+        return span
 
     def _scan(self, folders: list[str], name: str, schema: str) -> DataFrame:
         rows = self.spark.read.schema(schema).parquet(*[f"{folder}/{name}" for folder in folders])

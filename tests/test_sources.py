@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from itemsim import scratch
+from itemsim.plans import seek
 from itemsim.sources import dumps, folders, text
 from itemsim.sources.versioned import VersionedTable
 from tests.support import frame, review, rows_of, write_text
@@ -41,14 +42,40 @@ def test_dump_records_survive_any_splitting(spark, tmp_path, tiny_splits, ending
     for name, content in contents.items():
         write_text(tmp_path / name, content)
     found = rows_of(dumps.read_records(spark, str(tmp_path)).select("dump_name", "record_id", "record_text"))
-    assert len({row[:2] for row in found}) == len(found)
-    assert [(Path(file).name, record) for file, _, record in found] == [
-        (name, run)
+    assert [(Path(file).name, *record) for file, *record in found] == [
+        (name, run.string.count("\n", 0, run.start()) + 1, run[0])
         for name, content in contents.items()
-        for run in re.findall(r"[^\n]+(?:\n[^\n]+)*", re.sub(r"\r\n?", "\n", content))
+        for run in re.finditer(r"[^\n]+(?:\n[^\n]+)*", re.sub(r"\r\n?", "\n", content))
     ]
 
 
+def test_the_index_holds_true_positions_and_fetches_records_unchanged(spark, tmp_path, output, tiny_splits):
+    reviews = "\r\n\r\n".join([review(ending="\r\n"), review(user="unknown"), review("É", user=None, ending="\r")])
+    contents = {"a b": ragged_text(1, ["\n", "\r\n", "\r"]), "b": ragged_text(2, ["\r"]), "c": f"\ufeff{reviews}\r"}
+    expected = []
+    for name, content in contents.items():
+        write_text(tmp_path / "dump" / name, content)
+        raw = content.encode()
+        for run in re.compile(rb"[^\r\n]+(?:(?:\r\n?|\n)[^\r\n]+)*").finditer(raw, 3 * (name == "c")):
+            first_line = len(re.split(rb"\r\n?|\n", raw[: run.start()]))
+            expected.append((run.start(), len(run[0]), first_line, run[0].decode()))
+    index = seek.index_dump(spark, f"{tmp_path}/dump", output)
+    assert [row[1:4] for row in rows_of(index)] == [row[:3] for row in expected]
+    assert [row[4:] for row in rows_of(index)[-3:]] == [("P1", "usable"), ("P1", "anonymous"), ("É", "malformed")]
+    fetched = rows_of(seek.fetch_records(spark, f"{output}/index", f"{tmp_path}/fetched"))
+    assert [row[2] for row in fetched] == [row[3] for row in expected]
+    assert rows_of(spark.read.parquet(f"{output}/quarantine").drop("reason")) == [*fetched[:-3], fetched[-1]]
+
+
+@pytest.mark.parametrize("pattern", ["", "*.txt"])
+def test_empty_and_hidden_files_are_read_too(spark, tmp_path, pattern):
+    contents = {".c.txt": "c", "_b.txt": "b\r", "_empty.txt": "", "a 1.txt": "a\n", "empty 2.txt": ""}
+    for name, content in (contents | {"_SUCCESS": ""}).items():
+        write_text(tmp_path / name, content)
+    files = rows_of(text.read_whole_files(spark, f"{tmp_path}/{pattern}"))
+    assert files == [(f"file:{tmp_path}/{name.replace(' ', '%20')}", content) for name, content in contents.items()]
+
+
 def test_a_compressed_dump_with_invalid_utf8_is_read(spark, tmp_path):
     # The text is corrupted on purpose with a Latin-1 byte.
     dump = "\n\n".join(review(user=f"U{n}", text="café") for n in range(300)).encode("latin-1")
@@ -95,10 +122,19 @@ def test_upserts_replace_rows_across_snapshots(spark, output):
         table.commit(table.next_version(), frame(spark, changes.items(), table.schema))
         expected |= changes
         assert dict(rows_of(table.read())) == expected
-    assert rows_of(table.read(frame(spark, [("c",), ("c",), ("z",)], "name STRING"))) == [("c", 5)]
+    assert rows_of(table.read(since=3)) == [("a", 4), ("c", 5)]
     assert rows_of(VersionedTable.open(spark, output).read(before=3)) == [("a", 1), ("b", 2)]
 
 
+def test_appends_are_merged_without_rewriting_older_snapshots(spark, output):
+    table = VersionedTable(spark, output, "id BIGINT", snapshot_every=2)
+    for version in range(7):
+        table.commit(version, spark.range(8 * version, 8 * version + 8, numPartitions=4))
+    assert rows_of(table.read()) == list(zip(range(56)))
+    assert len(table.read(before=6).inputFiles()) == 2
+    assert spark.read.parquet(f"{table.folder(5, 'snapshot')}/rows").count() == 16
+
+
 def test_a_version_is_committed_once_and_with_its_side_outputs(spark, output):
     table = VersionedTable(spark, output, "id BIGINT")
     table.commit(0, spark.range(2), notes=spark.range(10, 11))
