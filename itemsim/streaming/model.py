@@ -6,24 +6,27 @@ from pyspark.sql import functions as F
 from itemsim.functions.times import utc_date
 from itemsim.operators import least_squares
 from itemsim.operators.als import REG
+from itemsim.operators.dictionary import Dictionary
 from itemsim.operators.events import PRODUCT, USER
 from itemsim.operators.factors import RANK, with_predictions
-from itemsim.operators.groups import lookup
-from itemsim.operators.search import Ranking, VectorSearch
+from itemsim.operators.search import Ranking, SearchLimits, VectorSearch
 from itemsim.operators.serving import NEIGHBOUR_SCHEMA, answer_queries
-from itemsim.scratch import materialise
+from itemsim.scratch import spill, spill_counting
+from itemsim.session import MAX_BROADCAST_BYTES
 from itemsim.sources.models import read_factors, read_product_vectors
 from itemsim.sources.tables import stream_table
 from itemsim.sources.text import read_dictionary
 from itemsim.sources.versioned import VersionedTable
 from itemsim.streaming.ratings import arriving_ratings
-from itemsim.streaming.runner import merge_into, wait_for
+from itemsim.streaming.runner import merge_into, wait_for, write_into
 
 ERROR_SCHEMA = (
     "received_on DATE, n_ratings BIGINT, n_scored BIGINT, rmse DOUBLE, mae DOUBLE,"
     " squared_error DOUBLE, absolute_error DOUBLE"
 )
 
+_N_SALTS = 32
+
 
 def stream_answers(
     spark: SparkSession,
@@ -37,8 +40,10 @@ def stream_answers(
 ) -> DataFrame:
     """Append each arriving query's list of similar products once; unknown and untrained ones go to `skipped`."""
     table = VersionedTable(spark, output, NEIGHBOUR_SCHEMA)
-    search = VectorSearch(read_product_vectors(spark, products, rank), ranking)
-    names = read_dictionary(spark, dictionary_file)
+    # However short a batch is, it uses the index that the first one built instead of scanning the catalogue.
+    limits = SearchLimits(broadcast_queries=-1)
+    search = VectorSearch(spill(read_product_vectors(spark, products, rank)), ranking, limits)
+    names = Dictionary(*map(spill, read_dictionary(spark, dictionary_file)))
 
     def answer(version: int, batch: DataFrame) -> None:
         answers = answer_queries(batch, names, search)
@@ -87,28 +92,34 @@ def stream_user_factors(
 ) -> DataFrame:
     """Keep every user's vector fitted to their ratings so far, against fixed product vectors.
 
-    The table is a user factor table that also holds each vector in double precision, as f1, f2, ..., and the user's
-    normal equations. These are sums, so a batch adds to them without reading earlier ratings.
+    The table is a user factor table that also holds each vector in double precision, as f1, f2, ... A user's normal
+    equations are sums in Spark's state, so a batch adds to them without reading earlier ratings or other users.
     """
     vector = least_squares.elements(rank)
-    doubles = ", ".join(f"{name} DOUBLE" for name in [*vector, *least_squares.term_sums(rank)])
+    doubles = ", ".join(f"{name} DOUBLE" for name in vector)
     schema = f"user_hash BIGINT, n_ratings BIGINT, features ARRAY<FLOAT>, {doubles}"
     table = VersionedTable(spark, output, schema, key=[USER])
     fixed = least_squares.spread_features(read_product_vectors(spark, products, rank), PRODUCT, rank)
+    sums = least_squares.normal_equations(_with_vectors(arriving_ratings(spark, events), fixed), USER, rank)
+    solved = least_squares.solve(sums, rank, reg).select(USER, "n_ratings", *vector)
+    wait_for(write_into(solved.withColumn("features", F.array(*vector).cast("array<float>")), table, interval))
+    return table.read().drop("features")
 
-    def upsert(version: int, batch: DataFrame) -> None:
-        sums = least_squares.normal_equations(lookup(batch, fixed, PRODUCT), USER, rank)
-        solved = least_squares.solve(_added_to(table, sums), rank, reg)
-        table.commit(version, solved.withColumn("features", F.array(*vector).cast("array<float>")))
 
-    wait_for(merge_into(arriving_ratings(spark, events).select(PRODUCT, USER, "rating"), table, upsert, interval))
-    return table.read().select(USER, "n_ratings", *vector)
+def _with_vectors(ratings: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Join a stream to product vectors. Spark splits no hot key there, so many vectors are salted, few broadcast."""
+    vectors, n_vectors = spill_counting(vectors)
+    if 8 * n_vectors * len(vectors.columns) <= MAX_BROADCAST_BYTES:
+        return ratings.join(F.broadcast(vectors), PRODUCT)
+    copies = vectors.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_N_SALTS - 1))))
+    return ratings.withColumn("salt", F.pmod(F.hash("rating_id"), F.lit(_N_SALTS))).join(copies, [PRODUCT, "salt"])
 
 
 def _added_to(table: VersionedTable, sums: DataFrame) -> DataFrame:
-    """A batch's sums per key, plus what the table holds for these keys."""
+    """A batch's sums per day, plus what the table, of one row per day, holds for these days."""
     if not table.versions():
         return sums
-    sums = materialise(sums)
+    sums = spill(sums)
     totals = [F.sum(name).alias(name) for name in sums.drop(*table.key).columns]
-    return sums.unionByName(table.read(sums).select(*sums.columns)).groupBy(*table.key).agg(*totals)
+    earlier = table.read().join(sums, list(table.key), "left_semi").select(*sums.columns)
+    return sums.unionByName(earlier).groupBy(*table.key).agg(*totals)

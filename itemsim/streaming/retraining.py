@@ -62,11 +62,11 @@ def stream_retraining(
         trials.commit(version, summary_frame(spark, [row], TRIAL_SCHEMA), **release)
 
     def accumulate(version: int, batch: DataFrame) -> None:
-        ratings = log.read().unionByName(batch)
-        n_ratings, n_tried = ratings.count(), trials.read().selectExpr("max(n_ratings)").first()[0] or 0
+        n_earlier = spark.read.parquet(f"{log.folder(version - 1)}/total").first()[0] if version else 0
+        n_ratings, n_tried = n_earlier + batch.count(), trials.read().selectExpr("max(n_ratings)").first()[0] or 0
         if n_ratings > (1 + growth) * n_tried:
-            hold_trial(version, ratings, n_ratings)
-        log.commit(version, batch)
+            hold_trial(version, log.read().unionByName(batch), n_ratings)
+        log.commit(version, batch, total=summary_frame(spark, [(n_ratings,)], "n_ratings BIGINT"))
 
     wait_for(merge_into(arriving_ratings(spark, events), log, accumulate, interval))
     return trials.read()

@@ -4,20 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itemsim.functions.hashing import id_hash
+from itemsim.functions.text import line_runs
 from itemsim.functions.times import utc_hour
-from itemsim.operators.events import PRODUCT
-from itemsim.operators.groups import first_rows, small_groups
 from itemsim.operators.ratings import MIN_REVIEWS, TRIPLE, TRIPLE_SCHEMA, with_hashes
 from itemsim.operators.reviews import INCOMPLETE, NAMES_PRODUCT, USABLE, parse_reviews, quarantined
 from itemsim.scratch import materialise
-from itemsim.sources.tables import stream_table
+from itemsim.sources.tables import STREAM_OPTIONS, stream_table
+from itemsim.sources.text import comma_lines
 from itemsim.sources.versioned import VersionedTable
 from itemsim.streaming.runner import merge_into, wait_for, write_into
+from itemsim.streaming.tallies import qualified_keys, released_entries, smallest, with_tallies
 
-WAITING_SCHEMA = f"product_hash INT, waiting ARRAY<STRUCT<{TRIPLE_SCHEMA}>>"
-DICTIONARY_SCHEMA = (
-    "product_id STRING, product_hash INT, n_reviews BIGINT, qualified_at TIMESTAMP, earliest ARRAY<TIMESTAMP>"
-)
+DICTIONARY_SCHEMA = "product_id STRING, product_hash INT, n_reviews BIGINT, qualified_at TIMESTAMP"
 INTAKE_SCHEMA = "hour_start TIMESTAMP, n_records BIGINT, n_anonymous BIGINT, n_malformed BIGINT, n_usable BIGINT"
 
 
@@ -27,29 +25,15 @@ def stream_ratings(
     """Append each distinct rating triple once, as soon as its product has reached the minimum.
 
     Repeats are dropped by state on the whole triple, which spreads a bestseller over all partitions. The output is
-    a ratings table whose commits also hold their batch's `quarantine`. Its inner table `waiting` has, per product,
-    the triples that are still held back: fewer than the minimum, and none once the product is released.
+    a ratings table whose commits also hold their batch's `quarantine`.
     """
     table = VersionedTable(spark, output, TRIPLE_SCHEMA)
-    products = VersionedTable(spark, f"{output}/waiting", WAITING_SCHEMA, key=[PRODUCT])
 
     def release(version: int, batch: DataFrame) -> None:
-        arrived = batch.where(USABLE).select(*TRIPLE)
-        known = products.read(arrived, before=version)
-        before = materialise(arrived.select(PRODUCT).distinct().join(known, PRODUCT, "left"))
-        unreleased = before.where("waiting IS NULL OR size(waiting) > 0").select(PRODUCT)
-        pool = arrived.unionByName(before.select(F.inline("waiting")))
-        held = materialise(small_groups(pool, [PRODUCT], min_reviews).join(unreleased, PRODUCT))
-        # A stop may fall between the two commits.
-        if not products.has(version):
-            waiting = unreleased.join(held.select(PRODUCT, F.struct(*TRIPLE).alias("triple")), PRODUCT, "left")
-            products.commit(version, waiting.groupBy(PRODUCT).agg(F.collect_list("triple").alias("waiting")))
-        table.commit(version, pool.join(held, TRIPLE, "left_anti"), quarantine=quarantined(batch, INCOMPLETE))
-
-    signed = with_hashes(_reviews(spark, records).where("NOT is_anonymous"))
-    # Malformed records pass the same state under their own ids, so that each reaches the quarantine.
-    keyed = signed.withColumn("malformed_id", F.when(F.expr(INCOMPLETE), F.col("record_id")))
-    wait_for(merge_into(keyed.dropDuplicates([*TRIPLE, "malformed_id"]), table, release, interval))
+        triples = released_entries(batch, min_reviews).select("entry.*")
+        table.commit(version, triples, quarantine=quarantined(batch, "key IS NULL"))
+
+    wait_for(merge_into(_tallied_triples(_reviews(spark, records), min_reviews), table, release, interval))
     return table.read()
 
 
@@ -58,28 +42,46 @@ def stream_dictionary(
 ) -> DataFrame:
     """Keep the id dictionary current, with each id's count and the arrival time at which it reached the minimum.
 
-    The table keeps the `min_reviews` earliest times of every id, so a late record can move that time back.
+    The state keeps the `min_reviews` earliest times of every id, so a late record can move that time back.
     """
     table = VersionedTable(spark, output, DICTIONARY_SCHEMA, key=["product_id"])
+    qualified_at = F.get(smallest("received_at", min_reviews), min_reviews - 1)
+    named = _reviews(spark, records).where(NAMES_PRODUCT).groupBy("product_id")
+    totals = named.agg(F.count("*").alias("n_reviews"), qualified_at.alias("qualified_at"))
+    entries = totals.where(F.col("n_reviews") >= min_reviews).withColumn("product_hash", id_hash("product_id"))
+    wait_for(write_into(entries, table, interval))
+    return table.read()
 
-    def upsert(version: int, batch: DataFrame) -> None:
-        counts = batch.groupBy("product_id").agg(F.count("*").alias("n_reviews"))
-        times = first_rows(batch, ["product_id"], ["received_at"], min_reviews)
-        parts = (
-            table.read(batch)
-            .unionByName(counts, allowMissingColumns=True)
-            .unionByName(times.select("product_id", F.array("received_at").alias("earliest")), allowMissingColumns=True)
-        )
-        totals = parts.groupBy("product_id").agg(
-            F.sum("n_reviews").alias("n_reviews"),
-            F.slice(F.sort_array(F.flatten(F.collect_list("earliest"))), 1, min_reviews).alias("earliest"),
-        )
-        derived = {PRODUCT: id_hash("product_id"), "qualified_at": F.get("earliest", min_reviews - 1)}
-        table.commit(version, totals.withColumns(derived))
-
-    named = _reviews(spark, records).where(NAMES_PRODUCT).select("product_id", "received_at")
-    wait_for(merge_into(named, table, upsert, interval))
-    return table.read().where("qualified_at IS NOT NULL").drop("earliest")
+
+def stream_dumps(
+    spark: SparkSession, folder: str, output: str, min_reviews: int = MIN_REVIEWS, interval: str | None = None
+) -> None:
+    """Watch a folder in which text dumps arrive, and keep the ratings and dictionary files for training current.
+
+    The tables `ratings` and `dictionary` get each line once, when its product reaches the minimum. Training reads them
+    as the text files `commit-*/lines`. The ratings' commits also hold a `quarantine`, where a review's id is its
+    number in its file. A file is read as one row, so it must be complete when it appears, and fit in memory.
+    """
+    ratings = VersionedTable(spark, f"{output}/ratings", TRIPLE_SCHEMA)
+    dictionary = VersionedTable(spark, f"{output}/dictionary", "product_hash INT, product_id STRING")
+
+    def append_ratings(version: int, batch: DataFrame) -> None:
+        triples = materialise(released_entries(batch, min_reviews).select("entry.*"))
+        ratings.commit(version, triples, lines=comma_lines(triples), quarantine=quarantined(batch, "key IS NULL"))
+
+    def append_ids(version: int, batch: DataFrame) -> None:
+        ids = qualified_keys(batch, min_reviews).where("is_new")
+        entries = materialise(ids.select(id_hash("key").alias("product_hash"), F.col("key").alias("product_id")))
+        dictionary.commit(version, entries, lines=comma_lines(entries))
+
+    files = spark.readStream.options(**STREAM_OPTIONS).text(folder, wholetext=True)
+    runs = files.select(F.col("_metadata.file_path").alias("dump_name"), F.posexplode(line_runs("value")))
+    reviews = parse_reviews(runs.selectExpr("pos + 1L AS record_id", "dump_name", "col AS record_text"))
+    named = reviews.where(NAMES_PRODUCT).selectExpr("product_id AS key", "true AS entry")
+    wait_for(
+        merge_into(_tallied_triples(reviews, min_reviews), ratings, append_ratings, interval),
+        merge_into(with_tallies(named, min_reviews), dictionary, append_ids, interval),
+    )
 
 
 def stream_intake_counts(spark: SparkSession, records: str, output: str, interval: str | None = None) -> DataFrame:
@@ -96,5 +98,21 @@ def stream_intake_counts(spark: SparkSession, records: str, output: str, interva
     return table.read()
 
 
+def _tallied_triples(reviews: DataFrame, min_reviews: int) -> DataFrame:
+    """Each new triple as an entry under its product, and each malformed record without a key."""
+    signed = with_hashes(reviews.where("NOT is_anonymous"))
+    # Malformed records pass the same state under their own ids, so that each reaches the quarantine.
+    keyed = signed.withColumn("malformed_id", F.when(F.expr(INCOMPLETE), F.struct("dump_name", "record_id")))
+    entries = keyed.dropDuplicates([*TRIPLE, "malformed_id"]).select(
+        F.when(F.expr(USABLE), F.col("product_hash")).alias("key"),
+        F.struct(*TRIPLE).alias("entry"),
+        "record_id",
+        "dump_name",
+        "reason",
+        "record_text",
+    )
+    return with_tallies(entries, min_reviews)
+
+
 def _reviews(spark: SparkSession, records: str) -> DataFrame:
     return parse_reviews(stream_table(spark, records, "review_records"))

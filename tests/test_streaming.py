@@ -6,6 +6,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -18,7 +19,17 @@ from itemsim.queries import streams
 from itemsim.sources.versioned import VersionedTable
 from itemsim.streaming import model, ratings, retraining, reviews
 from tests.odd_tables import write_odd_tables
-from tests.support import assert_matches_sql, events, hour, records, review, rows_of, write_table, write_text
+from tests.support import (
+    assert_matches_sql,
+    events,
+    hour,
+    records,
+    review,
+    rows_of,
+    write_table,
+    write_text,
+    written_lines,
+)
 
 ARRIVING_TABLE = {
     "stream_ratings_preprocess": "review_records",
@@ -83,6 +94,44 @@ def test_triples_wait_for_the_minimum_and_malformed_records_are_quarantined(spar
     assert rows_of(quarantine) == [(number, "books", "no_user", review(user=None)) for number in (1, 5)]
 
 
+@pytest.mark.parametrize("name", ["stream_ratings_preprocess", "stream_id_dictionary", "stream_user_vectors"])
+def test_a_batch_reads_nothing_that_earlier_ones_wrote(spark, tmp_path, output, monkeypatch, name):
+    complete, arrived = write_odd_tables(tmp_path / "complete"), tmp_path / "arrived"
+    delayed = next((complete / f"{ARRIVING_TABLE[name]}.parquet").iterdir())
+    shutil.copytree(complete, arrived, ignore=shutil.ignore_patterns(delayed.name))
+    monkeypatch.setattr(streams, "scratch_path", lambda *_: output)
+    monkeypatch.setattr(model, "MAX_BROADCAST_BYTES", 0)
+    getattr(streams, name)(spark, str(arrived))
+
+    written = {file: file.read_bytes() for file in Path(output).rglob("part-*.parquet")}
+    for file in written:
+        file.write_text("unreadable on purpose")
+    shutil.copy(delayed, arrived / delayed.parent.name)
+    getattr(streams, name)(spark, str(arrived))
+    for file, content in written.items():
+        file.write_bytes(content)
+    table = VersionedTable.open(spark, output).read().drop("features")
+    assert_matches_sql(table, getattr(streams, f"{name.upper()}_SQL"), complete)
+
+
+def test_a_watched_folder_gives_each_line_once(spark, tmp_path, output, monkeypatch):
+    def arrive(name: str, *texts: str) -> None:
+        write_text(tmp_path / "dumps" / name, "\r\n\r\n".join(texts))
+        reviews.stream_dumps(spark, f"{tmp_path}/dumps", output)
+
+    def lines(name: str) -> list[str]:
+        return sorted(line for folder in Path(output, name).glob("commit-*/lines") for line in written_lines(folder))
+
+    arrive("1", review("a", "A"), review("a", "A"), review("b", "A"), review("c", None))
+    assert (lines("ratings"), lines("dictionary")) == ([], ["97,a"])
+    with stopped(monkeypatch, after_commit=True):
+        arrive("2", review("a", "B"), review("c", "A"))
+    arrive("3", review("a", "A"), review("a", "C"), review("c", "A"))
+    assert (lines("ratings"), lines("dictionary")) == (["97,65,5.0", "97,66,5.0", "97,67,5.0"], ["97,a", "99,c"])
+    (rejected,) = VersionedTable.open(spark, f"{output}/ratings").side_output("quarantine", QUARANTINE_SCHEMA).collect()
+    assert (Path(rejected.dump_name).name, rejected.record_id, rejected.record_text) == ("1", 4, review("c", None))
+
+
 def test_only_ratings_beyond_a_week_are_set_apart(spark, tmp_path, output):
     rows = [(number, 1, 1, 4.0, hour(0), hour(delay)) for number, delay in enumerate((-5, 168, 168.001))]
     daily = ratings.stream_daily_ratings(spark, write_table(tmp_path, "rating_events", rows * 2), output)
