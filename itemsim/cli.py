@@ -15,7 +15,7 @@ from typing import get_args
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-from itemsim.plans import flow, intake, merge, preprocess, serving, training
+from itemsim.plans import erasure, flow, intake, merge, preprocess, release, seek, serving, training
 from itemsim.queries import named_queries
 from itemsim.session import build_session
 from itemsim.sources.folders import publishing, write_parts
@@ -42,6 +42,8 @@ COMMANDS: dict[str, Callable] = {
     "extract": intake.extract_reviews,
     "screen": intake.screen_reviews,
     "export-dump": intake.export_dump,
+    "index-dump": seek.index_dump,
+    "fetch-records": seek.fetch_records,
     "load-ratings": intake.load_ratings,
     "load-dictionary": intake.load_dictionary,
     "import-ratings": merge.import_ratings,
@@ -51,6 +53,10 @@ COMMANDS: dict[str, Callable] = {
     "merge-dictionary": merge.merge_dictionary,
     "export-dictionary": merge.export_dictionary,
     "export-table": merge.export_table,
+    "import-release": release.import_release,
+    "release": release.release_dump,
+    "roll-back": release.roll_back,
+    "erase-users": erasure.erase_listed_users,
     "train": training.train_model,
     "tune": training.search_settings,
     "retrain": training.retrain_from,
@@ -58,6 +64,7 @@ COMMANDS: dict[str, Callable] = {
     "serve": serving.serve_queries,
     "neighbours": serving.list_catalogue,
     "refresh-neighbours": serving.refresh_neighbours,
+    "stream-dumps": reviews.stream_dumps,
     "stream-ratings": reviews.stream_ratings,
     "stream-dictionary": reviews.stream_dictionary,
     "stream-intake": reviews.stream_intake_counts,

@@ -9,14 +9,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from itemsim.queries import dump_reports, framing, models, preprocessing, rating_matrix, similarity, streams
+from itemsim.queries import dump_reports, framing, models, preprocessing, rating_matrix, similarity, streams, upkeep
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every query of this package by its name."""
     return {
         name: function
-        for module in (preprocessing, framing, dump_reports, rating_matrix, models, similarity, streams)
+        for module in (preprocessing, framing, dump_reports, rating_matrix, models, similarity, streams, upkeep)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
