@@ -1,23 +1,21 @@
 """Which members of buckets to compare, so that no link is lost and no bucket is expanded into all its pairs.
 
-A member is a row (bucket, doc_id, size, ...), where `size` is the document's number of shingles. For `open_members`
-and `outsider_pairs` it also has bounds that rule pairs out without their texts:
-
-- `reach`: the most shingles that it shares with a document which it first meets in this bucket;
-- `n_private`: the shingles that it shares with no other member of any bucket;
-- `parity`: a bit map that each of its other shingles flips one bit of. Two members differ in at least as many
-  shingles as their maps do in bits (Sandes, Teodoro and Melo, 2020).
+A member is a row (bucket, doc_id, size, ...), where `size` is the document's number of shingles. Its `reach` is the
+most shingles that it can share with a document which it first meets in this bucket.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from itemsim.llm.kernels.parity import possible_pairs
 from itemsim.llm.kernels.shingles import ROUNDING
 from itemsim.operators.groups import lookup
 from itemsim.scratch import spill
 
-_PARITY_WORDS = 16
-_MEMBERS_PER_SALT = 256
+_TILE_MEMBERS = 256
 
 
 def shared_buckets(members: DataFrame) -> DataFrame:
@@ -36,45 +34,29 @@ def centre_pairs(members: DataFrame, threshold: float) -> DataFrame:
     centre = F.max(F.struct("company", "doc_id", "size")).alias("other")
     centres = members.join(company, "doc_id").groupBy("bucket").agg(centre)
     pairs = lookup(members, centres, "bucket").where("doc_id <> other.doc_id")
-    return _distinct_pairs(pairs.where(_suffices(F.least("size", "other.size"), threshold)))
-
-
-def without_bounds(members: DataFrame) -> DataFrame:
-    """The members with bounds that tell no more than their sizes."""
-    blank = F.array_repeat(F.lit(0).cast("bigint"), _PARITY_WORDS)
-    bounds = {"reach": F.col("size"), "n_private": F.lit(0), "parity": blank}
-    return members.select("bucket", "doc_id", "size").withColumns(bounds)
+    ordered = "least(doc_id, other.doc_id) AS doc_id", "greatest(doc_id, other.doc_id) AS other_id"
+    return pairs.where(_suffices(F.least("size", "other.size"), threshold)).selectExpr(*ordered).distinct()
 
 
 def by_rare_shingles(shingles: DataFrame, threshold: float) -> DataFrame:
-    """From a member for each shingle of some documents, those by which all similar documents still meet.
+    """From a member for each shingle of some documents, those by which all similar ones still meet, with `reach`.
 
     With all shingles ordered by rarity, two documents first meet at one that leaves each of them enough commoner ones
     to reach the threshold (prefix filtering). So a member stays only if its reach suffices for the smallest partner
     that it could have in the bucket, and a passage that many documents share makes no bucket of them.
     """
-    of_document = Window.partitionBy("doc_id")
-    flip = "shiftleft(1L, INT(bucket & 63))"
-    flips = [f"IF(pmod(shiftright(bucket, 6), {_PARITY_WORDS}) = {word}, {flip}, 0)" for word in range(_PARITY_WORDS)]
-    bounded = shared_buckets(shingles).select(
-        "bucket",
-        "doc_id",
-        "size",
-        F.struct(F.greatest("least_size", threshold * F.col("size")).alias("size")).alias("other"),
-        F.row_number().over(of_document.orderBy(F.desc("n_members"), "bucket")).alias("reach"),
-        (F.col("size") - F.count("*").over(of_document)).alias("n_private"),
-        F.array(*[F.bit_xor(F.expr(bit)).over(of_document) for bit in flips]).alias("parity"),
-    )
-    return bounded.where(_suffices(F.col("reach"), threshold)).drop("other")
+    reach = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("n_members"), "bucket"))
+    smallest = F.struct(F.greatest("least_size", threshold * F.col("size")).alias("size"))
+    bounded = shared_buckets(shingles).withColumns({"reach": reach, "other": smallest})
+    return bounded.where(_suffices(F.col("reach"), threshold)).select("bucket", "doc_id", "size", "reach")
 
 
-def open_members(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """The members of the buckets that span several classes, given the (node, root) of all documents with a link.
+def open_members(members: DataFrame, documents: DataFrame) -> DataFrame:
+    """The members of the buckets that span several classes, given the (doc_id, parity, root) of their documents.
 
-    Adds a member's `root` and whether it `is_outside` its bucket's largest class, and `n_members` and `n_outside`.
+    Adds these, whether a member `is_outside` its bucket's largest class, and the bucket's `n_members` and `n_outside`.
     """
-    placed = members.drop("n_members").join(roots.toDF("doc_id", "root"), "doc_id", "left")
-    placed = spill(placed.withColumn("root", F.coalesce("root", "doc_id")))
+    placed = spill(members.drop("n_members").join(documents, "doc_id"))
     classes = placed.groupBy("bucket", "root").count()
     buckets = classes.groupBy("bucket").agg(
         F.sum("count").alias("n_members"),
@@ -88,32 +70,27 @@ def open_members(members: DataFrame, roots: DataFrame) -> DataFrame:
 def outsider_pairs(members: DataFrame, quota: int, threshold: float) -> tuple[DataFrame, DataFrame]:
     """Try about `quota` outsiders of each bucket of `open_members` on its members of other classes.
 
-    Returns the pairs that the bounds can't rule out, and the members that still have to meet. Large buckets are salted.
+    Returns the pairs that reach and parity can't rule out, and the members that still have to meet. A large bucket is
+    cut into tiles of about `_TILE_MEMBERS` on a side.
     """
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for pairs in possible_pairs(batch["tile"], threshold):
+                yield pa.record_batch(list(pairs), names=["doc_id", "other_id"])
+
     is_tried = F.col("is_outside") & (F.pmod(F.xxhash64("doc_id"), F.col("n_outside")) < quota)
-    n_salts = f"(n_members div {_MEMBERS_PER_SALT} + 1)"
-    tried = members.where(is_tried).selectExpr(
-        "bucket",
-        f"explode(sequence(0, {n_salts} - 1)) AS salt",
-        "struct(doc_id, root, size, reach, n_private, parity) AS other",
-    )
-    flipped = " + ".join(f"bit_count(parity[{word}] ^ other.parity[{word}])" for word in range(_PARITY_WORDS))
-    by_parity = F.expr(f"(size + other.size - n_private - other.n_private - ({flipped})) / 2")
-    pairs = (
-        members.withColumn("salt", F.expr(f"pmod(hash(doc_id), {n_salts})"))
-        .join(tried, ["bucket", "salt"])
-        .where("root <> other.root")
-        .where(_suffices(F.least("reach", "other.reach"), threshold) & _suffices(by_parity, threshold))
-    )
-    waiting = members.where(~is_tried & (F.col("n_outside") > quota))
-    return _distinct_pairs(pairs), waiting.drop("root", "is_outside", "n_outside")
+    n_rows, n_columns = (f"({n} div {_TILE_MEMBERS} + 1)" for n in (f"least(n_outside, {quota})", "n_members"))
+    own, every = "pmod(hash(doc_id), {})".format, "explode(sequence(0, {} - 1))".format
+    member = "struct({} AS is_tried, doc_id, root, size, reach, parity)".format
+    tried = members.where(is_tried).selectExpr("bucket", own(n_rows), every(n_columns), member(True))
+    others = members.selectExpr("bucket", every(n_rows), own(n_columns), member(False))
+    placed = tried.union(others).toDF("bucket", "row", "column", "member")
+    tiles = placed.groupBy("bucket", "row", "column").agg(F.collect_list("member").alias("tile")).select("tile")
+    waiting = members.where(~is_tried & (F.col("n_outside") > quota)).select("bucket", "doc_id", "size", "reach")
+    return tiles.mapInArrow(screen, "doc_id BIGINT, other_id BIGINT").distinct(), waiting
 
 
 def _suffices(n_shared: Column, threshold: float) -> Column:
     """Whether so many shared shingles give a member and the `other` a Jaccard similarity of `threshold`."""
     return n_shared >= threshold * (F.col("size") + F.col("other.size") - n_shared) - ROUNDING
-
-
-def _distinct_pairs(pairs: DataFrame) -> DataFrame:
-    ordered = "least(doc_id, other.doc_id) AS doc_id", "greatest(doc_id, other.doc_id) AS other_id"
-    return pairs.selectExpr(*ordered).distinct()

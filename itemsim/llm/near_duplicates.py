@@ -15,16 +15,18 @@ from pyspark.sql import functions as F
 
 from itemsim.llm import buckets
 from itemsim.llm.frames import Arrays, among, expand_texts, identified, text_function, with_fields
+from itemsim.llm.kernels.parity import parities
 from itemsim.llm.kernels.shingles import are_similar, order_sketches, shingled
 from itemsim.operators.components import component_roots
 from itemsim.operators.groups import lookup
 from itemsim.scratch import spill, spill_counting
 
-# The members of a larger bucket are regrouped by their rare shingles.
-CROWD = 32
+# The documents of a larger bucket are regrouped by their rare shingles, which shuffles a row for each shingle.
+CROWD = 4096
 # So many outsiders of a bucket are tried in the first pass, and so many times more in each further one.
 QUOTA = 128
 
+_SKETCH = "digest BINARY, size BIGINT, keys ARRAY<BIGINT>, parity ARRAY<BIGINT>"
 _VERIFIED_BYTES = 2 << 20
 
 
@@ -68,51 +70,61 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 
 def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    sketch = text_function(partial(_sketch, likeness=likeness), "digest BINARY, size BIGINT, keys ARRAY<BIGINT>")
+    sketch = text_function(partial(_sketch, likeness=likeness), _SKETCH)
     sketches = spill(with_fields(texts, sketch("text")).drop("text"))
     originals = sketches.groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("keys").alias("keys")
     )
     members = originals.where("size > 0").select(F.explode("keys").alias("bucket"), "doc_id", "size")
-    roots = _link(spill(buckets.shared_buckets(members)), texts, likeness)
+    roots = _link(spill(buckets.shared_buckets(members)), texts, sketches, likeness)
 
     least = lookup(roots, roots.groupBy("root").agg(F.min("node").alias("least_id")), "root")
     nodes = lookup(sketches, originals.selectExpr("digest", "doc_id AS node"), "digest")
     return lookup(nodes, least, "node", "left").select("doc_id", F.coalesce("least_id", "node").alias("class_id"))
 
 
-def _link(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+def _link(members: DataFrame, texts: DataFrame, sketches: DataFrame, likeness: Likeness) -> DataFrame:
     """(node, root) of the documents with a near duplicate, as if all members of each bucket had been compared."""
-    linked = _Links(spill(among(texts, *spill_counting(members.select("doc_id").distinct()))), likeness)
+    candidates = spill_counting(members.select("doc_id").distinct())
+    parity = among(sketches.select("doc_id", "parity"), *candidates)
+    linked = _Links(spill(among(texts, *candidates)), parity, likeness)
     linked.verify(buckets.centre_pairs(members, likeness.threshold))
 
-    waiting = buckets.without_bounds(members.where(F.col("n_members").between(3, CROWD)))
-    crowds = buckets.open_members(members.where(F.col("n_members") > CROWD), linked.roots)
-    crowded, n_crowded = spill_counting(crowds.select("doc_id").distinct())
-    if n_crowded:
-        list_shingles = partial(_shingle_members, width=likeness.shingle_words)
-        schema = "doc_id BIGINT, size BIGINT, bucket BIGINT"
-        shingles = expand_texts(among(linked.texts, crowded, n_crowded), list_shingles, schema)
-        waiting = waiting.unionByName(spill(buckets.by_rare_shingles(shingles, likeness.threshold)))
-
-    quota = QUOTA
+    waiting, quota = _beside_the_centres(members, linked, likeness), QUOTA
     while not waiting.isEmpty():
-        still_open = spill(buckets.open_members(waiting, linked.roots))
+        still_open = spill(buckets.open_members(waiting, linked.documents()))
         pairs, waiting = buckets.outsider_pairs(still_open, quota, likeness.threshold)
         linked.verify(pairs)
         quota *= QUOTA
     return linked.roots
 
 
+def _beside_the_centres(members: DataFrame, linked: "_Links", likeness: Likeness) -> DataFrame:
+    """The members that have yet to meet each other. Those of crowds with several classes are regrouped."""
+    direct = members.where(F.col("n_members").between(3, CROWD)).selectExpr("bucket", "doc_id", "size", "size AS reach")
+    crowds = members.where(F.col("n_members") > CROWD)
+    if crowds.isEmpty():
+        return direct
+    crowded = spill_counting(buckets.open_members(crowds, linked.documents()).select("doc_id").distinct())
+    list_shingles = partial(_shingle_members, width=likeness.shingle_words)
+    shingles = expand_texts(among(linked.texts, *crowded), list_shingles, "doc_id BIGINT, size BIGINT, bucket BIGINT")
+    return direct.unionByName(spill(buckets.by_rare_shingles(spill(shingles), likeness.threshold)))
+
+
 class _Links:
     """The classes that the verified pairs form so far, as `roots`, among the documents in `texts`."""
 
-    def __init__(self, texts: DataFrame, likeness: Likeness):
-        self.texts = texts
+    def __init__(self, texts: DataFrame, parity: DataFrame, likeness: Likeness):
+        self.texts, self._parity = texts, parity
         self.roots = texts.limit(0).selectExpr("doc_id AS node", "doc_id AS root")
         self._tried = self.roots.toDF("doc_id", "other_id")
         self._compare = text_function(partial(_compare, likeness=likeness), "is_similar BOOLEAN", _VERIFIED_BYTES)
 
+    def documents(self) -> DataFrame:
+        """(doc_id, parity, root), where a document without a link is its own root."""
+        rooted = self._parity.join(self.roots.toDF("doc_id", "root"), "doc_id", "left")
+        return rooted.withColumn("root", F.coalesce("root", "doc_id"))
+
     def verify(self, pairs: DataFrame) -> None:
         """Compare the texts of the new ones among the pairs (doc_id, other_id), and join the classes of those alike."""
         pairs, n_pairs = spill_counting(pairs.join(self._tried, pairs.columns, "left_anti"))
@@ -130,7 +142,7 @@ def _sketch(texts: pa.Array, likeness: Likeness) -> Arrays:
     units, starts, lengths = shingles.words
     digests = [hashlib.blake2b(units[at : at + n], digest_size=16).digest() for at, n in zip(starts, lengths)]
     keys = order_sketches(shingles, likeness.n_keys, likeness.shingles_per_key)
-    return digests, np.diff(shingles.offsets), list(keys.view(np.int64))
+    return digests, np.diff(shingles.offsets), list(keys.view(np.int64)), parities(shingles)
 
 
 def _shingle_members(lot: pa.RecordBatch, width: int) -> Arrays:

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from itemsim.llm import frames, near_duplicates
+from itemsim.llm import buckets, frames, near_duplicates
 from itemsim.llm.kernels.alignment import Sequences, within_edits
 from itemsim.llm.kernels.arrays import offsets_of
 from itemsim.llm.kernels.shingles import order_sketches, shingled
@@ -85,17 +85,21 @@ def test_families_chains_and_odd_texts(spark):
     assert by_id(duplicate_classes(corpus(spark, texts)), "class_id") == brute_force(texts)
 
 
-def test_no_link_is_lost_in_a_crowd_around_the_threshold(spark, monkeypatch, verified_pairs):
-    monkeypatch.setattr(near_duplicates, "CROWD", 8)
+@pytest.mark.parametrize("crowd", [8, near_duplicates.CROWD])
+def test_no_link_is_lost_in_a_crowd_around_the_threshold(spark, monkeypatch, verified_pairs, crowd):
+    monkeypatch.setattr(near_duplicates, "CROWD", crowd)
+    monkeypatch.setattr(buckets, "_TILE_MEMBERS", 16)
     monkeypatch.setattr(near_duplicates, "QUOTA", 8)
     monkeypatch.setattr(frames, "MAX_BROADCAST_IDS", -1)
-    crowd = [edited(words(90, "base"), 1 + n % 7, n) for n in range(300)]
-    texts = [" ".join(listed) for listed in crowd + [edited(listed, 2, "again") for listed in crowd[::5]]]
+    family = [edited(words(90, "base"), 1 + n % 7, n) for n in range(300)]
+    texts = [" ".join(listed) for listed in family + [edited(listed, 2, "again") for listed in family[::5]]]
     assert by_id(duplicate_classes(corpus(spark, texts)), "class_id") == brute_force(texts)
     assert sum(verified_pairs) < 15 * len(texts)
 
 
-def test_a_shared_passage_and_a_tight_group_cost_few_comparisons(spark, verified_pairs):
+@pytest.mark.parametrize("crowd", [32, near_duplicates.CROWD])
+def test_a_shared_passage_and_a_tight_group_cost_few_comparisons(spark, monkeypatch, verified_pairs, crowd):
+    monkeypatch.setattr(near_duplicates, "CROWD", crowd)
     sharing = [" ".join(words(70, "passage") + words(25, n)) for n in range(1500)]
     tight = [" ".join(words(200, "tight") + words(2, n)) for n in range(1500)]
     classes = by_id(duplicate_classes(corpus(spark, [*sharing, *tight, f"{sharing[7]} more"])), "class_id")
