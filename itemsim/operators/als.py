@@ -22,12 +22,13 @@ from itemsim.operators.groups import lookup
 from itemsim.operators.least_squares import (
     elements,
     gather_features,
+    gram_triangle,
     normal_equations,
     solve,
     spread_features,
     term_sums,
 )
-from itemsim.scratch import materialise
+from itemsim.scratch import materialise, materialise_measuring
 from itemsim.session import together
 
 log = logging.getLogger(__name__)
@@ -106,7 +107,7 @@ def fold_in_products(
     known = sound_vectors(model.products, settings.rank).select(F.col("id").alias(PRODUCT))
     users = spread_features(sound_vectors(model.users, settings.rank, USER), USER, settings.rank)
     evidence = lookup(lookup(ratings, known, PRODUCT, "left_anti"), users, USER)
-    return _solve_side(evidence, users, PRODUCT, settings).where(F.col("n_ratings") >= min_ratings)
+    return _solve_side(evidence, _gram(users, settings), PRODUCT, settings).where(F.col("n_ratings") >= min_ratings)
 
 
 def _run(matrix: RatingMatrix, stops: Sequence[AlsSettings]) -> dict[AlsSettings, FactorModel]:
@@ -134,25 +135,31 @@ def _alternate(
     matrix: RatingMatrix, start: DataFrame, first: str, second: str, settings: AlsSettings
 ) -> Iterator[tuple[DataFrame, DataFrame]]:
     """Both sides after each iteration, which solves the `first` one first; `start` is the ratings with vectors."""
-    given, seconds = start, start.select(second, *elements(settings.rank)).distinct()
+
+    def kept(side: DataFrame) -> tuple[DataFrame, Sequence[float]]:
+        if not settings.implicit:
+            return materialise(side), ()
+        side, measures = materialise_measuring(side, gram=gram_triangle(settings.rank))
+        return side, measures["gram"]
+
+    given, gram = start, _gram(start.select(second, *elements(settings.rank)).distinct(), settings)
     while True:
-        firsts = materialise(_solve_side(given, seconds, first, settings))
-        seconds = _solve_side(matrix.joined(firsts.drop("n_ratings"), first), firsts, second, settings)
+        firsts, gram = kept(_solve_side(given, gram, first, settings))
+        seconds = _solve_side(matrix.joined(firsts.drop("n_ratings"), first), gram, second, settings)
         if settings.implicit:
-            seconds = materialise(seconds)
+            seconds, gram = kept(seconds)
         yield from [(firsts, seconds)] if matrix.size else repeat((firsts, seconds))
         given = matrix.joined(seconds.drop("n_ratings"), second)
 
 
-def _solve_side(ratings: DataFrame, others: DataFrame, key: str, settings: AlsSettings) -> DataFrame:
-    """Each key's best vector, given the other side's vectors, both as a table and attached to the ratings."""
-    rank = settings.rank
-    if settings.implicit:
-        # All unrated combinations enter through one rank-by-rank sum over the other side's vectors.
-        gram = {name: total for name, total in term_sums(rank).items() if name.startswith("a_")}
-        shared = others.selectExpr(*[f"coalesce({total}, 0D)" for total in gram.values()]).first()
-        own = normal_equations(ratings, key, rank, weight="rating", target="(1 + rating)")
-        equations = own.withColumns({name: F.col(name) + total for name, total in zip(gram, shared)})
-    else:
-        equations = normal_equations(ratings, key, rank)
-    return solve(equations, rank, settings.reg, settings.nonnegative).select(key, "n_ratings", *elements(rank))
+def _gram(vectors: DataFrame, settings: AlsSettings) -> Sequence[float]:
+    """The one rank-by-rank sum over a side's vectors through which all unrated combinations enter, if they do."""
+    return vectors.select(gram_triangle(settings.rank)).first()[0] if settings.implicit else ()
+
+
+def _solve_side(ratings: DataFrame, gram: Sequence[float], key: str, settings: AlsSettings) -> DataFrame:
+    """Each key's best vector, given the other side's vectors attached to the ratings, and their `_gram`."""
+    terms = {"weight": "rating", "target": "(1 + rating)"} if settings.implicit else {}
+    equations = normal_equations(ratings, key, settings.rank, **terms)
+    solved = solve(equations, settings.rank, settings.reg, settings.nonnegative, gram)
+    return solved.select(key, "n_ratings", *elements(settings.rank))
