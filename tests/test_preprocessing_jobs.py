@@ -123,8 +123,8 @@ def test_fixed_records_from_text_files(spark, tmp_path, output):
     write_text(tmp_path / "in" / "a", "1\r\n\r\n3456\r\n")
     write_text(tmp_path / "in" / "b", "éé\ny")
     cut = intake.cut_fixed_records(spark, f"{tmp_path}/in", output, lines_per_record=2, max_line_bytes=3)
-    expected = [(1, "1\n\n", 0), (1, "é\ny\n", 2), (2, "345\n", 1)]
-    assert rows_of(cut.select("record_no", "record_text", "bytes_dropped")) == expected
+    expected = [(1, "1\n\n", 0, 0), (1, "é\ny\n", 2, 0), (2, "345\n", 1, 5)]
+    assert rows_of(cut.select("record_no", "record_text", "bytes_dropped", "byte_offset")) == expected
 
 
 def test_loading_a_ratings_file(spark, tmp_path, output):
