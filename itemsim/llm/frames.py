@@ -96,6 +96,14 @@ def is_held_out(doc_id: str = "doc_id") -> Column:
     return F.crc32(F.col(doc_id).cast("string")) % 5 == 0
 
 
+def is_drawn(key: Column | str, n_rows: Column | int, n_wanted: int) -> Column:
+    """Whether a row is among the several times `n_wanted` of `n_rows` that a hash of their key draws.
+
+    A limit alone would have every task send `n_wanted` rows to one, which grows with the table.
+    """
+    return F.xxhash64(key, F.lit("draw")) % (F.floor(F.lit(n_rows) / (8 * n_wanted)) + 1) == 0
+
+
 def _as_batch(arrays: Arrays, types: pa.Schema) -> pa.RecordBatch:
     columns = [
         values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)

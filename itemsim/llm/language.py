@@ -12,9 +12,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from itemsim.llm.frames import Arrays, readable, text_function, with_fields
+from itemsim.llm.frames import Arrays, is_drawn, readable, text_function, with_fields
+from itemsim.llm.kernels.arrays import offsets_of
 from itemsim.llm.kernels.automata import as_utf8, phrase_counts, suffix_automaton
-from itemsim.llm.kernels.texts import folded
+from itemsim.llm.kernels.texts import LOT_BYTES, Flat, byte_sizes, folded, lot_slices
 from itemsim.operators.groups import first_rows
 
 UNDETERMINED = "und"
@@ -39,15 +40,17 @@ def fit_languages(docs: DataFrame, sample_size: int = 250) -> LanguageModel:
     characters. That bounds an automaton at about 1.5 MB by default. More than `MAX_LANGUAGES` are refused.
     """
     texts = docs.select("doc_id", F.col("lang").cast("string"), readable("text").alias("text"))
-    labelled = texts.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
+    counts = texts.where(F.isnotnull("lang")).groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
+    if len(counts) > MAX_LANGUAGES:
+        raise ValueError(f"more than {MAX_LANGUAGES} languages")
+    n_texts = F.create_map(*[F.lit(value) for row in counts for value in row]).cast("map<string, bigint>")
+    labelled = texts.where(is_drawn("doc_id", n_texts[F.col("lang")], sample_size) & F.col("text").rlike(r"\p{L}"))
     drawn = first_rows(labelled, ["lang"], [F.xxhash64("doc_id", "text")], sample_size)
     cut = F.explode(F.regexp_extract_all("text", F.lit(rf"(?s)\p{{L}}.{{0,{PIECE_CHARS - 1}}}"), 0))
     pieces = drawn.select("lang", cut.alias("piece")).distinct()
     sample = first_rows(pieces, ["lang"], [F.xxhash64("piece")], sample_size)
     built = sample.groupBy("lang").applyInArrow(_build, "lang STRING, size INT, edges BINARY")
-    rows = sorted(built.where("size > 0").limit(MAX_LANGUAGES + 1).collect())
-    if len(rows) > MAX_LANGUAGES:
-        raise ValueError(f"more than {MAX_LANGUAGES} languages")
+    rows = sorted(built.where("size > 0").collect())
     automata = [np.frombuffer(row.edges, np.int32).reshape(-1, 3) for row in rows]
     return LanguageModel([row.lang for row in rows], automata, [row.size for row in rows])
 
@@ -63,7 +66,7 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def identify(texts: pa.Array) -> Arrays:
         if not model.names:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
-        letters = as_utf8(folded(texts, str.isalpha))
+        letters = _letters(texts)
         n_bytes, n_phrases = np.diff(letters.offsets), phrase_counts(letters, model.automata)
         costs = n_phrases * np.log(model.sizes) / np.log(max(model.sizes))
         # A sample that shares no two neighbouring bytes with the text must not win just by being small.
@@ -85,7 +88,14 @@ def keep_languages(
     return judged.where(is_wanted & (F.col("score") >= min_score)).select("row.*")
 
 
+def _letters(texts: pa.Array) -> Flat:
+    """The bytes that are parsed. Folding needs many bytes per character, so it takes smaller lots than parsing."""
+    lots = [as_utf8(folded(texts[lot], str.isalpha)) for lot in lot_slices(byte_sizes(texts), LOT_BYTES)]
+    sizes = np.concatenate([np.diff(lot.offsets) for lot in lots])
+    return Flat(np.concatenate([lot.units for lot in lots]), offsets_of(sizes))
+
+
 def _build(sample: pa.Table) -> pa.Table:
-    reference = as_utf8(folded(sample.sort_by("rank")["piece"].combine_chunks(), str.isalpha)).units.tobytes()
+    reference = _letters(sample.sort_by("rank")["piece"].combine_chunks()).units.tobytes()
     size = pa.array([len(reference)], pa.int32())
     return pa.table({"lang": sample["lang"][:1], "size": size, "edges": [suffix_automaton(reference).tobytes()]})
