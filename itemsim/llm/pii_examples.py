@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from itemsim.llm.frames import Arrays, readable, text_function, with_fields
+from itemsim.llm.frames import Arrays, is_drawn, readable, text_function, with_fields
 
 SPANS = "spans ARRAY<STRUCT<kind: STRING, start: INT, end: INT>>"
 PASSAGE_CHARS = 400
@@ -37,7 +37,8 @@ def planted_examples(docs: DataFrame, n_examples: int = 1000) -> DataFrame:
     If the corpus has too few of these, the rest consist of made-up matter alone.
     """
     start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - PASSAGE_CHARS, F.lit(1))) + 1
-    passages = docs.select(F.substring(readable("text"), start.cast("int"), F.lit(PASSAGE_CHARS)).alias("text"))
+    some = docs.where(is_drawn("doc_id", docs.count(), n_examples))
+    passages = some.select(F.substring(readable("text"), start.cast("int"), F.lit(PASSAGE_CHARS)).alias("text"))
     plain = passages.where(~F.col("text").rlike("[0-9@:=]")).withColumn("seed", F.xxhash64("text"))
     blank = docs.sparkSession.range(n_examples, numPartitions=1).selectExpr("'' AS text", "id AS seed")
     drawn = plain.where("text <> ''").union(blank).orderBy(F.col("text") == "", "seed").limit(n_examples)
