@@ -5,9 +5,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from itemsim.llm.frames import Arrays, text_function, with_fields
+from itemsim.llm.frames import Arrays, is_drawn, text_function, with_fields
 from itemsim.llm.kernels.arrays import combine, count_within, covered, owners, repeats, span_hashes, window_hashes
 from itemsim.llm.kernels.texts import NEWLINE, Flat, Words, as_bytes, as_points, split_words, translate
+from itemsim.scratch import materialise_counting
 
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 8
@@ -64,9 +65,10 @@ def examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> tuple[np.
 
     Labels other than 0 and 1, and labels without a document, are left out. Repeated rows count once.
     """
-    usable = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("double")).distinct()
-    present = usable.join(docs.select("doc_id"), "doc_id", "left_semi")
-    drawn = present.orderBy(F.xxhash64("doc_id"), "quality").limit(max_examples)
+    usable = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("double"))
+    present, n_present = materialise_counting(usable.join(docs.select("doc_id"), "doc_id", "left_semi"))
+    some = present.where(is_drawn("doc_id", n_present, max_examples)).distinct()
+    drawn = some.orderBy(F.xxhash64("doc_id"), "quality").limit(max_examples)
     counted = with_statistics(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"))
     rows = counted.select("doc_id", "quality", *[feature(name).alias(name) for name in FEATURES]).distinct()
     table = rows.orderBy(*rows.columns).limit(max_examples).toArrow()
