@@ -19,6 +19,7 @@ from itemsim.llm.frames import Arrays, expand_texts, readable, text_function, wi
 from itemsim.llm.kernels.arrays import combine, ranges
 from itemsim.llm.kernels.logistic import fit_lasso
 from itemsim.llm.kernels.texts import as_points, translate
+from itemsim.scratch import materialise_counting
 from itemsim.session import together
 
 # Words that mark the usual unwanted sites: gambling, pharmacy spam, pornography, piracy and advertising.
@@ -84,8 +85,8 @@ def seed_examples(pages: DataFrame, rules: Sequence[Rule], spam_words: Sequence[
 def fit_urls(examples: DataFrame, order: int = 4, max_grams: int = 300_000) -> UrlModel:
     """Count over four fifths of all examples (url, is_rejected), and calibrate on the rest with equal class weights.
 
-    Each model keeps its `max_grams` most frequent grams, of up to `order` characters and the next. Rows with a null
-    are left out. Without examples of both kinds, every URL gets probability 0.5.
+    Each model keeps at most `max_grams` grams, the most frequent, of up to `order` characters and the next. Rows with
+    a null are left out. Without examples of both kinds, every URL gets probability 0.5.
     """
     examples = examples.select(F.col("url").alias("text"), "is_rejected").dropna()
     is_counted = F.pmod(F.xxhash64("text"), F.lit(5)) > 0
@@ -123,8 +124,12 @@ def _count(urls: DataFrame, order: int, max_grams: int) -> MarkovModel:
         return contexts[first], grams, counts
 
     partial_counts = expand_texts(urls.select("text"), count_lot, "context BIGINT, gram BIGINT, n BIGINT")
-    totals = partial_counts.groupBy("context", "gram").agg(F.sum("n").alias("n"))
-    kept = totals.orderBy(F.desc("n"), "gram").limit(max_grams).toArrow().sort_by("gram")
+    totals, n_grams = materialise_counting(partial_counts.groupBy("context", "gram").agg(F.sum("n").alias("n")))
+    min_count = 1
+    while n_grams > max_grams:
+        min_count *= 2
+        n_grams = totals.where(F.col("n") >= min_count).count()
+    kept = totals.where(F.col("n") >= min_count).toArrow().sort_by("gram")
     contexts, context_of, varieties = np.unique(kept["context"].to_numpy(), return_inverse=True, return_counts=True)
     counts = kept["n"].to_numpy()
     return MarkovModel(kept["gram"].to_numpy(), counts, contexts, np.bincount(context_of, counts), varieties)

@@ -71,6 +71,7 @@ def test_held_out_urls_odd_urls_and_missing_examples(spark):
     examples = frame(spark, [*rows, rows[0], (None, True), ("a://b", None)], "url STRING, is_rejected BOOLEAN")
     pages = pages_of(spark, [*addresses(50, "new", False), *addresses(50, "new", True), None, "", "x" * 200_000])
     model = fit_urls(examples)
+    assert 0 < len(fit_urls(examples, max_grams=500).accepted.grams) <= 500 < len(model.accepted.grams)
     judged = rows_of(with_url_verdicts(pages, [], model, 0.5).select("page_id", "verdict", "score"))
     assert sum((verdict == "block") == (number >= 50) for number, verdict, _ in judged[:100]) >= 97
     assert all(0 <= score <= 1 for *_, score in judged) and judged[100][1:] == judged[101][1:]
