@@ -17,9 +17,6 @@ class Graph(NamedTuple):
     ends: np.ndarray
     kinds: np.ndarray
 
-    def with_edges(self, which: np.ndarray) -> "Graph":
-        return Graph(self.features, self.ends[:, which], self.kinds[which])
-
 
 class Weights(NamedTuple):
     """Log potentials: `unary` by label and feature, `pairwise` by the labels of both ends and the kind of edge."""
@@ -28,12 +25,17 @@ class Weights(NamedTuple):
     pairwise: np.ndarray
 
 
+def evidence_of(graph: Graph, weights: Weights) -> np.ndarray:
+    """The log potentials by label and variable that its features give, before any edge."""
+    return sum(weights.unary.take(template, axis=1) for template in graph.features)
+
+
 def beliefs(graph: Graph, weights: Weights) -> tuple[np.ndarray, np.ndarray]:
     """The marginals by label and variable, and by both labels and edge, after `SWEEPS` parallel sum-product sweeps.
 
     They are exact where the graph has no loop and no path longer than that.
     """
-    evidence = sum(weights.unary.take(template, axis=1) for template in graph.features)
+    evidence = evidence_of(graph, weights)
     couplings = np.exp(weights.pairwise).take(graph.kinds, axis=2)
     totals, messages = evidence, np.zeros((len(evidence), 2, len(graph.kinds)))
     for _ in range(SWEEPS):

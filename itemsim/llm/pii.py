@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from itemsim.llm.frames import Arrays, readable, text_function, with_fields
 from itemsim.llm.kernels.arrays import combine
-from itemsim.llm.kernels.crf import SWEEPS, Graph, Weights, beliefs, fit_weights
+from itemsim.llm.kernels.crf import SWEEPS, Graph, Weights, beliefs, evidence_of, fit_weights
 from itemsim.llm.kernels.mentions import CHAIN, CHAINED, EDGE_KINDS, GAP, LOOK, TEMPLATES, WORD, find_mentions
 from itemsim.llm.pii_examples import SPANS
 from itemsim.llm.pii_patterns import KINDS, pattern_spans
@@ -26,7 +26,6 @@ LABELS = (None, "name", "secret", "account")
 _PRIOR_WEIGHT = 6.0
 _MIN_TEXTS = 5
 _MIN_CUE_SHARE = 0.8
-_MIN_LOCAL_BELIEF = 0.5
 _ORDER = {kind: place for place, kind in enumerate([*KINDS, *LABELS])}
 
 Span = tuple[str, int, int]
@@ -138,13 +137,12 @@ def _tagged(texts: pa.Array, tagger: Tagger) -> Iterator[tuple[int, str, int, in
 
 
 def _decode(graph: Graph, weights: Weights) -> np.ndarray:
-    """Each variable's likeliest label, as far as it is connected to a token that has it even without skip edges.
+    """Each variable's likeliest label, as far as it is connected to a token whose own features speak for one.
 
-    Around loops, the many mentions of a frequent word could otherwise convince each other out of nothing.
+    The many mentions of a frequent word, or a long run of capitals, could otherwise convince each other out of nothing.
     """
     labels = beliefs(graph, weights)[0].argmax(axis=0)
-    local = beliefs(graph.with_edges(graph.kinds == CHAIN), weights)[0]
-    is_founded = (labels > 0) & (1 - local[0] >= _MIN_LOCAL_BELIEF)
+    is_founded = (labels > 0) & (evidence_of(graph, weights).argmax(axis=0) > 0)
     ends = graph.ends[:, (labels[graph.ends] > 0).all(axis=0)]
     for _ in range(SWEEPS):
         is_founded[ends[:, is_founded[ends].any(axis=0)]] = True

@@ -81,7 +81,7 @@ def test_held_out_spans(spark, tagger):
 
 def test_spans_masks_and_odd_rows(spark, tagger):
     text = '\U0001f600 Mr. Ab1@example.org, +0 0000 0000 00000 and password = "x7Kq29fmA" at 192.0.2.1'
-    clean = [*ODD_TEXTS, prose(20_000, "clean"), "Tamilo " * 3000]
+    clean = [*ODD_TEXTS, prose(20_000, "clean"), prose(200, "loud").replace(".", "").upper(), "Tamilo " * 3000]
     docs = with_clashes(corpus(spark, [text, *clean]), "spans")
     spans = [[tuple(span.values()) for span in own] for own in by_id(with_personal_data(docs, tagger), "spans")]
     assert spans[0] == [("email", 6, 21), ("phone", 23, 41), ("card", 24, 41), ("secret", 58, 67), ("ip", 72, 81)]
