@@ -19,7 +19,7 @@ MATCH_TYPES = pa.schema({"query": pa.int64(), "rank": pa.int32(), "item": pa.int
 
 _MIN_CELL_ITEMS = 1024
 # Cosines have no lengths to prune by, so they need narrower cones.
-_MIN_COSINE_CELL_ITEMS = 96
+_MIN_COSINE_CELL_ITEMS = 32
 _STRIP_ITEMS = 256
 _QUERIES_PER_SCREEN = 10_000
 # A screen holds a few numbers for each query and strip, and at most so many of these combinations.
