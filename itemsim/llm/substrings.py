@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from itemsim.llm.frames import Arrays, expand_texts, identified, readable, text_function, with_fields
-from itemsim.llm.kernels.arrays import count_within, covered, mix, owners, ranges, repeats, stretches, window_hashes
+from itemsim.llm.kernels.arrays import count_within, covered, mix, owners, ranges, repeats, window_hashes
 from itemsim.llm.kernels.texts import Words, as_bytes, cut_out, split_words
 from itemsim.operators.batches import in_lots
 from itemsim.operators.groups import lookup
