@@ -26,7 +26,6 @@ from itemsim.operators.least_squares import (
     normal_equations,
     solve,
     spread_features,
-    term_sums,
 )
 from itemsim.scratch import materialise, materialise_measuring
 from itemsim.session import together
