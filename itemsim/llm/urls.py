@@ -3,10 +3,13 @@
 One model is of accepted URLs and one of rejected ones. Both are Markov models of variable order, in which a context
 counts as far as it was seen (Witten-Bell smoothing). Their difference in log likelihood per character is calibrated
 into a probability on examples that neither has counted.
+
+The models keep every count, and so grow with the examples. Tasks get the most frequent contexts, up to a bound; the
+characters that follow any other context are scored by joins with the table of all counts.
 """
 
 from collections.abc import Iterator, Sequence
-from functools import partial
+from itertools import accumulate, chain
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
@@ -16,11 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from itemsim.llm.frames import Arrays, expand_texts, readable, text_function, with_fields
-from itemsim.llm.kernels.arrays import combine, ranges
+from itemsim.llm.kernels.arrays import combine, owners, ranges
 from itemsim.llm.kernels.logistic import fit_lasso
-from itemsim.llm.kernels.texts import as_points, translate
-from itemsim.scratch import materialise_counting
-from itemsim.session import together
+from itemsim.llm.kernels.texts import Flat, as_points, translate
+from itemsim.operators.groups import lookup
+from itemsim.scratch import spill, spill_counting
 
 # Words that mark the usual unwanted sites: gambling, pharmacy spam, pornography, piracy and advertising.
 SPAM_WORDS = ("casino", "poker", "bets", "betting", "pills", "viagra", "porn", "xxx", "warez", "ads")
@@ -48,11 +51,15 @@ class MarkovModel(NamedTuple):
 
 
 class UrlModel(NamedTuple):
-    """The log odds of rejection are `intercept` plus `slope` times the log-likelihood ratio per character."""
+    """The log odds of rejection are `intercept` plus `slope` times the log-likelihood ratio per character.
+
+    If the two models hold only the frequent contexts, `stored` has all counts as (is_rejected, context, gram, n).
+    """
 
     order: int
     accepted: MarkovModel
     rejected: MarkovModel
+    stored: DataFrame | None = None
     intercept: float = 0.0
     slope: float = 1.0
 
@@ -82,20 +89,24 @@ def seed_examples(pages: DataFrame, rules: Sequence[Rule], spam_words: Sequence[
     return with_rules(pages.select("url"), rules).select("url", is_rejected.alias("is_rejected")).dropna()
 
 
-def fit_urls(examples: DataFrame, order: int = 4, max_grams: int = 300_000) -> UrlModel:
+def fit_urls(examples: DataFrame, order: int = 4, broadcast_grams: int = 600_000) -> UrlModel:
     """Count over four fifths of all examples (url, is_rejected), and calibrate on the rest with equal class weights.
 
-    Each model keeps at most `max_grams` grams, the most frequent, of up to `order` characters and the next. Rows with
-    a null are left out. Without examples of both kinds, every URL gets probability 0.5.
+    A gram is up to `order` characters and the next. At most `broadcast_grams` of them are sent to every task, which
+    changes the plan but no score. Rows with a null are left out. Without examples of both kinds, every URL gets
+    probability 0.5.
     """
-    examples = examples.select(F.col("url").alias("text"), "is_rejected").dropna()
-    is_counted = F.pmod(F.xxhash64("text"), F.lit(5)) > 0
-    sides = [examples.where(is_counted & (F.col("is_rejected") == side)) for side in (False, True)]
-    model = UrlModel(order, *together(examples.sparkSession, *[partial(_count, s, order, max_grams) for s in sides]))
-    if not (len(model.accepted.grams) and len(model.rejected.grams)):
+    examples = examples.select("url", "is_rejected").dropna()
+    is_counted = F.pmod(F.xxhash64("url"), F.lit(5)) > 0
+    counts, n_grams = spill_counting(_count(examples.where(is_counted), order))
+    if n_grams <= broadcast_grams:
+        model = UrlModel(order, *_as_models(counts))
+    else:
+        model = UrlModel(order, *_as_models(_of_frequent_contexts(counts, broadcast_grams)), stored=counts)
+    if counts.select("is_rejected").distinct().count() < 2:
         return model._replace(slope=0.0)
 
-    ratios = examples.where(~is_counted).select(F.round(_ratio(model, "text"), 2).alias("ratio"), "is_rejected")
+    ratios = _with_ratio(examples.where(~is_counted), model).select(F.round("score", 2).alias("ratio"), "is_rejected")
     histogram = np.array(sorted(ratios.groupBy("ratio", "is_rejected").count().collect()), float).reshape(-1, 3)
     labels = histogram[:, 1].astype(int)
     class_sizes = np.bincount(labels, histogram[:, 2], 2)
@@ -111,48 +122,124 @@ def with_url_verdicts(pages: DataFrame, rules: Sequence[Rule], model: UrlModel,
 
     Where no rule fits, the verdict is to block if the score is above `threshold`. A null URL is scored as empty.
     """
-    score = 1 / (1 + F.exp(-model.intercept - model.slope * _ratio(model, "url")))
-    scored = with_fields(with_rules(pages, rules), F.struct(score.alias("score")))
+    score = 1 / (1 + F.exp(-model.intercept - model.slope * F.col("score")))
+    scored = _with_ratio(with_rules(pages, rules), model).withColumn("score", score)
     by_model = F.when(F.col("score") > threshold, "block").otherwise("allow")
     return scored.withColumn("verdict", F.coalesce("verdict", by_model))
 
 
-def _count(urls: DataFrame, order: int, max_grams: int) -> MarkovModel:
+def _count(examples: DataFrame, order: int) -> DataFrame:
+    """(is_rejected, context, gram, n) of all grams in the examples."""
+
     def count_lot(lot: pa.RecordBatch) -> Arrays:
-        contexts, grams = map(np.concatenate, zip(*_grams(lot["text"], order)))
-        grams, first, counts = np.unique(grams, return_index=True, return_counts=True)
-        return contexts[first], grams, counts
+        characters = _characters(lot["text"])
+        contexts, grams = map(np.concatenate, zip(*_grams(characters, order)))
+        is_rejected = np.repeat(lot["is_rejected"].to_numpy(zero_copy_only=False), np.diff(characters.offsets))
+        sides = np.tile(is_rejected, order + 1)
+        _, first, counts = np.unique(combine(grams, sides), return_index=True, return_counts=True)
+        return sides[first], contexts[first], grams[first], counts
+
+    urls = examples.selectExpr("url AS text", "BOOLEAN(is_rejected) AS is_rejected")
+    by_lot = expand_texts(urls, count_lot, "is_rejected BOOLEAN, context BIGINT, gram BIGINT, n BIGINT")
+    return by_lot.groupBy("is_rejected", "context", "gram").agg(F.sum("n").alias("n"))
+
+
+def _of_frequent_contexts(counts: DataFrame, n_grams: int) -> DataFrame:
+    """At most `n_grams` counts: all those of the contexts that occur at least some power of two times.
+
+    A context is never more frequent than its shorter ones, so these come along.
+    """
+    level = F.floor(F.log2(F.sum("n"))).alias("level")
+    contexts = spill(counts.groupBy("context").agg(level, F.count("*").alias("n_grams")))
+    levels, sizes = zip(*sorted(contexts.groupBy("level").sum("n_grams").collect(), reverse=True))
+    fitting = [level for level, total in zip(levels, accumulate(sizes)) if total <= n_grams]
+    return counts.join(contexts.where(F.col("level").isin(fitting)), "context", "left_semi")
 
-    partial_counts = expand_texts(urls.select("text"), count_lot, "context BIGINT, gram BIGINT, n BIGINT")
-    totals, n_grams = materialise_counting(partial_counts.groupBy("context", "gram").agg(F.sum("n").alias("n")))
-    min_count = 1
-    while n_grams > max_grams:
-        min_count *= 2
-        n_grams = totals.where(F.col("n") >= min_count).count()
-    kept = totals.where(F.col("n") >= min_count).toArrow().sort_by("gram")
-    contexts, context_of, varieties = np.unique(kept["context"].to_numpy(), return_inverse=True, return_counts=True)
-    counts = kept["n"].to_numpy()
-    return MarkovModel(kept["gram"].to_numpy(), counts, contexts, np.bincount(context_of, counts), varieties)
 
+def _as_models(counts: DataFrame) -> Iterator[MarkovModel]:
+    """The model of the accepted URLs and that of the rejected ones, from a bounded table of counts."""
+    table = counts.toArrow().sort_by("gram")
+    for side in (False, True):
+        own = table.filter(table["is_rejected"].to_numpy() == side)
+        contexts, context_of, varieties = np.unique(own["context"].to_numpy(), return_inverse=True, return_counts=True)
+        n = own["n"].to_numpy()
+        yield MarkovModel(own["gram"].to_numpy(), n, contexts, np.bincount(context_of, n), varieties)
 
-def _ratio(model: UrlModel, url: str) -> Column:
-    """By how much the rejected URLs' model finds a character of the URL likelier, on average and in nats."""
+
+def _with_ratio(pages: DataFrame, model: UrlModel) -> DataFrame:
+    """Add as `score` by how much the rejected URLs' model finds a character of `url` likelier, on average in nats."""
 
     def compare(urls: pa.Array) -> Arrays:
-        grams, offsets = list(_grams(urls, model.order)), as_points(urls).offsets
+        characters = _characters(urls)
+        grams, offsets = list(_grams(characters, model.order)), characters.offsets
         gains = np.log(_probabilities(model.rejected, grams) / _probabilities(model.accepted, grams))
+        gains *= is_whole or _is_frequent(model, grams[-1][0])
         return [np.add.reduceat(gains, offsets[:-1]) / np.diff(offsets)]
 
-    return text_function(compare, "ratio DOUBLE")(url)["ratio"]
-
+    stored, is_whole, model = model.stored, model.stored is None, model._replace(stored=None)
+    in_task = text_function(compare, "score DOUBLE")("url")
+    if is_whole:
+        return with_fields(pages, in_task)
+    key = F.unhex(F.sha2(readable("url"), 256))
+    rare = spill(_rare_shares(pages.select(key.alias("key"), readable("url").alias("text")).distinct(), model, stored))
+    score = in_task["score"] + F.zeroifnull(rare["share"])
+    joined = pages.join(rare, key.eqNullSafe(rare["key"]), "left")
+    return with_fields(joined, F.struct(score.alias("score"))).drop(rare["key"], rare["share"])
+
+
+def _rare_shares(urls: DataFrame, model: UrlModel, counts: DataFrame) -> DataFrame:
+    """For distinct URLs (key, text), the `share` of their ratio that the characters after rare contexts make up."""
+
+    def list_rare(lot: pa.RecordBatch) -> Arrays:
+        characters = _characters(lot["text"])
+        grams = list(_grams(characters, model.order))
+        is_rare = ~_is_frequent(model, grams[-1][0])
+        url_of = owners(characters.offsets)[is_rare]
+        hashes = [values[is_rare] for values in chain(*grams)]
+        return lot["key"].take(url_of), np.diff(characters.offsets)[url_of], *hashes
+
+    lengths = range(model.order + 1)
+    fields = ", ".join(f"context_{length} BIGINT, gram_{length} BIGINT" for length in lengths)
+    rare = expand_texts(urls, list_rare, f"key BINARY, n_chars BIGINT, {fields}")
+    rare = rare.withColumn("longest", F.col(f"gram_{model.order}"))
+    steps = ", ".join(f"{length}, context_{length}, gram_{length}" for length in lengths)
+    distinct = rare.drop("key", "n_chars").distinct()
+    gains = _gains(distinct.selectExpr("longest", f"stack({len(lengths)}, {steps}) AS (length, context, gram)"), counts)
+    return lookup(rare, gains, "longest").groupBy("key").agg(F.expr("sum(gain / n_chars) AS share"))
+
+
+def _gains(steps: DataFrame, counts: DataFrame) -> DataFrame:
+    """(longest, gain): the log ratio of `_probabilities`, from a (longest, length, context, gram) per length."""
+
+    def refine(shorter: Column, step: Column) -> Column:
+        return (F.zeroifnull(step.n) + step.variety * shorter) / (step.total + step.variety)
+
+    contexts = counts.groupBy("is_rejected", "context").agg(F.sum("n").alias("total"), F.count("*").alias("variety"))
+    seen = lookup(lookup(steps, contexts, "context"), counts.drop("context"), ["is_rejected", "gram"], "left")
+    by_length = F.sort_array(F.collect_list(F.struct("length", "n", "total", "variety")))
+    above_chance = F.log(_ALPHABET_SIZE * F.aggregate(by_length, F.lit(1 / _ALPHABET_SIZE), refine))
+    sides = seen.groupBy("longest", "is_rejected").agg(above_chance.alias("gain"))
+    return sides.groupBy("longest").agg(F.expr("sum(IF(is_rejected, gain, -gain)) AS gain"))
+
+
+def _is_frequent(model: UrlModel, contexts: np.ndarray) -> np.ndarray:
+    """Whether each context is among those whose counts the tasks hold."""
+    is_held = np.zeros(len(contexts), bool)
+    for held in filter(len, (model.accepted.contexts, model.rejected.contexts)):
+        is_held |= held[np.searchsorted(held[:-1], contexts)] == contexts
+    return is_held
+
+
+def _characters(urls: pa.Array) -> Flat:
+    """What the models read. The end of a URL is a character too. Case is ignored and all digits are alike."""
+    points, offsets = as_points(urls)
+    folded = translate(points, lambda character: ord("0" if character.isdigit() else character.lower()[0]) + 1)
+    return Flat(folded, offsets)
 
-def _grams(urls: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length of context from 0, the hashes of every character's context, and of both together.
 
-    The end of a URL is a character too. Case is ignored and all digits are alike.
-    """
-    points, offsets = as_points(urls)
-    points = translate(points, lambda character: ord("0" if character.isdigit() else character.lower()[0]) + 1)
+def _grams(characters: Flat, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length of context from 0, the hashes of every character's context, and of both together."""
+    points, offsets = characters
     places, contexts = ranges(0, np.diff(offsets)), np.zeros(len(points), np.uint64)
     for length in range(order + 1):
         yield contexts.view(np.int64), combine(contexts, points).view(np.int64)

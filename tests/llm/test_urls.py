@@ -10,6 +10,8 @@ from itemsim.llm.urls import Rule, fit_urls, seed_examples, with_rules, with_url
 from tests.llm.support import sql_rows, with_clashes, words
 from tests.support import frame, rows_of
 
+EXAMPLES = "url STRING, is_rejected BOOLEAN"
+
 
 def pages_of(spark, addresses):
     return with_clashes(frame(spark, enumerate(addresses), "page_id BIGINT, url STRING"), "host", "Verdict", "text")
@@ -44,7 +46,8 @@ def test_seed_examples(spark):
     assert [row[1] for row in rows_of(seed_examples(pages, queries.URL_RULES))] == [False, True, False, True]
 
 
-def test_ratio_equals_plain_smoothed_counts(spark):
+@pytest.mark.parametrize("broadcast_grams", [None, 20, 0])
+def test_ratio_equals_plain_smoothed_counts(spark, broadcast_grams):
     def steps(url):
         return [(f"^^{url}"[at : at + 2], character) for at, character in enumerate(f"{url}\n")]
 
@@ -60,7 +63,10 @@ def test_ratio_equals_plain_smoothed_counts(spark):
         return total / (len(url) + 1)
 
     sides, probes = (["abc", "abd", "abc", "b"], ["xab", "xxé"]), ["abc", "xabz", "é", ""]
-    model = urls.UrlModel(2, *[urls._count(frame(spark, zip(side), "text STRING"), 2, 1000) for side in sides])
+    counts = urls._count(frame(spark, [(url, bool(n)) for n, side in enumerate(sides) for url in side], EXAMPLES), 2)
+    model = urls.UrlModel(2, *urls._as_models(counts))
+    if broadcast_grams is not None:
+        model = urls.UrlModel(2, *urls._as_models(urls._of_frequent_contexts(counts, broadcast_grams)), stored=counts)
     ratios = [log_likelihood(url, sides[1]) - log_likelihood(url, sides[0]) for url in probes]
     scores = rows_of(with_url_verdicts(pages_of(spark, probes), [], model).select("page_id", "score"))
     assert [math.log(score / (1 - score)) for _, score in scores] == pytest.approx(ratios)
@@ -68,10 +74,9 @@ def test_ratio_equals_plain_smoothed_counts(spark):
 
 def test_held_out_urls_odd_urls_and_missing_examples(spark):
     rows = [(url, is_spam) for is_spam in (False, True) for url in addresses(400 - 300 * is_spam, "seen", is_spam)]
-    examples = frame(spark, [*rows, rows[0], (None, True), ("a://b", None)], "url STRING, is_rejected BOOLEAN")
+    examples = frame(spark, [*rows, rows[0], (None, True), ("a://b", None)], EXAMPLES)
     pages = pages_of(spark, [*addresses(50, "new", False), *addresses(50, "new", True), None, "", "x" * 200_000])
     model = fit_urls(examples)
-    assert 0 < len(fit_urls(examples, max_grams=500).accepted.grams) <= 500 < len(model.accepted.grams)
     judged = rows_of(with_url_verdicts(pages, [], model, 0.5).select("page_id", "verdict", "score"))
     assert sum((verdict == "block") == (number >= 50) for number, verdict, _ in judged[:100]) >= 97
     assert all(0 <= score <= 1 for *_, score in judged) and judged[100][1:] == judged[101][1:]
@@ -80,6 +85,18 @@ def test_held_out_urls_odd_urls_and_missing_examples(spark):
     assert set(rows_of(clueless.select("verdict", "score"))) == {("allow", 0.5)}
 
 
+def test_a_model_too_large_to_broadcast_gives_the_same_scores(spark):
+    rows = [(url, is_spam) for is_spam in (False, True) for url in addresses(200, "seen", is_spam)]
+    whole, split = (fit_urls(frame(spark, rows, EXAMPLES), broadcast_grams=bound) for bound in (100_000, 1500))
+    assert 0 < len(split.accepted.grams) + len(split.rejected.grams) <= 1500 < len(whole.accepted.grams)
+    probes = [*addresses(30, "new", False), *addresses(30, "new", True), None, "", "x" * 200_000] * 2
+    pages = with_clashes(frame(spark, enumerate(probes), "page_id BIGINT, url STRING"), "share", "Score", "text")
+    expected, found = (with_url_verdicts(pages, [], model) for model in (whole, split))
+    assert found.columns == expected.columns
+    assert dict(found["page_id", "score"].collect()) == pytest.approx(dict(expected["page_id", "score"].collect()))
+    assert rows_of(with_url_verdicts(pages.limit(0), [], split)) == []
+
+
 def test_query_follows_the_rules(spark, data_root):
     folder = data_root / "sf0.01"
     judged = queries.url_filter(spark, str(folder))
