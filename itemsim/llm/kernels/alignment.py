@@ -6,6 +6,7 @@ import numpy as np
 
 _UNREACHED = 1 << 30
 _FIRST_WIDTH = 32
+_ROWS_PER_LOOK = 64
 
 
 class Sequences(NamedTuple):
@@ -20,12 +21,12 @@ class Sequences(NamedTuple):
 
 
 def banded_distances(
-    patterns: Sequences, texts: Sequences, lowest: np.ndarray, width: int, anywhere: bool = False
+    patterns: Sequences, texts: Sequences, lowest: np.ndarray, width: int, limit: int, anywhere: bool = False
 ) -> np.ndarray:
     """The fewest edits that turn each pattern into its text, or with `anywhere` into some part of it.
 
     Only alignments count whose diagonal, text position minus pattern position, stays among the `width` from `lowest`
-    on. The distance is huge if there is none.
+    on. A distance above `limit`, as that of a pair without such an alignment, is given as some number above it.
     """
     order = np.argsort(-patterns.lengths, kind="stable")
     patterns, texts, steps = patterns.take(order), texts.take(order), np.arange(width, dtype=np.int32)
@@ -34,6 +35,8 @@ def banded_distances(
     facing = texts.starts[:, None] + diagonals
     n_longer = np.searchsorted(-patterns.lengths, -np.arange(patterns.lengths.max(initial=0)))
     for row, n in enumerate(n_longer.tolist()):
+        if row % _ROWS_PER_LOOK == 0 and costs[:n].min() > limit:
+            break
         differs = texts.units.take(facing[:n] + row, mode="clip") != patterns.units[patterns.starts[:n, None] + row]
         reached = costs[:n] + differs
         np.minimum(reached[:, :-1], costs[:n, 1:] + 1, out=reached[:, :-1])
@@ -51,7 +54,9 @@ def within_edits(first: Sequences, second: Sequences, budgets: np.ndarray) -> np
     while is_open.any():
         tried = np.flatnonzero(is_open & (np.abs(shifts) < width))
         lowest = (shifts[tried] - width + 1) // 2
-        is_within[tried] = banded_distances(first.take(tried), second.take(tried), lowest, width) <= budgets[tried]
+        limit = budgets[tried].max(initial=0)
+        distances = banded_distances(first.take(tried), second.take(tried), lowest, width, limit)
+        is_within[tried] = distances <= budgets[tried]
         is_open[tried] = ~is_within[tried] & (width < budgets[tried] + 2)
-        width *= 4
+        width = min(4 * width, int(budgets[is_open].max(initial=0)) + 2)
     return is_within

@@ -87,12 +87,13 @@ class PassageIndex:
 
     def _verify(self, bands: np.ndarray, passages: np.ndarray, units: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Align each passage within its band, with each text that the band crosses."""
-        width = (1 << _BAND_BITS) + int(self.budgets.max())
+        limit = int(self.budgets.max())
+        width = (1 << _BAND_BITS) + limit
         begins = (bands << _BAND_BITS) + self.passages.starts[passages]
         first = np.searchsorted(offsets[1:], begins, "right")
         n_crossed = np.searchsorted(offsets[:-1], begins + self.passages.lengths[passages] + width) - first
         texts, passages = ranges(first, n_crossed), np.repeat(passages, n_crossed)
         crossed = Sequences(units, offsets[texts], np.diff(offsets)[texts])
         lowest = np.repeat(begins, n_crossed) - crossed.starts
-        edits = banded_distances(self.passages.take(passages), crossed, lowest, width, anywhere=True)
+        edits = banded_distances(self.passages.take(passages), crossed, lowest, width, limit, anywhere=True)
         return np.column_stack([texts, self.item_of[passages], edits])[edits <= self.budgets[passages]]

@@ -66,6 +66,18 @@ def test_alignment_decides_exactly_at_the_budget():
     assert not within_edits(*sides, distances - 1).any()
 
 
+def test_long_reordered_texts_are_given_up_early():
+    class Counted(np.ndarray):
+        def take(self, places, **options):
+            n_cells.append(places.size)
+            return np.asarray(self).take(places, **options)
+
+    n_cells, n, budget = [], 20_000, 4000
+    first, second = (Sequences(np.roll(np.arange(n), by), np.array([0]), np.array([n])) for by in (0, n // 2))
+    assert not within_edits(first, second._replace(units=second.units.view(Counted)), np.array([budget]))
+    assert sum(n_cells) < 2 * budget**2
+
+
 def test_sketches_see_order_and_repeats():
     blocks = [" ".join(words(200, n)) for n in range(8)]
     texts = [" ".join(blocks), " ".join([*blocks, "end"]), " ".join(blocks[::-1]), " ".join(blocks * 3)]
