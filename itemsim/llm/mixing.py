@@ -5,6 +5,7 @@ Apportionment gives each source a whole number of blocks per shard, which it sup
 The seed thus selects the blocks, no document repeats before all others were taken, and each source cuts off only one.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -61,13 +62,14 @@ def mix_sources(docs: DataFrame, weights: DataFrame, settings: MixSettings = Mix
     """Plan a mix of documents with a `source` by the weights (source, weight). Sizes are numbers of words.
 
     A source's words taken are within about a block of its target. Null is a source like any other; one without a
-    positive weight gives nothing, and of several weights the greatest counts. Null and empty texts have size 0 and are
+    positive, finite weight gives nothing, and of several the greatest counts. Null and empty texts have size 0 and are
     in no segment. Rows are first reduced to one per id, see `identified`.
     """
     size = F.regexp_count(readable("text"), F.lit(f"[^{WHITE_SPACE}]+")).cast("bigint")
     sizes = spill(identified(docs.select("doc_id", "source", "text")).select("doc_id", "source", size.alias("size")))
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
-    given = weights.groupBy("source").agg(F.max(F.col("weight").cast("double")).alias("weight"))
+    weight = F.col("weight").cast("double")
+    given = weights.where(weight < math.inf).groupBy("source").agg(F.max(weight).alias("weight"))
     number = F.row_number().over(Window.orderBy(F.asc_nulls_last("source")))
     weighted = lookup(totals, given, "source", "left").withColumns(
         {"source_no": number, "weight": F.greatest("weight", F.lit(0.0))}

@@ -11,6 +11,7 @@ from tests.llm.support import with_clashes, words, words_of
 from tests.support import assert_close, final_plan, frame, rows_of
 
 SETTINGS = MixSettings(block_words=8, shard_blocks=100)
+WEIGHTS = "source STRING, weight DOUBLE"
 
 
 @pytest.fixture(scope="module")
@@ -61,8 +62,14 @@ def test_the_mix_meets_its_targets_in_equal_shards(docs):
     assert "Python" not in final_plan(mixed)
 
 
+def test_weights_that_are_not_finite_count_as_none(spark, docs):
+    weights = frame(spark, [("big", 1.0), ("big", float("nan")), ("é", float("inf"))], WEIGHTS)
+    taken = mix_sources(docs, weights, SETTINGS).usage().where("taken > 0")
+    assert rows_of(taken.select("source").distinct()) == [("big",)]
+
+
 def test_only_the_seed_changes_the_selection(spark, docs):
-    weights = frame(spark, [("big", 1.0), ("big", None), ("é", -1.0)], "source STRING, weight DOUBLE")
+    weights = frame(spark, [("big", 1.0), ("big", None), ("é", -1.0)], WEIGHTS)
 
     def segments(rows, seed):
         return rows_of(mix_sources(rows, weights, MixSettings(share=0.3, seed=seed)).segments)
