@@ -9,7 +9,7 @@ from itemsim.functions.times import utc_date
 from itemsim.operators.events import PAIR, PRODUCT, latest_ratings, rated
 from itemsim.sources.tables import SCHEMAS, stream_table
 from itemsim.sources.versioned import VersionedTable
-from itemsim.streaming.runner import wait_for, write_into
+from itemsim.streaming.runner import merge_into, wait_for, write_into
 
 CURRENT_SCHEMA = (
     "product_hash BIGINT, user_hash BIGINT, rating_id BIGINT, rating DOUBLE, rated_at TIMESTAMP, n_versions BIGINT"
@@ -19,7 +19,7 @@ DAILY_SCHEMA = "product_hash BIGINT, rated_on DATE, n_ratings BIGINT, mean_ratin
 
 def arriving_ratings(spark: SparkSession, events: str) -> DataFrame:
     """The feed's complete and finite ratings, each once however late it is resent."""
-    return _once_each(rated(stream_table(spark, events, "rating_events")))
+    return rated(stream_table(spark, events, "rating_events")).dropDuplicates(["rating_id"])
 
 
 def stream_current_ratings(spark: SparkSession, events: str, output: str, interval: str | None = None) -> DataFrame:
@@ -41,16 +41,20 @@ def stream_daily_ratings(
     late = VersionedTable(spark, f"{output}/late", SCHEMAS["rating_events"])
     delay = F.unix_micros("received_at") - F.unix_micros("rated_at")
     is_late = delay > timedelta(hours=late_hours) // timedelta(microseconds=1)
-    dated = rated(stream_table(spark, events, "rating_events")).where("rated_at IS NOT NULL")
-    days = _once_each(dated).groupBy(PRODUCT, utc_date("rated_at").alias("rated_on"))
+    dated = arriving_ratings(spark, events).where("rated_at IS NOT NULL")
+    # A late rating counts for its day and also forms a group of its own, so one pass over the feed fills both tables.
+    groups = F.slice(F.array(F.lit(None), F.struct(*dated.columns)), 1, F.when(is_late, 2).otherwise(1))
+    days = dated.withColumn("late", F.explode(groups)).groupBy(PRODUCT, utc_date("rated_at").alias("rated_on"), "late")
     figures = days.agg(
         F.count_if(~is_late).alias("n_ratings"),
         F.avg(F.when(~is_late, F.col("rating"))).alias("mean_rating"),
         F.count_if(is_late).alias("n_late"),
     )
-    wait_for(write_into(figures, daily, interval), write_into(_once_each(dated.where(is_late)), late, interval))
-    return daily.read()
 
+    def commit(version: int, batch: DataFrame) -> None:
+        if not late.has(version):
+            late.commit(version, batch.where("late IS NOT NULL").select("late.*"))
+        daily.commit(version, batch.where("late IS NULL").drop("late"))
 
-def _once_each(ratings: DataFrame) -> DataFrame:
-    return ratings.dropDuplicates(["rating_id"])
+    wait_for(merge_into(figures, daily, commit, interval))
+    return daily.read()
