@@ -1,7 +1,8 @@
 """Cut dump files into records, at empty lines or by a fixed number of lines.
 
 Lines come as (file_name, byte_offset, line_text) in any row order. A file is handled in chunks of
-offsets: windows run within a chunk, and one summary row per chunk carries the counts along the file.
+offsets: windows run within a chunk, and one summary row per chunk carries the counts along the file. Records are
+put together where their chunk lies, so only the lines at a chunk's two ends are shuffled a second time.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,7 +15,7 @@ CHUNK_BYTES = 4 << 20
 
 
 def locate_lines(lines: DataFrame) -> DataFrame:
-    """Add each line's `line_index` in its file, from 0, and `run_no`, its run of non-empty lines, from 1."""
+    """Add each line's `chunk`, `line_index` in its file, from 0, and `run_no`, its run of non-empty lines, from 1."""
     in_chunk = Window.partitionBy("file_name", "chunk").orderBy("byte_offset")
     along_file = Window.partitionBy("file_name").orderBy("chunk")
     chunked = lines.selectExpr("*", f"byte_offset div {CHUNK_BYTES} AS chunk", "line_text <> '' AS filled")
@@ -35,16 +36,17 @@ def locate_lines(lines: DataFrame) -> DataFrame:
     counted = marked.withColumns(
         {"nth_line": F.row_number().over(in_chunk), "nth_run": F.count_if("opens").over(in_chunk)}
     )
-    return counted.join(carried, ["file_name", "chunk"], "left").selectExpr(
-        *lines.columns, "filled", "lines_before + nth_line - 1 AS line_index", "runs_before + nth_run AS run_no"
-    )
+    places = "lines_before + nth_line - 1 AS line_index", "runs_before + nth_run AS run_no"
+    return counted.join(carried, ["file_name", "chunk"], "left").selectExpr(*lines.columns, "chunk", "filled", *places)
 
 
 def blank_separated_records(lines: DataFrame) -> DataFrame:
     """One record per run of non-empty lines, joined by LF. A line of white space isn't empty."""
-    runs = locate_lines(lines).where("filled").groupBy("file_name", F.col("run_no").alias("record_no"))
-    return runs.agg(
-        F.min("byte_offset").alias("byte_offset"), F.count("*").alias("n_lines"), _joined_lines().alias("record_text")
+    return _by_record(
+        locate_lines(lines).where("filled").withColumnRenamed("run_no", "record_no"),
+        F.min("byte_offset").alias("byte_offset"),
+        F.count("*").alias("n_lines"),
+        _joined_lines().alias("record_text"),
     )
 
 
@@ -54,7 +56,8 @@ def raw_records(lines: DataFrame) -> DataFrame:
     The text is as in the file, without the last line's ending.
     """
     filled = locate_lines(lines).where("filled").withColumn("line_text", F.concat("line_text", "ending"))
-    runs = filled.groupBy("file_name", "run_no").agg(
+    runs = _by_record(
+        filled.withColumnRenamed("run_no", "record_no"),
         F.min("byte_offset").alias("start_byte"),
         (F.min("line_index") + 1).alias("first_line"),
         _joined_lines(separator="").cast("binary").alias("bytes"),
@@ -84,8 +87,8 @@ def fixed_records(
             "file_name", "byte_offset", "octet_length(line_text) - octet_length(kept) AS lost", "kept AS line_text"
         )
         totals += [F.count_if(F.col("lost") > 0).cast("int").alias("n_cut"), F.sum("lost").alias("bytes_dropped")]
-    record_no = F.expr(f"line_index div {lines_per_record} + 1").alias("record_no")
-    return locate_lines(lines).groupBy("file_name", record_no).agg(*totals)
+    record_no = F.expr(f"line_index div {lines_per_record} + 1")
+    return _by_record(locate_lines(lines).withColumn("record_no", record_no), *totals)
 
 
 def framing_audit(lines: DataFrame, lines_per_record: int = LINES_PER_REVIEW) -> DataFrame:
@@ -127,5 +130,14 @@ def normalise_files(files: DataFrame) -> DataFrame:
     )
 
 
+def _by_record(located: DataFrame, *totals: Column) -> DataFrame:
+    """Aggregate located lines by file and `record_no`. Only a chunk's first and last record can reach into another."""
+    record_no, of_chunk = F.col("record_no"), Window.partitionBy("file_name", "chunk")
+    is_at_end = record_no.isin(F.min(record_no).over(of_chunk), F.max(record_no).over(of_chunk))
+    marked = located.withColumn("is_inner", is_at_end.eqNullSafe(False))
+    inner = marked.where("is_inner").groupBy("file_name", "chunk", "record_no").agg(*totals).drop("chunk")
+    return inner.union(marked.where("NOT is_inner").groupBy("file_name", "record_no").agg(*totals))
+
+
 def _joined_lines(separator: str = "\n") -> Column:
     return F.array_join(F.sort_array(F.collect_list(F.struct("byte_offset", "line_text")))["line_text"], separator)

@@ -77,6 +77,15 @@ def test_one_long_file_is_framed_by_many_tasks(numbers):
     assert largest_share(located) < 0.1
 
 
+def test_records_stay_whole_across_chunks(numbers):
+    lines = numbers.selectExpr("'all' AS file_name", "id * 20000 AS byte_offset", "IF(id % 11 = 10, '', 'x') line_text")
+    records = framing.blank_separated_records(lines)
+    starts = enumerate(range(0, N_ROWS, 11), 1)
+    assert [row[1:4] for row in rows_of(records)] == [(n, at * 20000, min(N_ROWS - at, 10)) for n, at in starts]
+    assert largest_share(records) < 0.1
+    assert [row[1:4] for row in rows_of(framing.fixed_records(lines, 30_000))] == [(1, 0, 30_000), (2, 6e8, 30_000)]
+
+
 def test_a_long_history_is_paired_across_pieces(numbers):
     history = numbers.selectExpr("IF(id < 20000, -1, id div 2) AS user", "id div 7 AS time", "id AS product")
     expected = [(n, n + 1) for n in range(N_ROWS - 1) if n < 19_999 or n % 2 == 0]
