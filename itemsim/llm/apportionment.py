@@ -3,6 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from itemsim.session import task_count
+
+_MIN_SHARDS_PER_TASK, _MAX_SHARDS_PER_TASK = 64, 1 << 14
+
 
 def with_targets(sources: DataFrame, share: float, max_epochs: int) -> DataFrame:
     """Add to (source_no, source_size, weight) each source's `target`, its part of `share` times all sizes.
@@ -40,11 +44,14 @@ def shard_quotas(sources: DataFrame, n_blocks: int, shard_blocks: int) -> DataFr
         (F.col("target") / F.sum("target").over(all_sources)).alias("share"),
         (F.count("*").over(all_sources) / 2).alias("margin"),
     )
+    n_shards = max(n_blocks - 1, 0) // shard_blocks + 1
+    n_tasks = task_count(sources.sparkSession, n_shards, _MIN_SHARDS_PER_TASK, _MAX_SHARDS_PER_TASK)
     contested = (
-        shares.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(max(n_blocks - 1, 0) // shard_blocks))))
+        shares.repartition(n_tasks, "source_no")
+        .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
         .withColumn("n", F.expr(f"least((shard + 1L) * {shard_blocks}, {n_blocks})"))
         .withColumn("certain", F.expr("greatest(floor(share * (n - margin) + 0.5D) - 1, 0)"))
-        .repartition("shard")
+        .repartition(n_tasks, "shard")
         .withColumn("block", F.expr("explode(sequence(certain, floor(share * (n + margin) + 0.5D)))"))
     )
     rank = F.row_number().over(of_shard.orderBy(F.desc(F.col("target") / (2 * F.col("block") + 1)), "source_no"))

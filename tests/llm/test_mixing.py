@@ -29,15 +29,17 @@ def test_the_excess_is_shared_out_until_no_target_is_too_high(spark):
         assert_close(rows_of(with_targets(sources, share, 3).select("source_no", "target")), enumerate(targets, 1))
 
 
-def test_quotas_equal_awards_by_highest_quotient(spark):
+@pytest.mark.parametrize("shard_blocks", [37, 3])
+def test_quotas_equal_awards_by_highest_quotient(spark, shard_blocks):
     draw = random.Random(0)
     targets = [5000.0, 30.0, 30.0, 10.0, 0.0, 0.01, *[draw.uniform(1, 40) for _ in range(30)]]
     awarded, expected = Counter(), Counter()
     for award in range(1000):
         winner = max(range(len(targets)), key=lambda source: targets[source] / (2 * awarded[source] + 1))
         awarded[winner] += 1
-        expected[winner, award // 37] += 1
-    quotas = rows_of(shard_quotas(frame(spark, enumerate(targets), "source_no INT, target DOUBLE"), 1000, 37))
+        expected[winner, award // shard_blocks] += 1
+    sources = frame(spark, enumerate(targets), "source_no INT, target DOUBLE")
+    quotas = rows_of(shard_quotas(sources, 1000, shard_blocks))
     assert {(source, shard): end - first for source, shard, first, end in quotas} == expected
 
 
