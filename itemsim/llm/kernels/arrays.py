@@ -46,10 +46,15 @@ def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     return np.cumsum(steps[:size]) > 0
 
 
-def repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each key occurs more than once, and whether it is the one occurrence picked to stand for its value."""
+def repeats(keys: np.ndarray, tails: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each key occurs more than once, and whether it is the one occurrence picked to stand for its value.
+
+    Equal keys with different `tails` don't repeat each other. Their values may then be picked several times instead.
+    """
     order = np.argsort(keys)
     opens = changes(keys[order])
+    if tails is not None:
+        opens |= changes(tails[order])
     is_repeated, is_picked = np.empty((2, len(keys)), bool)
     is_repeated[order], is_picked[order] = ~(opens & np.roll(opens, -1)), opens
     return is_repeated, is_picked

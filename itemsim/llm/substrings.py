@@ -80,7 +80,7 @@ def _settle_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     """
     for lot in in_lots(batches, _OCCURRENCES_PER_LOT):
         _, doc_ids, heads, tails, starts = (column.to_numpy() for column in lot.columns)
-        is_repeated, is_witness = repeats(heads)
+        is_repeated, is_witness = repeats(heads, tails)
         heads = np.where(is_witness, heads, mix(doc_ids).view(np.int64))
         yield pa.record_batch([is_repeated, doc_ids, heads, tails * is_witness, starts], schema=lot.schema)
 

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from itemsim.llm import queries, substrings
@@ -61,3 +62,9 @@ def test_layout_ids_and_extra_columns(spark):
 def test_query_equals_its_statement(spark, data_root):
     folder = data_root / "sf0.01"
     assert rows_of(queries.substring_dedup(spark, str(folder))) == sql_rows(queries.SUBSTRING_DEDUP_SQL, folder)
+
+
+def test_windows_that_share_only_part_of_their_hash_are_not_repeats():
+    columns = {"is_repeated": [False] * 4, "doc_id": [1, 2, 3, 4], "head": [7, 7, 8, 8], "tail": [1, 2, 3, 3]}
+    (settled,) = substrings._settle_in_task(iter([pa.record_batch(columns | {"start": [0] * 4})]))
+    assert settled["is_repeated"].to_pylist() == [False, False, True, True]
