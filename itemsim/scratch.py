@@ -1,5 +1,7 @@
 """Intermediate results in the shared checkpoint folder, where they survive the loss of executors."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from threading import Lock
@@ -11,7 +13,7 @@ _ROOT_LOCK = Lock()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The folder that `spark.checkpoint.dir` names; only a local session may do without that setting."""
+    """The folder that `spark.checkpoint.dir` names. Without it, a local session gets one until the process ends."""
     context = spark.sparkContext
     with _ROOT_LOCK:
         in_use = context.getCheckpointDir()
@@ -19,7 +21,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         if root is None:
             if not context.master.startswith("local"):
                 raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-            root = tempfile.mkdtemp(prefix="itemsim-")
+            root = _private_folder()
         if in_use is None:
             context.setCheckpointDir(root)
     return root
@@ -63,3 +65,9 @@ def spill_counting(rows: DataFrame) -> tuple[DataFrame, int]:
     """Spill a frame and count its rows in the same pass."""
     measures = Observation()
     return spill(rows.observe(measures, F.count("*").alias("n"))), measures.get["n"]
+
+
+def _private_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="itemsim-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
