@@ -5,6 +5,7 @@ times the logarithm of the sample's length, estimates the text's cross entropy,
 Only letters count, in lower case.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -55,13 +56,16 @@ def fit_languages(docs: DataFrame, sample_size: int = 250) -> LanguageModel:
     return LanguageModel([row.lang for row in rows], automata, [row.size for row in rows])
 
 
-def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def with_language(docs: DataFrame, model: LanguageModel, pooled: Sequence[str] = ()) -> DataFrame:
     """Add `lang_pred` and a `score` from 0 to 1, from each row's text alone; ties go to the first name.
 
-    The score is the winner's share of a softmax over the normalised phrase counts, times the share of bytes that
-    continue a phrase. It is thus low both for an ambiguous text and for one unlike every sample. A text that is null
-    or has no letter, or any text if no language was learned, gets `und` and 0.
+    A language scores its share of a softmax over the normalised phrase counts, times the share of the bytes after the
+    first that continue a phrase. That is low both for an ambiguous text and for one unlike every sample. `score` is
+    the winner's, plus those of any `pooled` languages. A text that is null or has no letter, or any text if no
+    language was learned, gets `und` and 0.
     """
+    is_pooled = np.array([name in pooled for name in model.names], bool)
+    counts_with = np.eye(len(model.names), dtype=bool) | is_pooled
 
     def identify(texts: pa.Array) -> Arrays:
         if not model.names:
@@ -72,9 +76,10 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
         # A sample that shares no two neighbouring bytes with the text must not win just by being small.
         costs = np.where(n_phrases < n_bytes[:, None], costs, n_bytes[:, None])
         best = costs.argmin(axis=1)
-        certainty = 1 / np.exp(costs.min(axis=1, keepdims=True) - costs).sum(axis=1)
-        fit = (n_bytes - n_phrases[np.arange(len(best)), best]) / np.maximum(n_bytes, 1)
-        return pa.array([*model.names, UNDETERMINED]).take(np.where(n_bytes, best, len(model.names))), certainty * fit
+        odds = np.exp(costs.min(axis=1, keepdims=True) - costs)
+        fits = (n_bytes[:, None] - n_phrases) / np.maximum(n_bytes[:, None] - 1, 1)
+        scores = (odds * fits * counts_with[best]).sum(axis=1) / odds.sum(axis=1)
+        return pa.array([*model.names, UNDETERMINED]).take(np.where(n_bytes, best, len(model.names))), scores
 
     return with_fields(docs, text_function(identify, "lang_pred STRING, score DOUBLE", _LOT_BYTES)("text"))
 
@@ -82,10 +87,13 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_languages(
     docs: DataFrame, model: LanguageModel, wanted: list[str] | None = None, min_score: float = 0.6
 ) -> DataFrame:
-    """The documents, unchanged, that are in a wanted language with at least `min_score`; by default any learned one."""
-    judged = with_language(docs.select("text", F.struct("*").alias("row")), model)
-    is_wanted = F.col("lang_pred").isin(model.names if wanted is None else wanted)
-    return judged.where(is_wanted & (F.col("score") >= min_score)).select("row.*")
+    """The documents, unchanged, that are in a wanted language; by default any learned one.
+
+    The scores of the wanted languages must add up to `min_score`, so no text is lost for lying between two of them.
+    """
+    wanted = model.names if wanted is None else wanted
+    judged = with_language(docs.select("text", F.struct("*").alias("row")), model, pooled=wanted)
+    return judged.where(F.col("lang_pred").isin(wanted) & (F.col("score") >= min_score)).select("row.*")
 
 
 def _letters(texts: pa.Array) -> Flat:

@@ -51,12 +51,22 @@ def test_languages_odd_texts_and_ties(spark):
     assert by_id(judged, "lang_pred") == ["aa", "bb", "cc", "aa", "und", "und", "und"]
     scores = by_id(judged, "score")
     assert min(scores[:2]) > 0.7 and 0.3 < scores[2] <= 0.5 and scores[3:] == [0] * 4
-    assert rows_of(keep_languages(docs.union(docs), model)) == sorted(rows_of(docs)[:2] * 2)
+    # The third text ties between two languages, so it stays only if both are wanted.
+    assert rows_of(keep_languages(docs.union(docs), model)) == sorted(rows_of(docs)[:3] * 2)
+    assert rows_of(keep_languages(docs, model, ["aa", "bb", "cc"])) == rows_of(docs)[:2]
     assert rows_of(keep_languages(docs, model, ["bb"])) == rows_of(docs)[1:2]
     assert rows_of(with_language(docs.limit(0), model)) == []
     assert set(by_id(with_language(docs, fit_languages(labelled.limit(0))), "lang_pred")) == {"und"}
 
 
+def test_short_texts_stay_if_they_are_in_wanted_languages(spark):
+    rows = [(n, prose(60, n, LANGUAGES[name]), name) for name in ("aa", "bb") for n in range(20)]
+    model = fit_languages(frame(spark, rows, "doc_id BIGINT, text STRING, lang STRING"))
+    docs = corpus(spark, ["A.", "Ka.", "Kane!", "Q.", "Да.", "xyz"])
+    assert by_id(keep_languages(docs, model), "text") == ["A.", "Ka.", "Kane!"]
+    assert by_id(with_language(docs, model, pooled=model.names), "score") == [1, 1, 1, 0, 0, 0]
+
+
 def test_held_out_accuracy(spark, data_root):
     folder = str(data_root / "sf0.01")
     judged = queries.language_id(spark, folder).where("held_out").join(load(spark, folder, "documents"), "doc_id")
