@@ -20,7 +20,7 @@ from itemsim.sources.folders import publishing, write_parts
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what isn't clearly in a language that the documents' own labels teach, such as null and empty texts."""
+    """Drop what is in none of the languages that the documents' own labels teach, such as null and empty texts."""
     return language.keep_languages(docs, language.fit_languages(docs.where(~is_held_out())))
 
 
