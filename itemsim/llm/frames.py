@@ -4,17 +4,20 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from itemsim.llm.kernels.texts import LOT_BYTES, byte_sizes, lot_slices
 from itemsim.operators.groups import first_rows
-from itemsim.session import MAX_BROADCAST_BYTES
+from itemsim.session import MAX_BROADCAST_BYTES, fill_in_settings
 
 WHITE_SPACE = r"\x20\x09-\x0D"
 MAX_BROADCAST_IDS = MAX_BROADCAST_BYTES // 32
+# On its way to Python a batch of texts is held several times over, all outside the executor's heap. The Arrow steps
+# here therefore limit batches to this size, unless the session sets a limit of its own.
+BATCH_BYTES = 8 << 20
 
 Arrays = Sequence[np.ndarray | pa.Array | list]
 
@@ -29,6 +32,7 @@ def text_function(compute: Callable[..., Arrays], schema: str, lot_bytes: int =
 
     `compute` gets these columns as Arrow arrays, about `lot_bytes` of text at a time, and returns one array per field.
     """
+    _limit_batches(SparkSession.active())
     fields = StructType.fromDDL(schema)
     types = to_arrow_schema(fields)
 
@@ -48,6 +52,7 @@ def expand_texts(
     finish: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] = iter,
 ) -> DataFrame:
     """Turn each lot of rows with a `text` into any number of rows; `finish` may rework all batches of a task."""
+    _limit_batches(rows.sparkSession)
     types = to_arrow_schema(StructType.fromDDL(schema))
 
     def over_lots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,6 +109,10 @@ def is_drawn(key: Column | str, n_rows: Column | int, n_wanted: int) -> Column:
     return F.xxhash64(key, F.lit("draw")) % (F.floor(F.lit(n_rows) / (8 * n_wanted)) + 1) == 0
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    fill_in_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)})
+
+
 def _as_batch(arrays: Arrays, types: pa.Schema) -> pa.RecordBatch:
     columns = [
         values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
