@@ -21,9 +21,10 @@ class Matching:
     """What counts as a leak. Texts are compared in lower case, with one space for anything but letters and digits.
 
     An item leaks if one of its passages of `passage_chars` characters, or all of a shorter item, occurs with at most
-    `error_rate` edits per character. Passages start every quarter of their length. The budget is lower where grams
-    of `q` characters couldn't filter otherwise, by default below 70 characters. Items under `min_chars` characters
-    occur by chance and prove nothing.
+    `error_rate` edits per character. Passages start at every character. The budget is lower where grams of `q`
+    characters couldn't filter otherwise, by default below 70 characters. An item also leaks, with no edits, if
+    `run_words` of its words in a row occur unchanged. Items under `min_chars` characters occur by chance and prove
+    nothing.
 
     The benchmark is searched in blocks of about `block_chars` characters, with one scan of the corpus for each.
     """
@@ -33,10 +34,13 @@ class Matching:
     error_rate: float = 0.1
     q: int = 8
     block_chars: int = 1_000_000
+    run_words: int = 13
 
     def __post_init__(self) -> None:
         if not (1 <= self.q <= self.min_chars <= self.passage_chars and 0 <= self.error_rate < 1):
             raise ValueError("need 1 <= q <= min_chars <= passage_chars and 0 <= error_rate < 1")
+        if self.run_words < 1:
+            raise ValueError("need run_words >= 1")
 
 
 def with_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -78,7 +82,9 @@ def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[Row]]:
 def _leaks_of(items: list[Row], matching: Matching) -> Column:
     item_ids = pa.array([item.item_id for item in items], pa.int64())
     texts = pa.array([item.text for item in items], pa.string())
-    index = PassageIndex(texts, matching.passage_chars, matching.min_chars, matching.error_rate, matching.q)
+    index = PassageIndex(
+        texts, matching.passage_chars, matching.min_chars, matching.error_rate, matching.q, matching.run_words
+    )
 
     def search(lot: pa.Array) -> Arrays:
         rows, found, edits = index.search(lot).T

@@ -2,15 +2,15 @@
 
 A passage of m characters that occurs with at most k edits leaves m + 1 - q(k + 1) of its q-grams intact, all on k + 1
 neighbouring diagonals. So shared q-grams are counted in bands of diagonals that overlap by k, and only a band with
-enough of them is aligned. The filter loses no occurrence.
+enough of them is aligned. The filter loses no occurrence. Unchanged runs of words are looked up by their hashes.
 """
 
 import numpy as np
 import pyarrow as pa
 
 from itemsim.llm.kernels.alignment import Sequences, banded_distances
-from itemsim.llm.kernels.arrays import changes, offsets_of, owners, ranges
-from itemsim.llm.kernels.texts import folded, lot_slices
+from itemsim.llm.kernels.arrays import changes, offsets_of, owners, ranges, window_hashes
+from itemsim.llm.kernels.texts import Flat, folded, lot_slices, split_words
 
 # A short passage's edit budget is lowered until this many of its q-grams must stay intact.
 MIN_INTACT = 8
@@ -18,47 +18,73 @@ MIN_INTACT = 8
 _BAND_BITS = 4
 _HITS_PER_STRETCH = 1 << 19
 _REGIONS_PER_BATCH = 1 << 13
+_GROUP_SIZES = (48, 8, 1)
+_FAR = 1 << 61
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 
 class PassageIndex:
-    """The q-grams of some items, which are cut into passages of `length` characters that overlap by three quarters."""
-
-    def __init__(self, items: pa.Array, length: int, min_length: int, error_rate: float, q: int):
-        units, offsets = folded(items, str.isalnum)
-        sizes, stride = np.diff(offsets) - 1, max(length // 4, 1)
-        n_passages = np.where(sizes < min_length, 0, -(np.minimum(length - sizes, 0) // stride) + 1)
-        self.q, self.item_of = q, owners(offsets_of(n_passages))
-        lengths = np.minimum(sizes, length)[self.item_of]
-        starts = offsets[self.item_of] + np.minimum(ranges(0, n_passages) * stride, sizes[self.item_of] - lengths)
-        self.passages = Sequences(units, starts, lengths)
-        affordable = np.maximum((lengths + 1 - MIN_INTACT) // q - 1, 0)
-        self.budgets = np.minimum((error_rate * lengths + 1e-9).astype(np.int64), affordable)
-        self.needed = lengths + 1 - q * (self.budgets + 1)
+    """The q-grams and the runs of `run_words` words of some items.
+
+    A passage of `length` characters starts at every character of an item that leaves room for it. A shorter item is
+    one passage.
+    """
+
+    def __init__(self, items: pa.Array, length: int, min_length: int, error_rate: float, q: int, run_words: int = 13):
+        units, offsets = flat = folded(items, str.isalnum)
+        sizes = np.diff(offsets) - 1
+        self.q, self.run_words, self.item_of = q, run_words, np.flatnonzero(sizes >= min_length)
+        self.units, self.lengths = units, np.minimum(sizes, length)[self.item_of]
+        self.first_starts = offsets[self.item_of]
+        self.last_starts = self.first_starts + sizes[self.item_of] - self.lengths
+        affordable = np.maximum((self.lengths + 1 - MIN_INTACT) // q - 1, 0)
+        self.budgets = np.minimum((error_rate * self.lengths + 1e-9).astype(np.int64), affordable)
+        self.needed = self.lengths + 1 - q * (self.budgets + 1)
+
+        runs, run_items = _word_runs(flat, run_words)
+        is_long = sizes[run_items] >= min_length
+        self._runs, self._run_items = _distinct_pairs(runs[is_long], run_items[is_long])
 
         self._bits = min(max((4 * len(units)).bit_length(), 20), 24)
         slots = self._slots(units)
         self._positions = np.argsort(slots, kind="stable").astype(np.int32)
         self._slot_offsets = offsets_of(np.bincount(slots, minlength=1 << self._bits)).astype(np.int32)
         self._is_filled = np.diff(self._slot_offsets) > 0
+        self._has_run = np.zeros(1 << self._bits, bool)
+        self._has_run[self._runs >> (64 - self._bits)] = True
 
     def search(self, texts: pa.Array) -> np.ndarray:
-        """The rows (text, item, edits), in order: each item with a passage in a text, and its best passage's edits."""
-        units, offsets = folded(texts, str.isalnum)
-        slots, found = self._slots(units), [np.empty((0, 3), np.int64)]
+        """The rows (text, item, edits), in order: each item with a passage in a text, and its best passage's edits.
+
+        A shared run of words counts as a passage without edits.
+        """
+        units, offsets = flat = folded(texts, str.isalnum)
+        slots, found = self._slots(units), [self._shared_runs(flat)]
         at = np.flatnonzero(self._is_filled.take(slots) & bool(len(self.needed)))
         firsts = self._slot_offsets.take(slots[at])
         counts = self._slot_offsets.take(slots[at] + 1) - firsts
         for lot in lot_slices(counts, _HITS_PER_STRETCH):
             # Stretches overlap by more than an occurrence is long.
-            stretch = slice(lot.start, lot.stop + 2 * self.passages.lengths.max())
+            stretch = slice(lot.start, lot.stop + 2 * self.lengths.max())
             positions = self._positions.take(ranges(firsts[stretch], counts[stretch]))
-            bands, passages = self._regions(np.repeat(at[stretch], counts[stretch]) - positions, positions)
-            for batch in lot_slices(np.ones(len(bands), np.int64), _REGIONS_PER_BATCH):
-                found.append(self._verify(bands[batch], passages[batch], units, offsets))
+            regions = self._regions(np.repeat(at[stretch], counts[stretch]) - positions, positions)
+            found.append(self._verify(regions, flat))
         found = np.unique(np.concatenate(found), axis=0)
         return found[changes(found[:, 0]) | changes(found[:, 1])]
 
+    def _shared_runs(self, texts: Flat) -> np.ndarray:
+        """The rows (text, item, 0) of the texts and items that have a run of words in common."""
+        runs, text_of = _word_runs(texts, self.run_words)
+        is_known = self._has_run[runs >> (64 - self._bits)]
+        runs, text_of = _distinct_pairs(runs[is_known], text_of[is_known])
+        firsts = np.searchsorted(self._runs, runs)
+        counts, pairs = np.searchsorted(self._runs, runs, "right") - firsts, [np.empty(0, np.int64)]
+        for lot in lot_slices(counts, _HITS_PER_STRETCH):
+            items = self._run_items[ranges(firsts[lot], counts[lot])]
+            pairs.append(np.unique(np.repeat(text_of[lot] << 32, counts[lot]) + items))
+        pairs = np.concatenate(pairs)
+        return np.column_stack([pairs >> 32, pairs & 0xFFFFFFFF, np.zeros_like(pairs)])
+
     def _slots(self, units: np.ndarray) -> np.ndarray:
         """A small hash of the q-gram at each position. Those that collide only add to the counts."""
         slots = np.zeros(max(len(units) - self.q + 1, 0), np.uint32)
@@ -67,33 +93,82 @@ class PassageIndex:
             slots *= _MULTIPLIER
         return slots >> (32 - self._bits)
 
-    def _regions(self, diagonals: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The bands and passages that share as many q-grams as the lemma asks."""
+    def _regions(self, diagonals: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        """The bands and passages that share as many q-grams as the lemma asks.
+
+        The four rows hold the band, the passage's item and start, and the fewest edits that the count allows.
+        """
         overlap, step = int(self.budgets.max()), 1 << _BAND_BITS
         own, depths = (diagonals >> _BAND_BITS << 32) + positions, diagonals & (step - 1)
         earlier = [own[depths < overlap - step * back] - ((back + 1) << 32) for back in range(-(-overlap // step))]
         hits = np.sort(np.concatenate([own, *earlier]))
 
-        starts, lasts = self.passages.starts, self.passages.starts + self.passages.lengths - self.q
         ahead = hits[self.needed.min() - 1 :]
-        leading = hits[: len(ahead)][ahead - hits[: len(ahead)] <= self.passages.lengths.max() - self.q]
-        first = np.searchsorted(lasts, leading & 0xFFFFFFFF)
-        n_around = np.searchsorted(starts, leading & 0xFFFFFFFF, "right") - first
-        regions = np.unique(np.repeat(leading >> 32 << 32, n_around) + ranges(first, n_around))
-        bands, passages = regions >> 32, regions & 0xFFFFFFFF
-        below, through = (np.searchsorted(hits, (bands << 32) + edge[passages]) for edge in (starts, lasts + 1))
-        is_dense = through - below >= self.needed[passages]
-        return bands[is_dense], passages[is_dense]
-
-    def _verify(self, bands: np.ndarray, passages: np.ndarray, units: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Align each passage within its band, with each text that the band crosses."""
+        leading = np.flatnonzero(ahead - hits[: len(ahead)] <= self.lengths.max() - self.q)
+        items = np.maximum(np.searchsorted(self.first_starts, hits[leading] & 0xFFFFFFFF, "right") - 1, 0)
+        # A hit stands for the passages that start after the hit before it and reach enough of those that follow.
+        origins, reaches = hits[leading] >> 32 << 32, self.lengths[items] - self.q
+        padded = np.concatenate([[-_FAR], hits, [_FAR]])
+        closing = padded.take(leading + self.needed[items], mode="clip")
+        first = np.maximum.reduce([origins + self.first_starts[items], padded[leading] + 1, closing - reaches])
+        n_starts = np.maximum(np.minimum(hits[leading], origins + self.last_starts[items]) + 1 - first, 0)
+        regions, (leading, items, reaches) = ranges(first, n_starts), np.repeat([leading, items, reaches], n_starts, 1)
+        n_lost = reaches + 1 - (np.searchsorted(hits, regions + reaches, "right") - leading)
+        return np.array([regions >> 32, items, regions & 0xFFFFFFFF, np.maximum(-(-n_lost // self.q), 0)])
+
+    def _verify(self, regions: np.ndarray, flat: Flat) -> np.ndarray:
+        """Align each passage within its band, with each text that the band crosses.
+
+        For each text and item the most promising passage goes first, and then only those that could still beat it.
+        These go in ever smaller groups of neighbours, as none takes fewer edits than the part they have in common.
+        """
+        (bands, items, starts, _), (units, offsets) = regions, flat
         limit = int(self.budgets.max())
         width = (1 << _BAND_BITS) + limit
-        begins = (bands << _BAND_BITS) + self.passages.starts[passages]
+        begins = (bands << _BAND_BITS) + starts
         first = np.searchsorted(offsets[1:], begins, "right")
-        n_crossed = np.searchsorted(offsets[:-1], begins + self.passages.lengths[passages] + width) - first
-        texts, passages = ranges(first, n_crossed), np.repeat(passages, n_crossed)
+        n_crossed = np.searchsorted(offsets[:-1], begins + self.lengths[items] + width) - first
+        texts, (bands, items, starts, fewest) = ranges(first, n_crossed), np.repeat(regions, n_crossed, 1)
         crossed = Sequences(units, offsets[texts], np.diff(offsets)[texts])
-        lowest = np.repeat(begins, n_crossed) - crossed.starts
-        edits = banded_distances(self.passages.take(passages), crossed, lowest, width, limit, anywhere=True)
-        return np.column_stack([texts, self.item_of[passages], edits])[edits <= self.budgets[passages]]
+
+        def common_edits(firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+            parts = Sequences(self.units, starts[lasts], self.lengths[items[lasts]] - starts[lasts] + starts[firsts])
+            lowest = (bands[lasts] << _BAND_BITS) + parts.starts - crossed.starts[lasts]
+            edits, overlapping = np.zeros(len(lasts), np.int64), np.flatnonzero(parts.lengths > 0)
+            for batch in lot_slices(np.ones_like(overlapping), _REGIONS_PER_BATCH):
+                own = overlapping[batch]
+                pairs = parts.take(own), crossed.take(lasts[own])
+                edits[own] = banded_distances(*pairs, lowest[own], width, limit, anywhere=True)
+            return edits
+
+        order = np.lexsort((fewest, items, texts))
+        opens = changes(texts[order]) | changes(items[order])
+        heads, pair_of = order[opens], np.empty_like(order)
+        pair_of[order] = np.cumsum(opens) - 1
+        best = np.minimum(common_edits(heads, heads), self.budgets[items[heads]] + 1)
+        fewest[heads] = best
+        waiting = np.argsort(pair_of, kind="stable")
+        for size in _GROUP_SIZES:
+            waiting = waiting[fewest[waiting] < best[pair_of[waiting]]]
+            runs = np.flatnonzero(changes(pair_of[waiting]) | changes(bands[waiting]))
+            places = starts[waiting] - np.repeat(starts[waiting[runs]], np.diff(runs, append=len(waiting)))
+            groups = np.flatnonzero((places == 0) | changes(places // size))
+            n_members = np.diff(groups, append=len(waiting))
+            edits = common_edits(waiting[groups], waiting[groups + n_members - 1])
+            fewest[waiting] = np.maximum(fewest[waiting], np.repeat(edits, n_members))
+            np.minimum.at(best, pair_of[waiting[groups[n_members == 1]]], edits[n_members == 1])
+        return np.column_stack([texts[heads], self.item_of[items[heads]], best])[best <= self.budgets[items[heads]]]
+
+
+def _word_runs(texts: Flat, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each run of `n_words` words within a text, and the number of that text."""
+    words = split_words(texts)
+    text_of = owners(words.offsets)
+    fits = np.arange(len(text_of)) + n_words <= words.offsets[text_of + 1]
+    return window_hashes(words.hashes, n_words)[fits], text_of[fits]
+
+
+def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.lexsort((second, first))
+    kept = order[changes(first[order]) | changes(second[order])]
+    return first[kept], second[kept]

@@ -2,12 +2,13 @@
 
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from itemsim.llm.decontamination import Matching, drop_contaminated, with_leaks
 from itemsim.llm.kernels import qgrams
-from tests.llm.support import ODD_TEXTS, by_id, corpus, edit_distance, prose, with_clashes
+from tests.llm.support import ODD_TEXTS, by_id, corpus, edit_distance, prose, with_clashes, words
 from tests.support import frame, rows_of
 
 
@@ -29,6 +30,43 @@ def test_the_filter_loses_no_occurrence(monkeypatch, length, error_rate, q, alph
     assert qgrams.PassageIndex(pa.array(items), length, 20, error_rate, q).search(pa.array(texts)).tolist() == expected
 
 
+def best_passage_edits(item, text, length=100):
+    """By the full table, for the passages at all starts of the item side by side."""
+    passages = np.lib.stride_tricks.sliding_window_view(np.array(list(item)), min(length, len(item)))
+    letters, steps = np.array(list(text)), np.arange(len(text) + 1)
+    costs = np.zeros((len(passages), len(steps)), int)
+    for column in passages.T:
+        reached = costs + 1
+        reached[:, 1:] = np.minimum(reached[:, 1:], costs[:, :-1] + (column[:, None] != letters))
+        costs = np.minimum.accumulate(reached - steps, axis=1) + steps
+    return int(costs.min())
+
+
+@pytest.mark.parametrize("n_edits, hits_per_stretch", [(3, 1 << 19), (8, 64), (10, 1 << 19), (11, 1 << 19)])
+def test_edited_excerpts_are_found_at_every_offset(monkeypatch, n_edits, hits_per_stretch):
+    monkeypatch.setattr(qgrams, "_HITS_PER_STRETCH", hits_per_stretch)
+    # The items and their corrupted excerpts are made up for the test.
+    draw, items, texts = random.Random(n_edits), ["tiny", *["".join(words(50, n))[:170] for n in range(2)]], []
+    for offset in range(71):
+        excerpt = list(items[1 + offset % 2][offset : offset + 100])
+        for at in draw.sample(range(100), n_edits):
+            excerpt[at] = draw.choice(["", "x", excerpt[at] + "x"])
+        texts.append("".join([*words(offset % 4, -offset), *excerpt, *words(offset % 3, offset + 2)]))
+    aligned = [[t, i, best_passage_edits(items[i], text)] for t, text in enumerate(texts) for i in (1, 2)]
+    expected = [row for row in aligned if row[2] <= 10]
+    assert len(expected) == len(texts) if n_edits <= 10 else 0 < len(expected) < len(texts)
+    assert qgrams.PassageIndex(pa.array(items), 100, 20, 0.1, 8).search(pa.array(texts)).tolist() == expected
+
+
+def test_thirteen_unchanged_words_leak_and_twelve_do_not(spark):
+    item = [f"w{n}" for n in range(60)]
+    benchmark = frame(spark, [(1, " ".join(item))], "item_id BIGINT, text STRING")
+    runs = [", ".join(item[start : start + n]).upper() for n in (13, 12) for start in range(48)]
+    texts = [*[f"{prose(20, 1)} {run} {prose(20, 2)}" for run in runs], " ".join(item[:7]), " ".join(item[7:14])]
+    leaks = by_id(with_leaks(corpus(spark, texts).coalesce(1), benchmark), "leaks")
+    assert leaks == [[{"item_id": 1, "edits": 0}]] * 48 + [[]] * 50
+
+
 @pytest.mark.parametrize("block_chars", [1_000_000, 300])
 def test_leaks_survive_case_edits_and_excerpts(spark, block_chars):
     item, short, long = prose(30, "item"), prose(6, "short"), prose(5000, "long")
