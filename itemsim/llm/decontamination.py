@@ -1,19 +1,27 @@
 """Documents that hold passages of a benchmark, also slightly edited, found by q-gram filtering and alignment."""
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from urllib.parse import unquote, urlsplit
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow.parquet as pq
+from pyspark import SparkFiles
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from itemsim.llm.frames import Arrays, readable, text_function, with_fields
+from itemsim.llm.frames import BATCH_BYTES, Arrays, readable, text_function, with_fields
 from itemsim.llm.kernels.qgrams import PassageIndex
-from itemsim.scratch import spill
+from itemsim.llm.kernels.texts import LOT_BYTES, byte_sizes, lot_slices
+from itemsim.scratch import scratch_path
+from itemsim.session import task_count
 
 _LEAKS = "leaks ARRAY<STRUCT<item_id: BIGINT, edits: INT>>"
+_STORED = "stored BINARY"
+_FOUND = pa.schema({"row": pa.int64(), "item_id": pa.int64(), "edits": pa.int64()})
+_BLOCKS_PER_PIECE = 16
 
 
 @dataclass(frozen=True)
@@ -26,7 +34,8 @@ class Matching:
     `run_words` of its words in a row occur unchanged. Items under `min_chars` characters occur by chance and prove
     nothing.
 
-    The benchmark is searched in blocks of about `block_chars` characters, with one scan of the corpus for each.
+    The benchmark is indexed in blocks of `block_chars` characters and at most one item more. The corpus is read once,
+    and each batch of it is searched with one block after another.
     """
 
     passage_chars: int = 100
@@ -47,18 +56,18 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     """Add `leaks`: by id, the (item_id, edits) of each benchmark row (item_id, text) that leaks into the text.
 
     The list is empty for null and empty texts, and null or empty items match nothing. Repeated items count once;
-    repeated documents and those without an id are judged like any other. A benchmark of one block needs no shuffle.
+    repeated documents and those without an id are judged like any other. The documents are never shuffled.
     """
-    blocks = _blocks(benchmark, matching.block_chars)
-    first = _leaks_of(next(blocks), matching)
-    digest = F.sha2(readable("text"), 256).alias("key")
-    further = [spill(docs.select(digest, F.explode(_leaks_of(block, matching)).alias("leak"))) for block in blocks]
-    if not further:
-        return with_fields(docs, F.struct(F.array_sort(first).alias("leaks")))
-    found = reduce(DataFrame.union, further).groupBy("key").agg(F.collect_set("leak").alias("more"))
-    leaks = F.array_sort(F.concat(first, F.coalesce(found["more"], F.array())))
-    joined = docs.join(found, digest.eqNullSafe(found["key"]), "left")
-    return with_fields(joined, F.struct(leaks.alias("leaks"))).drop(found["key"], found["more"])
+    files = _write_indexes(benchmark, matching)
+
+    def search(texts: pa.Array) -> Arrays:
+        found = pa.Table.from_batches([part for file in files for part in _search(file, texts)], _FOUND).sort_by("row")
+        rows, item_ids, edits = (column.combine_chunks() for column in found.columns)
+        leaks = pa.StructArray.from_arrays([item_ids, edits], ["item_id", "edits"])
+        return [pa.ListArray.from_arrays(np.searchsorted(rows.to_numpy(), np.arange(len(texts) + 1)), leaks)]
+
+    leaks = text_function(search, _LEAKS, BATCH_BYTES)("text")["leaks"]
+    return with_fields(docs, F.struct(F.array_sort(leaks).alias("leaks")))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -67,28 +76,48 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
     return with_leaks(rows, benchmark, matching).where(F.size("leaks") == 0).select("row.*")
 
 
-def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[Row]]:
-    """The distinct items in blocks, fetched one at a time; at least one block, which may be empty."""
-    block, size = [], 0
-    for item in benchmark.select("item_id", readable("text").alias("text")).distinct().toLocalIterator():
-        if block and size + len(item.text) > block_chars:
-            yield block
-            block, size = [], 0
-        block.append(item)
-        size += len(item.text) + 1
-    yield block
-
-
-def _leaks_of(items: list[Row], matching: Matching) -> Column:
-    item_ids = pa.array([item.item_id for item in items], pa.int64())
-    texts = pa.array([item.text for item in items], pa.string())
-    index = PassageIndex(
-        texts, matching.passage_chars, matching.min_chars, matching.error_rate, matching.q, matching.run_words
-    )
-
-    def search(lot: pa.Array) -> Arrays:
-        rows, found, edits = index.search(lot).T
-        leaks = pa.StructArray.from_arrays([item_ids.take(found), edits], ["item_id", "edits"])
-        return [pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(lot) + 1)), leaks)]
-
-    return text_function(search, _LEAKS)("text")["leaks"]
+def _blocks(benchmark: DataFrame, block_chars: int) -> DataFrame:
+    """The distinct items, dealt by hash into pieces so that no task sees all, with their `block` in the `piece`."""
+    items = benchmark.select(F.col("item_id").cast("bigint"), readable("text").alias("text")).distinct()
+    size, piece_chars = F.length("text") + 1, _BLOCKS_PER_PIECE * block_chars
+    n_chars = items.agg(F.sum(size)).first()[0] or 0
+    pieces = items.withColumn("piece", F.pmod(F.xxhash64("item_id", "text"), F.lit(n_chars // piece_chars + 1)))
+    chars_before = F.sum(size).over(Window.partitionBy("piece").orderBy("item_id", "text")) - size
+    blocks = pieces.withColumn("block", F.floor(chars_before / block_chars))
+    return blocks.repartition(task_count(items.sparkSession, n_chars, block_chars, piece_chars), "piece", "block")
+
+
+def _write_indexes(benchmark: DataFrame, matching: Matching) -> list[str]:
+    """Have tasks index the blocks, each into a file in the checkpoint folder, and return the files' URIs."""
+
+    def build(items: pa.Table) -> pa.Table:
+        settings = matching.passage_chars, matching.min_chars, matching.error_rate, matching.q, matching.run_words
+        index = PassageIndex(items["text"].combine_chunks(), *settings)
+        return pa.table({"stored": [pickle.dumps((items["item_id"].combine_chunks(), vars(index)))]})
+
+    spark = benchmark.sparkSession
+    path = scratch_path(spark, "passages")
+    indexes = _blocks(benchmark, matching.block_chars).groupBy("piece", "block").applyInArrow(build, _STORED)
+    indexes.write.option("maxRecordsPerFile", 1).parquet(path)
+    files = sorted(spark.read.schema(_STORED).parquet(path).inputFiles())
+    for file in files:
+        # Python may have no client for a remote store, so Spark fetches such files for it.
+        if urlsplit(file).scheme != "file":
+            spark.sparkContext.addFile(file)
+    return files
+
+
+def _read_indexes(file: str) -> list[tuple[pa.Array, PassageIndex]]:
+    """The item ids and the index of the block in a file, unless it is empty."""
+    uri = urlsplit(file)
+    path = unquote(uri.path) if uri.scheme == "file" else SparkFiles.get(uri.path.rpartition("/")[2])
+    with pq.ParquetFile(path) as stored:
+        blocks = [pickle.loads(block.as_buffer()) for block in stored.read(use_threads=False)["stored"]]
+    return [(item_ids, PassageIndex.restored(fields)) for item_ids, fields in blocks]
+
+
+def _search(file: str, texts: pa.Array) -> Iterator[pa.RecordBatch]:
+    for item_ids, index in _read_indexes(file):
+        for lot in lot_slices(byte_sizes(texts), LOT_BYTES):
+            rows, found, edits = index.search(texts[lot]).T
+            yield pa.record_batch([rows + lot.start, item_ids.take(found), edits], schema=_FOUND)

@@ -53,6 +53,13 @@ class PassageIndex:
         self._has_run = np.zeros(1 << self._bits, bool)
         self._has_run[self._runs >> (64 - self._bits)] = True
 
+    @classmethod
+    def restored(cls, fields: dict) -> "PassageIndex":
+        """The index with these `vars`. Unlike the class, they can be pickled where the library isn't installed."""
+        index = cls.__new__(cls)
+        vars(index).update(fields)
+        return index
+
     def search(self, texts: pa.Array) -> np.ndarray:
         """The rows (text, item, edits), in order: each item with a passage in a text, and its best passage's edits.
 

@@ -5,7 +5,10 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
+from itemsim import scratch
 from itemsim.llm.decontamination import Matching, drop_contaminated, with_leaks
 from itemsim.llm.kernels import qgrams
 from tests.llm.support import ODD_TEXTS, by_id, corpus, edit_distance, prose, with_clashes, words
@@ -88,6 +91,28 @@ def test_leaks_survive_case_edits_and_excerpts(spark, block_chars):
     assert leaks[1][0]["edits"] == 0 < leaks[2][0]["edits"]
 
 
+@pytest.mark.parametrize("store", ["file", "viewfs"])
+def test_tasks_index_the_blocks_and_the_corpus_is_read_once(spark, monkeypatch, tmp_path, store):
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.blocks.link./shared", tmp_path.as_uri())
+    root = "viewfs://blocks/shared" if store == "viewfs" else str(tmp_path / "with space")
+    items, n_read = [prose(30, n) for n in range(30)], spark.sparkContext.accumulator(0)
+    benchmark = frame(spark, enumerate(items), "item_id BIGINT, text STRING")
+    counted = F.udf(lambda text: n_read.add(1) or text).asNondeterministic()
+    docs = corpus(spark, [*items, " ".join(items), "clean"]).coalesce(1).withColumn("text", counted("text"))
+    build = qgrams.PassageIndex.__init__
+
+    def build_in_a_task(*arguments):
+        if TaskContext.get() is None:
+            raise AssertionError("indexed outside a task")
+        build(*arguments)
+
+    monkeypatch.setattr(scratch, "checkpoint_root", lambda _: root)
+    monkeypatch.setattr(qgrams.PassageIndex, "__init__", build_in_a_task)
+    leaks = by_id(with_leaks(docs, benchmark, Matching(block_chars=400)), "leaks")
+    assert [[leak["item_id"] for leak in own] for own in leaks] == [*[[n] for n in range(30)], list(range(30)), []]
+    assert n_read.value == 32
+
+
 def test_dropping_leaves_other_rows_as_they_are(spark):
     item = prose(30, "item")
     benchmark = frame(spark, [(1, item)], "item_id BIGINT, text STRING")
