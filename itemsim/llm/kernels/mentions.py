@@ -4,61 +4,98 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from itemsim.llm.kernels.arrays import combine, mix, span_hashes, stretches
+from itemsim.llm.kernels.arrays import combine, mix, owners, span_hashes, stretches
 from itemsim.llm.kernels.crf import Graph
 from itemsim.llm.kernels.texts import SPACE, as_points, translate
 
-# The rows of features: a token's text, its look, what separates it from the word before, that word, and the last two.
-TEMPLATES = WORD, LOOK, GAP, PREVIOUS, PREVIOUS_TWO = range(5)
+# The rows of features: a token's text, its look, what separates it from the word before, that word, the last two, and
+# its place in a run of lower-case candidates.
+TEMPLATES = WORD, LOOK, GAP, PREVIOUS, PREVIOUS_TWO, ROLE = range(6)
+CUES = PREVIOUS, PREVIOUS_TWO
 # A chain edge joins neighbours with one space between. The others skip to an equal or a similar token, or to one
 # of these that continues a chain.
 EDGE_KINDS = CHAIN, EQUAL, SIMILAR, CHAINED = range(4)
 
 _LOWER, _UPPER, _DIGIT, _JOINER, _ASSIGNS = 1, 2, 4, 8, 16
 _LENGTH_STEPS = (2, 3, 5, 8, 12, 20)
+_DISTANCE_STEPS = (1, 2, 3, 4, 6)
 _MIN_SKIP_LENGTH = 3
 
 
 class Mentions(NamedTuple):
-    """For each variable: the number of its text, and its span of code points there. The features are hashes."""
+    """For each variable: the number of its text, and its span of code points there. The features are hashes.
+
+    A token `stands_out` if it has a capital or a digit, or comes after `:` or `=`.
+    """
 
     texts: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
+    stands_out: np.ndarray
     graph: Graph
 
 
-def find_mentions(texts: pa.Array) -> Mentions:
-    """A variable for each token with a capital or a digit, or after `:` or `=`; all others are known to be plain."""
+def find_mentions(texts: pa.Array, cues: np.ndarray | None = None) -> Mentions:
+    """A variable for each candidate, and for each token that is similar to a candidate of its text.
+
+    Candidates are the tokens that stand out, those with one of the features `cues`, and the lower-case words that go
+    on from a lower-case candidate up to the next punctuation or, from the third word, the next repeat of a candidate.
+    Without `cues`, every token is one.
+    """
     points, offsets = as_points(texts)
     traits = translate(points, _traits, np.uint8)
     lowered = translate(points, lambda character: ord(character.lower()[0]) & 0xFFFF, np.uint16)
-    all_starts, all_ends = stretches((traits > 0) & (traits < _ASSIGNS))
+    starts, ends = stretches((traits > 0) & (traits < _ASSIGNS))
     # A gap comes before each token, so a first unit is added for the first gap.
-    bounds = np.append(0, np.column_stack([all_starts, all_ends]).ravel() + 1)
+    bounds = np.append(0, np.column_stack([starts, ends]).ravel() + 1)
     gap_traits, shapes = np.bitwise_or.reduceat(np.append(np.uint8(0), traits), bounds)[:-1].reshape(-1, 2).T
-    tokens = np.flatnonzero(shapes & (_UPPER | _DIGIT) | gap_traits & _ASSIGNS)
-    starts, ends, shapes = all_starts[tokens], all_ends[tokens], shapes[tokens].astype(np.int64)
-    text_of = np.searchsorted(offsets, starts, "right") - 1
-    places = tokens - np.searchsorted(all_starts, offsets)[text_of]
-
-    def word(distance: int) -> np.ndarray:
-        earlier = np.maximum(tokens - distance, 0)
-        return span_hashes(lowered, all_starts[earlier], all_ends[earlier]) * (places >= distance)
-
-    own, previous, follows = word(0), word(1), places > 0
-    gaps = np.zeros(len(tokens), np.uint64)
-    gaps[follows] = span_hashes(lowered, all_ends[tokens[follows] - 1], starts[follows])
-    looks = combine(shapes + 32 * traits[starts].astype(np.int64), np.digitize(ends - starts, _LENGTH_STEPS))
-    features = np.array([own, looks, gaps, previous, combine(previous, word(2))]) ^ mix(np.array(TEMPLATES))[:, None]
-
-    continues = follows & (starts == np.roll(ends, 1) + 1) & (points[starts - 1] == SPACE)
-    after = np.flatnonzero(continues)
-    # Similar tokens differ at most in case and a final s. Each is tied to the first of its kind in the text.
-    long = np.flatnonzero(ends - starts >= _MIN_SKIP_LENGTH)
-    stems = span_hashes(lowered, starts[long], ends[long] - (lowered[ends[long] - 1] == ord("s")))
-    _, earliest, stem_of = np.unique(combine(stems, text_of[long]), return_index=True, return_inverse=True)
+    numbers, firsts = np.arange(len(starts)), np.searchsorted(starts, offsets)
+    text_of = owners(firsts)
+    places, gap_starts = numbers - firsts[text_of], np.roll(ends, 1)
+    adjoins = (places > 0) & (starts == gap_starts + 1) & (points[starts - 1] == SPACE)
+
+    salts, own = mix(np.array(TEMPLATES)), span_hashes(lowered, starts, ends)
+    previous = np.roll(own, 1) * (places >= 1)
+    previous_two = combine(previous, np.roll(own, 2) * (places >= 2))
+    # Similar tokens differ at most in case and a final s.
+    stems, is_long = own.copy(), ends - starts >= _MIN_SKIP_LENGTH
+    has_s = is_long & (lowered[ends - 1] == ord("s"))
+    stems[has_s] = span_hashes(lowered, starts[has_s], ends[has_s] - 1)
+    stems = combine(stems, text_of)
+
+    is_lower = shapes & (_UPPER | _DIGIT) == 0
+    stands_out = ~is_lower | (gap_traits & _ASSIGNS > 0)
+    contexts = previous ^ salts[PREVIOUS], previous_two ^ salts[PREVIOUS_TWO]
+    is_cued = cues is None or np.any([_is_in(context, cues) for context in contexts], axis=0)
+    opens = is_lower & (stands_out | is_cued)
+    distances = _run_places(opens, is_lower & adjoins)
+    # A repeat is left to its skip edge, since plain neighbours in a chain would outvote it.
+    is_repeat = is_long & (stands_out | (distances > 0))
+    is_repeat[np.flatnonzero(is_repeat)[np.unique(stems[is_repeat], return_index=True)[1]]] = False
+    distances = _run_places(opens, is_lower & adjoins & ~(is_repeat & (distances > 2)))
+    is_candidate = stands_out | (distances > 0)
+    is_variable = is_candidate | (is_long & _is_in(stems, stems[is_candidate & is_long]))
+
+    # Tokens that are only similar to candidates are chained where those candidates are.
+    continues = adjoins & ((stands_out & np.roll(stands_out, 1)) | ((distances > 0) & np.roll(distances > 0, 1)))
+    pairs = combine(np.roll(stems, 1), stems)
+    continues |= adjoins & is_variable & np.roll(is_variable, 1) & _is_in(pairs, pairs[continues])
+
+    tokens = np.flatnonzero(is_variable)
+    starts, ends, text_of, own, continues = (values[tokens] for values in (starts, ends, text_of, own, continues))
+    gaps, follows = np.zeros(len(tokens), np.uint64), places[tokens] > 0
+    gaps[follows] = span_hashes(lowered, gap_starts[tokens[follows]], starts[follows])
+    shapes = shapes[tokens] + 32 * traits[starts].astype(np.int64)
+    looks = combine(shapes, np.digitize(ends - starts, _LENGTH_STEPS))
+    goes_on = np.roll(continues, -1) & (distances[tokens] > 0)
+    roles = combine(1 + np.digitize(distances[tokens], _DISTANCE_STEPS), 2 * stands_out[tokens] + goes_on)
+    features = np.array([own, looks, gaps, previous[tokens], previous_two[tokens], roles]) ^ salts[:, None]
+
+    # Each token is tied to the first similar one in the text.
+    after, long = np.flatnonzero(continues), np.flatnonzero(is_long[tokens])
+    _, earliest, stem_of = np.unique(stems[tokens[long]], return_index=True, return_inverse=True)
     heads = long[earliest[stem_of]]
     heads, later = heads[heads != long], long[heads != long]
     is_equal = (own[heads] == own[later]) & (looks[heads] == looks[later])
@@ -66,7 +103,18 @@ def find_mentions(texts: pa.Array) -> Mentions:
     skip_kinds = np.select([continues[later], is_equal], [CHAINED, EQUAL], SIMILAR)
     edges = np.hstack([[after - 1, after], [heads, later]])
     graph = Graph(features, edges, np.append(np.full(len(after), CHAIN), skip_kinds))
-    return Mentions(text_of, starts - offsets[text_of], ends - offsets[text_of], graph)
+    return Mentions(text_of, starts - offsets[text_of], ends - offsets[text_of], stands_out[tokens], graph)
+
+
+def _run_places(opens: np.ndarray, goes_on: np.ndarray) -> np.ndarray:
+    """Each token's place from 1 in a run that one token opens and others go on with; 0 outside of runs."""
+    numbers = np.arange(len(opens))
+    openers = np.maximum.accumulate(numbers * (opens | ~goes_on))
+    return (numbers - openers + 1) * opens[openers]
+
+
+def _is_in(hashes: np.ndarray, listed: np.ndarray) -> np.ndarray:
+    return pc.is_in(pa.array(hashes), pa.array(listed)).to_numpy(zero_copy_only=False)
 
 
 def _traits(character: str) -> int:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from itemsim.llm.frames import Arrays, readable, text_function, with_fields
 from itemsim.llm.kernels.arrays import combine
 from itemsim.llm.kernels.crf import SWEEPS, Graph, Weights, beliefs, evidence_of, fit_weights
-from itemsim.llm.kernels.mentions import CHAIN, CHAINED, EDGE_KINDS, GAP, LOOK, TEMPLATES, WORD, find_mentions
+from itemsim.llm.kernels.mentions import CHAIN, CHAINED, CUES, EDGE_KINDS, GAP, LOOK, ROLE, TEMPLATES, WORD, find_mentions
 from itemsim.llm.pii_examples import SPANS
 from itemsim.llm.pii_patterns import KINDS, pattern_spans
 
@@ -68,15 +68,28 @@ def mask_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
 
 
 def _learn(sample: Sequence[tuple[str, list[Span] | None]], steps: int) -> Tagger:
-    texts, starts, ends, graph = find_mentions(pa.array([text for text, _ in sample], pa.string()))
+    # Cues are sought before all tokens, and apart before those that stand out, as a cue may also be an ordinary word.
+    texts, stands_out, graph, labels = _labelled(sample)
+    scopes = [(template, own) for template in CUES for own in (slice(None), stands_out)]
+    cues = np.concatenate([_telling(cue, graph.features[cue, own], texts[own], labels[own] > 0) for cue, own in scopes])
+    words = _telling(WORD, graph.features[WORD], texts, labels > 0)
+    texts, _, graph, labels = _labelled(sample, cues)
+    telling = [_telling(template, graph.features[template], texts, labels > 0) for template in (LOOK, GAP, ROLE)]
+    vocabulary = np.unique(np.concatenate([cues, words, *telling]))
+    prior = _prior(len(TEMPLATES) + len(vocabulary))
+    return Tagger(vocabulary, fit_weights(_numbered(graph, vocabulary), labels, prior, steps))
+
+
+def _labelled(
+    sample: Sequence[tuple[str, list[Span] | None]], cues: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray, Graph, np.ndarray]:
+    """The texts of the sample's variables, whether they stand out, their graph and their labels."""
+    texts, starts, ends, stands_out, graph = find_mentions(pa.array([text for text, _ in sample], pa.string()), cues)
     labels, offsets = np.zeros(len(texts), int), np.searchsorted(texts, np.arange(len(sample) + 1))
     for (_, spans), own in zip(sample, map(slice, offsets, offsets[1:])):
         for kind, start, end in (span for span in spans or [] if span and None not in span and span[0] in LABELS):
             labels[own][(starts[own] < end) & (ends[own] > start)] = LABELS.index(kind)
-    telling = [_telling(template, graph.features[template], texts, labels > 0) for template in TEMPLATES]
-    vocabulary = np.sort(np.concatenate(telling))
-    prior = _prior(len(TEMPLATES) + len(vocabulary))
-    return Tagger(vocabulary, fit_weights(_numbered(graph, vocabulary), labels, prior, steps))
+    return texts, stands_out, graph, labels
 
 
 def _telling(template: int, features: np.ndarray, texts: np.ndarray, is_personal: np.ndarray) -> np.ndarray:
@@ -88,7 +101,7 @@ def _telling(template: int, features: np.ndarray, texts: np.ndarray, is_personal
     _, once_per_text = np.unique(combine(features, texts), return_index=True)
     distinct, number, n_texts = np.unique(features[once_per_text], return_inverse=True, return_counts=True)
     shares = np.bincount(number, is_personal[once_per_text]) / n_texts
-    is_telling = (template in (LOOK, GAP)) | (shares >= _MIN_CUE_SHARE) | ((template == WORD) & (shares == 0))
+    is_telling = (template in (LOOK, GAP, ROLE)) | (shares >= _MIN_CUE_SHARE) | ((template == WORD) & (shares == 0))
     return distinct[is_telling & (n_texts >= _MIN_TEXTS)]
 
 
@@ -126,8 +139,8 @@ def _spans(texts: pa.Array, tagger: Tagger) -> list[list[Span]]:
 
 def _tagged(texts: pa.Array, tagger: Tagger) -> Iterator[tuple[int, str, int, int]]:
     """(text, kind, start, end) of each run of tokens with one label and only spaces between."""
-    mentions = find_mentions(texts)
-    labels = _decode(_numbered(mentions.graph, tagger.vocabulary), tagger.weights)
+    mentions = find_mentions(texts, tagger.vocabulary)
+    labels = _decode(_numbered(mentions.graph, tagger.vocabulary), mentions.texts, mentions.stands_out, tagger.weights)
     before, after = mentions.graph.ends[:, mentions.graph.kinds == CHAIN]
     continues = np.zeros(len(labels), bool)
     continues[after] = labels[before] == labels[after]
@@ -136,13 +149,20 @@ def _tagged(texts: pa.Array, tagger: Tagger) -> Iterator[tuple[int, str, int, in
     return zip(mentions.texts[opens].tolist(), kinds, mentions.starts[opens].tolist(), mentions.ends[closes].tolist())
 
 
-def _decode(graph: Graph, weights: Weights) -> np.ndarray:
+def _decode(graph: Graph, texts: np.ndarray, stands_out: np.ndarray, weights: Weights) -> np.ndarray:
     """Each variable's likeliest label, as far as it is connected to a token whose own features speak for one.
 
     The many mentions of a frequent word, or a long run of capitals, could otherwise convince each other out of nothing.
+    A cue alone doesn't speak for a word that is known to be plain, as in "the secret of".
     """
+    words = graph.features[WORD]
+    is_plain = ~stands_out & (words >= len(TEMPLATES)) & (weights.unary.argmax(axis=0)[words] == 0)
+    is_evident = (evidence_of(graph, weights).argmax(axis=0) > 0) & ~is_plain
+    # A text without such a token gets no label, whatever its edges say.
+    matters = np.isin(texts[graph.ends[0]], texts[is_evident])
+    graph = Graph(graph.features, graph.ends[:, matters], graph.kinds[matters])
     labels = beliefs(graph, weights)[0].argmax(axis=0)
-    is_founded = (labels > 0) & (evidence_of(graph, weights).argmax(axis=0) > 0)
+    is_founded = (labels > 0) & is_evident
     ends = graph.ends[:, (labels[graph.ends] > 0).all(axis=0)]
     for _ in range(SWEEPS):
         is_founded[ends[:, is_founded[ends].any(axis=0)]] = True

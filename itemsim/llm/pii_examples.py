@@ -2,7 +2,7 @@
 
 Made-up names, secrets and account numbers are written into passages of the corpus, once after a telling phrase and
 then a few times without one. Decoys of the same look, repeated alike but never announced, teach the tagger that looks
-and repetition alone mean nothing.
+and repetition alone mean nothing. Some names and secrets are in lower case.
 """
 
 import random
@@ -58,11 +58,13 @@ def _plant(passage: str, draw: random.Random) -> tuple[str, list[tuple[str, int,
     for is_decoy in (False, False, True, True):
         kind = draw.choice(("name", "name", "secret", "account"))
         label, value = None if is_decoy else kind, _value(kind, draw)
+        if kind != "account" and draw.random() < 0.2:
+            value = value.lower() if kind == "name" else _word(draw) + draw.choice(("", _word(draw)))
         cue = draw.choice(FIELDS[label]) + draw.choice(ASSIGNMENTS[:-1] if label == "name" else ASSIGNMENTS)
         if draw.random() < 0.7 and (is_decoy or kind == "name"):
             cue = draw.choice(("", _word(draw) + draw.choice(ASSIGNMENTS)) if is_decoy else SALUTATIONS)
         last = value.split()[-1]
-        forms = (value, value, last, last, last.upper(), f"{last}s") if kind == "name" else (value,)
+        forms = (value, value, last, last, last.upper(), last.lower(), f"{last}s") if kind == "name" else (value,)
         n_repeats = draw.choice((0, 0, 0, 1, 1, 2, 3, 8))
         for phrase, form in [(cue, value), *[("", draw.choice(forms)) for _ in range(n_repeats)]]:
             lead = _word(draw) + draw.choice(("", "", ".", ","))
@@ -72,7 +74,11 @@ def _plant(passage: str, draw: random.Random) -> tuple[str, list[tuple[str, int,
         text += cue
         if label:
             spans.append((label, len(text), len(text) + len(value)))
-        text += value + (cue[-1] if cue.endswith(('"', "'")) else "") + (f" {_word(draw)} " if cue else " ")
+        text += value + (cue[-1] if cue.endswith(('"', "'")) else "")
+        if cue:
+            # Only punctuation or the passage's next word shows where a lower-case value ends.
+            text += draw.choice(("", ",", ".")) if value.islower() else f" {_word(draw)}"
+        text += " "
     return text, spans
 
 

@@ -72,6 +72,19 @@ def test_skip_edges_carry_a_name_through_its_document_only(spark, tagger):
     assert by_id(mask_personal_data(docs, chain_only), "text")[0] == LETTER.replace("Amara Okonkwo", "[NAME]")
 
 
+def test_lower_case_values_and_repeats_are_masked(spark, tagger):
+    # The names and the password are made up for the test.
+    masked = {
+        "my name is john smith": "my name is [NAME]",
+        "We thank Dr. Okonkwo here, and okonkwo agrees.": "We thank Dr. [NAME] here, and [NAME] agrees.",
+        "password: swordfish, so type swordfish there": "password: [SECRET], so type [SECRET] there",
+        "password: swordfish and then swordfish again": "password: [SECRET] and then [SECRET] again",
+        "john smith and okonkwo ate swordfish": "john smith and okonkwo ate swordfish",
+        "Brindle left, as brindle does.": "Brindle left, as brindle does.",
+    }
+    assert by_id(mask_personal_data(corpus(spark, masked).coalesce(1), tagger), "text") == list(masked.values())
+
+
 def test_held_out_spans(spark, tagger):
     examples = planted_examples(corpus(spark, [prose(70, -n) for n in range(1, 301)]), 300)
     rows = with_personal_data(examples.withColumnRenamed("spans", "planted"), tagger).collect()
