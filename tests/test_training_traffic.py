@@ -62,3 +62,9 @@ def test_blocks_may_be_empty(spark):
 def test_searching_settings(spark, feed, output):
     with shuffling_only_vectors(spark, 3, 8):
         assert training.search_settings(spark, feed, output, [3, 8], [0.1], [ITERATIONS]).count() == 2
+
+
+def test_implicit_factors(spark):
+    with shuffling_only_vectors(spark, 8):
+        model = als.fit(frame(spark, RATINGS, RATING_SCHEMA), AlsSettings(8, ITERATIONS, implicit=True))
+        assert model.users.count() == N_IDS // 2
