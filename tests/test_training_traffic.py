@@ -5,8 +5,9 @@ from contextlib import contextmanager
 import numpy as np
 import pytest
 
-from itemsim.operators import als, alternation, rating_blocks
+from itemsim.operators import als, alternation, evaluation, rating_blocks
 from itemsim.operators.als import AlsSettings
+from itemsim.operators.events import hold_out_latest
 from itemsim.plans import training
 from tests.support import events, frame, write_table
 from tests.test_models import RATING_SCHEMA, tasteful_ratings, vectors_by_id, with_hot_ids
@@ -68,3 +69,10 @@ def test_implicit_factors(spark):
     with shuffling_only_vectors(spark, 8):
         model = als.fit(frame(spark, RATINGS, RATING_SCHEMA), AlsSettings(8, ITERATIONS, implicit=True))
         assert model.users.count() == N_IDS // 2
+
+
+def test_comparing_recommenders(spark, feed):
+    split = hold_out_latest(spark.read.parquet(feed))
+    with shuffling_only_vectors(spark, 8):
+        methods = evaluation.compare_methods(split, AlsSettings(8, ITERATIONS, implicit=True)).collect()
+        assert [method.n_users for method in methods] == [N_IDS // 2] * 2
