@@ -76,3 +76,10 @@ def test_comparing_recommenders(spark, feed):
     with shuffling_only_vectors(spark, 8):
         methods = evaluation.compare_methods(split, AlsSettings(8, ITERATIONS, implicit=True)).collect()
         assert [method.n_users for method in methods] == [N_IDS // 2] * 2
+
+
+def test_comparing_random_starts(spark):
+    ratings = frame(spark, RATINGS, RATING_SCHEMA)
+    with shuffling_only_vectors(spark, 3, 3):
+        (summary,) = evaluation.list_stability(ratings, [AlsSettings(iterations=ITERATIONS)]).collect()
+        assert summary.n_products == len({rated for rated, _, _ in RATINGS})
