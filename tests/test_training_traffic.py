@@ -83,3 +83,9 @@ def test_comparing_random_starts(spark):
     with shuffling_only_vectors(spark, 3, 3):
         (summary,) = evaluation.list_stability(ratings, [AlsSettings(iterations=ITERATIONS)]).collect()
         assert summary.n_products == len({rated for rated, _, _ in RATINGS})
+
+
+def test_nonnegative_factors(spark):
+    with shuffling_only_vectors(spark, 3):
+        model = als.fit(frame(spark, RATINGS, RATING_SCHEMA), AlsSettings(3, ITERATIONS, 0.1, nonnegative=True))
+        assert model.users.where("array_min(features) >= 0").count() == N_IDS // 2
