@@ -89,3 +89,10 @@ def test_nonnegative_factors(spark):
     with shuffling_only_vectors(spark, 3):
         model = als.fit(frame(spark, RATINGS, RATING_SCHEMA), AlsSettings(3, ITERATIONS, 0.1, nonnegative=True))
         assert model.users.where("array_min(features) >= 0").count() == N_IDS // 2
+
+
+def test_predicting_held_out_ratings(spark, feed):
+    split = hold_out_latest(spark.read.parquet(feed))
+    with shuffling_only_vectors(spark, 3):
+        model = als.fit(split.training, AlsSettings(3, ITERATIONS, 0.1))
+        assert evaluation.held_out_errors(model, 3, split.held_out, 3.0).n_scored > 0.99 * N_IDS / 2
