@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from itemsim.operators.alternation import RatingMatrix, by_side
-from itemsim.operators.events import PRODUCT, USER
-from itemsim.scratch import materialise
+from itemsim.operators.events import USER
+from itemsim.operators.rating_blocks import Rule
 
 
 def fit_biases(ratings: DataFrame, iterations: int = 10, damping: float = 10.0) -> DataFrame:
@@ -16,11 +16,12 @@ def fit_biases(ratings: DataFrame, iterations: int = 10, damping: float = 10.0)
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
     with RatingMatrix(ratings) as matrix:
-        unexplained = F.sum(F.col("rating") - matrix.mean - F.col("bias"))
-        offset = [F.count("*").alias("n_ratings"), (unexplained / (F.count("*") + damping)).alias("bias")]
-        with_user_bias = matrix.ratings.withColumn("bias", F.lit(0.0))
-        for _ in range(iterations):
-            products = materialise(with_user_bias.groupBy(PRODUCT).agg(*offset))
-            users = matrix.joined(products.select(PRODUCT, "bias"), PRODUCT).groupBy(USER).agg(*offset)
-            with_user_bias = matrix.joined(users.select(USER, "bias"), USER)
-        return by_side(products, materialise(users)).withColumn("global_mean", F.lit(matrix.mean))
+        blocks, mean, last = matrix.blocks(), matrix.mean, 2 * iterations
+        rule = Rule(
+            columns=["bias"],
+            n_terms=1,
+            terms=lambda biases, counts, totals: iter(totals - counts * mean - counts * biases),
+            solve=lambda unexplained, n_ratings, _: unexplained / (n_ratings + damping),
+        )
+        sides = blocks.alternate(blocks.ids(USER).withColumn("bias", F.lit(0.0)), USER, rule, [last - 1, last])
+        return by_side(sides[last - 1], sides[last]).withColumn("global_mean", F.lit(mean))

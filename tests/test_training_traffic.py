@@ -7,6 +7,7 @@ import pytest
 
 from itemsim.operators import als, alternation, evaluation, rating_blocks
 from itemsim.operators.als import AlsSettings
+from itemsim.operators.baseline import fit_biases
 from itemsim.operators.events import hold_out_latest
 from itemsim.plans import training
 from tests.support import events, frame, write_table
@@ -96,3 +97,10 @@ def test_predicting_held_out_ratings(spark, feed):
     with shuffling_only_vectors(spark, 3):
         model = als.fit(split.training, AlsSettings(3, ITERATIONS, 0.1))
         assert evaluation.held_out_errors(model, 3, split.held_out, 3.0).n_scored > 0.99 * N_IDS / 2
+
+
+def test_biases_are_not_broadcast(spark, monkeypatch, configure):
+    monkeypatch.setattr(alternation, "MAX_BROADCAST_BYTES", 1 << 30)
+    configure({"spark.sql.maxBroadcastTableSize": "1"})
+    biases = fit_biases(frame(spark, RATINGS, RATING_SCHEMA), iterations=2)
+    assert biases.where("side = 'user'").count() == N_IDS // 2
