@@ -10,6 +10,7 @@ from itemsim.operators.als import AlsSettings
 from itemsim.operators.baseline import fit_biases
 from itemsim.operators.events import hold_out_latest
 from itemsim.plans import training
+from itemsim.streaming.retraining import stream_retraining
 from tests.support import events, frame, write_table
 from tests.test_models import RATING_SCHEMA, tasteful_ratings, vectors_by_id, with_hot_ids
 
@@ -104,3 +105,10 @@ def test_biases_are_not_broadcast(spark, monkeypatch, configure):
     configure({"spark.sql.maxBroadcastTableSize": "1"})
     biases = fit_biases(frame(spark, RATINGS, RATING_SCHEMA), iterations=2)
     assert biases.where("side = 'user'").count() == N_IDS // 2
+
+
+def test_retraining_on_a_stream(spark, tmp_path, feed, output):
+    stored = [write_table(tmp_path, name, [(1, [1, 1, 1])]) for name in ("product_factors", "user_factors")]
+    with shuffling_only_vectors(spark, 3):
+        trials = stream_retraining(spark, feed, *stored, output, AlsSettings(3, ITERATIONS, 0.1))
+        assert trials.first().n_ratings == len(RATINGS)
