@@ -25,6 +25,8 @@ _QUERIES_PER_SCREEN = 10_000
 # A screen holds a few numbers for each query and strip, and at most so many of these combinations.
 _MAX_CEILINGS = 1 << 22
 _MAX_CANDIDATES = 1 << 20
+# Only so many vectors at a time are widened to double precision.
+_VECTORS_PER_SLICE = 8192
 
 
 def block_matches(queries: Iterable[pa.RecordBatch], items: pa.Table, ranking: Ranking) -> Iterator[pa.RecordBatch]:
@@ -45,15 +47,20 @@ class Block:
     """Non-zero items (id, features) sorted by cell, length and angle, and cut into strips that each have a cone."""
 
     def __init__(self, items: pa.Table, ranking: Ranking):
-        ids, vectors = np.asarray(items["id"]), matrix(items)
-        directions, lengths = polar(vectors, ranking.cosine)
+        ids, vectors = np.asarray(items["id"]), matrix(items, dtype=None)
+        slices = steps(np.arange(len(ids)), _VECTORS_PER_SLICE)
+
+        def polar_of(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            return polar(vectors[rows].astype(float), ranking.cosine)
+
         cell_items = _MIN_COSINE_CELL_ITEMS if ranking.cosine else _MIN_CELL_ITEMS
         n_cells = min(2 * math.isqrt(len(ids)), len(ids) // cell_items + 1)
         sample = np.random.default_rng(0).permutation(len(ids))[: n_cells * SAMPLE_PER_CELL]
-        grid = Grid(directions[sample], lengths[sample], n_cells)
-        cells, cosines = grid.assign(directions, lengths)
+        grid = Grid(*polar_of(sample), n_cells)
+        placed = ((*grid.assign(directions, lengths), lengths) for directions, lengths in map(polar_of, slices))
+        cells, cosines, lengths = map(np.concatenate, zip(*placed))
         order = np.lexsort((ids, -cosines, -lengths, cells))
-        cells, cosines, directions, lengths = cells[order], cosines[order], directions[order], lengths[order]
+        cells, cosines, lengths = cells[order], cosines[order], lengths[order]
         starts = np.flatnonzero(_run_positions(cells[:, None]) % _STRIP_ITEMS == 0)
 
         self.ranking = ranking
@@ -64,7 +71,9 @@ class Block:
         self.cones = Cones.around(grid.axes[cells[starts]], np.minimum.reduceat(cosines, starts), lengths[starts])
         # Relative to the longest of its strip, any vector fits single precision.
         relative_lengths = lengths / np.repeat(self.cones.reach, np.diff(self.bounds))
-        self.scaled = (directions * relative_lengths[:, None]).astype(np.float32)
+        self.scaled = np.empty(vectors.shape, np.float32)
+        for places in slices:
+            self.scaled[places] = polar_of(order[places])[0] * relative_lengths[places, None]
 
     def matches(self, queries: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The lists of non-zero queries (id, features, banned, bar).
@@ -112,7 +121,10 @@ class _Screen:
     def run(self) -> _Matches:
         """Visit each query's most promising strip, and then, longest first, all those where it may still gain."""
         cones = self.block.cones
-        homes, ceilings = cones.most_promising(self.directions), cones.ceilings(self.directions)
+        homes = cones.most_promising(self.directions)
+        ceilings = np.empty((len(cones.reach), len(homes)), np.float32)
+        for part, directions in zip(steps(ceilings.T), steps(self.directions)):
+            part[:] = cones.ceilings(directions).T
         for strip in np.unique(homes):
             self._visit(strip, np.flatnonzero(homes == strip))
         ceilings[homes, np.arange(len(homes))] = -np.inf
@@ -160,10 +172,9 @@ class _Screen:
         rows, places, best_case = map(np.concatenate, zip(*self.candidates))
         hopeful = best_case >= self.bar[rows]
         rows, places = rows[hopeful], places[hopeful]
-        left, right = self.vectors[rows], self.block.vectors[places]
-        similarities = row_dots(left, right)
-        if self.block.ranking.cosine:
-            similarities = similarities / (np.sqrt(row_dots(left, left)) * np.sqrt(row_dots(right, right)))
+        similarities = np.empty(len(rows))
+        for part in steps(np.arange(len(rows)), _VECTORS_PER_SLICE):
+            similarities[part] = self._similarities(rows[part], places[part])
         merits = self._merits(similarities)
         wanted = (similarities > self.block.ranking.floor) & (merits >= self._merits(self.least_wanted[rows]))
         order = np.lexsort((self.block.ids[places], -merits, rows))
@@ -172,6 +183,12 @@ class _Screen:
         listed = order[ranks <= self.k]
         return _Matches(rows[listed], places[listed], ranks[ranks <= self.k], similarities[listed])
 
+    def _similarities(self, rows: np.ndarray, places: np.ndarray) -> np.ndarray:
+        left, right = self.vectors[rows], self.block.vectors[places].astype(float)
+        if not self.block.ranking.cosine:
+            return row_dots(left, right)
+        return row_dots(left, right) / (np.sqrt(row_dots(left, left)) * np.sqrt(row_dots(right, right)))
+
     def _merits(self, similarities: np.ndarray) -> np.ndarray:
         return np.rint(similarities * self.block.ranking.steps) if self.block.ranking.steps else similarities
 

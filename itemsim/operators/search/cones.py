@@ -14,9 +14,9 @@ SAMPLE_PER_CELL = 32
 _AXIS_ITERATIONS = 5
 
 
-def matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    """The `features` of at least one row as a matrix of doubles."""
-    return np.asarray(pc.list_flatten(rows["features"]), dtype=np.float64).reshape(rows.num_rows, -1)
+def matrix(rows: pa.Table | pa.RecordBatch, dtype: type | None = np.float64) -> np.ndarray:
+    """The `features` of at least one row as a matrix of doubles, or without a `dtype` in their own precision."""
+    return np.asarray(pc.list_flatten(rows["features"]), dtype=dtype).reshape(rows.num_rows, -1)
 
 
 def row_dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -195,3 +195,17 @@ def test_cones_bound_every_member():
 def test_senseless_rankings_are_refused(arguments):
     with pytest.raises(ValueError):
         Ranking(**arguments)
+
+
+def test_a_large_block_of_near_copies_is_searched_in_little_memory():
+    rng, ids = np.random.default_rng(0), np.arange(100_000)
+    vectors = np.tile(rng.normal(size=(1000, 16)), (100, 1)) * rng.normal(1, 1e-4, (len(ids), 16))
+    items = pa.table({"id": ids, "features": list(vectors.astype(np.float32)), "banned": list(ids[:, None])})
+    queries = items[:5000].append_column("bar", pa.array(np.zeros(5000))).to_batches()
+    tracemalloc.start()
+    try:
+        n_matches = sum(map(len, block.block_matches(queries, items, Ranking(cosine=True))))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert n_matches == 50_000 and peak < 128 << 20
