@@ -112,3 +112,10 @@ def test_retraining_on_a_stream(spark, tmp_path, feed, output):
     with shuffling_only_vectors(spark, 3):
         trials = stream_retraining(spark, feed, *stored, output, AlsSettings(3, ITERATIONS, 0.1))
         assert trials.first().n_ratings == len(RATINGS)
+
+
+def test_retraining_from_stored_vectors(spark, tmp_path, feed, output):
+    stored = write_table(tmp_path, "product_factors", enumerate(np.random.default_rng(0).random((900, 3)).tolist()))
+    with shuffling_only_vectors(spark, 3):
+        model = training.retrain_from(spark, feed, stored, output, AlsSettings(iterations=ITERATIONS))
+        assert model.users.count() == N_IDS // 2
