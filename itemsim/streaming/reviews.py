@@ -12,7 +12,7 @@ from itemsim.scratch import materialise
 from itemsim.sources.tables import STREAM_OPTIONS, stream_table
 from itemsim.sources.text import comma_lines
 from itemsim.sources.versioned import VersionedTable
-from itemsim.streaming.runner import merge_into, wait_for, write_into
+from itemsim.streaming.runner import merge_into, reading_small_files, wait_for, write_into
 from itemsim.streaming.tallies import qualified_keys, released_entries, smallest, with_tallies
 
 DICTIONARY_SCHEMA = "product_id STRING, product_hash INT, n_reviews BIGINT, qualified_at TIMESTAMP"
@@ -78,10 +78,11 @@ def stream_dumps(
     runs = files.select(F.col("_metadata.file_path").alias("dump_name"), F.posexplode(line_runs("value")))
     reviews = parse_reviews(runs.selectExpr("pos + 1L AS record_id", "dump_name", "col AS record_text"))
     named = reviews.where(NAMES_PRODUCT).selectExpr("product_id AS key", "true AS entry")
-    wait_for(
-        merge_into(_tallied_triples(reviews, min_reviews), ratings, append_ratings, interval),
-        merge_into(with_tallies(named, min_reviews), dictionary, append_ids, interval),
-    )
+    with reading_small_files(spark):
+        wait_for(
+            merge_into(_tallied_triples(reviews, min_reviews), ratings, append_ratings, interval),
+            merge_into(with_tallies(named, min_reviews), dictionary, append_ids, interval),
+        )
 
 
 def stream_intake_counts(spark: SparkSession, records: str, output: str, interval: str | None = None) -> DataFrame:

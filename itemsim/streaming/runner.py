@@ -4,10 +4,11 @@ The batch number is the table version, so a batch that is replayed after a stop
 `interval`, such as '5 minutes', a stream takes what has arrived and ends.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from itemsim.scratch import checkpoint_root
@@ -61,6 +62,26 @@ def wait_for(*queries: StreamingQuery) -> None:
             query.stop()
 
 
+@contextmanager
+def reading_small_files(spark: SparkSession) -> Iterator[None]:
+    """Have each task list and read many files, unless the session says otherwise.
+
+    By default Spark starts a task per file of a micro-batch just to list it, and another for every 32 to read them.
+    A file source consults its session for every batch, so the streams must end within the block.
+    """
+    defaults = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * spark.sparkContext.defaultParallelism),
+        "spark.sql.files.openCostInBytes": "128k",
+    }
+    with _SETTINGS_LOCK:
+        filled = fill_in_settings(spark, defaults)
+    try:
+        yield
+    finally:
+        for name in filled:
+            spark.conf.unset(name)
+
+
 def _start(stream: DataFrame, table: VersionedTable, commit: Commit, interval: str | None) -> StreamingQuery:
     spark, checkpoint = table.spark, f"{table.path}/checkpoint"
     if table.versions() and not exists(spark, checkpoint):

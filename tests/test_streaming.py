@@ -10,6 +10,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 
 from itemsim.operators.als import AlsSettings
@@ -191,3 +192,19 @@ def test_only_a_better_model_is_published(spark, tmp_path, output):
     assert verdicts(feed[760:]) == [(0, False), (2, True)]
     published = retraining.serving_folder(retraining.trials_table(spark, output))
     assert spark.read.parquet(f"{published}/neighbours").count() == 200
+
+
+def test_small_dump_files_share_tasks(spark, tmp_path, output):
+    context, n_files = spark.sparkContext, 120
+
+    def new_stage() -> int:
+        return context.parallelize([0], 1).map(lambda _: TaskContext.get().stageId()).collect()[0]
+
+    for number in range(n_files):
+        write_text(tmp_path / "uploads" / f"{number}.txt", review(user=f"U{number}"))
+    first = new_stage()
+    reviews.stream_dumps(spark, str(tmp_path / "uploads"), output)
+    stages = map(context.statusTracker().getStageInfo, range(first, new_stage()))
+    assert max(stage.numTasks for stage in stages if stage) < n_files / 4
+    assert VersionedTable.open(spark, f"{output}/ratings").read().count() == n_files
+    assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None
