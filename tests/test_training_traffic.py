@@ -1,6 +1,7 @@
 """Iterating must shuffle vectors only: neither ratings nor every id's normal equations."""
 
 from contextlib import contextmanager
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -55,6 +56,14 @@ def test_blocks_cut_into_slices_agree_with_grouped_sums(spark, monkeypatch, sett
         assert all(np.allclose(found[key], expected[key], atol=1e-6) for key in found)
 
 
+def test_vectors_travel_in_fewer_bytes_and_arrive_exactly():
+    vectors = np.random.default_rng(0).normal(size=(20_000, 8))
+    vectors[0, :4] = np.nan, np.inf, -0.0, 5e-324
+    pieces = rating_blocks._pieces(0, 0, "values", vectors)
+    assert pieces["data"].nbytes < 0.92 * vectors.nbytes
+    assert rating_blocks._arrays(pieces[::-1])["values"].tobytes() == vectors.tobytes()
+
+
 def test_blocks_may_be_empty(spark):
     ratings = frame(spark, [(1, 1, 4.0), (1, 2, 3.0)] * 4, RATING_SCHEMA)
     model = als.fit(ratings, AlsSettings(iterations=2))
