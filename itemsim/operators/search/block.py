@@ -27,6 +27,8 @@ _MAX_CEILINGS = 1 << 22
 _MAX_CANDIDATES = 1 << 20
 # Only so many vectors at a time are widened to double precision.
 _VECTORS_PER_SLICE = 8192
+# Rounding can't lift a dot product by more than this factor above the product of the lengths.
+_LENGTH_SLACK = 1 + 1e-9
 
 
 def block_matches(queries: Iterable[pa.RecordBatch], items: pa.Table, ranking: Ranking) -> Iterator[pa.RecordBatch]:
@@ -63,7 +65,7 @@ class Block:
         cells, cosines, lengths = cells[order], cosines[order], lengths[order]
         starts = np.flatnonzero(_run_positions(cells[:, None]) % _STRIP_ITEMS == 0)
 
-        self.ranking = ranking
+        self.ranking, self.least_length = ranking, lengths.min()
         self.ids, self.vectors = ids[order], vectors[order]
         self.id_order, self.sorted_ids = np.argsort(self.ids), np.sort(ids)
         self.earlier_copies = _run_positions(self.vectors)
@@ -75,14 +77,21 @@ class Block:
         for places in slices:
             self.scaled[places] = polar_of(order[places])[0] * relative_lengths[places, None]
 
-    def matches(self, queries: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def matches(self, queries: Iterable[pa.RecordBatch], has_shorter: bool = False) -> Iterator[pa.RecordBatch]:
         """The lists of non-zero queries (id, features, banned, bar).
 
-        A query passes over the item ids in `banned` and over those that rank below its `bar`.
+        A query passes over the item ids in `banned` and over those that rank below its `bar`. `has_shorter` says
+        that there are further items, none longer than any of the block's. A query whose list one of these might enter
+        then gets a single row of rank 0 instead.
         """
         size = min(_QUERIES_PER_SCREEN, _MAX_CEILINGS // len(self.bounds) + 1)
         for step in (step for batch in queries for step in steps(batch, size)):
             found = _Screen(self, step).run()
+            if has_shorter:
+                is_open = self._within_reach_of_shorter(step, found)
+                found = _Matches(*[column[~is_open[found.rows]] for column in found])
+                ids, n = step["id"].filter(is_open), is_open.sum()
+                yield pa.record_batch([ids, np.zeros(n, np.int32), pa.nulls(n), pa.nulls(n)], schema=MATCH_TYPES)
             columns = [step["id"].take(found.rows), found.ranks, self.ids[found.places], found.similarities]
             yield pa.record_batch(columns, schema=MATCH_TYPES)
 
@@ -95,6 +104,13 @@ class Block:
         held = held[np.argsort(places[held])]
         return rows[held], places[held]
 
+    def _within_reach_of_shorter(self, queries: pa.RecordBatch, found: _Matches) -> np.ndarray:
+        """For each query, whether an item of the block's least length could tie with its bar or its k-th match."""
+        bars, is_last = np.asarray(queries["bar"]).copy(), found.ranks == self.ranking.k
+        bars[found.rows[is_last]] = found.similarities[is_last]
+        lengths = polar(matrix(queries), self.ranking.cosine)[1]
+        return lengths * self.least_length * _LENGTH_SLACK + self.ranking.tie_width >= bars
+
 
 class _Screen:
     """The search of one batch of queries. Scores are similarities per query length.

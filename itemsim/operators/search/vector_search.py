@@ -17,12 +17,14 @@ from itemsim.operators.search.block import Block, block_matches
 from itemsim.operators.search.cells import CellIndex
 from itemsim.operators.search.ranking import MATCH_SCHEMA, Ranking, best_matches
 from itemsim.operators.search.shortlists import Shortlists
-from itemsim.scratch import materialise, materialise_counting
+from itemsim.scratch import materialise, materialise_counting, materialise_measuring
 from itemsim.session import MAX_BROADCAST_BYTES, task_count
 
 log = logging.getLogger(__name__)
 
 _QUERIES_PER_TASK = 1000, 1_000_000
+# The longest vectors of a large catalogue take this share of the broadcast limit.
+_LONGEST_SHARE = 1 / 8
 
 
 @dataclass(frozen=True)
@@ -40,7 +42,9 @@ class VectorSearch:
     Results are (query, rank, item, similarity). A query list that proves short is broadcast; failing that, a
     small catalogue is. Otherwise the catalogue is cut into cells and searched in two passes: its most
     promising cell gives each query a bar, and then it visits only the cells that could still beat that bar.
-    All three ways give the same lists. What is prepared for one call is reused by the next.
+    Dot products favour long vectors, so before that the longest are broadcast, and only the queries whose lists a
+    shorter one could enter go to the cells. All ways give the same lists. What is prepared for one call is reused
+    by the next.
     """
 
     def __init__(self, catalogue: DataFrame, ranking: Ranking = Ranking(), limits: SearchLimits = SearchLimits()):
@@ -73,13 +77,35 @@ class VectorSearch:
 
     def _search(self, queries: DataFrame, excluded: DataFrame | None) -> DataFrame:
         queries, n_queries = materialise_counting(queries)
-        if excluded is None and n_queries <= self.limits.broadcast_queries:
-            log.info("searching for %d queries by broadcasting them", n_queries)
-            return self._scan_items(queries.toArrow())
+        if self._are_few(n_queries, excluded):
+            return self._search_whole(queries, n_queries, excluded)
         if self._shared_block is not None:
             log.info("searching for %d queries by broadcasting the catalogue", n_queries)
-            spread = queries.repartition(task_count(self.spark, n_queries, *_QUERIES_PER_TASK), "id")
-            return self._scan_queries(spread, excluded)
+            return self._scan_queries(queries, n_queries, excluded)
+        if excluded is None or self._longest is None:
+            return self._search_whole(queries, n_queries, excluded)
+        return self._search_longest_first(queries, n_queries, excluded)
+
+    def _search_longest_first(self, queries: DataFrame, n_queries: int, excluded: DataFrame | None) -> DataFrame:
+        log.info("searching for %d queries among the longest vectors", n_queries)
+        is_open = F.col("rank") == 0
+        found, counts = materialise_measuring(
+            self._longest._scan_queries(queries, n_queries, excluded, has_shorter=True), n_open=F.count_if(is_open)
+        )
+        if not counts["n_open"]:
+            return found
+        open_ids = found.where(is_open).selectExpr("query AS id")
+        if 8 * counts["n_open"] <= self.limits.broadcast_bytes * _LONGEST_SHARE:
+            open_ids = F.broadcast(open_ids)
+        queries = queries.join(open_ids, "id", "left_semi")
+        excluded = None if excluded is None else excluded.join(open_ids, "id", "left_semi")
+        return found.where(~is_open).unionByName(self._search_whole(queries, counts["n_open"], excluded))
+
+    def _search_whole(self, queries: DataFrame, n_queries: int, excluded: DataFrame | None) -> DataFrame:
+        """Search all of a catalogue that stays distributed."""
+        if self._are_few(n_queries, excluded):
+            log.info("searching for %d queries by broadcasting them", n_queries)
+            return self._scan_items(queries.toArrow())
         log.info("searching for %d queries cell by cell", n_queries)
         if excluded is None:
             return self._search_cells(self._index, queries)
@@ -87,6 +113,9 @@ class VectorSearch:
         index = CellIndex(*items, self.ranking, self.limits.tile_rows)
         return self._search_cells(index, queries, index.banned_by_shard(excluded))
 
+    def _are_few(self, n_queries: int, excluded: DataFrame | None) -> bool:
+        return excluded is None and n_queries <= self.limits.broadcast_queries
+
     def _search_shortlists(self, queries: DataFrame, recall: float) -> DataFrame:
         (queries, n_queries), (items, n_items) = materialise_counting(queries), self._useful_items(spare_copies=1)
         if not n_queries or not n_items:
@@ -98,10 +127,26 @@ class VectorSearch:
         short = materialise(queries.join(served.toDF("id"), "id", "left_anti"))
         return found if short.isEmpty() else found.join(served, "query", "left_semi").union(self._search(short, None))
 
+    @cached_property
+    def _size(self) -> tuple[int, int]:
+        """The number of items, and the bytes that they take as a block."""
+        return self._items.selectExpr("count(*)", "coalesce(sum(40 + 12 * size(features)), 0)").first()
+
+    @cached_property
+    def _longest(self) -> "VectorSearch | None":
+        """The search among a large catalogue's longest vectors, if lengths matter and enough of them fit."""
+        n_items, n_bytes = self._size
+        n_longest = int(n_items * self.limits.broadcast_bytes * _LONGEST_SHARE / max(n_bytes, 1))
+        if self.ranking.cosine or n_longest <= self.ranking.k:
+            return None
+        squared_length = F.expr("aggregate(features, 0D, (total, x) -> total + DOUBLE(x) * x)")
+        longest = self._items.orderBy(squared_length.desc(), "id").limit(n_longest)
+        return VectorSearch(materialise(longest), self.ranking, self.limits)
+
     @cached_property
     def _shared_block(self) -> Broadcast | None:
         """A small catalogue, indexed once. It is pickled together with its code, which executors may lack."""
-        n_bytes = self._items.selectExpr("coalesce(sum(40 + 12 * size(features)), 0)").first()[0]
+        _, n_bytes = self._size
         if n_bytes > self.limits.broadcast_bytes:
             return None
         block = Block(self._items.toArrow(), self.ranking) if n_bytes else None
@@ -111,13 +156,16 @@ class VectorSearch:
     def _index(self) -> CellIndex:
         return CellIndex(*self._useful_items(spare_copies=1), self.ranking, self.limits.tile_rows)
 
-    def _scan_queries(self, queries: DataFrame, excluded: DataFrame | None) -> DataFrame:
+    def _scan_queries(
+        self, queries: DataFrame, n_queries: int, excluded: DataFrame | None, has_shorter: bool = False
+    ) -> DataFrame:
         """Stream the queries past the broadcast catalogue; every list is final where it is made."""
+        queries = queries.repartition(task_count(self.spark, n_queries, *_QUERIES_PER_TASK), "id")
         shared = self._shared_block
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if (block := cloudpickle.loads(shared.value)) is not None:
-                yield from block.matches(batches)
+                yield from block.matches(batches, has_shorter)
 
         if excluded is not None:
             # Only items of the catalogue count, so the broadcast limit also bounds each query's set.

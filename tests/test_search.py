@@ -19,6 +19,7 @@ WAYS = {
     "broadcast_catalogue": SearchLimits(broadcast_queries=-1),
     "broadcast_queries": SearchLimits(tile_rows=100),
     "cells": SearchLimits(broadcast_bytes=0, broadcast_queries=-1, tile_rows=150),
+    "longest_first": SearchLimits(broadcast_bytes=28_000, broadcast_queries=-1, tile_rows=150),
 }
 
 
@@ -66,7 +67,7 @@ def test_challengers_include_those_that_tie_with_the_bar(spark, way):
     assert rows_of(found) == sorted(row for row in exact if row[3] >= bars.get(row[0], 0))
 
 
-@pytest.mark.parametrize("way", ["broadcast_catalogue", "cells"])
+@pytest.mark.parametrize("way", ["broadcast_catalogue", "cells", "longest_first"])
 def test_excluded_items_use_up_no_places(spark, way):
     items, users = odd_vectors(600, 3), odd_vectors(200, 3, seed=1)
     banned = {}
@@ -91,6 +92,26 @@ def test_rounded_similarities_tie_by_id(spark, way):
     assert [row[2] for row in found] == expected.ravel().tolist()
 
 
+def long_tailed_vectors(n: int, rank: int, seed: int = 0) -> dict[int, np.ndarray]:
+    rng = np.random.default_rng(seed)
+    return dict(enumerate((rng.uniform(0.5, 1, (n, rank)) * rng.lognormal(0, 1, (n, 1))).astype(np.float32)))
+
+
+@pytest.mark.parametrize("rank", [1, 8])
+def test_only_users_whom_the_longest_vectors_leave_open_visit_cells(spark, rank):
+    items, users = long_tailed_vectors(1500, rank), long_tailed_vectors(100, rank, seed=1)
+    items[0], users[0] = -items[0] / 1000, -users[0]
+    banned = {user: [item] for user, _, item, _ in best_by_all_pairs(users, items, Ranking(k=1), {}) if user}
+    banned[1] = sorted(items, key=lambda item: np.linalg.norm(items[item]))[20:]
+    excluded = frame(spark, [(user, item) for user in banned for item in banned[user]], "user BIGINT, item BIGINT")
+    search = VectorSearch(as_frame(spark, items), limits=SearchLimits(broadcast_bytes=70_000))
+    route_home = cells.CellIndex.route_home
+    with mock.patch.object(cells.CellIndex, "route_home", autospec=True, side_effect=route_home) as sent:
+        found = rows_of(search.best_items(as_frame(spark, users), excluded))
+    assert_close(found, best_by_all_pairs(users, items, Ranking(), banned), 1e-12)
+    assert rows_of(sent.call_args.args[1].select("id")) == [(0,), (1,)]
+
+
 def clustered_vectors(n: int, spread: float = 0.7) -> dict[int, np.ndarray]:
     rng = np.random.default_rng(2)
     clustered = rng.normal(0, 1, (20, 16))[rng.integers(20, size=n)] + rng.normal(0, spread, (n, 16))
