@@ -82,7 +82,7 @@ class VectorSearch:
         if self._shared_block is not None:
             log.info("searching for %d queries by broadcasting the catalogue", n_queries)
             return self._scan_queries(queries, n_queries, excluded)
-        if excluded is None or self._longest is None:
+        if self._longest is None:
             return self._search_whole(queries, n_queries, excluded)
         return self._search_longest_first(queries, n_queries, excluded)
 

@@ -112,6 +112,15 @@ def test_only_users_whom_the_longest_vectors_leave_open_visit_cells(spark, rank)
     assert rows_of(sent.call_args.args[1].select("id")) == [(0,), (1,)]
 
 
+def test_neighbours_need_no_cells_if_the_longest_vectors_leave_few_lists_open(spark):
+    vectors = long_tailed_vectors(1000, 3)
+    vectors |= {own: -vectors[own] / 1000 for own in range(5)}
+    catalogue = as_frame(spark, vectors)
+    found = VectorSearch(catalogue, limits=SearchLimits(70_000, broadcast_queries=5)).neighbours(catalogue)
+    assert "FlatMapCoGroupsInArrow" not in final_plan(found)
+    assert_close(rows_of(found), best_by_all_pairs(vectors, vectors, Ranking(), own_ids(vectors)), 1e-12)
+
+
 def clustered_vectors(n: int, spread: float = 0.7) -> dict[int, np.ndarray]:
     rng = np.random.default_rng(2)
     clustered = rng.normal(0, 1, (20, 16))[rng.integers(20, size=n)] + rng.normal(0, spread, (n, 16))
