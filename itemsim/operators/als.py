@@ -101,10 +101,12 @@ def fit_from(ratings: DataFrame, product_factors: DataFrame, settings: AlsSettin
     """
     stored = spread_features(sound_vectors(product_factors, settings.rank), PRODUCT, settings.rank)
     with RatingMatrix(ratings) as matrix:
-        rated = matrix.ratings.select(PRODUCT).distinct()
-        start = rated.join(stored, PRODUCT, "left").fillna(1.0, elements(settings.rank))
-        users, last = _solve_users(matrix, start, settings), 2 * settings.iterations - 1
-        sides = matrix.blocks().alternate(users, USER, _rule(settings), [last - 1, last])
+        blocks, key, last = matrix.blocks(), PRODUCT, 2 * settings.iterations
+        start = blocks.ids(PRODUCT).join(stored, PRODUCT, "left").fillna(1.0, elements(settings.rank))
+        if not stored.groupBy(PRODUCT).count().where("count > 1").isEmpty():
+            # Blocks take one vector per id. If a product has several, a join lets each of them count.
+            start, key, last = _solve_users(matrix, start, settings), USER, last - 1
+        sides = blocks.alternate(start, key, _rule(settings), [last - 1, last])
         return FactorModel(sides[last], sides[last - 1])
 
 

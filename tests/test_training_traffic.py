@@ -128,3 +128,19 @@ def test_retraining_from_stored_vectors(spark, tmp_path, feed, output):
     with shuffling_only_vectors(spark, 3):
         model = training.retrain_from(spark, feed, stored, output, AlsSettings(iterations=ITERATIONS))
         assert model.users.count() == N_IDS // 2
+
+
+@pytest.mark.parametrize("repeated", [[], [(0, [3.0, 2.0, 1.0])]])
+def test_stored_vectors_are_joined_to_the_ratings_only_if_ids_repeat(spark, repeated):
+    ratings, stored = tasteful_ratings(40), [(own, [1.0, own / 4, own % 3]) for own in range(40)] + repeated
+    factors = frame(spark, stored, "product_factors")
+    with mock.patch.object(als, "normal_equations", wraps=als.normal_equations) as grouping:
+        model = als.fit_from(frame(spark, ratings, RATING_SCHEMA), factors, AlsSettings())
+    assert grouping.called == bool(repeated)
+    start, users = stored + [(own, [1.0, 1.0, 1.0]) for own in (-(2**31), 2**31 - 1)], model.users.collect()
+    assert len(users) == 40
+    for user, n_ratings, *found in users:
+        rows = [(v, r) for rated, rater, r in ratings for own, v in start if (rated, rater) == (own, user)]
+        v, r = map(np.array, zip(*rows))
+        assert n_ratings == len(r)
+        assert found == pytest.approx(np.linalg.solve(v.T @ v + 0.01 * len(r) * np.eye(3), v.T @ r), abs=1e-9)
