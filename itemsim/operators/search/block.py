cosine_product_neighbours: prune by separating planes

Symptom: exact cosine lists cost nearly the square of the catalogue, because at rank 16 the cones around cells are too wide to rule much out.
Evidence: on 52,674 vectors the Python search step took 5.0 of 7.6 CPU seconds, most of it in scoring strips.
Fix: also bound each strip and each cell by a plane between it and the query, and skip those that it keeps below the query's tenth best. The lists stay the same.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1246 -> 1017 s, shuffle 1.87 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 107 -> 72 MB; at 6 GB of input CPU 14334 -> 7579 s, shuffle 15.24 -> 12.66 GB, spill 6.58 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 53 -> 22 s, peak JVM execution memory of a task 906 -> 570 MB; with hot keys, at 1 GB of input CPU 1272 -> 891 s, shuffle 1.87 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 107 -> 72 MB.

@@ -1,7 +1,7 @@
 """The step that runs inside a task: the best matches of some queries within one bounded block of vectors.
 
 Matrix products in single precision screen the block strip by strip for a few candidates per query, skipping the
-strips whose cone can't reach the query's bar. The candidates are then scored and ranked in double precision.
+strips whose cone or plane keeps them below the query's bar. The candidates are then ranked in double precision.
 """
 
 import math
@@ -12,7 +12,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from itemsim.operators.search.cones import SAMPLE_PER_CELL, Cones, Grid, matrix, polar, rounding_slack, row_dots, steps
+from itemsim.operators.search.cones import (
+    SAMPLE_PER_CELL,
+    Cones,
+    Grid,
+    Planes,
+    matrix,
+    mean_directions,
+    nearest_axes,
+    polar,
+    rounding_slack,
+    row_dots,
+    steps,
+)
 from itemsim.operators.search.ranking import Ranking
 
 MATCH_TYPES = pa.schema({"query": pa.int64(), "rank": pa.int32(), "item": pa.int64(), "similarity": pa.float64()})
@@ -22,6 +34,8 @@ _MIN_CELL_ITEMS = 1024
 _MIN_COSINE_CELL_ITEMS = 32
 _STRIP_ITEMS = 256
 _QUERIES_PER_SCREEN = 10_000
+# Placing the planes of one pivot costs as much as scoring the whole block for one query.
+_QUERIES_PER_PIVOT = 32
 # A screen holds a few numbers for each query and strip, and at most so many of these combinations.
 _MAX_CEILINGS = 1 << 22
 _MAX_CANDIDATES = 1 << 20
@@ -84,8 +98,7 @@ class Block:
         that there are further items, none longer than any of the block's. A query whose list one of these might enter
         then gets a single row of rank 0 instead.
         """
-        size = min(_QUERIES_PER_SCREEN, _MAX_CEILINGS // len(self.bounds) + 1)
-        for step in (step for batch in queries for step in steps(batch, size)):
+        for step in (step for batch in queries for step in self._screenfuls(batch)):
             found = _Screen(self, step).run()
             if has_shorter:
                 is_open = self._within_reach_of_shorter(step, found)
@@ -104,6 +117,16 @@ class Block:
         held = held[np.argsort(places[held])]
         return rows[held], places[held]
 
+    def _screenfuls(self, queries: pa.RecordBatch) -> Iterable[pa.RecordBatch]:
+        """The queries of each screen. For cosines they lie close together, so that few pivots stand for them well."""
+        size = min(_QUERIES_PER_SCREEN, _MAX_CEILINGS // len(self.bounds) + 1)
+        parts = steps(queries, size)
+        if not self.ranking.cosine or len(parts) < 2:
+            return parts
+        axes = _pivots(polar(matrix(queries[:: len(parts)]))[0], len(parts))
+        regions = np.concatenate([nearest_axes(polar(matrix(part))[0], axes) for part in parts])
+        return map(queries.take, steps(np.argsort(regions), size))
+
     def _within_reach_of_shorter(self, queries: pa.RecordBatch, found: _Matches) -> np.ndarray:
         """For each query, whether an item of the block's least length could tie with its bar or its k-th match."""
         bars, is_last = np.asarray(queries["bar"]).copy(), found.ranks == self.ranking.k
@@ -135,18 +158,34 @@ class _Screen:
         self.n_unranked = 0
 
     def run(self) -> _Matches:
-        """Visit each query's most promising strip, and then, longest first, all those where it may still gain."""
+        """The ranked matches of all queries."""
+        self._visit_strips()
+        return self._ranked()
+
+    def _visit_strips(self) -> None:
+        """Visit each query's most promising strip, then those where it may still gain, longest and nearest first."""
         cones = self.block.cones
-        homes = cones.most_promising(self.directions)
-        ceilings = np.empty((len(cones.reach), len(homes)), np.float32)
-        for part, directions in zip(steps(ceilings.T), steps(self.directions)):
-            part[:] = cones.ceilings(directions).T
+        homes, ceilings = cones.most_promising(self.directions), self._ceilings()
+        order = np.lexsort((-(cones.axes @ self.directions.mean(axis=0)), -cones.reach))
         for strip in np.unique(homes):
             self._visit(strip, np.flatnonzero(homes == strip))
         ceilings[homes, np.arange(len(homes))] = -np.inf
-        for strip in np.argsort(-cones.reach):
+        for strip in order:
             self._visit(strip, np.flatnonzero(ceilings[strip] * cones.reach[strip] >= self.bar))
-        return self._ranked()
+
+    def _ceilings(self) -> np.ndarray:
+        """For each strip and query, the greatest cosine that an item of the strip can have with the query."""
+        block, n_pivots = self.block, len(self.directions) // _QUERIES_PER_PIVOT
+        ceilings = np.empty((len(block.cones.reach), len(self.directions)), np.float32)
+        parts = list(zip(steps(ceilings.T), steps(self.directions)))
+        for part, directions in parts:
+            part[:] = block.cones.ceilings(directions).T
+        if block.ranking.cosine and n_pivots:
+            strips = np.split(block.scaled, block.bounds[1:-1])
+            planes = Planes.touching(strips, block.cones.axes, _pivots(self.directions, n_pivots))
+            for part, directions in parts:
+                np.minimum(part, planes.ceilings(directions).T, out=part)
+        return ceilings
 
     def _visit(self, strip: int, rows: np.ndarray) -> None:
         (start, stop), reach = self.block.bounds[strip : strip + 2], self.block.cones.reach[strip]
@@ -209,6 +248,11 @@ class _Screen:
         return np.rint(similarities * self.block.ranking.steps) if self.block.ranking.steps else similarities
 
 
+def _pivots(directions: np.ndarray, n: int) -> np.ndarray:
+    """Up to `n` directions that stand for these, in whatever order they come."""
+    return mean_directions(np.random.default_rng(0).permutation(directions).astype(float), n)
+
+
 def _run_positions(rows: np.ndarray) -> np.ndarray:
     """For each row of a matrix, the number of equal rows right before it."""
     place = np.arange(len(rows))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from itemsim.operators.groups import lookup
 from itemsim.operators.search.block import MATCH_TYPES, block_matches
-from itemsim.operators.search.cones import SAMPLE_PER_CELL, Cones, Grid, matrix, polar, steps
+from itemsim.operators.search.cones import SAMPLE_PER_CELL, Cones, Grid, Planes, matrix, polar, steps
 from itemsim.operators.search.ranking import MATCH_SCHEMA, Ranking
 from itemsim.scratch import materialise
 from itemsim.session import task_count
@@ -119,6 +119,9 @@ class CellIndex(Cells):
             directions, lengths = polar(matrix(step), ranking.cosine)
             bars = (np.asarray(step["bar"]) - ranking.tie_width) / lengths
             wanted = cones.ceilings(directions).T * cones.reach >= bars[:, None]
+            if ranking.cosine:
+                # Without bands of length, every vector lies in the cell of its nearest axis.
+                wanted &= Planes(cones.axes, cones.axes).ceilings(directions).T >= bars[:, None]
             wanted &= cells != np.asarray(step["home"])[:, None]
             offsets = np.r_[0, wanted.sum(axis=1).cumsum()]
             return {"cells": pa.ListArray.from_arrays(offsets, cells[wanted.nonzero()[1]])}

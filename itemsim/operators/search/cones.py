@@ -1,6 +1,7 @@
 """Cells of vectors with similar direction and length, and the cones that bound a query's similarity in them.
 
-The bound is the cone bound of Ram and Gray, "Maximum Inner-Product Search Using Cone Trees", 2012.
+The bound is the cone bound of Ram and Gray, "Maximum Inner-Product Search Using Cone Trees", 2012. Cosines are also
+bounded by separating planes, after Ramaswamy and Rose, "Adaptive Cluster Distance Bounding", 2011.
 """
 
 from typing import NamedTuple
@@ -92,6 +93,40 @@ class Cones(NamedTuple):
         return nearest_axes(directions, self.axes * (self.reach / self.reach.max())[:, None])
 
 
+class Planes(NamedTuple):
+    """Between each group of vectors and each pivot, a plane that has the whole group on its far side.
+
+    At high rank a cone is wide, because its members stray in many directions; along any one line they stray little.
+    The plane stands across the line from the group's axis to the pivot. Its `overhang` is the most by which a member's
+    cosine with the pivot exceeds that with the axis, and may be left out if no member is nearer to a pivot.
+    """
+
+    axes: np.ndarray
+    pivots: np.ndarray
+    overhang: np.ndarray | None = None
+
+    @classmethod
+    def touching(cls, groups: list[np.ndarray], axes: np.ndarray, pivots: np.ndarray) -> "Planes":
+        """The closest planes for groups of directions, one group per axis."""
+        axes, pivots = axes.astype(np.float32), pivots.astype(np.float32)
+        overhang = [(group @ (pivots - axis).T).max(axis=0) for group, axis in zip(groups, axes)]
+        return cls(axes, pivots, np.stack(overhang))
+
+    def ceilings(self, directions: np.ndarray) -> np.ndarray:
+        """For each group and direction, the greatest cosine beyond the plane that faces the direction's pivot."""
+        axes, directions = self.axes.astype(np.float32), directions.astype(np.float32)
+        nearest, slack = nearest_axes(directions, self.pivots), rounding_slack(axes.shape[1])
+        pivots = self.pivots[nearest].astype(np.float32)
+        leads = -axes @ directions.T
+        leads += row_dots(directions, pivots) - 4 * slack
+        if self.overhang is not None:
+            leads -= self.overhang.take(nearest, axis=1)
+        # The gap to a plane is the lead divided by the distance of pivot and axis; a cosine loses half its square.
+        losses = np.square(np.maximum(leads, 0, out=leads), out=leads)
+        losses /= -4 * axes @ pivots.T + 4 * (1 + slack)
+        return 1 + slack - losses
+
+
 def _angle(cosines: np.ndarray) -> np.ndarray:
     return np.arccos(np.clip(cosines, -1, 1))
 

@@ -10,8 +10,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from itemsim.operators.search import Ranking, SearchLimits, VectorSearch, block, cells
-from itemsim.operators.search.cones import Cones, Grid, polar
-from itemsim.queries.similarity import approx_product_neighbours
+from itemsim.operators.search.cones import Cones, Grid, Planes, mean_directions, nearest_axes, polar
+from itemsim.queries.similarity import approx_product_neighbours, cosine_product_neighbours
 from tests.brute_force import best_by_all_pairs, own_ids
 from tests.support import assert_close, final_plan, frame, rows_of, write_wide_vectors
 
@@ -142,6 +142,33 @@ def test_the_scored_share_of_cosines_falls_with_size():
     assert large < medium < small / 2 and large < 0.06
 
 
+def test_few_cosines_are_scored_even_if_loose_clusters_make_the_cones_wide():
+    rng = np.random.default_rng(6)
+    points = rng.normal(1, 1, (200, 16)).repeat(100, axis=0) + rng.normal(0, 0.5, (20_000, 16))
+    assert scored_share(dict(enumerate(rng.permutation(points).astype(np.float32))), Ranking(cosine=True)) < 0.15
+
+
+def test_cosine_queries_skip_cells_whose_cones_they_reach(spark):
+    vectors = clustered_vectors(2000, 0.4)
+    catalogue = as_frame(spark, vectors)
+    with mock.patch.object(cells.Cells, "scan", autospec=True, side_effect=cells.Cells.scan) as scan:
+        found = VectorSearch(catalogue, Ranking(cosine=True), SearchLimits(0, -1, 500)).neighbours(catalogue)
+    index, onward, _ = scan.call_args.args
+    assert onward.selectExpr("avg(size(cells))").first()[0] < (len(index.cells) - 1) / 2
+    assert_close(rows_of(found), best_by_all_pairs(vectors, vectors, Ranking(cosine=True), own_ids(vectors)), 1e-12)
+
+
+def test_cosine_lists_with_repeated_ids_and_vectors_without_direction(spark, tmp_path):
+    vectors = clustered_vectors(300)
+    folder = write_wide_vectors(tmp_path, [*vectors.items(), (50, vectors[50]), (-1, None)])
+    # A repeated row counts as an item of its own, also for its twin, and as a query it gets every match twice.
+    exact = best_by_all_pairs(vectors, vectors | {50.5: vectors[50]}, Ranking(cosine=True), own_ids(vectors))
+    exact = [(query, rank, int(item), similarity) for query, rank, item, similarity in exact]
+    expected = [row for row in exact if row[0] != 50]
+    expected += [(50, 2 * row[1] - n, *row[2:]) for row in exact if row[0] == 50 and row[1] <= 5 for n in (0, 1)]
+    assert_close(rows_of(cosine_product_neighbours(spark, folder)), expected, 1e-12)
+
+
 def test_memory_does_not_grow_with_queries_times_strips():
     points = np.random.default_rng(0).normal(size=(100_000, 3))
     items = pa.table({"id": np.arange(len(points)), "features": list(points)})
@@ -221,6 +248,19 @@ def test_cones_bound_every_member():
         assert (cone.ceilings(directions)[0] >= (directions @ directions[cells == cell].T).max(axis=1)).all()
 
 
+@pytest.mark.parametrize("rank", [1, 2, 16])
+@pytest.mark.parametrize("scatter", [0, 1e-7, 1e-3, 1, 100])
+def test_planes_bound_every_member(rank, scatter):
+    directions, _ = polar(np.random.default_rng(5).normal(1, scatter, (2000, rank)))
+    axes = mean_directions(directions, 12)
+    homes = nearest_axes(directions, axes)
+    axes, groups = axes[np.unique(homes)], [directions[homes == home] for home in np.unique(homes)]
+    best = np.array([(group @ directions.T).max(axis=0) for group in groups])
+    touching = Planes.touching([group.astype(np.float32) for group in groups], axes, directions[-50:])
+    for planes in (touching, Planes(axes, axes)):
+        assert (planes.ceilings(directions) >= best).all()
+
+
 @pytest.mark.parametrize("arguments", [{"k": 0}, {"floor": -1.0}])
 def test_senseless_rankings_are_refused(arguments):
     with pytest.raises(ValueError):
