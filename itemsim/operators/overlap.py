rating_cosine_neighbours: stop reshuffling the same rows

Symptom: the query shuffled ten times its input, much of it the same rows moved again for joins that changed little or nothing.
Evidence: on 1.03 M rating events (27 MB) it wrote 275 MB and read 292 MB in 21 exchanges. Every rating went to its product and then twice to its user, and pairs with a negative dot went through both length lookups.
Fix: send to each join only the rows that need it. A user's ratings are paired from one shuffle, products are looked up only where that saves pairs, hopeless pairs are dropped first, and lists are copied only if there are surplus editions. co_review_neighbours shares this code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 605 -> 591 s, shuffle 3.44 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 302 -> 127 MB; at 6 GB of input CPU 2173 -> 1798 s, shuffle 20.79 -> 11.84 GB, spill 0.07 -> 0.00 GB, read 1.17 -> 1.17 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 1175 -> 512 MB; with hot keys, at 1 GB of input CPU 677 -> 768 s, shuffle 3.46 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 571 -> 571 MB.

@@ -125,32 +125,49 @@ def _neighbours(entries: DataFrame, n_entries: int, similarity: Column, merit: C
         set_fingerprint(USER, "weight").alias("profile"), F.sum(F.col("weight") * F.col("weight")).alias("mass")
     )
     eligible = profiles.where((F.col("profile.n") >= 2) & (F.sqrt("mass") >= MIN_LENGTH))
-    products = materialise(eligible.join(busy_users, PRODUCT, "left"))
+    products, n_products = materialise_counting(eligible.join(busy_users, PRODUCT, "left"))
     compared, measures = materialise_measuring(
-        first_rows(products, ["profile.high", "profile"], [PRODUCT], k + 1), n_crowded=F.count_if(F.size("busy") >= 2)
+        first_rows(products, ["profile.high", "profile"], [PRODUCT], k + 1),
+        n_products=F.count("*"),
+        n_entries=F.zeroifnull(F.sum("profile.n")),
+        n_open=F.count("busy"),
+        n_crowded=F.count_if(F.size("busy") >= 2),
     )
 
     traits = compared.select(PRODUCT, "mass", "busy")
-    met = _through_ordinary_users(entries.where(~_is_busy(n_entries)), n_entries, traits)
+    # Looking up an entry's product costs about one pair. Unless there are busy users to learn of, that pays only for
+    # users who are active enough to be expected to have a product that isn't compared.
+    idle_share = 1 - measures["n_entries"] / max(n_entries, 1)
+    is_looked_up = F.lit(True) if measures["n_open"] else F.col("activity") * idle_share >= 1
+    met = _through_ordinary_users(entries.where(~_is_busy(n_entries)), n_entries, traits, is_looked_up)
     if measures["n_crowded"]:
         met = materialise(met)
         further = _through_busy_users(traits.where("size(busy) >= 2"), met, n_entries, similarity, k)
         met = met.join(further, [PRODUCT, _OTHER], "full").fillna(0, ["n_met", "met_dot"])
-    directed = _pair_totals(met, traits).select(
+    # Only busy users can still turn a pair's dot positive.
+    directed = _pair_totals(met.where("met_dot > 0 OR is_open IS NOT FALSE"), traits).select(
         F.expr(f"stack(2, {PRODUCT}, {_OTHER}, {_OTHER}, {PRODUCT}) AS (source, neighbour_hash)"),
         "n_shared",
         similarity.alias("similarity"),
         merit.alias("merit"),
     )
     lists = first_rows(directed.where("merit > 0"), ["source"], [F.desc("merit"), "neighbour_hash"], k)
+    if measures["n_products"] == n_products:
+        return lists.selectExpr(f"source AS {PRODUCT}", "rank", "neighbour_hash", "n_shared", "similarity")
     stand_ins = compared.where(F.col("rank") == k + 1).select("profile", F.col(PRODUCT).alias("stand_in"))
     sources = lookup(products, stand_ins, "profile", "left").withColumn("source", F.least(PRODUCT, "stand_in"))
     return lookup(sources, lists, "source").select(PRODUCT, "rank", "neighbour_hash", "n_shared", "similarity")
 
 
-def _through_ordinary_users(entries: DataFrame, n_entries: int, products: DataFrame) -> DataFrame:
-    """(product_hash, other_product_hash, n_met, met_dot) over these entries, for pairs that may share two users."""
-    members = lookup(entries, products.selectExpr(PRODUCT, "busy IS NOT NULL AS is_open"), PRODUCT)
+def _through_ordinary_users(entries: DataFrame, n_entries: int, products: DataFrame, is_looked_up: Column) -> DataFrame:
+    """(product_hash, other_product_hash, n_met, met_dot, is_open) of the pairs that may share two users.
+
+    A pair is open if both products have busy users. Entries that aren't looked up in `products` count as not open,
+    and may add pairs of further products, which have no mass and so enter no list.
+    """
+    entries, flags = entries.where("activity > 1"), products.selectExpr(PRODUCT, "busy IS NOT NULL AS is_open")
+    unchecked = entries.where(~is_looked_up).withColumn("is_open", F.lit(False))
+    members = lookup(entries.where(is_looked_up), flags, PRODUCT).unionByName(unchecked)
     totals = (
         _meetings(members, n_entries)
         .where(F.col(PRODUCT) < F.col(_OTHER))
@@ -161,7 +178,7 @@ def _through_ordinary_users(entries: DataFrame, n_entries: int, products: DataFr
             F.bool_and(F.col("is_open") & F.col("other_is_open")).alias("is_open"),
         )
     )
-    return totals.where("n_met >= 2 OR is_open").drop("is_open")
+    return totals.where("n_met >= 2 OR is_open")
 
 
 def _through_busy_users(products: DataFrame, met: DataFrame, n_entries: int, similarity: Column, k: int) -> DataFrame:
@@ -210,17 +227,24 @@ def _pair_totals(met: DataFrame, products: DataFrame) -> DataFrame:
 def _meetings(members: DataFrame, n_entries: int, others: DataFrame | None = None) -> DataFrame:
     """Join members (user_hash, activity, product_hash, ...) at their users with each other, or with `others`.
 
-    A user with many products is cut into tiles, so no join key has more than about `TILE_PRODUCTS` on a side.
+    A user with many products is cut into tiles, so no tile has more than about `TILE_PRODUCTS` on a side.
     """
-    if others is None:
-        members = others = members.withColumn("count", F.col("activity"))
-    else:
-        counts = materialise(members.groupBy(USER).count())
-        members, others = lookup(members, counts, USER), lookup(others, counts, USER)
     n_rows, n_columns = (f"coalesce({n} div {TILE_PRODUCTS} + 1, 1)" for n in ("count", "activity"))
     own, every = f"pmod(xxhash64({PRODUCT}), {{}})".format, "explode(sequence(0, {} - 1))".format
     tile, width = [USER, "tile_row", "tile_column"], task_count(members.sparkSession, n_entries, *_ENTRIES_PER_TASK)
-    traits = members.drop(USER, "activity", "count").columns
+    traits = members.drop(USER, "activity").columns
+    if others is None:
+        # A tile and its mirror image hold the same members, so one shuffle brings both sides of both together.
+        placed = members.selectExpr("*", f"{own(n_columns)} AS side", f"{every(n_columns)} AS facing").selectExpr(
+            USER, "least(side, facing) AS tile_row", "greatest(side, facing) AS tile_column", "side", *traits
+        )
+        present = F.collect_list(F.struct("side", *traits)).alias("present")
+        tiles = placed.repartition(width, *tile).groupBy(*tile).agg(present)
+        names = ", ".join(f"other_{column}" for column in ("side", *traits))
+        pairs = tiles.selectExpr("*", "inline(present)").selectExpr("*", f"inline(present) AS ({names})")
+        return pairs.where("tile_row = tile_column OR side <> other_side").drop("present", "side", "other_side")
+    counts = materialise(members.groupBy(USER).count())
+    members, others = lookup(members, counts, USER), lookup(others, counts, USER)
     other_traits = [f"{trait} AS other_{trait}" for trait in traits]
     left = members.selectExpr(USER, f"{own(n_rows)} AS tile_row", f"{every(n_columns)} AS tile_column", *traits)
     right = others.selectExpr(USER, f"{every(n_rows)} AS tile_row", f"{own(n_columns)} AS tile_column", *other_traits)

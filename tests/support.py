@@ -129,6 +129,12 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffle_written(spark: SparkSession, unit: str) -> int:
+    """The `Bytes` or `Records` that a local session has written to shuffles so far."""
+    executor = spark.sparkContext._jsc.sc().env().metricsSystem().getSourcesByName("executor").head()
+    return executor.metricRegistry().counter(f"shuffle{unit}Written").getCount()
+
+
 def _arrow_table(rows: Iterable[Sequence], schema: str) -> pa.Table:
     types = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
     return pa.Table.from_pylist([dict(zip(types.names, row, strict=True)) for row in rows], types)

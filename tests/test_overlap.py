@@ -6,7 +6,7 @@ import pytest
 
 from itemsim.operators import overlap
 from itemsim.queries import rating_matrix
-from tests.support import assert_matches_sql, events, frame, write_table
+from tests.support import assert_matches_sql, events, frame, shuffle_written, write_feed, write_table
 
 
 @pytest.fixture(scope="module")
@@ -63,3 +63,32 @@ def test_several_users_of_the_whole_catalogue_cause_few_pairs(spark, monkeypatch
     assert overlap.co_review_neighbours(pairs, k=2).where("neighbour_hash <= 2").count() == 2 * n_products
     assert overlap.rating_cosine_neighbours(ratings, k=2).where("similarity > 0.999").count() == 2 * n_products
     assert sum(rows.count() for rows in joined) < 6 * n_products
+
+
+def test_besides_their_pairs_ratings_are_shuffled_about_twice(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rng, n_users = random.Random(2), 10_000
+    rows = [(product, user, rng.random()) for user in range(n_users) for product in rng.sample(range(20), 5)]
+    ratings = frame(spark, rows, "product_hash BIGINT, user_hash BIGINT, rating DOUBLE")
+    earlier = shuffle_written(spark, "Records")
+    overlap.rating_cosine_neighbours(ratings).collect()
+    assert shuffle_written(spark, "Records") - earlier < 3 * len(rows)
+
+
+@pytest.mark.parametrize("name", ["co_review_neighbours", "rating_cosine_neighbours"])
+@pytest.mark.parametrize("n_editions", [11, 14])
+def test_products_that_are_not_compared_enter_no_list(spark, tmp_path, monkeypatch, name, n_editions):
+    monkeypatch.setattr(overlap, "TILE_PRODUCTS", 4)
+    rng = random.Random(3)
+    ratings = [(rng.randrange(40), rng.randrange(80), float(rng.randint(1, 5))) for _ in range(600)]
+    editions = [(200 + n, user, rating) for n in range(n_editions) for user, rating in ((7, 5.0), (8, 1.0))]
+    rated_once, unrated = [(300, 7, 2.0)], [(301, 7, None), (301, 8, float("nan"))]
+    without_length = [(product, user, 3.0) for product in (302, 303, 0) for user in (100, 101)]
+    folder = write_feed(tmp_path, ratings + editions + rated_once + unrated + without_length)
+    result = getattr(rating_matrix, name)(spark, folder)
+    assert_matches_sql(result, getattr(rating_matrix, f"{name.upper()}_SQL"), tmp_path)
+
+
+@pytest.mark.parametrize("ratings", [[], [(1, 1, 2.0), (2, 1, 4.0)]])
+def test_a_feed_without_shared_users_gives_no_lists(spark, tmp_path, ratings):
+    assert rating_matrix.rating_cosine_neighbours(spark, write_feed(tmp_path, ratings)).collect() == []
