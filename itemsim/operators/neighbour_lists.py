@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from itemsim.operators.events import PRODUCT
 from itemsim.operators.groups import lookup
-from itemsim.operators.search import Ranking, VectorSearch, best_matches, neighbours
+from itemsim.operators.search import Ranking, VectorSearch, best_matches, neighbours, query_tasks
 from itemsim.scratch import materialise
 from itemsim.session import together
 
@@ -19,10 +19,16 @@ def as_neighbour_table(matches: DataFrame) -> DataFrame:
 
 def pack(matches: DataFrame, products: DataFrame) -> DataFrame:
     """One row for each of the products (id), with its at most k `neighbours` and `similarities`, best first."""
-    entries = matches.selectExpr("query AS product_hash", "struct(rank, item, similarity) AS entry")
-    everyone = products.selectExpr("BIGINT(id) AS product_hash", "NULL AS entry")
-    lists = entries.unionByName(everyone).groupBy(PRODUCT).agg(F.sort_array(F.collect_list("entry")).alias("list"))
-    return lists.selectExpr(PRODUCT, "list.item AS neighbours", "list.similarity AS similarities")
+    entries = matches.selectExpr("query AS product_hash", "rank", "item", "similarity")
+    everyone = products.selectExpr("BIGINT(id) AS product_hash")
+    # The lists of one aggregation line up. Kept apart they are compact, and Spark drops the similarities if unused.
+    columns = [F.collect_list(column).alias(column) for column in ("rank", "item", "similarity")]
+    lists = entries.unionByName(everyone, allowMissingColumns=True).groupBy(PRODUCT).agg(*columns)
+    return lists.selectExpr(
+        PRODUCT,
+        "sort_array(arrays_zip(rank, item)).item AS neighbours",
+        "sort_array(arrays_zip(rank, item, similarity)).similarity AS similarities",
+    )
 
 
 def unpack(lists: DataFrame) -> DataFrame:
@@ -94,12 +100,14 @@ def compare_lists(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def compare_models(old: DataFrame, new: DataFrame, ranking: Ranking = Ranking()) -> DataFrame:
     """`compare_lists` for two sets of vectors, with only the products that both have as queries and candidates."""
-    lists = together(
-        old.sparkSession,
-        lambda: packed_neighbours(materialise(old.join(new, "id", "left_semi")), ranking),
-        lambda: packed_neighbours(materialise(new.join(old, "id", "left_semi")), ranking),
-    )
-    return compare_lists(*lists)
+    n_tasks = query_tasks(old.sparkSession, old.count())
+
+    def lists_of(vectors: DataFrame, others: DataFrame) -> DataFrame:
+        # Asked for here, the partitions that the search wants can be the join's own, which saves a shuffle.
+        common = vectors.join(others, "id", "left_semi").repartition(n_tasks, "id")
+        return packed_neighbours(materialise(common), ranking)
+
+    return compare_lists(*together(old.sparkSession, lambda: lists_of(old, new), lambda: lists_of(new, old)))
 
 
 def hit_rates(trials: DataFrame, lists: DataFrame, k: int = 10) -> DataFrame:

@@ -1,13 +1,14 @@
 """Choose how queries and catalogue meet, by their measured sizes."""
 
 import logging
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itemsim.functions.vectors import has_direction
@@ -25,6 +26,9 @@ log = logging.getLogger(__name__)
 _QUERIES_PER_TASK = 1000, 1_000_000
 # The longest vectors of a large catalogue take this share of the broadcast limit.
 _LONGEST_SHARE = 1 / 8
+_QUANTILE_ERROR = 0.001
+# Queries stay in their partitions if the fullest is within this share of what a shuffle would give it.
+_SPREAD_TOLERANCE = 0.2
 
 
 @dataclass(frozen=True)
@@ -76,21 +80,27 @@ class VectorSearch:
         return _directed(vectors, (floor if bar is None else F.greatest(floor, bar)).alias("bar"))
 
     def _search(self, queries: DataFrame, excluded: DataFrame | None) -> DataFrame:
-        queries, n_queries = materialise_counting(queries)
+        # The lower 33 bits of this id are a row's number within its partition.
+        numbered = queries.withColumn("place", F.monotonically_increasing_id() % 2**33 + 1)
+        numbered, sizes = materialise_measuring(numbered, n=F.count("*"), fullest=F.zeroifnull(F.max("place")))
+        queries, n_queries, n_tasks = numbered.drop("place"), sizes["n"], query_tasks(self.spark, sizes["n"])
         if self._are_few(n_queries, excluded):
             return self._search_whole(queries, n_queries, excluded)
+        is_even = math.isclose(sizes["fullest"], n_queries / n_tasks, rel_tol=_SPREAD_TOLERANCE)
+        spread = queries if is_even and excluded is None else queries.repartition(n_tasks, "id")
         if self._shared_block is not None:
             log.info("searching for %d queries by broadcasting the catalogue", n_queries)
-            return self._scan_queries(queries, n_queries, excluded)
+            return self._scan_queries(spread, excluded)
         if self._longest is None:
             return self._search_whole(queries, n_queries, excluded)
-        return self._search_longest_first(queries, n_queries, excluded)
-
-    def _search_longest_first(self, queries: DataFrame, n_queries: int, excluded: DataFrame | None) -> DataFrame:
         log.info("searching for %d queries among the longest vectors", n_queries)
+        return self._search_longest_first(queries, spread, excluded)
+
+    def _search_longest_first(self, queries: DataFrame, spread: DataFrame, excluded: DataFrame | None) -> DataFrame:
+        """`spread` holds the same queries, dealt evenly to tasks."""
         is_open = F.col("rank") == 0
         found, counts = materialise_measuring(
-            self._longest._scan_queries(queries, n_queries, excluded, has_shorter=True), n_open=F.count_if(is_open)
+            self._longest._scan_queries(spread, excluded, has_shorter=True), n_open=F.count_if(is_open)
         )
         if not counts["n_open"]:
             return found
@@ -140,8 +150,11 @@ class VectorSearch:
         if self.ranking.cosine or n_longest <= self.ranking.k:
             return None
         squared_length = F.expr("aggregate(features, 0D, (total, x) -> total + DOUBLE(x) * x)")
-        longest = self._items.orderBy(squared_length.desc(), "id").limit(n_longest)
-        return VectorSearch(materialise(longest), self.ranking, self.limits)
+        # Without this cut, which lies safely below the last one wanted, every task would send its own longest.
+        items = self._items.withColumn("square", squared_length)
+        (least,) = items.approxQuantile("square", [1 - n_longest / n_items - 2 * _QUANTILE_ERROR], _QUANTILE_ERROR)
+        longest = items.where(F.col("square") >= least).orderBy(F.desc("square"), "id").limit(n_longest)
+        return VectorSearch(materialise(longest.drop("square")), self.ranking, self.limits)
 
     @cached_property
     def _shared_block(self) -> Broadcast | None:
@@ -156,11 +169,8 @@ class VectorSearch:
     def _index(self) -> CellIndex:
         return CellIndex(*self._useful_items(spare_copies=1), self.ranking, self.limits.tile_rows)
 
-    def _scan_queries(
-        self, queries: DataFrame, n_queries: int, excluded: DataFrame | None, has_shorter: bool = False
-    ) -> DataFrame:
+    def _scan_queries(self, queries: DataFrame, excluded: DataFrame | None, has_shorter: bool = False) -> DataFrame:
         """Stream the queries past the broadcast catalogue; every list is final where it is made."""
-        queries = queries.repartition(task_count(self.spark, n_queries, *_QUERIES_PER_TASK), "id")
         shared = self._shared_block
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,6 +223,11 @@ def neighbours(vectors: DataFrame, ranking: Ranking = Ranking(), recall: float =
     return VectorSearch(vectors, ranking).neighbours(vectors, recall)
 
 
+def query_tasks(spark: SparkSession, n_queries: int) -> int:
+    """The number of tasks in which so many queries pass a broadcast catalogue."""
+    return task_count(spark, n_queries, *_QUERIES_PER_TASK)
+
+
 def _directed(vectors: DataFrame, *further: Column) -> DataFrame:
     """A zero vector has no similarity above the floor, as a query or as an item."""
     return vectors.where(has_direction("features")).select(F.col("id").cast("bigint"), "features", *further)
