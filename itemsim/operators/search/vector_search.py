@@ -203,7 +203,8 @@ class VectorSearch:
             *queries.drop("bar").columns, "coalesce(raised, bar) AS bar", "cells[0] AS home"
         )
         elsewhere = index.scan(index.route_onward(onward), banned)
-        return best_matches(at_home.unionByName(elsewhere), self.ranking)
+        # A tile's lists are cut to k already. Ranking them before the shuffle would only add a sort and its keys.
+        return best_matches(at_home.unionByName(elsewhere).repartition("query"), self.ranking)
 
     def _useful_items(self, spare_copies: int) -> tuple[DataFrame, int]:
         """The catalogue without the copies of a vector that ties would keep out of every list, and its size."""

@@ -215,6 +215,12 @@ def test_a_large_catalogue_needs_no_cross_join(spark):
     assert "NestedLoop" not in plan and "Cartesian" not in plan
 
 
+def test_the_lists_of_tiles_are_not_ranked_again_before_they_are_merged(spark):
+    catalogue = as_frame(spark, odd_vectors(400, 3))
+    plan = final_plan(VectorSearch(catalogue, Ranking(cosine=True), WAYS["cells"]).neighbours(catalogue))
+    assert "row_number(), 10, Final" in plan and "row_number(), 10, Partial" not in plan
+
+
 @settings(max_examples=60, deadline=None, derandomize=True, database=None)
 @given(st.integers(2, 1200), st.integers(1, 20), st.integers(1, 30), st.booleans(), st.integers(4, 256))
 def test_a_block_is_searched_exactly(n, rank, k, cosine, strip_items):
