rating_cosine_neighbours: shuffle partner lists, not pairs

Symptom: the query shuffled eight times its input, over half of it pairs of products that share only one user and are dropped on arrival.
Evidence: on 1.03 M rating events it wrote and read 213 MB. 112 MB were 7.6 M pair rows, of which 0.3 M went on.
Fix: send each product one list of its partners per user, and count the pairs where the lists arrive. Popular products, under 4,096 at any size, own no lists, so no task gathers a bestseller. co_review_neighbours shares this code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 605 -> 591 s, shuffle 3.44 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 302 -> 127 MB; at 6 GB of input CPU 2173 -> 1798 s, shuffle 20.79 -> 11.84 GB, spill 0.07 -> 0.00 GB, read 1.17 -> 1.17 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 1175 -> 512 MB; with hot keys, at 1 GB of input CPU 677 -> 768 s, shuffle 3.46 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 571 -> 571 MB.

@@ -19,9 +19,14 @@ from itemsim.session import task_count
 
 TILE_PRODUCTS = 512
 MIN_LENGTH = 1e-6
+# A product is popular if it holds more than one in so many entries, so there are never as many popular products.
+MAX_POPULAR = 4096
 
 _OTHER = "other_product_hash"
+_TILE = [USER, "tile_row", "tile_column"]
 _ENTRIES_PER_TASK = 10_000, 200_000
+# A task that sums stripes holds both the partial and the final totals of their pairs, so it gets a smaller share.
+_STRIPE_TASKS_PER_TILE_TASK = 4
 # Leaving out somewhat fewer users than is allowed lets the count of the others rule out most candidates.
 _SHARE_LEFT_OUT = 0.8
 
@@ -126,12 +131,15 @@ def _neighbours(entries: DataFrame, n_entries: int, similarity: Column, merit: C
     )
     eligible = profiles.where((F.col("profile.n") >= 2) & (F.sqrt("mass") >= MIN_LENGTH))
     products, n_products = materialise_counting(eligible.join(busy_users, PRODUCT, "left"))
+    is_popular = F.col("profile.n") * MAX_POPULAR > n_entries
     compared, measures = materialise_measuring(
         first_rows(products, ["profile.high", "profile"], [PRODUCT], k + 1),
         n_products=F.count("*"),
         n_entries=F.zeroifnull(F.sum("profile.n")),
+        n_popular_entries=F.zeroifnull(F.sum(F.when(is_popular, F.col("profile.n")))),
         n_open=F.count("busy"),
         n_crowded=F.count_if(F.size("busy") >= 2),
+        n_wide=F.count_if(F.col(PRODUCT).try_cast("int").isNull()),
     )
 
     traits = compared.select(PRODUCT, "mass", "busy")
@@ -139,7 +147,12 @@ def _neighbours(entries: DataFrame, n_entries: int, similarity: Column, merit: C
     # users who are active enough to be expected to have a product that isn't compared.
     idle_share = 1 - measures["n_entries"] / max(n_entries, 1)
     is_looked_up = F.lit(True) if measures["n_open"] else F.col("activity") * idle_share >= 1
-    met = _through_ordinary_users(entries.where(~_is_busy(n_entries)), n_entries, traits, is_looked_up)
+    popular = compared.where(is_popular).select(PRODUCT) if 2 * measures["n_popular_entries"] < n_entries else None
+    # Id hashes have 32 bits, and as such take half the room in a list.
+    id_type = dict(entries.dtypes)[PRODUCT]
+    id_type = "int" if id_type == "bigint" and not measures["n_wide"] else id_type
+    ordinary = entries.where(~_is_busy(n_entries))
+    met = _through_ordinary_users(ordinary, n_entries, traits, is_looked_up, popular, id_type)
     if measures["n_crowded"]:
         met = materialise(met)
         further = _through_busy_users(traits.where("size(busy) >= 2"), met, n_entries, similarity, k)
@@ -159,26 +172,80 @@ def _neighbours(entries: DataFrame, n_entries: int, similarity: Column, merit: C
     return lookup(sources, lists, "source").select(PRODUCT, "rank", "neighbour_hash", "n_shared", "similarity")
 
 
-def _through_ordinary_users(entries: DataFrame, n_entries: int, products: DataFrame, is_looked_up: Column) -> DataFrame:
+def _through_ordinary_users(
+    entries: DataFrame,
+    n_entries: int,
+    products: DataFrame,
+    is_looked_up: Column,
+    popular: DataFrame | None,
+    id_type: str,
+) -> DataFrame:
     """(product_hash, other_product_hash, n_met, met_dot, is_open) of the pairs that may share two users.
 
     A pair is open if both products have busy users. Entries that aren't looked up in `products` count as not open,
     and may add pairs of further products, which have no mass and so enter no list.
+
+    Two `popular` products meet again and again, so their pairs are summed before they are shuffled. Most other pairs
+    meet only once; they travel as stripes, and become rows only in the task that can drop them. Where popular products
+    hold most entries that gains little, and without `popular` all pairs are summed first.
     """
-    entries, flags = entries.where("activity > 1"), products.selectExpr(PRODUCT, "busy IS NOT NULL AS is_open")
-    unchecked = entries.where(~is_looked_up).withColumn("is_open", F.lit(False))
-    members = lookup(entries.where(is_looked_up), flags, PRODUCT).unionByName(unchecked)
-    totals = (
-        _meetings(members, n_entries)
-        .where(F.col(PRODUCT) < F.col(_OTHER))
-        .groupBy(PRODUCT, _OTHER)
-        .agg(
+
+    def totals(meetings: DataFrame) -> DataFrame:
+        sums = meetings.groupBy(PRODUCT, _OTHER).agg(
             F.count("*").alias("n_met"),
             F.sum(F.col("weight") * F.col("other_weight")).alias("met_dot"),
             F.bool_and(F.col("is_open") & F.col("other_is_open")).alias("is_open"),
         )
+        return sums.where("n_met >= 2 OR is_open")
+
+    def summed_first(members: DataFrame) -> DataFrame:
+        return totals(_meetings(members, n_entries).where(F.col(PRODUCT) < F.col(_OTHER)))
+
+    entries, flags = entries.where("activity > 1"), products.selectExpr(PRODUCT, "busy IS NOT NULL AS is_open")
+    unchecked = entries.where(~is_looked_up).withColumn("is_open", F.lit(False))
+    members = lookup(entries.where(is_looked_up), flags, PRODUCT).unionByName(unchecked)
+    if popular is None:
+        return summed_first(members)
+    members = members.join(F.broadcast(popular.withColumn("is_popular", F.lit(True))), PRODUCT, "left")
+    frequent = summed_first(members.where("is_popular").drop("is_popular"))
+    rare = totals(_striped_meetings(members.fillna(False, "is_popular"), n_entries, id_type))
+    return frequent.unionByName(rare.select(*_in_order(), "n_met", "met_dot", "is_open"))
+
+
+def _striped_meetings(members: DataFrame, n_entries: int, id_type: str) -> DataFrame:
+    """Each meeting of two members that aren't both popular, once, partitioned by one that isn't, `product_hash`.
+
+    What is shuffled is one stripe per member: the list of its partners at that user (Lin and Dyer, "Data-Intensive
+    Text Processing with MapReduce", 2010). A popular product is only ever a partner, so no task gathers its users.
+    Partners travel as `id_type`, and those that don't fit it are dropped.
+    """
+
+    def of_partners(values: str) -> str:
+        later = f"slice({values}, place + 2, size({values}))"
+        return f"IF(tile_row = tile_column, {later}, filter({later}, (x, i) -> sides[place + 1 + i] <> sides[place]))"
+
+    tiles = _tiles(members.select(USER, "activity", "is_popular", PRODUCT, "weight", "is_open"), n_entries)
+    places = tiles.withColumn("present", F.sort_array("present")).selectExpr(
+        "*",
+        f"try_cast(present.{PRODUCT} AS ARRAY<{id_type}>) AS ids",
+        "present.weight AS weights",
+        "present.is_open AS are_open",
+        "present.side AS sides",
+    )
+    # For a plain explode Spark would build each list twice, first only to see whether it is empty.
+    owners = places.selectExpr("*", "posexplode_outer(present) AS (place, owner)")
+    stripes = owners.where("NOT owner.is_popular AND place + 1 < size(ids)").selectExpr(
+        *[f"owner.{trait}" for trait in (PRODUCT, "weight", "is_open")],
+        f"{of_partners('ids')} AS ids",
+        f"{of_partners('weights')} AS weights",
+        f"IF(owner.is_open, {of_partners('are_open')}, NULL) AS are_open",
+    )
+    return (
+        stripes.repartition(_STRIPE_TASKS_PER_TILE_TASK * _tile_tasks(members, n_entries), PRODUCT)
+        .selectExpr("*", f"posexplode_outer(ids) AS (place, {_OTHER})")
+        .selectExpr("*", "weights[place] AS other_weight", "are_open[place] AS other_is_open")
+        .where(F.col(PRODUCT) != F.col(_OTHER))
     )
-    return totals.where("n_met >= 2 OR is_open")
 
 
 def _through_busy_users(products: DataFrame, met: DataFrame, n_entries: int, similarity: Column, k: int) -> DataFrame:
@@ -206,8 +273,7 @@ def _through_busy_users(products: DataFrame, met: DataFrame, n_entries: int, sim
     rankings = first_rows(_pair_totals(pairs.distinct(), products), [PRODUCT, "n_shared"], order, measures["depth"])
     places = lookup(needs, groups.drop("depth"), "busy").withColumn("rank", F.expr("explode(sequence(1, INT(depth)))"))
     chosen = lookup(places, rankings.selectExpr(f"{PRODUCT} AS speaker", "rank", _OTHER), ["speaker", "rank"])
-    ordered = F.least(PRODUCT, _OTHER).alias(PRODUCT), F.greatest(PRODUCT, _OTHER).alias(_OTHER)
-    return chosen.where(F.col(PRODUCT) != F.col(_OTHER)).select(*ordered).distinct()
+    return chosen.where(F.col(PRODUCT) != F.col(_OTHER)).select(*_in_order()).distinct()
 
 
 def _pair_totals(met: DataFrame, products: DataFrame) -> DataFrame:
@@ -229,26 +295,45 @@ def _meetings(members: DataFrame, n_entries: int, others: DataFrame | None = Non
 
     A user with many products is cut into tiles, so no tile has more than about `TILE_PRODUCTS` on a side.
     """
-    n_rows, n_columns = (f"coalesce({n} div {TILE_PRODUCTS} + 1, 1)" for n in ("count", "activity"))
-    own, every = f"pmod(xxhash64({PRODUCT}), {{}})".format, "explode(sequence(0, {} - 1))".format
-    tile, width = [USER, "tile_row", "tile_column"], task_count(members.sparkSession, n_entries, *_ENTRIES_PER_TASK)
     traits = members.drop(USER, "activity").columns
     if others is None:
-        # A tile and its mirror image hold the same members, so one shuffle brings both sides of both together.
-        placed = members.selectExpr("*", f"{own(n_columns)} AS side", f"{every(n_columns)} AS facing").selectExpr(
-            USER, "least(side, facing) AS tile_row", "greatest(side, facing) AS tile_column", "side", *traits
-        )
-        present = F.collect_list(F.struct("side", *traits)).alias("present")
-        tiles = placed.repartition(width, *tile).groupBy(*tile).agg(present)
-        names = ", ".join(f"other_{column}" for column in ("side", *traits))
+        names = ", ".join(f"other_{column}" for column in (*traits, "side"))
+        tiles = _tiles(members, n_entries)
         pairs = tiles.selectExpr("*", "inline(present)").selectExpr("*", f"inline(present) AS ({names})")
         return pairs.where("tile_row = tile_column OR side <> other_side").drop("present", "side", "other_side")
-    counts = materialise(members.groupBy(USER).count())
+    (own_row, every_row), (own_column, every_column) = _tile_sides("count"), _tile_sides("activity")
+    counts, width = materialise(members.groupBy(USER).count()), _tile_tasks(members, n_entries)
     members, others = lookup(members, counts, USER), lookup(others, counts, USER)
     other_traits = [f"{trait} AS other_{trait}" for trait in traits]
-    left = members.selectExpr(USER, f"{own(n_rows)} AS tile_row", f"{every(n_columns)} AS tile_column", *traits)
-    right = others.selectExpr(USER, f"{every(n_rows)} AS tile_row", f"{own(n_columns)} AS tile_column", *other_traits)
-    return left.repartition(width, *tile).join(right.repartition(width, *tile).hint("merge"), tile)
+    left = members.selectExpr(USER, f"{own_row} AS tile_row", f"{every_column} AS tile_column", *traits)
+    right = others.selectExpr(USER, f"{every_row} AS tile_row", f"{own_column} AS tile_column", *other_traits)
+    return left.repartition(width, *_TILE).join(right.repartition(width, *_TILE).hint("merge"), _TILE)
+
+
+def _tiles(members: DataFrame, n_entries: int) -> DataFrame:
+    """One row per user and tile, with the members `present` on either `side` of it."""
+    (own, every), traits = _tile_sides("activity"), members.drop(USER, "activity").columns
+    # A tile and its mirror image hold the same members, so one shuffle brings both sides of both together.
+    placed = members.selectExpr("*", f"{own} AS side", f"{every} AS facing").selectExpr(
+        USER, "least(side, facing) AS tile_row", "greatest(side, facing) AS tile_column", "side", *traits
+    )
+    present = F.collect_list(F.struct(*traits, "side")).alias("present")
+    return placed.repartition(_tile_tasks(members, n_entries), *_TILE).groupBy(*_TILE).agg(present)
+
+
+def _tile_sides(n_products: str) -> tuple[str, str]:
+    """SQL for a member's own side and for every side, given the column that counts its user's products."""
+    n_sides = f"coalesce({n_products} div {TILE_PRODUCTS} + 1, 1)"
+    return f"pmod(xxhash64({PRODUCT}), {n_sides})", f"explode(sequence(0, {n_sides} - 1))"
+
+
+def _tile_tasks(members: DataFrame, n_entries: int) -> int:
+    return task_count(members.sparkSession, n_entries, *_ENTRIES_PER_TASK)
+
+
+def _in_order() -> tuple[Column, Column]:
+    """A pair's products, the smaller first."""
+    return F.least(PRODUCT, _OTHER).alias(PRODUCT), F.greatest(PRODUCT, _OTHER).alias(_OTHER)
 
 
 def _is_busy(n_entries: int) -> Column:

@@ -1,6 +1,7 @@
 """Model-free similarity against all pairs, with users who review nearly everything and many identical editions."""
 
 import random
+from unittest import mock
 
 import pytest
 
@@ -92,3 +93,40 @@ def test_products_that_are_not_compared_enter_no_list(spark, tmp_path, monkeypat
 @pytest.mark.parametrize("ratings", [[], [(1, 1, 2.0), (2, 1, 4.0)]])
 def test_a_feed_without_shared_users_gives_no_lists(spark, tmp_path, ratings):
     assert rating_matrix.rating_cosine_neighbours(spark, write_feed(tmp_path, ratings)).collect() == []
+
+
+def test_pairs_that_meet_once_are_not_shuffled_as_rows(spark):
+    rng = random.Random(4)
+    rows = [(product, user, rng.random()) for user in range(1000) for product in rng.sample(range(15_000), 40)]
+    ratings = frame(spark, rows, "product_hash BIGINT, user_hash BIGINT, rating DOUBLE")
+    earlier = shuffle_written(spark, "Records")
+    assert overlap.rating_cosine_neighbours(ratings).collect()
+    # There are 19.5 pairs for each rating.
+    assert shuffle_written(spark, "Records") - earlier < 8 * len(rows)
+
+
+def test_no_task_gathers_the_meetings_of_a_bestseller(spark):
+    products = "explode(array(-1, 2 * id, 2 * id + 1)) AS product_hash"
+    members = spark.range(3000).selectExpr("id AS user_hash", "3 AS activity", products, "1D AS weight")
+    members = members.selectExpr("*", "false AS is_open", "product_hash < 0 AS is_popular")
+    by_task = overlap._striped_meetings(members, 90_000, "int").selectExpr("spark_partition_id() AS task")
+    sizes = [row["count"] for row in by_task.groupBy("task").count().collect()]
+    assert sum(sizes) == 9000 and max(sizes) < 900
+
+
+@pytest.mark.parametrize(
+    "name, spacing, busy_users", [("co_review_neighbours", 1, ()), ("rating_cosine_neighbours", 2**32, (-1,))]
+)
+def test_stripes_change_nothing_on_odd_rows_and_wide_ids(spark, tmp_path, monkeypatch, name, spacing, busy_users):
+    monkeypatch.setattr(overlap, "TILE_PRODUCTS", 6)
+    monkeypatch.setattr(overlap, "MAX_POPULAR", 90)
+    rng = random.Random(5)
+    pairs = [(rng.randrange(-60, 60), rng.randrange(100)) for _ in range(700)]
+    pairs += [(product, user) for user in busy_users for product in range(-60, 30)]
+    pairs += [(product, user) for product in (0, 1) for user in range(80)]
+    ratings = [(product * spacing, user, float(rng.randint(1, 5))) for product, user in pairs]
+    folder = write_feed(tmp_path, [*ratings, (2**50 + 3, 7, 2.0), (3, 7, None)])
+    with mock.patch.object(overlap, "_striped_meetings", wraps=overlap._striped_meetings) as striped:
+        result = getattr(rating_matrix, name)(spark, folder)
+    assert striped.call_args.args[2] == ("int" if spacing == 1 else "bigint")
+    assert_matches_sql(result, getattr(rating_matrix, f"{name.upper()}_SQL"), tmp_path)
