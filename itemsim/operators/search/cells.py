@@ -8,8 +8,10 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from itemsim.operators.groups import lookup
 from itemsim.operators.search.block import MATCH_TYPES, block_matches
@@ -42,7 +44,17 @@ class Cells:
         return materialise(placed.groupBy("id", "cell", "shard").agg(F.collect_set("item").alias("banned")))
 
     def scan(self, routed: DataFrame, banned: DataFrame | None) -> DataFrame:
-        """The best matches of each routed query within each shard of its cells.
+        """The best matches of each routed query within each shard of its cells."""
+        ranking = self.ranking
+
+        def match(queries: pa.Table, block: pa.Table) -> pa.Table:
+            batches = queries.combine_chunks().to_batches()
+            return pa.Table.from_batches(block_matches(batches, block, ranking) if batches else [], MATCH_TYPES)
+
+        return self._tiles(routed, banned).applyInArrow(match, MATCH_SCHEMA)
+
+    def _tiles(self, routed: DataFrame, banned: DataFrame | None, *further: str) -> PandasCogroupedOps:
+        """The routed queries, with any `further` columns, grouped with the items that they visit.
 
         A cell's queries are split into lanes. One shard and one lane make a tile, the work of one task, so a task
         meets about `tile_rows` items and queries at most, however large or popular the cell is.
@@ -65,15 +77,9 @@ class Cells:
             visits = visits.drop("banned").join(banned, ["id", "cell", "shard"], "left")
         tile = "INT(first_tile + shard * n_lanes + lane) AS tile"
         n_tasks = int(np.clip(n_tiles.sum(), 1, min(4 * wanted_tiles, _MAX_TASKS)))
-        visits = visits.selectExpr(tile, "id", "features", "banned", "bar").repartitionById(n_tasks, "tile")
+        visits = visits.selectExpr(tile, "id", "features", "banned", "bar", *further).repartitionById(n_tasks, "tile")
         items = items.selectExpr(tile, "id", "features").repartitionById(n_tasks, "tile")
-        ranking = self.ranking
-
-        def match(queries: pa.Table, block: pa.Table) -> pa.Table:
-            batches = queries.combine_chunks().to_batches()
-            return pa.Table.from_batches(block_matches(batches, block, ranking) if batches else [], MATCH_TYPES)
-
-        return visits.groupBy("tile").cogroup(items.groupBy("tile")).applyInArrow(match, MATCH_SCHEMA)
+        return visits.groupBy("tile").cogroup(items.groupBy("tile"))
 
     def _per_cell(self, cells: np.ndarray, **figures: np.ndarray) -> DataFrame:
         return F.broadcast(self.spark.createDataFrame(pa.table({"cell": cells, **figures})))
@@ -111,22 +117,58 @@ class CellIndex(Cells):
 
         return extended(queries, "cells ARRAY<BIGINT>", route)
 
-    def route_onward(self, queries: DataFrame) -> DataFrame:
-        """Add `cells`: those but the query's `home` in which its `bar` may be reached."""
+    def route_onward(self, routed: DataFrame, banned: DataFrame | None) -> DataFrame:
+        """Search each query's home cell, and in the same task add the other `cells` in which it may still gain.
+
+        A query gets a row for each `shard` of the `n_shards` at home, with the `items` and `similarities` of its list
+        there, and with its `bar` raised to the last of a full list.
+        """
         cells, cones, ranking = self.cells, self.cones, self.ranking
+        schema = StructType.fromDDL(
+            f"id BIGINT, features {dict(routed.dtypes)['features']}, banned ARRAY<BIGINT>, bar DOUBLE, shard BIGINT,"
+            " n_shards BIGINT, items ARRAY<BIGINT>, similarities ARRAY<DOUBLE>, cells ARRAY<BIGINT>"
+        )
+        types = to_arrow_schema(schema)
 
-        def route(step: pa.RecordBatch) -> dict:
+        def route(step: pa.Table) -> pa.ListArray:
             directions, lengths = polar(matrix(step), ranking.cosine)
             bars = (np.asarray(step["bar"]) - ranking.tie_width) / lengths
             wanted = cones.ceilings(directions).T * cones.reach >= bars[:, None]
             if ranking.cosine:
                 # Without bands of length, every vector lies in the cell of its nearest axis.
                 wanted &= Planes(cones.axes, cones.axes).ceilings(directions).T >= bars[:, None]
-            wanted &= cells != np.asarray(step["home"])[:, None]
-            offsets = np.r_[0, wanted.sum(axis=1).cumsum()]
-            return {"cells": pa.ListArray.from_arrays(offsets, cells[wanted.nonzero()[1]])}
+            return _lists(cells, wanted & (cells != np.asarray(step["cell"])[:, None]))
 
-        return extended(queries, "cells ARRAY<BIGINT>", route).drop("home")
+        def match(queries: pa.Table, block: pa.Table) -> pa.Table:
+            if not queries.num_rows:
+                return types.empty_table()
+            listed = _with_lists(queries, block, ranking)
+            onward = pa.chunked_array(map(route, steps(listed, _QUERIES_PER_STEP)))
+            return listed.append_column("cells", onward).select(types.names).cast(types)
+
+        return materialise(self._tiles(routed, banned, "cell", "shard", "n_shards").applyInArrow(match, schema))
+
+
+def _with_lists(queries: pa.Table, block: pa.Table, ranking: Ranking) -> pa.Table:
+    """The queries with the `items` and `similarities` of their lists in the block, and the `bar` that these set."""
+    shape = queries.num_rows, ranking.k
+    items, similarities, is_filled = np.zeros(shape, np.int64), np.zeros(shape), np.zeros(shape, bool)
+    numbered = queries.drop_columns("id").append_column("id", [np.arange(queries.num_rows)])
+    for found in block_matches(numbered.combine_chunks().to_batches(), block, ranking):
+        at = np.asarray(found["query"]), np.asarray(found["rank"]) - 1
+        items[at], similarities[at], is_filled[at] = found["item"], found["similarity"], True
+    return (
+        queries.drop_columns("bar")
+        .append_column("bar", [np.where(is_filled[:, -1], similarities[:, -1], queries["bar"])])
+        .append_column("items", _lists(items, is_filled))
+        .append_column("similarities", _lists(similarities, is_filled))
+    )
+
+
+def _lists(values: np.ndarray, is_listed: np.ndarray) -> pa.ListArray:
+    """For each row of `is_listed`, the values that it marks."""
+    offsets = np.r_[0, is_listed.sum(axis=1).cumsum()]
+    return pa.ListArray.from_arrays(offsets, np.broadcast_to(values, is_listed.shape)[is_listed])
 
 
 def draw_sample(vectors: DataFrame, size: int, n: int) -> pa.Table:

@@ -195,16 +195,19 @@ class VectorSearch:
         return best_matches(self._items.mapInArrow(scan, MATCH_SCHEMA), ranking)
 
     def _search_cells(self, index: CellIndex, queries: DataFrame, banned: DataFrame | None = None) -> DataFrame:
-        routed = index.route_home(queries)
-        at_home = materialise(index.scan(routed, banned))
-        last_entries = at_home.where(F.col("rank") == self.ranking.k)
-        bars = last_entries.groupBy(F.col("query").alias("id")).agg(F.max("similarity").alias("raised"))
-        onward = routed.join(bars, "id", "left").selectExpr(
-            *queries.drop("bar").columns, "coalesce(raised, bar) AS bar", "cells[0] AS home"
+        at_home = index.route_onward(index.route_home(queries), banned)
+        elsewhere = index.scan(at_home.where("shard = 0").select(*queries.columns, "cells"), banned)
+        # A list needs no merging if it is the only one under its id.
+        are_unique = at_home.where("shard = 0").groupBy("id").count().where("count > 1").isEmpty()
+        is_final = F.expr("n_shards = 1 AND size(cells) = 0") & F.lit(are_unique)
+        final, partial = (
+            lists.selectExpr("*", "posexplode(items) AS (place, item)").selectExpr(
+                "id AS query", "place + 1 AS rank", "item", "similarities[place] AS similarity"
+            )
+            for lists in (at_home.where(is_final), at_home.where(~is_final))
         )
-        elsewhere = index.scan(index.route_onward(onward), banned)
         # A tile's lists are cut to k already. Ranking them before the shuffle would only add a sort and its keys.
-        return best_matches(at_home.unionByName(elsewhere).repartition("query"), self.ranking)
+        return final.unionByName(best_matches(partial.unionByName(elsewhere).repartition("query"), self.ranking))
 
     def _useful_items(self, spare_copies: int) -> tuple[DataFrame, int]:
         """The catalogue without the copies of a vector that ties would keep out of every list, and its size."""

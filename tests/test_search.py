@@ -13,7 +13,7 @@ from itemsim.operators.search import Ranking, SearchLimits, VectorSearch, block,
 from itemsim.operators.search.cones import Cones, Grid, Planes, mean_directions, nearest_axes, polar
 from itemsim.queries.similarity import approx_product_neighbours, cosine_product_neighbours
 from tests.brute_force import best_by_all_pairs, own_ids
-from tests.support import assert_close, final_plan, frame, rows_of, write_wide_vectors
+from tests.support import assert_close, final_plan, frame, rows_of, shuffle_written, write_wide_vectors
 
 WAYS = {
     "broadcast_catalogue": SearchLimits(broadcast_queries=-1),
@@ -221,6 +221,25 @@ def test_the_lists_of_tiles_are_not_ranked_again_before_they_are_merged(spark):
     assert "row_number(), 10, Final" in plan and "row_number(), 10, Partial" not in plan
 
 
+def test_lists_that_their_home_cell_settles_are_not_shuffled(spark):
+    vectors = dict(enumerate(np.random.default_rng(7).normal(size=(3000, 2)).astype(np.float32)))
+    catalogue, ranking = as_frame(spark, vectors), Ranking(cosine=True)
+    lists = VectorSearch(catalogue, ranking, SearchLimits(0, -1, 1500)).neighbours(catalogue)
+    earlier = shuffle_written(spark, "Records")
+    found = rows_of(lists)
+    assert shuffle_written(spark, "Records") - earlier < len(found) / 4
+    assert_close(found, best_by_all_pairs(vectors, vectors, ranking, own_ids(vectors)), 1e-12)
+
+
+def test_cells_give_a_repeated_query_one_list_and_those_without_direction_none(spark):
+    angles = np.linspace(0, 6, 300)
+    catalogue = as_frame(spark, dict(enumerate(np.c_[np.cos(angles), np.sin(angles)].astype(np.float32))))
+    rows = [(-1, [1.0, 0.0]), (-1, [1.0, 0.0]), (-2, [2.0, 0.0]), (-2, [-1.0, 0.0]), (-3, [0.0, 0.0]), (-4, None)]
+    queries = frame(spark, rows, "id BIGINT, features ARRAY<FLOAT>")
+    found = VectorSearch(catalogue, Ranking(k=2), WAYS["cells"]).neighbours(queries)
+    assert rows_of(found.drop("similarity")) == [(-2, 1, 0), (-2, 2, 1), (-1, 1, 0), (-1, 2, 0)]
+
+
 @settings(max_examples=60, deadline=None, derandomize=True, database=None)
 @given(st.integers(2, 1200), st.integers(1, 20), st.integers(1, 30), st.booleans(), st.integers(4, 256))
 def test_a_block_is_searched_exactly(n, rank, k, cosine, strip_items):
