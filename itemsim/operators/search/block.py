cosine_product_neighbours: take best scores by column

Symptom: exact cosine lists cost more than in proportion to the catalogue, and scoring pairs is the part that grows fastest.
Evidence: on 52,674 vectors the Python search took 4.2 of 6.2 CPU seconds. Picking each query's best score in a strip cost nearly as much as computing the scores.
Fix: lay the scores out with one column per query, so that NumPy takes all maxima at once instead of one short row at a time. The lists stay the same.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1246 -> 1017 s, shuffle 1.87 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 107 -> 72 MB; at 6 GB of input CPU 14334 -> 7579 s, shuffle 15.24 -> 12.66 GB, spill 6.58 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 53 -> 22 s, peak JVM execution memory of a task 906 -> 570 MB; with hot keys, at 1 GB of input CPU 1272 -> 891 s, shuffle 1.87 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 107 -> 72 MB.

@@ -192,10 +192,11 @@ class _Screen:
         rows = rows[self.useful_copies[rows] > self.block.earlier_copies[start:stop].min()]
         if not len(rows):
             return
-        items = self.block.scaled[start:stop].T
-        best = np.concatenate([(self.directions.take(step, axis=0) @ items).max(axis=1) for step in steps(rows)])
+        items = self.block.scaled[start:stop]
+        # With a column per query, NumPy takes the maxima of all queries at once instead of one short row at a time.
+        best = np.concatenate([(items @ self.directions.take(step, axis=0).T).max(axis=0) for step in steps(rows)])
         for gaining in steps(rows[(best + self.slack) * reach >= self.bar[rows]]):
-            scores = self.directions[gaining] @ items
+            scores = self.directions[gaining] @ items.T
             self._rule_out(scores, gaining, start, stop)
             self._take(scores, gaining, start, reach)
 
